@@ -6,21 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import HOUR_S, log_date, microseconds_between, moment, slice_start
-from querytoll.functions.counters import (
-    LARGEST_VALID,
-    elapsed_us,
-    executions,
-    grand_total,
-    in_ms,
-    share,
-    subtotal,
-    to_ms,
-    total,
-)
+from querytoll.catalog import query
+from querytoll.functions.clock import HOUR_S, log_date, microseconds, moment, slice_start
+from querytoll.functions.counters import LARGEST_VALID, elapsed_ms, elapsed_us, executions, in_ms
 from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
 from querytoll.functions.operations import REPORTED_FIELDS, is_reportable, is_total
-from querytoll.operators.lineage import spill
+from querytoll.operators.joins import join_groups
+from querytoll.operators.lineage import materialise
 from querytoll.operators.quantiles import exact_percentiles
 from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
 from querytoll.plans.parameters import DEFAULT_CLOCK, Clock
@@ -47,6 +39,7 @@ def audit_coverage(feeds: Feeds, begin: datetime, end: datetime) -> DataFrame:
     return reduce(DataFrame.unionByName, (coverage(*feed) for feed in feeds.by_name().items()))
 
 
+@query
 def input_coverage(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Whether each feed has data in the report's window, so that a gap isn't mistaken for a quiet database."""
     return audit_coverage(Feeds.read(spark, data_dir), *resolve_window(None, None, clock.now))
@@ -67,6 +60,7 @@ def audit_counters(log: DataFrame) -> DataFrame:
     return log.groupBy("host").agg(F.array(*tallies).alias("tallies")).select("host", F.inline("tallies"))
 
 
+@query
 def counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many CPU, record and memory counters of each host are missing or garbage."""
     return audit_counters(read_log(spark, data_dir))
@@ -80,11 +74,12 @@ def audit_hidden_work(log: DataFrame) -> DataFrame:
         .groupBy(log_date(), F.expr(f"concat_ws(',', {missing}) AS missing_fields"))
         .agg(executions(), elapsed_us())
         .withColumn("day_us", F.sum("elapsed_us").over(Window.partitionBy("log_date")))
-        .withColumn("elapsed_share", share("elapsed_us", "day_us"))
+        .withColumn("elapsed_share", F.try_divide("elapsed_us", "day_us"))
         .select("log_date", "missing_fields", "executions", in_ms("elapsed_us"), "elapsed_share")
     )
 
 
+@query
 def hidden_work_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that reports silently drop because a host, hash, user or text is null."""
     return audit_hidden_work(read_log(spark, data_dir))
@@ -100,7 +95,7 @@ def audit_network_matches(log: DataFrame, network: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(is_logged) AS logged"),
             F.expr("count_if(NOT is_logged) AS timings"),
-            *subtotal("duration_microsec", "elapsed"),
+            elapsed_us(),
         )
         .withColumn("matches", F.expr("if(host IS NULL OR logged = 0, 0, timings)"))
         .withColumn("repeats", F.expr("greatest(matches - 1, 0)"))
@@ -110,13 +105,14 @@ def audit_network_matches(log: DataFrame, network: DataFrame) -> DataFrame:
             F.expr("sum(if(matches = 0, logged, 0)) AS unmatched_log_rows"),
             F.expr("sum(if(matches > 1, logged, 0)) AS fanned_log_rows"),
             F.expr("sum(logged * repeats) AS extra_executions"),
-            to_ms(grand_total("elapsed", "repeats")).alias("extra_elapsed_ms"),
+            elapsed_ms("elapsed_us * repeats").alias("extra_elapsed_ms"),
             F.expr("sum(timings) AS network_rows"),
             F.expr("sum(timings - matches) AS orphan_network_rows"),
         )
     )
 
 
+@query
 def network_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows without a timing, timings without a log row, and how much repeated matches inflate the reports."""
     return audit_network_matches(read_log(spark, data_dir), read_table(spark, data_dir, "network_io"))
@@ -125,11 +121,11 @@ def network_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_collection(log: DataFrame) -> DataFrame:
     """Measure per day and host how long entries took to be collected for the first time."""
     next_report = f"CAST(log_date + 1 AS TIMESTAMP_NTZ) + INTERVAL '{RUN_TIME}' HOUR TO SECOND"
-    entries = spill(
+    entries = materialise(
         log.withColumns(fingerprint(STATEMENT_VIEW))
         .groupBy("start_time", "host", *FINGERPRINT)
         .agg(F.expr("count(*) AS copies"), F.expr("min(collected_at) AS first_collected"))
-        .select("*", log_date(), microseconds_between("start_time", "first_collected").alias("lag_us"))
+        .select("*", log_date(), (microseconds("first_collected") - microseconds("start_time")).alias("lag_us"))
         .selectExpr("log_date", "host", "copies", "lag_us", f"first_collected > {next_report} AS is_late")
     )
     medians = exact_percentiles(entries, ["log_date", "host"], "lag_us", {"median_us": 50})
@@ -139,17 +135,12 @@ def audit_collection(log: DataFrame) -> DataFrame:
         F.expr("count_if(is_late) AS late_entries"),
         F.expr("max(lag_us) / 1e6 AS max_lag_s"),
     )
-    same_group = F.expr("counts.log_date = medians.log_date AND counts.host <=> medians.host")
-    return (
-        counts.alias("counts")
-        .join(medians.alias("medians"), same_group)
-        .selectExpr(
-            *("counts.log_date", "counts.host", "entries", "extra_copies", "late_entries"),
-            *("median_us / 1e6 AS median_lag_s", "max_lag_s"),
-        )
+    return join_groups(counts, medians, ["log_date", "host"]).selectExpr(
+        "log_date", "host", "entries", "extra_copies", "late_entries", "median_us / 1e6 AS median_lag_s", "max_lag_s"
     )
 
 
+@query
 def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how often log rows are collected, and how many a report at 02:00 would miss."""
     return audit_collection(read_log(spark, data_dir))
@@ -164,13 +155,14 @@ def audit_schedule(log: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(is_covered) AS covered_rows"),
             F.expr("count_if(NOT is_covered) AS missed_rows"),
-            to_ms(total("if(is_covered, duration_microsec, 0)")).alias("covered_ms"),
-            to_ms(total("if(is_covered, 0, duration_microsec)")).alias("missed_ms"),
+            elapsed_ms("if(is_covered, duration_microsec, 0)").alias("covered_ms"),
+            elapsed_ms("if(is_covered, 0, duration_microsec)").alias("missed_ms"),
             F.expr("NOT any(is_covered) AS never_reported"),
         )
     )
 
 
+@query
 def schedule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements, and the time, that a weekly report with a two-day window never sees."""
     return audit_schedule(read_log(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.counters import elapsed_us, executions
 from querytoll.functions.operations import is_timed, is_total
 from querytoll.operators.frequent import frequent_values
@@ -19,7 +20,7 @@ def compare_bind_sets(log: DataFrame, min_executions: int = 3) -> DataFrame:
         .groupBy("statement_hash", "parameters")
         .agg(executions(), elapsed_us())
         .where(f"executions >= {min_executions}")
-        .withColumn("mean_us", F.expr("double(elapsed_us) / executions"))
+        .withColumn("mean_us", F.expr("elapsed_us / executions"))
         .groupBy("statement_hash")
         .agg(
             F.expr("count(*) AS bind_sets"),
@@ -32,6 +33,7 @@ def compare_bind_sets(log: DataFrame, min_executions: int = 3) -> DataFrame:
     )
 
 
+@query
 def bind_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements whose run time depends on their bind values, and the worst values of each."""
     return compare_bind_sets(read_log(spark, data_dir))
@@ -45,6 +47,7 @@ def find_frequent_binds(log: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
+@query
 def frequent_bind_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few pairs of statement and bind values that recur most, as candidates for caching."""
     return find_frequent_binds(read_log(spark, data_dir))

@@ -1,127 +1,138 @@
 """Executions as stretches of time: how many run at once, and who waits for whose locks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import LONGEST_SPAN_S, QUARTER_HOUR_S, from_microseconds, log_date, microseconds
-from querytoll.functions.counters import executions, to_ms, total
+from querytoll.catalog import query
+from querytoll.functions.clock import (
+    LONGEST_SPAN_S,
+    QUARTER_HOUR_S,
+    SECOND_US,
+    from_microseconds,
+    microseconds,
+    slice_start,
+)
+from querytoll.functions.counters import sums, total
 from querytoll.functions.operations import is_timed, is_write
 from querytoll.operators.graphs import find_roots
-from querytoll.operators.intervals import count_open_of_others, latest_open_of_others
-from querytoll.operators.lineage import spill
-from querytoll.operators.ordering import OrderedRows
+from querytoll.operators.intervals import with_open_intervals
+from querytoll.operators.timeline import TimeBlocks
 from querytoll.sources.tables import read_log
 
-_POINT = ["scope", "owner", "at"]
-
 
 def execution_spans(log: DataFrame) -> DataFrame:
     """Return each execution once, running from `begin` up to but not including `end`, both in microseconds."""
     return (
         log.where(is_timed())
         .where("host IS NOT NULL")
-        .groupBy("host", "connection_id", microseconds("start_time").alias("begin"))
+        .groupBy(microseconds("start_time").alias("begin"), "connection_id", "host")
         .agg(
             F.expr("max(duration_microsec) AS duration_us"),
             F.expr("max(lock_wait_duration) AS lock_wait_us"),
             F.bool_or(is_write()).alias("is_writer"),
         )
-        .withColumn("end", F.expr(f"begin + least(duration_us, {LONGEST_SPAN_S * 10**6})"))
+        .withColumn("end", F.expr(f"begin + least(duration_us, {LONGEST_SPAN_S * SECOND_US})"))
     )
 
 
 def daily_peaks(log: DataFrame) -> DataFrame:
     """Return per host and day the most executions that were running when one started, and when that first was.
 
-    A running sum over starts and ends gives the count. Ends come first at equal times, and of several starts
-    at one time the last sees them all.
+    A running sum over starts and ends finds the peak inside each time block. Adding what the earlier blocks
+    left running then takes one row per block.
     """
-    events = execution_spans(log).selectExpr("host", "connection_id", "stack(2, begin, 1, end, -1) AS (at, step)")
+    events = execution_spans(log).selectExpr("host", "stack(2, begin, 1, end, -1) AS (at, step)")
+    in_block = Window.partitionBy("block", "host").orderBy("at")
+    earlier_blocks = Window.partitionBy("host").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    block_peaks = (
+        TimeBlocks.of(log, microseconds("start_time"))
+        .assign(events, "at")
+        .withColumn("running", F.sum("step").over(in_block))
+        .groupBy("block", "host", from_microseconds("at").cast("date").alias("log_date"), "running")
+        .agg(*sums("step"), F.expr("count_if(step = 1) AS executions"), F.expr("min(if(step = 1, at, NULL)) AS at"))
+        .groupBy("block", "host", "log_date")
+        .agg(*sums("step", "executions"), F.expr("max(if(executions > 0, struct(running, -at, at), NULL)) AS peak"))
+    )
     return (
-        OrderedRows.sort(events, ["host"], ["at", "step", "connection_id"])
-        .with_sum_before(others="step")
-        .rows()
-        .where("step = 1")
-        .withColumn("start_time", from_microseconds("at"))
-        .groupBy("host", log_date(), "others")
-        .agg(executions(), F.expr("min(start_time) AS first_at"))
+        block_peaks.withColumn("running", F.col("peak.running") + F.zeroifnull(F.sum("step").over(earlier_blocks)))
+        .where("executions > 0")
         .groupBy("host", "log_date")
         .agg(
-            F.expr("sum(executions) AS executions"),
-            F.expr("max(others) + 1 AS peak_running"),
-            F.expr("max_by(first_at, others) AS peak_at"),
+            *sums("executions"),
+            F.expr("max(running) AS peak_running"),
+            from_microseconds(F.expr("max_by(peak.at, struct(running, -peak.at))")).alias("peak_at"),
         )
     )
 
 
+@query
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest number of executions running at once on each host and day."""
     return daily_peaks(read_log(spark, data_dir))
 
 
 def spread_over_slices(log: DataFrame, seconds: int = QUARTER_HOUR_S) -> DataFrame:
-    """Charge each execution's time to the slices it overlaps; `seconds` should divide a day."""
-    length = seconds * 10**6
+    """Charge each execution's time to the slices of `seconds` that it overlaps."""
+    length = seconds * SECOND_US
     return (
         execution_spans(log)
-        .selectExpr("*", f"explode(sequence(begin - begin % {length}, end - 1, {length}L)) AS slice")
-        .groupBy("host", "slice")
+        .withColumn("first_slice", microseconds(slice_start(from_microseconds("begin"), seconds)))
+        .selectExpr("*", f"explode(sequence(first_slice, end - 1, {length}L)) AS slice")
+        .groupBy("host", from_microseconds("slice").alias("slice_start"))
         .agg(
             F.expr("count(*) AS running_executions"),
-            to_ms(total(f"least(end, slice + {length}) - greatest(begin, slice)")).alias("busy_ms"),
+            (total(f"least(end, slice + {length}) - greatest(begin, slice)") / 1000).alias("busy_ms"),
         )
-        .withColumns({"slice_start": from_microseconds("slice"), "mean_running": F.col("busy_ms") / (seconds * 1000)})
-        .select("host", "slice_start", "running_executions", "busy_ms", "mean_running")
+        .withColumn("mean_running", F.col("busy_ms") / (seconds * 1000))
     )
 
 
-def busy_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def busy_time_slices(spark: SparkSession, data_dir: str, seconds: int = QUARTER_HOUR_S) -> DataFrame:
     """Each host's load in the quarter hours that executions really ran in, not those they started in."""
-    return spread_over_slices(read_log(spark, data_dir))
-
-
-def _waiters_and_writers(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The starts of executions that waited for a lock, as points, and the writing executions, as intervals."""
-    spans = execution_spans(log).where("is_writer OR lock_wait_us > 0")
-    spans = spill(spans.withColumnsRenamed({"host": "scope", "connection_id": "owner"}).drop("duration_us"))
-    waiters = spans.where("lock_wait_us > 0").selectExpr("scope", "owner", "begin AS at", "lock_wait_us")
-    return waiters, spans.where("is_writer")
+    return spread_over_slices(read_log(spark, data_dir), seconds)
 
 
 def find_blockers(log: DataFrame) -> DataFrame:
     """Return each lock wait with the number of other connections' writes running at its start, and the latest."""
-    waiters, writers = _waiters_and_writers(log)
-    return (
-        waiters.join(count_open_of_others(waiters, writers), _POINT)
-        .join(latest_open_of_others(waiters, writers), _POINT, "left")
-        .withColumns({"start_time": from_microseconds("at"), "blocker_start": from_microseconds("open_begin")})
-        .selectExpr(
-            *("scope AS host", "owner AS connection_id", "start_time", "lock_wait_us"),
-            *("open_count AS candidates", "open_owner AS blocker_connection_id", "blocker_start"),
-        )
+    intervals = execution_spans(log).selectExpr(
+        "host",
+        "connection_id AS owner",
+        "begin",
+        "end",
+        "coalesce(lock_wait_us > 0, false) AS waits",
+        "is_writer AS holds",
+        "lock_wait_us",
+    )
+    return with_open_intervals(intervals, "host", TimeBlocks.of(log, microseconds("start_time"))).select(
+        "host",
+        F.col("owner").alias("connection_id"),
+        from_microseconds("begin").alias("start_time"),
+        "lock_wait_us",
+        F.col("open_count").alias("candidates"),
+        F.col("open_owner").alias("blocker_connection_id"),
+        from_microseconds("open_begin").alias("blocker_start"),
     )
 
 
+@query
 def lock_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each execution that waited for a lock, the writes that were running and the likeliest blocker."""
     return find_blockers(read_log(spark, data_dir))
 
 
-def follow_lock_waits(log: DataFrame) -> DataFrame:
-    """Follow each blocked execution from blocker to blocker. Blockers start earlier, so every chain ends."""
-    links = latest_open_of_others(*_waiters_and_writers(log)).selectExpr(
-        "struct(scope, owner, at) AS node", "struct(scope, open_owner AS owner, open_begin AS at) AS parent"
+def follow_lock_waits(blockers: DataFrame) -> DataFrame:
+    """Follow the result of `find_blockers` from blocker to blocker. Blockers start earlier, so every chain ends."""
+    links = blockers.where("candidates > 0").selectExpr(
+        "struct(host, connection_id, start_time) AS node",
+        "struct(host, blocker_connection_id AS connection_id, blocker_start AS start_time) AS parent",
     )
-    return (
-        find_roots(links)
-        .withColumns({"start_time": from_microseconds("node.at"), "root_start": from_microseconds("root.at")})
-        .selectExpr(
-            *("node.scope AS host", "node.owner AS connection_id", "start_time"),
-            *("root.owner AS root_connection_id", "root_start", "depth AS chain_depth"),
-        )
+    return find_roots(links).selectExpr(
+        "node.*", "root.connection_id AS root_connection_id", "root.start_time AS root_start", "depth AS chain_depth"
     )
 
 
+@query
 def lock_wait_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each blocked execution, the execution at the head of its pile-up and how many waits lie between."""
-    return follow_lock_waits(read_log(spark, data_dir))
+    return follow_lock_waits(lock_blockers(spark, data_dir))

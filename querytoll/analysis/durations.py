@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.clock import log_date
-from querytoll.functions.counters import executions, grand_total, subtotal, to_ms
+from querytoll.functions.counters import elapsed_ms, executions, total
 from querytoll.functions.operations import is_timed, is_total
-from querytoll.operators.joins import lookup
+from querytoll.operators.joins import find_hot_keys, lookup
 from querytoll.operators.quantiles import exact_percentiles
 from querytoll.sources.tables import read_log
 
@@ -28,6 +29,7 @@ def percentiles_per_statement(log: DataFrame) -> DataFrame:
     return found.withColumnRenamed("row_count", "executions")
 
 
+@query
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail run times of every statement."""
     return percentiles_per_statement(read_log(spark, data_dir))
@@ -46,6 +48,7 @@ def estimate_percentiles(log: DataFrame, rank_error: float = 0.0004) -> DataFram
     )
 
 
+@query
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail run times per host and day, in one pass and without keeping the values."""
     return estimate_percentiles(read_log(spark, data_dir))
@@ -55,8 +58,9 @@ def find_slow_outliers(log: DataFrame, factor: int = 10, min_executions: int = 2
     """Return the executions that took more than `factor` times the median of a statement seen often enough."""
     rows = log.where(is_timed()).where("statement_hash IS NOT NULL")
     medians = exact_percentiles(rows, ["statement_hash"], "duration_microsec", {"median_us": 50})
+    hot = find_hot_keys(rows, [["statement_hash"]], spread_by="start_time")
     return (
-        lookup(rows, medians.where(f"row_count >= {min_executions}"), ["statement_hash"], "inner")
+        lookup(rows, medians.where(f"row_count >= {min_executions}"), ["statement_hash"], "inner", hot)
         .where(f"duration_microsec > try_multiply(median_us, {factor})")
         .selectExpr(
             *("start_time", "host", "connection_id", "statement_hash", "parameters", "duration_microsec"),
@@ -65,6 +69,7 @@ def find_slow_outliers(log: DataFrame, factor: int = 10, min_executions: int = 2
     )
 
 
+@query
 def slow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single executions that ran more than ten times as long as is usual for their statement."""
     return find_slow_outliers(read_log(spark, data_dir))
@@ -80,14 +85,15 @@ def break_down_steps(log: DataFrame) -> DataFrame:
         .groupBy("statement_execution_id", "statement_hash")
         .agg(
             F.expr("any(is_total) AND NOT every(is_total) AS has_both"),
-            *(part for name, test in _PARTS.items() for part in subtotal(f"if({test}, duration_microsec, 0)", name)),
+            *(total(f"if({test}, duration_microsec, 0)").alias(f"{part}_us") for part, test in _PARTS.items()),
         )
         .where("has_both")
         .groupBy("statement_hash")
-        .agg(executions(), *(to_ms(grand_total(name)).alias(f"{name}_ms") for name in _PARTS))
+        .agg(executions(), *(elapsed_ms(f"{part}_us").alias(f"{part}_ms") for part in _PARTS))
     )
 
 
+@query
 def step_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's time split into compiling, fetching and other steps."""
     return break_down_steps(read_log(spark, data_dir))

@@ -5,8 +5,9 @@ from zoneinfo import available_timezones
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.clock import HOUR_S, slice_start
-from querytoll.functions.counters import GIB, cpu_us, elapsed_ms, elapsed_us, executions, in_ms, share, sums, total
+from querytoll.functions.counters import GIB, cpu_us, elapsed_ms, elapsed_us, executions, in_ms, sums, total
 from querytoll.functions.operations import is_total
 from querytoll.operators.joins import join_windows, lookup
 from querytoll.operators.ordering import number_rows
@@ -26,11 +27,12 @@ def rank_statements_per_system(log: DataFrame, hosts: DataFrame, rows: int = 10)
     return (
         number_rows(statements, [F.desc("elapsed_us"), "statement_hash"], ["system_id"], rows)
         .join(systems, F.expr("system_id <=> system"))
-        .withColumn("system_share", share("elapsed_us", "system_us"))
+        .withColumn("system_share", F.try_divide("elapsed_us", "system_us"))
         .select("system_id", "statement_hash", "executions", in_ms("elapsed_us"), "system_share", "row_num")
     )
 
 
+@query
 def fleet_top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest statements of every system, in one job instead of one call per system."""
     return rank_statements_per_system(*_log_and_hosts(spark, data_dir))
@@ -53,6 +55,7 @@ def hourly_utc_load(log: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+@query
 def fleet_utc_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of systems in different time zones on one true UTC axis, across clock changes."""
     return hourly_utc_load(*_log_and_hosts(spark, data_dir))
@@ -91,6 +94,7 @@ def load_before_outages(log: DataFrame, hosts: DataFrame, status: DataFrame, sec
     return outages.join(load, ["system_id", "down_from"], "left").fillna(0)
 
 
+@query
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage seen by the status checks, with the load and the failures in the hour before it."""
     return load_before_outages(*_log_and_hosts(spark, data_dir), read_table(spark, data_dir, "database_status"))
@@ -109,6 +113,7 @@ def memory_by_origin(log: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+@query
 def remote_memory_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much memory the executions started on each host use on every host."""
     return memory_by_origin(read_log(spark, data_dir), read_table(spark, data_dir, "location_stats"))
@@ -129,6 +134,7 @@ def roll_up_costs(log: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+@query
 def cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per service, host and system, with a grand total, in one result."""
     return roll_up_costs(*_log_and_hosts(spark, data_dir))

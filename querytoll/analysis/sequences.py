@@ -3,62 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytoll.functions.counters import elapsed_ms, executions
+from querytoll.catalog import query
+from querytoll.functions.clock import SECOND_US, from_microseconds, microseconds
+from querytoll.functions.counters import in_ms, sums
 from querytoll.functions.operations import has_values, is_total
-from querytoll.operators.ordering import OrderedRows
+from querytoll.operators.timeline import TimeBlocks, find_runs, with_next
 from querytoll.sources.tables import read_log
 
-_CONNECTION = ("host", "connection_id")
+_CONNECTION = ("connection_id", "host")
 
 
 def _attempts(log: DataFrame, aggregate: str) -> DataFrame:
-    """Merge the rows of one statement started at one time on one connection."""
+    """Merge the rows of one statement started `at` one time on one connection, and place them in time blocks."""
     known = log.where(is_total() & has_values(["host", "statement_hash"]))
-    return known.groupBy(*_CONNECTION, "statement_hash", "start_time").agg(F.expr(aggregate))
+    merged = known.groupBy(microseconds("start_time").alias("at"), *_CONNECTION, "statement_hash").agg(F.expr(aggregate))
+    return TimeBlocks.of(log, microseconds("start_time")).assign(merged, "at")
 
 
-def follow_failures(log: DataFrame, within_seconds: int = 600) -> DataFrame:
+def follow_failures(log: DataFrame, within_seconds: int) -> DataFrame:
     """Sort each statement's failures by the fate of its next attempt on that connection, if one came in time."""
     attempts = _attempts(log, "any(error_code != 0) AS failed")
-    is_retry = f"previous.failed AND start_time <= previous.start_time + INTERVAL {within_seconds} SECONDS"
     return (
-        OrderedRows.sort(attempts, ["connection_id", "host", "statement_hash"], ["start_time"])
-        .with_max_before(previous=F.struct("start_time", "failed"))
-        .rows()
+        with_next(attempts, [*_CONNECTION, "statement_hash"], "at", F.struct("at", "failed"), needed=F.col("failed"))
+        .withColumn("retry_failed", F.expr(f"if(next.at - at <= {within_seconds * SECOND_US}, next.failed, NULL)"))
         .groupBy("statement_hash")
         .agg(
-            F.expr("count_if(failed) AS failures"),
-            F.expr(f"count_if({is_retry} AND NOT failed) AS recovered"),
-            F.expr(f"count_if({is_retry} AND failed) AS failed_again"),
+            F.expr("count(*) AS failures"),
+            F.expr("count_if(NOT retry_failed) AS recovered"),
+            F.expr("count_if(retry_failed) AS failed_again"),
+            F.expr("count_if(retry_failed IS NULL) AS not_retried"),
         )
-        .where("failures > 0")
-        .withColumn("not_retried", F.expr("failures - recovered - failed_again"))
     )
 
 
-def error_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def error_retries(spark: SparkSession, data_dir: str, within_seconds: int = 600) -> DataFrame:
     """Whether the failed executions of each statement were tried again, and whether that helped."""
-    return follow_failures(read_log(spark, data_dir))
-
-
-def find_repeats(log: DataFrame, min_executions: int = 5) -> DataFrame:
-    """Return the unbroken runs of one statement on a connection.
-
-    The executions of a run are those that share the last execution of another statement before them.
-    """
-    attempts = _attempts(log, "max(duration_microsec) AS duration_microsec")
-    order = ["start_time", "statement_hash"]
-    return (
-        OrderedRows.sort(attempts, ["connection_id", "host"], order)
-        .with_max_before_of_other("interruption", F.struct(*order), owner="statement_hash")
-        .rows()
-        .groupBy(*_CONNECTION, "statement_hash", "interruption")
-        .agg(F.expr("min(start_time) AS first_start"), F.expr("max(start_time) AS last_start"), executions(), elapsed_ms())
-        .where(f"executions >= {min_executions}")
-        .drop("interruption")
+    return follow_failures(read_log(spark, data_dir), within_seconds)
+
+
+def find_repeats(log: DataFrame, min_executions: int) -> DataFrame:
+    """Return the unbroken runs of one statement on a connection."""
+    attempts = _attempts(log, "double(max(duration_microsec)) AS elapsed_us").withColumn("executions", F.lit(1))
+    runs = find_runs(attempts, _CONNECTION, "at", "statement_hash", sums("executions", "elapsed_us"))
+    return runs.where(F.col("executions") >= min_executions).select(
+        "host",
+        "connection_id",
+        "statement_hash",
+        from_microseconds("first").alias("first_start"),
+        from_microseconds("last").alias("last_start"),
+        "executions",
+        in_ms("elapsed_us"),
     )
 
 
-def repeat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def repeat_runs(spark: SparkSession, data_dir: str, min_executions: int = 5) -> DataFrame:
     """Programs that send one statement again and again in a loop on one connection."""
-    return find_repeats(read_log(spark, data_dir))
+    return find_repeats(read_log(spark, data_dir), min_executions)

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytoll.functions.counters import executions, grand_total, subtotal, sums, to_ms
+from querytoll.catalog import query
+from querytoll.functions.counters import elapsed_ms, elapsed_us, executions, sums
 from querytoll.functions.operations import is_total
 from querytoll.functions.sql_text import literal_family, table_names
 from querytoll.operators.graphs import connected_groups
 from querytoll.operators.joins import lookup
-from querytoll.operators.lineage import spill
+from querytoll.operators.lineage import materialise
 from querytoll.sources.tables import read_log
 
 
 def cost_per_text(log: DataFrame) -> DataFrame:
-    """Return `executions` and the subtotal `elapsed` of each distinct text and hash."""
+    """Return `executions` and `elapsed_us` of each distinct text and hash."""
     return (
         log.where(is_total())
         .where("statement_string IS NOT NULL")
         .groupBy("statement_string", "statement_hash")
-        .agg(executions(), *subtotal("duration_microsec", "elapsed"))
+        .agg(executions(), elapsed_us())
     )
 
 
@@ -30,11 +31,12 @@ def cost_per_family(log: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(DISTINCT statement_hash) AS hashes"),
             *sums("executions"),
-            to_ms(grand_total("elapsed")).alias("elapsed_ms"),
+            elapsed_ms("elapsed_us"),
         )
     )
 
 
+@query
 def literal_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements that differ only in inlined literals, whose cost is otherwise scattered over many hashes."""
     return cost_per_family(read_log(spark, data_dir))
@@ -48,12 +50,13 @@ def cost_per_table(log: DataFrame) -> DataFrame:
         .groupBy("table_name")
         .agg(
             *sums("executions"),
-            to_ms(grand_total("elapsed")).alias("elapsed_ms"),
+            elapsed_ms("elapsed_us"),
             F.expr("count(DISTINCT statement_hash) AS statements"),
         )
     )
 
 
+@query
 def table_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the statements that use each database table."""
     return cost_per_table(read_log(spark, data_dir))
@@ -65,12 +68,13 @@ def group_tables(log: DataFrame) -> DataFrame:
     Linking every table of a text to its first one connects them just as all their pairs would.
     """
     texts = log.select("statement_string").distinct()
-    used_together = spill(texts.select(table_names("statement_string").alias("names")).distinct())
-    groups = spill(connected_groups(used_together.selectExpr("get(names, 0) AS a", "explode(names) AS b")))
+    used_together = materialise(texts.select(table_names("statement_string").alias("names")))
+    groups = materialise(connected_groups(used_together.selectExpr("get(names, 0) AS a", "explode(names) AS b")))
     sizes = groups.groupBy("root").count()
     return lookup(groups, sizes, ["root"]).selectExpr("node AS table_name", "root AS group_name", "count AS group_size")
 
 
+@query
 def table_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of tables that statements use together, as candidates for sharing a host."""
     return group_tables(read_log(spark, data_dir))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.clock import log_date
-from querytoll.functions.counters import elapsed_us, executions, in_ms, share
+from querytoll.functions.counters import elapsed_us, executions, in_ms
 from querytoll.functions.operations import is_timed, is_total
-from querytoll.operators.lineage import spill
-from querytoll.operators.ordering import OrderedRows, number_rows
+from querytoll.operators.lineage import materialise
+from querytoll.operators.ordering import accumulate, number_rows
 from querytoll.sources.tables import read_log
 
 _HAS_HASH = "statement_hash IS NOT NULL"
@@ -27,6 +28,7 @@ def rank_statements_per_day(log: DataFrame, rows: int = 10) -> DataFrame:
     )
 
 
+@query
 def daily_top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten costliest statements and where they stood the day before."""
     return rank_statements_per_day(read_log(spark, data_dir))
@@ -35,20 +37,17 @@ def daily_top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_cost(log: DataFrame) -> DataFrame:
     """Rank all statements by elapsed time, each with its own share and the share of all up to it."""
     statements = log.where(is_timed()).where(_HAS_HASH).groupBy("statement_hash").agg(executions(), elapsed_us())
-    ordered = OrderedRows.sort(statements, [], [F.desc("elapsed_us"), "statement_hash"])
-    return (
-        ordered.with_sum_before(rows_before=F.lit(1), us_before="elapsed_us")
-        .rows()
-        .withColumn("all_us", ordered.rows().select(F.sum("elapsed_us")).scalar())
-        .select(
-            *("statement_hash", "executions", in_ms("elapsed_us")),
-            F.expr("rows_before + 1 AS row_num"),
-            share("elapsed_us", "all_us").alias("elapsed_share"),
-            share("us_before + elapsed_us", "all_us").alias("cumulative_share"),
-        )
+    return accumulate(statements, [F.desc("elapsed_us"), "statement_hash"], "elapsed_us").select(
+        "statement_hash",
+        "executions",
+        in_ms("elapsed_us"),
+        "row_num",
+        F.expr("elapsed_us / whole_sum AS elapsed_share"),
+        F.expr("running_sum / whole_sum AS cumulative_share"),
     )
 
 
+@query
 def statement_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few statements make up most of the elapsed time, as a cumulative curve over all of them."""
     return cumulative_cost(read_log(spark, data_dir))
@@ -58,7 +57,7 @@ def compare_weeks(log: DataFrame, factor: int = 2) -> DataFrame:
     """Compare each statement's mean run time with the week before; a change by `factor` or more counts."""
     week_start = F.expr("trunc(CAST(start_time AS DATE), 'WEEK') AS week_start")
     timed = log.where(is_timed()).where(_HAS_HASH)
-    weeks = spill(timed.groupBy(week_start, "statement_hash").agg(executions(), elapsed_us()))
+    weeks = materialise(timed.groupBy(week_start, "statement_hash").agg(executions(), elapsed_us()))
     # The means are compared as exact cross products, so that exactly twice as slow is never missed.
     verdict = f"""
         CASE WHEN previous_executions = 0 THEN 'new'
@@ -80,13 +79,14 @@ def compare_weeks(log: DataFrame, factor: int = 2) -> DataFrame:
         .where(F.col("week_start") <= weeks.select(F.max("week_start")).scalar())
         .selectExpr(
             *("week_start", "statement_hash", "executions", "previous_executions"),
-            "try_divide(double(elapsed_us), executions) / 1000 AS mean_ms",
-            "try_divide(double(previous_us), previous_executions) / 1000 AS previous_mean_ms",
+            "try_divide(elapsed_us, executions) / 1000 AS mean_ms",
+            "try_divide(previous_us, previous_executions) / 1000 AS previous_mean_ms",
             f"{verdict} AS verdict",
         )
     )
 
 
+@query
 def weekly_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement against the week before: new, gone, slower, faster or steady."""
     return compare_weeks(read_log(spark, data_dir))
@@ -127,6 +127,7 @@ def find_change_points(log: DataFrame) -> DataFrame:
     )
 
 
+@query
 def cost_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each statement's run time shifted most, as after a changed execution plan."""
     return find_change_points(read_log(spark, data_dir))

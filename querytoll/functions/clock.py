@@ -1,7 +1,7 @@
-"""Arithmetic and labels for wall-clock times.
+"""Arithmetic on wall-clock times.
 
-The feeds carry times without a zone. `date_format` and `date_trunc` would pass them through the
-session's zone and move those that its clock change skips, so neither is used here.
+The feeds carry times without a zone. Casts, `date_trunc` and `date_format` would pass them through the
+session's zone and move those that its clock change skips, so everything here counts plain microseconds.
 """
 
 from datetime import datetime, timedelta
@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND_US = 10**6
 MINUTE_S = 60
 QUARTER_HOUR_S = 900
 HOUR_S = 3600
@@ -19,72 +20,52 @@ LONGEST_SPAN_S = 10_000 * 366 * DAY_S
 
 # Time slices of every length are counted from this moment.
 SLICE_ORIGIN = datetime(2014, 1, 1)
+_ORIGIN_US = (SLICE_ORIGIN - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
-# The named time grains and the pattern that each is printed with.
-GRAIN_PATTERNS = {
-    "NONE": "YYYY/MM/DD HH24:MI:SS",
-    "HOUR": "YYYY/MM/DD HH24",
-    "DAY": "YYYY/MM/DD (DY)",
-    "HOUR_OF_DAY": "HH24",
-}
-
-# The fields of a time pattern. HH24 is filled in first and DY last, so that no text that has been
-# filled in can be read as part of another field.
-PATTERN_FIELDS = {
-    "HH24": "lpad(hour({time}), 2, '0')",
-    "YYYY": "lpad(year({time}), 4, '0')",
-    "MM": "lpad(month({time}), 2, '0')",
-    "DD": "lpad(day({time}), 2, '0')",
-    "MI": "lpad(minute({time}), 2, '0')",
-    "SS": "lpad(second({time}), 2, '0')",
-    "DY": "elt(weekday({time}) + 1, 'MON', 'TUE', 'WED', 'THU', 'FRI', 'SAT', 'SUN')",
-}
-
-# Counting from the first possible moment keeps every count positive, so truncation is flooring.
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_ORIGIN_S = (SLICE_ORIGIN - datetime.min) // timedelta(seconds=1)
+# Given a format, which is ignored for values that are times already, Spark changes the type and converts nothing.
+_UNUSED_FORMAT = "yyyy"
 
 
-def moment(value: datetime) -> Column:
-    """Return a wall-clock literal; `lit` would read the value in the machine's zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+def as_instant(time: Column | str) -> Column:
+    """Read a wall-clock time as UTC, for watermarks and other functions that need an instant."""
+    return F.to_timestamp_ltz(time, F.lit(_UNUSED_FORMAT))
 
 
-def log_date() -> Column:
-    """The date on which a log row started."""
-    return F.expr("CAST(start_time AS DATE) AS log_date")
+def as_wall_time(instant: Column | str) -> Column:
+    """The inverse of `as_instant`."""
+    return F.to_timestamp_ntz(instant, F.lit(_UNUSED_FORMAT))
 
 
-def microseconds_between(earlier: str, later: str) -> Column:
-    """Return `later` - `earlier` as a bigint of microseconds."""
-    return F.expr(f"CAST(CAST({later} - {earlier} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")
+def microseconds(time: Column | str) -> Column:
+    """Return a time as a bigint of microseconds since 1970."""
+    return F.unix_micros(as_instant(time))
 
 
-def microseconds(time: str) -> Column:
-    """Return a time as a bigint of microseconds since the year 1."""
-    return microseconds_between(_YEAR_ONE, time)
+def from_microseconds(count: Column | str) -> Column:
+    """The inverse of `microseconds`."""
+    return as_wall_time(F.timestamp_micros(count))
 
 
-def from_microseconds(count: str) -> Column:
-    """The inverse of `microseconds`."""
-    return F.expr(f"timestampadd(MICROSECOND, {count}, {_YEAR_ONE})")
+def moment(value: datetime) -> Column:
+    """Return a wall-clock literal; `lit` would read the value in the machine's zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
+def log_date() -> Column:
+    """The date on which a log row started."""
+    return F.expr("CAST(start_time AS DATE) AS log_date")
 
 
-def _slice_start(time: str, seconds: int | str) -> str:
-    elapsed = f"CAST({time} - {_YEAR_ONE} AS BIGINT)"
-    return f"timestampadd(SECOND, {elapsed} - pmod({elapsed} - {_ORIGIN_S}, {seconds}), {_YEAR_ONE})"
+def _span(seconds: Column | int) -> Column:
+    return F.lit(seconds).cast("bigint") * SECOND_US
 
 
-def slice_start(time: str, seconds: int | str) -> Column:
-    """Floor `time` to its slice; `seconds` is the slice length or the name of a column that holds it."""
-    return F.expr(_slice_start(time, seconds))
+def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
+    """Move a time by a whole number of seconds, which may be negative."""
+    return from_microseconds(microseconds(time) + _span(seconds))
 
 
-def time_label(time: str, pattern: Column | str) -> Column:
-    """Print `time` by a pattern of `PATTERN_FIELDS`, given as text or as a column; other characters stay."""
-    fixed = isinstance(pattern, str)
-    label = F.lit(pattern)
-    for field, value in PATTERN_FIELDS.items():
-        if not fixed or field in pattern:
-            label = F.replace(label, F.lit(field), F.expr(value.format(time=time)))
-    return label
+def slice_start(time: Column | str, seconds: Column | int) -> Column:
+    """Floor a time to the begin of its slice of `seconds`."""
+    count = microseconds(time)
+    return from_microseconds(count - F.pmod(count - _ORIGIN_US, _span(seconds)))

@@ -1,4 +1,9 @@
-"""Which counter values can be believed, and how to add them up without overflow."""
+"""Which counter values can be believed, and how they are added up.
+
+Counters are summed as doubles. Such a sum of whole numbers is exact up to 2^53, which is 285 years of
+microseconds, and beyond that it loses its last digits, where a bigint sum would fail on two garbage values.
+Units are converted once, after summing.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,53 +19,14 @@ LARGEST_VALID = {
 }
 
 # The counters with garbage counted as zero. Memory keeps its nulls and negative values.
-CPU_US = f"if(cpu_time >= 0 AND cpu_time <= {LARGEST_VALID['cpu_time']}, cpu_time, 0)"
-RECORDS = f"if(records >= 0 AND records <= {LARGEST_VALID['records']}, records, 0)"
+CPU_US = f"if(cpu_time BETWEEN 0 AND {LARGEST_VALID['cpu_time']}, cpu_time, 0)"
+RECORDS = f"if(records BETWEEN 0 AND {LARGEST_VALID['records']}, records, 0)"
 MEMORY_BYTES = f"if(memory_size > {LARGEST_VALID['memory_size']}, 0, memory_size)"
 
-_LOW_BITS = 16
-
-
-def _part_sums(value: str, weight: str) -> tuple[str, str]:
-    high, low = f"shiftright({value}, {_LOW_BITS})", f"({value}) & {2**_LOW_BITS - 1}"
-    return f"sum(double({high}) * ({weight}))", f"sum(double({low}) * ({weight}))"
-
-
-def _whole(high: str, low: str) -> Column:
-    small = f"CAST(bigint({high}) * {2**_LOW_BITS} + bigint({low}) AS DECIMAL(38, 0))"
-    large = f"CAST({high} AS DECIMAL(32, 0)) * {2**_LOW_BITS} + CAST({low} AS DECIMAL(32, 0))"
-    return F.expr(f"if(abs({high}) + {low} < {2**46}, {small}, {large})")
-
-
-def total(value: str, weight: str = "1") -> Column:
-    """Aggregate the bigint expression `value`, times `weight`, into a whole decimal.
-
-    A bigint sum overflows on a few garbage values and a decimal sum is several times slower per row.
-    Summing the high and low bits as two doubles is as fast as the former, is exact up to 10^11 rows
-    and a total of 10^20, and beyond that loses its last digits instead of failing.
-    """
-    return _whole(*_part_sums(value, weight))
-
-
-def subtotal(value: str, name: str) -> list[Column]:
-    """Aggregate like `total`, but into two cheap columns that `grand_total(name)` adds up in a later grouping."""
-    high, low = _part_sums(value, "1")
-    return [F.expr(f"{high} AS {name}_high"), F.expr(f"{low} AS {name}_low")]
-
-
-def grand_total(name: str, weight: str = "1") -> Column:
-    """Aggregate the subtotals called `name`, times `weight`, into a whole decimal."""
-    return _whole(f"sum({name}_high * ({weight}))", f"sum({name}_low * ({weight}))")
 
-
-def to_ms(microseconds: Column) -> Column:
-    """Convert microseconds of any numeric type to milliseconds as a double."""
-    return microseconds.cast("double") / 1000
-
-
-def share(part: str, whole: str) -> Column:
-    """Return `part` / `whole` as a double, or null where the whole is zero."""
-    return F.expr(f"try_divide(double({part}), double({whole}))")
+def total(value: str) -> Column:
+    """Aggregate: the sum of the SQL expression `value`, which cannot overflow."""
+    return F.expr(f"sum(double({value}))")
 
 
 def executions() -> Column:
@@ -74,25 +40,25 @@ def failures() -> Column:
 
 
 def elapsed_us() -> Column:
-    """Aggregate: exact elapsed microseconds, for sums that are compared or added up again."""
+    """Aggregate: elapsed microseconds, for sums that are compared or added up again."""
     return total("duration_microsec").alias("elapsed_us")
 
 
-def elapsed_ms() -> Column:
-    """Aggregate: elapsed milliseconds."""
-    return to_ms(total("duration_microsec")).alias("elapsed_ms")
+def elapsed_ms(microseconds: str = "duration_microsec") -> Column:
+    """Aggregate: elapsed milliseconds, of log rows or of another column of microseconds."""
+    return (total(microseconds) / 1000).alias("elapsed_ms")
 
 
 def cpu_us() -> Column:
-    """Aggregate: exact CPU microseconds without garbage."""
+    """Aggregate: CPU microseconds without garbage."""
     return total(CPU_US).alias("cpu_us")
 
 
-def in_ms(column: str) -> Column:
-    """Show the column `<name>_us` as `<name>_ms`."""
-    return F.expr(f"double({column}) / 1000 AS {column.removesuffix('_us')}_ms")
-
-
 def sums(*columns: str) -> list[Column]:
     """Aggregates: the sum of each column under its own name, for merging rows that are sums already."""
     return [F.expr(f"sum({column}) AS {column}") for column in columns]
+
+
+def in_ms(column: str) -> Column:
+    """Show the column `<name>_us` as `<name>_ms`."""
+    return F.expr(f"{column} / 1000 AS {column.removesuffix('_us')}_ms")

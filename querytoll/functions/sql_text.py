@@ -1,30 +1,16 @@
-"""What can be read from the text of a logged statement: a short form, its family and its tables."""
+"""What can be read from the whole text of a logged statement: its family and its tables."""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reports compare, search and show this many leading characters of a statement.
-COMPARED_CHARACTERS = 5000
-# A statement whose first FROM starts within this many characters has no column list worth leaving out.
-EARLY_FROM = 15
-
 # Possessive repeats keep the regex engine from recursing on lists of thousands of items.
-_WHITE_SPACE = r"[ \t\n\x0B\f\r]++"
 _ADJACENT_LITERALS = r"(?:'[^']*+')++"
-_NUMBER = r"(?<![A-Za-z0-9_])[0-9]++(?:\.[0-9]++)?"
+_NUMBER = r"(?<!\w)\d++(?:\.\d++)?"
 _PLACEHOLDER_LIST = r"\?(?: ?, ?\?)++"
 _LITERAL_OR_COMMENT = r"(?s)'[^']*+'|/\*.*?\*/|--[^\n]*+"
-_TABLE = rf"(?<![A-Z0-9_])(?:FROM|JOIN|INTO|UPDATE){_WHITE_SPACE}([A-Z0-9_.]++)"
-
-
-def compared_text() -> Column:
-    """The part of `statement_string` that reports look at; short texts pass without being copied."""
-    return F.expr(
-        f"if(octet_length(statement_string) <= {COMPARED_CHARACTERS}, statement_string,"
-        f" left(statement_string, {COMPARED_CHARACTERS}))"
-    )
+_TABLE = r"(?<!\w)(?:FROM|JOIN|INTO|UPDATE)\s++([\w.]++)"
 
 
 def ascii_upper(text: Column | str) -> Column:
@@ -32,22 +18,16 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
-def abbreviate(text: Column | str) -> Column:
-    """Strip leading blanks and leave out a long column list: `SELECT a, b, c, d FROM t` is `SELECT ... FROM t`."""
-    text = F.ltrim(text)
-    before_from = F.length(F.regexp_extract(text, r"(?is)\A(.*?)from", 1))
-    first_word = F.left(text, F.instr(text, " "))
-    return F.when(before_from < EARLY_FROM, text).otherwise(
-        F.concat(first_word, F.lit("..."), F.substr(text, before_from))
-    )
+def on_one_line(text: Column | str) -> Column:
+    """Reduce each run of ASCII white space to one blank, and drop it at both ends."""
+    return F.trim(F.regexp_replace(text, r"\s++", " "))
 
 
 def literal_family(text: Column | str) -> Column:
     """Reduce a statement to the form shared by all that differ only in literals, list lengths, spacing or case."""
     text = F.regexp_replace(text, _ADJACENT_LITERALS, "?")
     text = F.regexp_replace(text, _NUMBER, "?")
-    text = F.trim(F.regexp_replace(text, _WHITE_SPACE, " "))
-    return ascii_upper(F.regexp_replace(text, _PLACEHOLDER_LIST, "?"))
+    return ascii_upper(F.regexp_replace(on_one_line(text), _PLACEHOLDER_LIST, "?"))
 
 
 def bare_code(text: Column | str) -> Column:

@@ -1 +1,4 @@
-"""Batch jobs that keep results in an output folder. Each can be stopped and run again without harm."""
+"""Batch jobs that keep results in an output folder. Each can be stopped and run again without harm.
+
+A ready-made job that is given no `output_dir` starts afresh in a new folder below `spark.checkpoint.dir`.
+"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.clock import log_date
 from querytoll.functions.operations import has_values
-from querytoll.operators.lineage import scratch_folder
+from querytoll.operators.lineage import new_folder
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import read_log
 
@@ -41,6 +42,8 @@ def estimate_activity(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def approx_distinct_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct statements, users and connections per day and over the trailing week."""
-    return estimate_activity(store_daily_sketches(read_log(spark, data_dir), scratch_folder(spark, "activity")).read())
+    sketches = store_daily_sketches(read_log(spark, data_dir), output_dir or new_folder(spark, "activity"))
+    return estimate_activity(sketches.read())

@@ -4,13 +4,15 @@ Parquet statistics can't skip on times without a zone, so a report on the raw lo
 archive it reads only the days of its window.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytoll.operators.lineage import scratch_folder
-from querytoll.sources.stored import StoredTable
+from querytoll.catalog import query
+from querytoll.operators.lineage import new_folder
+from querytoll.session import side_by_side
+from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import FEED_TIMES, Feeds
 
 # Per feed: what makes a row unfit for the archive, and the reason it is quarantined with.
@@ -28,16 +30,22 @@ def _table(spark: SparkSession, output_dir: str, area: str, source: str) -> Stor
     return StoredTable(spark, f"{output_dir}/{area}/{source}", "log_date")
 
 
-def archive_feed(rows: DataFrame, source: str, output_dir: str) -> DataFrame:
-    """Replace the dates of `rows` in the archive and the quarantine, and count both as read back."""
-    reasons = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in REJECTIONS[source].items())
-    dated = rows.withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": F.expr(f"CASE {reasons} END")})
-    dates = [row.log_date for row in dated.select("log_date").distinct().collect()]
+def archive_feed(source: str, rows: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the dates of `rows` in the archive and the quarantine, and count both as read back.
+
+    `rows` must hold everything that is known of their dates, not just what arrived last.
+    """
+    reason = F.coalesce(*(F.when(F.expr(test), reason) for test, reason in REJECTIONS[source].items()))
+    dated = rows.withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": reason})
+    dates = distinct_values(dated, "log_date")
 
     archive = _table(rows.sparkSession, output_dir, "archive", source)
     quarantine = _table(rows.sparkSession, output_dir, "quarantine", source)
-    archive.replace_partitions(dated.where("reason IS NULL").drop("reason"), dates)
-    quarantine.replace_partitions(dated.where("reason IS NOT NULL"), dates)
+    side_by_side(
+        rows.sparkSession,
+        partial(archive.replace_partitions, dated.where("reason IS NULL").drop("reason"), dates),
+        partial(quarantine.replace_partitions, dated.where("reason IS NOT NULL"), dates),
+    )
     return (
         archive.read(dates)
         .unionByName(quarantine.read(dates), allowMissingColumns=True)
@@ -48,8 +56,8 @@ def archive_feed(rows: DataFrame, source: str, output_dir: str) -> DataFrame:
 
 def archive_feeds(feeds: Feeds, output_dir: str) -> DataFrame:
     """Archive every feed; dates that a feed doesn't hold stay as they are."""
-    counts = [archive_feed(rows, source, output_dir) for source, rows in feeds.by_name().items()]
-    return reduce(DataFrame.unionByName, counts)
+    jobs = (partial(archive_feed, source, rows, output_dir) for source, rows in feeds.by_name().items())
+    return reduce(DataFrame.unionByName, side_by_side(feeds.log.sparkSession, *jobs))
 
 
 def read_archive(spark: SparkSession, output_dir: str) -> Feeds:
@@ -57,6 +65,7 @@ def read_archive(spark: SparkSession, output_dir: str) -> Feeds:
     return Feeds(*(_table(spark, output_dir, "archive", source).read() for source in FEED_TIMES))
 
 
-def monitoring_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def monitoring_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and archive the feeds, and count the stored and the rejected rows per feed and day."""
-    return archive_feeds(Feeds.read(spark, data_dir), scratch_folder(spark, "archive"))
+    return archive_feeds(Feeds.read(spark, data_dir), output_dir or new_folder(spark, "archive"))

@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.jobs.ingest import sort_out_lines
 from querytoll.jobs.loads import LOADS_PER_COMMIT, merge_loads
-from querytoll.operators.lineage import scratch_folder
+from querytoll.operators.lineage import new_folder
 from querytoll.sources.schemas import ENTRY_KEY, STATEMENT_VIEW, check_schema
-from querytoll.sources.stored import StoredTable
+from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import read_log, read_table
 
 # The latest collection wins, then the longest duration. The other columns only settle remaining ties,
@@ -54,7 +55,7 @@ def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:
     accepted = sort_out_lines(lines, StoredTable(spark, f"{output_dir}/quarantine"))
     uncollected = accepted.withColumn("collected_at", F.expr("CAST(NULL AS TIMESTAMP_NTZ)"))
     dumped = _merge_entries(_as_entries(uncollected).withColumn("copies", F.expr("0L")))
-    dates = [row.log_date for row in accepted.select("log_date").distinct().collect()]
+    dates = distinct_values(accepted, "log_date")
     same_entry = F.expr(" AND ".join(f"dumped.{column} <=> known.{column}" for column in ENTRY_KEY))
     history.append(dumped.alias("dumped").join(history.read(dates).alias("known"), same_entry, "left_anti"))
 
@@ -65,18 +66,22 @@ def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:
         .groupBy("log_date")
         .agg(*(F.expr(f"count_if(stage = '{stage}') AS entries_{stage}") for stage in stages))
         .withColumn("inserted", F.expr("entries_after - entries_before"))
-        .selectExpr("log_date", "entries_before", "inserted", "entries_dumped - inserted AS already_known", "entries_after")
+        .withColumn("already_known", F.expr("entries_dumped - inserted"))
+        .select("log_date", "entries_before", "inserted", "already_known", "entries_after")
     )
 
 
-def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The history after all loads: each logged entry once, with how often and when it was collected."""
-    history = update_history(read_log(spark, data_dir), scratch_folder(spark, "history")).read()
-    return history.selectExpr(*ENTRY_KEY, "duration_microsec", "copies", "first_collected", "collected_at AS last_collected")
+    history = update_history(read_log(spark, data_dir), output_dir or new_folder(spark, "history")).read()
+    entries = history.select(*ENTRY_KEY, "duration_microsec", "copies", "first_collected", "collected_at")
+    return entries.withColumnRenamed("collected_at", "last_collected")
 
 
-def export_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def export_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the history from the log, fill its gaps from the text dumps, and count per day what they added."""
-    output_dir = scratch_folder(spark, "backfill")
+    output_dir = output_dir or new_folder(spark, "backfill")
     update_history(read_log(spark, data_dir), output_dir, loads_per_commit=366)
     return backfill_history(read_table(spark, data_dir, "statement_export"), output_dir)

@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.clock import log_date
-from querytoll.operators.lineage import scratch_folder, spill
+from querytoll.operators.lineage import materialise, new_folder
 from querytoll.sources.dumps import parse_dumps
 from querytoll.sources.schemas import STATEMENT_VIEW
 from querytoll.sources.stored import StoredTable
@@ -22,7 +23,7 @@ class Ingested(NamedTuple):
 
 def sort_out_lines(lines: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Parse dump lines once, add the malformed ones to `quarantine`, and return the others as typed rows."""
-    parsed = spill(parse_dumps(lines).withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
+    parsed = materialise(parse_dumps(lines).withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
     malformed = parsed.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason")
     quarantine.append_missing(malformed, "file_name")
     return parsed.where("reason IS NULL").drop("raw_line", "reason").select("*", log_date())
@@ -36,8 +37,10 @@ def ingest_dumps(lines: DataFrame, output_dir: str) -> Ingested:
     return Ingested(accepted, quarantine)
 
 
-def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every dump line after loading: with its typed values if it was accepted, else with nulls."""
-    accepted, quarantine = ingest_dumps(read_table(spark, data_dir, "statement_export"), scratch_folder(spark, "ingest"))
+    lines = read_table(spark, data_dir, "statement_export")
+    accepted, quarantine = ingest_dumps(lines, output_dir or new_folder(spark, "ingest"))
     loaded = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return loaded.selectExpr("line_id", "reason IS NULL AS accepted", *STATEMENT_VIEW)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from querytoll.functions.clock import log_date
 from querytoll.sources.stored import StoredTable
 
-# A backlog is merged three weeks at a time: a date is rewritten once or twice instead of once per late load.
-LOADS_PER_COMMIT = 21
+# A backlog is merged a month at a time: a date is rewritten once or twice instead of once per late load.
+LOADS_PER_COMMIT = 31
 
 
 def merge_loads(

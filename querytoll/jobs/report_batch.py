@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytoll.operators.lineage import scratch_folder
+from querytoll.catalog import query
+from querytoll.operators.lineage import new_folder
 from querytoll.plans.definitions import SavedReports
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import Feeds, read_table
@@ -18,7 +19,8 @@ def run_saved_reports(definitions: DataFrame, feeds: Feeds, output_dir: str) ->
     return reports
 
 
-def report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def report_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All saved reports, each with its own window, filters, grouping, order and row limit."""
-    definitions = read_table(spark, data_dir, "report_definitions")
-    return run_saved_reports(definitions, Feeds.read(spark, data_dir), scratch_folder(spark, "report-batch")).read()
+    definitions, feeds = read_table(spark, data_dir, "report_definitions"), Feeds.read(spark, data_dir)
+    return run_saved_reports(definitions, feeds, output_dir or new_folder(spark, "report-batch")).read()

@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytoll.operators.lineage import scratch_folder
-from querytoll.plans.parameters import DEFAULT_CLOCK, Clock, ReportParameters
-from querytoll.plans.printing import print_report
-from querytoll.plans.report import build_report, select_rows, summarise
+from querytoll.catalog import query
+from querytoll.operators.lineage import new_folder
+from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
+from querytoll.plans.printing import print_groups, printable_groups
+from querytoll.plans.report import build_report, in_window
 from querytoll.plans.windows import resolve_window
 from querytoll.sources.files import Folder
 from querytoll.sources.printed import PrintedTable
@@ -28,7 +29,8 @@ def _run_log(folder: Folder, parameters: ReportParameters, clock: Clock) -> Iter
 
     try:
         note(f"started with {clock} and {parameters}")
-        note("window {} through {}".format(*resolve_window(parameters.begin_time, parameters.end_time, clock.now)))
+        first, last = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
+        note(f"window {first} through {last}")
         yield note
     except Exception as error:
         note(f"failed, the previous report stays: {error}", "ERROR")
@@ -43,34 +45,44 @@ def run_report(feeds: Feeds, parameters: ReportParameters, clock: Clock, output_
     table = StoredTable(spark, f"{output_dir}/report")
     with _run_log(Folder(spark, output_dir), parameters, clock) as note:
         table.replace(build_report(feeds, parameters, clock))
-        note(f"report written to {', '.join(table.paths())}")
+        note(f"report written to {table.last_write}")
     return table
 
 
 def run_printed_report(
     feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str, half_up: bool = False
 ) -> PrintedTable:
-    """Write the report as text to `printed/`, replacing the one before; see `print_report` for `half_up`."""
+    """Write the report as text to `printed/`, replacing the one before; see `print_groups` for `half_up`."""
     spark = feeds.log.sparkSession
     table = PrintedTable(spark, f"{output_dir}/printed")
     with _run_log(Folder(spark, output_dir), parameters, clock) as note:
-        report = summarise(select_rows(feeds.log, parameters, clock), feeds, parameters)
-        table.replace(print_report(report, half_up=half_up))
-        note(f"report printed to {', '.join(table.paths())}")
+        groups = printable_groups(in_window(feeds, parameters, clock), parameters)
+        table.replace(print_groups(groups, parameters, half_up=half_up))
+        note(f"report printed to {table.last_write}")
     return table
 
 
+@query
 def expensive_statement_report(
-    spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK, parameters: ReportParameters | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
 ) -> DataFrame:
     """The main report. By default: each execution of the two days before today, longest statement first."""
-    output_dir = scratch_folder(spark, "report")
-    return run_report(Feeds.read(spark, data_dir), parameters or ReportParameters(), clock, output_dir).read()
+    return run_report(Feeds.read(spark, data_dir), parameters, clock, output_dir or new_folder(spark, "report")).read()
 
 
+@query
 def printed_report_file(
-    spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK, parameters: ReportParameters | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
+    half_up: bool = False,
 ) -> DataFrame:
     """The main report as its readers get it: written as headerless text with padded numbers, and read back."""
-    feeds, output_dir = Feeds.read(spark, data_dir), scratch_folder(spark, "printed-report")
-    return run_printed_report(feeds, parameters or ReportParameters(), clock, output_dir).read_numbered()
+    output_dir = output_dir or new_folder(spark, "printed-report")
+    return run_printed_report(Feeds.read(spark, data_dir), parameters, clock, output_dir, half_up).read_numbered()

@@ -1,23 +1,25 @@
 """Answer calls of the report job. A call names a database system and a login.
 
 Each call's arguments are checked, then whether its system was up. The reports of all successful calls are
-made in one pass over the log. A refused or failed call is a row with that outcome and stops nothing.
+made together. A refused or failed call is a row with that outcome and stops nothing.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from querytoll.analysis.fleet import system_states
-from querytoll.functions.counters import to_ms
+from querytoll.catalog import query
+from querytoll.functions.counters import elapsed_ms, sums
 from querytoll.functions.sql_text import ascii_upper
 from querytoll.operators.joins import join_windows
-from querytoll.operators.lineage import scratch_folder, spill
-from querytoll.plans.parameters import ReportParameters
-from querytoll.plans.printing import print_report
-from querytoll.plans.report import summarise
+from querytoll.operators.lineage import materialise, new_folder
+from querytoll.plans.parameters import DEFAULT_PARAMETERS
+from querytoll.plans.printing import print_groups, printable_groups
 from querytoll.plans.windows import DEFAULT_DAYS
 from querytoll.sources.printed import PrintedTable
-from querytoll.sources.stored import StoredTable
+from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import Feeds, read_table
 
 # First arguments that ask for help or the version instead of a report.
@@ -59,65 +61,58 @@ def classify_calls(requests: DataFrame, status: DataFrame) -> DataFrame:
         calls.unionByName(system_states(status), allowMissingColumns=True)
         .withColumn("was_up", F.max_by("is_up", "checked_at").over(so_far))
         .where("request_id IS NOT NULL")
-        .selectExpr(
-            *("request_id", "requested_at", "argument_count", "system_id"),
-            "coalesce(refusal, if(was_up, 'success', 'error')) AS outcome",
-        )
+        .withColumn("outcome", F.expr("coalesce(refusal, if(was_up, 'success', 'error'))"))
+        .select("request_id", "requested_at", "argument_count", "system_id", "outcome")
     )
 
 
-def _reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds) -> DataFrame:
-    """The default report of each call, over the hosts of its system."""
+def _print_reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: PrintedTable) -> DataFrame:
+    """Print each call's default report over the hosts of its system; return its figures and `report_path`."""
     windows = calls.join(hosts, "system_id").selectExpr(
         "request_id",
         "host",
-        f"CAST(CAST(requested_at AS DATE) - {DEFAULT_DAYS} AS TIMESTAMP_NTZ) AS window_begin",
-        "CAST(CAST(requested_at AS DATE) AS TIMESTAMP_NTZ) AS window_end",
+        f"CAST(date(requested_at) - {DEFAULT_DAYS} AS TIMESTAMP_NTZ) AS window_begin",
+        "CAST(date(requested_at) AS TIMESTAMP_NTZ) AS window_end",
+    )
+    covered = join_windows(feeds.log, "start_time", windows, "window_begin", "window_end", keys=["host"])
+    groups = materialise(printable_groups(replace(feeds, log=covered), DEFAULT_PARAMETERS, per=["request_id"]))
+    reports = print_groups(groups, DEFAULT_PARAMETERS, per=["request_id"])
+    printed.replace_partitions(reports, distinct_values(calls, "request_id"))
+
+    sizes = groups.groupBy("request_id").agg(
+        F.expr("count(*) AS report_rows"), *sums("executions"), elapsed_ms("elapsed_us")
     )
-    parameters = ReportParameters()
-    selected = feeds.log.where(parameters.selection())
-    rows = join_windows(selected, "start_time", windows, "window_begin", "window_end", keys=["host"])
-    return summarise(rows, feeds, parameters, per=["request_id"])
+    path = F.concat(F.lit(f"{printed.last_write}/request_id="), "request_id")
+    return calls.select("request_id", path.alias("report_path")).join(sizes, "request_id", "left").fillna(0)
 
 
-def run_requests(requests: DataFrame, status: DataFrame, hosts: DataFrame, feeds: Feeds, output_dir: str) -> StoredTable:
+def answer_calls(requests: DataFrame, status: DataFrame, hosts: DataFrame, feeds: Feeds, output_dir: str) -> DataFrame:
     """Answer the calls that `runs/` doesn't hold yet, and return that table.
 
     Reports go to `printed/`, a log of every call to `logs/`, and a notice of each success or error to
     `outbox/`, from where something else may send it.
     """
     spark = requests.sparkSession
-    finished = StoredTable(spark, f"{output_dir}/runs")
+    finished, logs, outbox = (StoredTable(spark, f"{output_dir}/{name}") for name in ("runs", "logs", "outbox"))
     if finished.exists:
         requests = requests.join(finished.read(), "request_id", "left_anti")
-    calls = spill(classify_calls(requests, status))
-    successful = calls.where("outcome = 'success'")
+    calls = materialise(classify_calls(requests, status))
 
-    report = _reports(successful, hosts, feeds)
     printed = PrintedTable(spark, f"{output_dir}/printed", "request_id")
-    request_ids = [call.request_id for call in successful.select("request_id").collect()]
-    written = printed.replace_partitions(print_report(report, per=["request_id"]), request_ids)
+    reports = _print_reports(calls.where("outcome = 'success'"), hosts, feeds, printed)
+    runs = materialise(calls.join(reports, "request_id", "left"))
 
-    figures = report.groupBy("request_id").agg(
-        F.expr("count(*) AS report_rows"),
-        F.expr("sum(executions) AS executions"),
-        to_ms(F.sum("elapsed_us")).alias("elapsed_ms"),
-    )
-    is_success = F.expr("outcome = 'success'")
-    runs = spill(
-        calls.join(figures, "request_id", "left")
-        .withColumns({figure: F.when(is_success, F.zeroifnull(figure)) for figure in _FIGURES})
-        .withColumn("report_path", F.when(is_success, F.concat(F.lit(f"{written}/request_id="), "request_id")))
-        .withColumn("exit_code", F.expr("int(outcome = 'error')"))
-    )
-    notices = runs.where("system_id IS NOT NULL").selectExpr("request_id", "system_id", "outcome", "report_path", _NOTICE)
-    StoredTable(spark, f"{output_dir}/logs").append_missing(runs.selectExpr("request_id", _LOG_LINES), "request_id")
-    StoredTable(spark, f"{output_dir}/outbox").append_missing(notices, "request_id")
-    finished.append(runs.select("request_id", "system_id", "outcome", "exit_code", *_FIGURES))
-    return finished
+    notified = runs.where("outcome IN ('success', 'error')")
+    notices = notified.selectExpr("request_id", "system_id", "outcome", "report_path", _NOTICE)
+    logs.append_missing(runs.selectExpr("request_id", _LOG_LINES), "request_id")
+    outbox.append_missing(notices, "request_id")
+    exit_code = "int(outcome = 'error') AS exit_code"
+    finished.append(runs.selectExpr("request_id", "system_id", "outcome", exit_code, *_FIGURES))
+    return finished.read()
 
 
-def requested_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def requested_report_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The outcome of every call of the report job, with the size of its report if it got one."""
     tables = [read_table(spark, data_dir, table) for table in ("run_requests", "database_status", "system_hosts")]
-    return run_requests(*tables, Feeds.read(spark, data_dir), scratch_folder(spark, "requests")).read()
+    return answer_calls(*tables, Feeds.read(spark, data_dir), output_dir or new_folder(spark, "requests"))

@@ -1,50 +1,63 @@
 """The weekly report: every Monday at 02:00, over the two days before."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytoll.operators.lineage import scratch_folder
-from querytoll.plans.parameters import ReportParameters
-from querytoll.plans.report import NUMBERED_COLUMNS, summarise
+from querytoll.catalog import query
+from querytoll.operators.lineage import new_folder
+from querytoll.plans.parameters import DEFAULT_PARAMETERS
+from querytoll.plans.report import report_on
 from querytoll.plans.windows import DEFAULT_DAYS, RUN_TIME, RUN_WEEKDAY, covering_run
-from querytoll.sources.stored import StoredTable
+from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import Feeds
 
 
 def run_schedule(
     feeds: Feeds,
     output_dir: str,
-    now: datetime = datetime.max,
+    now: datetime | None = None,
     repeat: Collection[date] = (),
     runs_per_commit: int = 8,
 ) -> StoredTable:
-    """Do the runs that are due at `now` and not finished, and those in `repeat`; keep each under its `run_date`.
+    """Do the unfinished runs that are due at `now`, or all of them, and those in `repeat`.
 
-    Up to `runs_per_commit` runs share one pass over the feeds and are recorded as finished together.
+    Each is kept under its `run_date`. Up to `runs_per_commit` runs share one pass over the feeds and are recorded
+    as finished together.
     """
-    reports = StoredTable(feeds.log.sparkSession, f"{output_dir}/reports", "run_date")
-    parameters = ReportParameters()
     covered = feeds.log.withColumn("run_date", covering_run()).where("run_date IS NOT NULL")
     if "log_date" in covered.columns:
         # The same days again, in a form that lets Spark skip the other dates of an archived log.
         covered = covered.where(f"datediff(next_day(log_date - 1, '{RUN_WEEKDAY}'), log_date) <= {DEFAULT_DAYS}")
 
+    def reports_of(runs: Collection[date]) -> DataFrame:
+        log = covered.where(F.col("run_date").isin(*runs))
+        return report_on(replace(feeds, log=log), DEFAULT_PARAMETERS, per=["run_date"])
+
+    reports = StoredTable(feeds.log.sparkSession, f"{output_dir}/reports", "run_date")
     finished = set(map(date.fromisoformat, reports.progress.get("finished_runs", [])))
-    mondays = {row.run_date for row in covered.select("run_date").distinct().collect()}
-    due = {monday for monday in mondays - finished if datetime.combine(monday, RUN_TIME) <= now}
-    commits = list(batched(sorted(due.union(repeat)), runs_per_commit))
-    for runs in commits if commits or reports.exists else [()]:
-        rows = covered.where(F.col("run_date").isin(*runs) & parameters.selection())
-        report = summarise(rows, feeds, parameters, per=["run_date"]).selectExpr("run_date", *NUMBERED_COLUMNS)
+    unfinished = set(distinct_values(covered, "run_date")) - finished
+    due = {run for run in unfinished if now is None or datetime.combine(run, RUN_TIME) <= now}
+    for runs in batched(sorted(due.union(repeat)), runs_per_commit):
         finished.update(runs)
-        reports.replace_partitions(report, runs, finished_runs=sorted(map(str, finished)))
+        reports.replace_partitions(reports_of(runs), runs, finished_runs=sorted(map(str, finished)))
+    if not reports.exists:
+        reports.replace(reports_of([]))
     return reports
 
 
-def weekly_scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of every Monday that the log covers, as the schedule would have left them."""
-    return run_schedule(Feeds.read(spark, data_dir), scratch_folder(spark, "schedule")).read()
+@query
+def weekly_scheduled_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    repeat: date | None = None,
+) -> DataFrame:
+    """Catch up the weekly schedule, or `repeat` one of its runs, and return the report of every run so far."""
+    output_dir = output_dir or new_folder(spark, "schedule")
+    return run_schedule(Feeds.read(spark, data_dir), output_dir, now, [repeat] if repeat else []).read()

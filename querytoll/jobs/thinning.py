@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.catalog import query
 from querytoll.functions.clock import log_date
 from querytoll.functions.counters import elapsed_ms, executions
 from querytoll.functions.operations import is_timed
-from querytoll.operators.lineage import scratch_folder
+from querytoll.operators.lineage import new_folder
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import read_log
 
@@ -34,6 +35,7 @@ def thin_log(log: DataFrame, output_dir: str, certain_us: int = 10_000_000, seed
     return full.join(kept, "log_date", "left").fillna(0)
 
 
-def thinned_history(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def thinned_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep slow executions and a weighted sample of the rest; show per day how well the sample estimates the total."""
-    return thin_log(read_log(spark, data_dir), scratch_folder(spark, "thinned"))
+    return thin_log(read_log(spark, data_dir), output_dir or new_folder(spark, "thinned"))

@@ -1,10 +1,20 @@
 """Roots of chains and connected groups, in a number of passes that grows with the logarithm of their length."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.operators.joins import lookup
-from querytoll.operators.lineage import spill
+from querytoll.operators.lineage import materialise
+
+# The task function travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -13,11 +23,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     Every node has at most one parent and there is no cycle. Each pass lets a node skip to where its
     ancestor has got to, doubling the distance; nodes that have arrived are not rewritten.
     """
-    climbing = spill(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived"))
+    climbing = materialise(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived"))
     arrived = climbing.limit(0)
-    while not climbing.isEmpty():
+    while True:
         ancestors = climbing.unionByName(arrived).selectExpr("node AS root", "struct(root, depth, arrived) AS next")
-        moved = spill(
+        moved = materialise(
             lookup(climbing, ancestors, ["root"]).selectExpr(
                 "node",
                 "coalesce(next.root, root) AS root",
@@ -26,17 +36,8 @@ def find_roots(links: DataFrame) -> DataFrame:
             )
         )
         climbing, arrived = moved.where("NOT arrived"), arrived.unionByName(moved.where("arrived"))
-    return arrived.drop("arrived")
-
-
-def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their roots."""
-    renamed = lookup(rows, roots.selectExpr(f"node AS {column}", "root AS _new"), [column])
-    return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return spill(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+        if climbing.isEmpty():
+            return arrived.drop("arrived")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -46,9 +47,37 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     shrinks until no edge is left. A node without neighbours is given as an edge to itself.
     """
     labels = edges.selectExpr("explode(array(a, b)) AS node").distinct().withColumn("root", F.col("node"))
-    edges = _distinct_edges(edges)
+    edges = _shorten_paths(edges)
     while not edges.isEmpty():
         roots = find_roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         labels = _rename(labels, "root", roots)
-        edges = _distinct_edges(_rename(_rename(edges, "a", roots), "b", roots))
+        edges = _shorten_paths(_rename(_rename(edges, "a", roots), "b", roots))
     return labels.select("node", "root")
+
+
+def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their roots."""
+    renamed = lookup(rows, roots.selectExpr(f"node AS {column}", "root AS _new"), [column])
+    return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _shorten_paths(edges: DataFrame) -> DataFrame:
+    """Return edges with `a` > `b` that connect the same nodes. What one task can settle alone saves passes."""
+    spread = edges.where("a != b").select("a", "b").distinct()
+    return materialise(spread.mapInArrow(_link_to_smallest, spread.schema))
+
+
+def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of one partition straight to the smallest node that the partition's edges lead to."""
+    if not (received := list(batches)):
+        return
+    ends = pa.chunked_array([batch[side] for side in ("a", "b") for batch in received])
+    nodes = ends.unique().sort()
+    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    own = np.arange(len(nodes))
+    smallest = own.copy()
+    while (smallest[a] != smallest[b]).any():
+        np.minimum.at(smallest, np.maximum(smallest[a], smallest[b]), np.minimum(smallest[a], smallest[b]))
+        while (smallest != smallest[smallest]).any():
+            smallest = smallest[smallest]
+    yield pa.record_batch([nodes, nodes.take(smallest)], received[0].schema).filter(smallest != own)

@@ -1,76 +1,93 @@
-"""Which intervals are open at given points in time, without listing pairs of points and intervals.
+"""Which intervals are open when another begins, without ever listing pairs of intervals.
 
-Intervals have the bigint columns `begin` and `end`, points have `at`, and none is negative. An interval is
-open at a point if begin < at < end. Both have an `owner` and are compared only within one `scope`, where
-no owner has two points at one time.
+Spark shares the intervals out by scope and time block. A task then holds those that begin in its block and
+those still open at the block's begin, and answers for all of them at once with a few sorts.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.operators.joins import lookup
-from querytoll.operators.ordering import OrderedRows
+from querytoll.operators.timeline import TimeBlocks
+
+# The task functions travel with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELL = ["scope", "level", "cell"]
+_NEVER = np.iinfo(np.int64).min
 
 
-def count_open_of_others(points: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Return for each point the number of other owners' intervals that are open at it, as `open_count`.
+def with_open_intervals(intervals: DataFrame, scope: str, blocks: TimeBlocks) -> DataFrame:
+    """Return the intervals that wait, each with the holding intervals of other owners that are open at its begin.
 
-    One sweep along the time axis counts all open intervals of the scope and, separately, each owner's own.
-    At equal times intervals close first and open last, which leaves both ends out.
+    `intervals` have the bigints `owner`, `begin` and `end` and the flags `waits` and `holds`. One is open at a time
+    that lies strictly between its ends. `open_count` counts those of the same `scope`. `open_owner` and `open_begin`
+    name the one that began last, of several the smallest owner's, and are null if there is none.
     """
-    edges = intervals.selectExpr("scope", "owner", "stack(2, begin, 1, end, -1) AS (at, step)")
-    events = edges.unionByName(points.selectExpr("scope", "owner", "at", "0 AS step"))
-    twice = events.selectExpr("*", "explode(array(NULL, owner)) AS only_owner")
-    swept = OrderedRows.sort(twice, ["scope", "only_owner"], ["at", "step", "owner"]).with_sum_before(open="step")
-    return (
-        swept.rows()
-        .where("step = 0")
-        .groupBy("scope", "owner", "at")
-        .agg(F.expr("sum(if(only_owner IS NULL, open, -open)) AS open_count"))
+    placed = blocks.assign(blocks.assign(intervals.where("waits OR holds"), "begin", "first"), "end", "last")
+    copies = (
+        placed.withColumn("block", F.expr("explode(sequence(first, if(holds, last, first)))"))
+        .withColumn("waits", F.expr("waits AND block = first"))
+        .drop("first", "last")
     )
+    schema = f"{copies.schema.toDDL()}, open_count bigint, open_owner bigint, open_begin bigint"
+    return copies.groupBy("block", scope).applyInArrow(_answer_block, schema).drop("block")
+
+
+def _answer_block(block: pa.Table) -> pa.Table:
+    waiting = block.filter(block["waits"])
+    holding = block.filter(block["holds"]).sort_by([("begin", "ascending"), ("owner", "descending")])
+    owner, begin, end = (holding[column].to_numpy() for column in ("owner", "begin", "end"))
+    waiter, at = waiting["owner"].to_numpy(), waiting["begin"].to_numpy()
 
+    everyones = _count_open(np.zeros_like(owner), begin, end, np.zeros_like(waiter), at)
+    own = _count_open(owner, begin, end, waiter, at)
+    index = _last_open_of_others(owner, begin, end, waiter, at)
+    latest = holding.take(pa.array(index, mask=index < 0))
+    return (
+        waiting.append_column("open_count", pa.array(everyones - own))
+        .append_column("open_owner", latest["owner"])
+        .append_column("open_begin", latest["begin"])
+    )
 
-def _place(time: str) -> dict[str, Column]:
-    """The cell of length 2^level that holds `time`, and a position that grows towards the cell's sibling."""
-    return {
-        "cell": F.expr(f"shiftright({time}, level)"),
-        "inwards": F.expr(f"if(getbit({time}, level) = 0, {time}, -{time})"),
-    }
 
+def _count_open(
+    owner: np.ndarray, begin: np.ndarray, end: np.ndarray, waiter: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """Count each waiter's own open intervals by a running sum. At equal times intervals close first and open last."""
+    steps = np.repeat([-1, 0, 1], [len(end), len(at), len(begin)])
+    order = np.lexsort((np.concatenate([end, at, begin]), np.concatenate([owner, waiter, owner])))
+    running = np.empty_like(steps)
+    running[order] = np.cumsum(steps[order])
+    return running[steps == 0]
 
-def latest_open_of_others(points: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Return for each point the open interval of another owner that began last; of several, the smallest owner's.
 
-    The result has `open_owner` and `open_begin`, and leaves out points without such an interval.
+def _last_open_of_others(
+    owner: np.ndarray, begin: np.ndarray, end: np.ndarray, waiter: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """Return for each waiter the highest index of an open interval that isn't its own, or -1.
 
-    The highest bit in which an interval's ends differ puts them into two sibling cells, and the interval
-    covers everything from either end inwards to their common border. So a point, which lies in one cell per
-    level, is covered by exactly the ends further out in those cells: a running maximum finds the best.
+    Level k describes aligned stretches of 2^k intervals by their latest end, its owner, and the latest end of
+    anyone else. All waiters walk back from their own begin together, skipping ever longer stretches with nothing
+    open for them, and then ever shorter ones inside the stretch that stopped them.
     """
-    ends = (
-        intervals.selectExpr(
-            "scope",
-            "owner",
-            "struct(begin, ~owner AS inverse_owner) AS candidate",
-            "length(bin(begin ^ end)) - 1 AS level",
-            "explode(array(begin, end)) AS at",
-        )
-        .withColumns(_place("at"))
-    )
-    cells = ends.groupBy(*_CELL).agg(F.expr("min(inwards) AS outermost"))
-    levels = ends.select(F.collect_set("level")).scalar()
-    probes = points.select("scope", "owner", "at", levels.alias("levels")).withColumn("level", F.explode("levels"))
-    covered = lookup(probes.drop("levels").withColumns(_place("at")), cells, _CELL, "inner").where("inwards > outermost")
+    levels = [(end, owner, np.full_like(end, _NEVER))]
+    while pairs := len(levels[-1][0]) // 2:
+        ends, owners, others = (values[: 2 * pairs].reshape(pairs, 2).T for values in levels[-1])
+        beaten = np.where(owners[0] == owners[1], _NEVER, ends.min(axis=0))
+        winner = np.where(ends[0] > ends[1], owners[0], owners[1])
+        levels.append((ends.max(axis=0), winner, np.maximum(others.max(axis=0), beaten)))
 
-    events = ends.unionByName(covered.drop("outermost"), allowMissingColumns=True)
-    swept = OrderedRows.sort(events, _CELL[::-1], ["inwards", F.isnotnull("candidate"), "owner"])
-    return (
-        swept.with_max_before_of_other("best", F.col("candidate"), "owner")
-        .rows()
-        .where("candidate IS NULL AND best IS NOT NULL")
-        .groupBy("scope", "owner", "at")
-        .agg(F.expr("max(best) AS best"))
-        .selectExpr("scope", "owner", "at", "~best.inverse_owner AS open_owner", "best.begin AS open_begin")
-    )
+    remaining = np.searchsorted(begin, at)
+    numbers = range(len(levels))
+    for level, is_due in [*((k, np.equal) for k in numbers), *((k, np.greater) for k in reversed(numbers))]:
+        ends, owners, others = levels[level]
+        lowest_bit = remaining & -remaining
+        walking = np.flatnonzero(is_due(lowest_bit, 2**level))
+        stretch = (remaining[walking] >> level) - 1
+        latest_end = np.where(owners[stretch] == waiter[walking], others[stretch], ends[stretch])
+        remaining[walking[latest_end <= at[walking]]] -= 2**level
+    return remaining - 1

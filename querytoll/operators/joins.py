@@ -5,32 +5,72 @@ shuffles it otherwise.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querytoll.session import shuffle_partitions
+
+_SAMPLED_SHARE = 0.01
+_MOST_SALTED_KEYS = 1000
+_SALTS_PER_PARTITION = 8
+
 # Cell lengths in days. A window is filed in the finest grid in which it spans about `_CELLS` cells or fewer.
 _GRID_DAYS = (1, 256, 65536)
 _CELLS = 256
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+class HotKeys(NamedTuple):
+    """The `hashes` of the join keys with most rows, and a column that varies between the rows of such a key."""
+
+    hashes: tuple[int, ...]
+    spread_by: str
+
+
+def find_hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]], spread_by: str, min_rows: int = 10_000) -> HotKeys:
+    """Sample `rows` for the keys, of any of the `joins`, that have about `min_rows` rows or more.
+
+    The answer only decides how work is shared out, so a key that it misses or wrongly names changes no result.
+    """
+    hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in joins))).alias("key_hash")
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).select(hashes).groupBy("key_hash").count()
+    hottest = counts.where(f"count >= {min_rows * _SAMPLED_SHARE}").orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
+    return HotKeys(tuple(key.key_hash for key in hottest), spread_by)
+
+
+def lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows`, in which any key may be hot, to `facts`, which has one row per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle.
-    `facts` is usually an aggregate on these very keys, whose partitions Spark would reuse, which rules
-    the split out. Joining on the keys' hash as well restores it, and gives the merge a fixed-width first
-    key to sort by.
+    The rows of the `hot` keys are salted over all tasks, and each task gets a copy of their facts. Any other
+    heavy key is split by adaptive execution, which needs both sides to come straight from a shuffle. `facts` is
+    usually an aggregate on these very keys, whose partitions Spark would reuse; joining on the keys' hash as well
+    prevents that, and gives the merge a fixed-width first key to sort by.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        facts.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    key_hash = f"xxhash64({', '.join(keys)}) AS _slot"
+    rows, facts = rows.selectExpr("*", key_hash), facts.selectExpr("*", key_hash)
+    if hot and hot.hashes:
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ways = f"if(_slot IN ({', '.join(map(str, hot.hashes))}), {salts}, 1)"
+        # Unlike a random salt, this one is the same when a lost task is run again.
+        salt = f"pmod(xxhash64(spark_partition_id(), {hot.spread_by}), {ways})"
+        rows = rows.withColumn("_slot", F.expr(f"_slot ^ {salt}"))
+        copies = facts.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
+        facts = copies.withColumn("_slot", F.expr("_slot ^ _salt")).drop("_salt")
+    return rows.join(facts, ["_slot", *keys], how).drop("_slot")
 
 
-def _cell(time: str, grid: str) -> str:
-    return f"floor(unix_date(CAST({time} AS DATE)) / {grid})"
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which null keys match, as they do in a grouping."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(groups.withColumnsRenamed(theirs), same).drop(*theirs.values())
+
+
+def _cell(time: str) -> str:
+    return f"unix_date(date({time})) div _grid"
 
 
 def join_windows(
@@ -41,15 +81,12 @@ def join_windows(
     This is an equi-join on calendar cells, so a row meets only the windows near it, and a window of
     thousands of years takes no more cells than one of some months.
     """
-    span = f"datediff({end}, {begin})"
-    finest = " ".join(f"WHEN {span} < {days * _CELLS} THEN {days}" for days in _GRID_DAYS[:-1])
+    finest = " ".join(f"WHEN datediff({end}, {begin}) < {days * _CELLS} THEN {days}" for days in _GRID_DAYS[:-1])
     filed = (
         windows.where(f"{begin} <= {end}")
         .selectExpr("*", f"CASE {finest} ELSE {_GRID_DAYS[-1]} END AS _grid")
-        .selectExpr("*", f"explode(sequence({_cell(begin, '_grid')}, {_cell(end, '_grid')})) AS _cell")
-    )
-    probes = rows.selectExpr("*", f"explode(array{_GRID_DAYS}) AS _grid").selectExpr(
-        "*", f"{_cell(time, '_grid')} AS _cell"
+        .selectExpr("*", f"explode(sequence({_cell(begin)}, {_cell(end)})) AS _cell")
     )
+    probes = rows.selectExpr("*", f"explode(array{_GRID_DAYS}) AS _grid").selectExpr("*", f"{_cell(time)} AS _cell")
     nearby = probes.join(filed, [*keys, "_grid", "_cell"]).drop("_grid", "_cell")
-    return nearby.where(f"{begin} <= {time} AND {time} <= {end}")
+    return nearby.where(f"{time} BETWEEN {begin} AND {end}")

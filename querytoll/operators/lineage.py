@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from querytoll.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
@@ -32,12 +34,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder.
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a new Parquet table in the shared folder, which lasts as long as the application.
 
     Unlike a checkpoint this forgets the order, but later steps read only the columns they need and
     plan their joins on the true size.
     """
-    path = scratch_folder(rows.sparkSession, "spill")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
+    rows.write.parquet(path, mode="errorifexists")
+    made_here = Folder(spark, path)
+    made_here.file_system.deleteOnExit(made_here.hadoop_path())
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,125 +1,84 @@
-"""Row numbers and running aggregates over groups of any size.
+"""Row numbers and running sums over groups of any size.
 
 A window function gives each group to one task. Here the rows are range-sorted into blocks of about
-equal size, each block is worked on by its own task, and one summary row per block carries a group's
-result into the next block.
+equal size, each block is worked on by its own task, and one summary row per block and group carries
+the count or sum of the blocks before it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytoll.operators.lineage import checkpoint
+from querytoll.operators.joins import join_groups
+from querytoll.operators.lineage import checkpoint, materialise
 
 # Up to this limit Spark keeps only each task's best rows of a group before it shuffles them.
 SMALL_LIMIT = 1000
 
-_BLOCK = "_block"
-_POSITION = "_position"
+BLOCK = "_block"
+POSITION = "_position"
 
 
-def _preceding(partition: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _sort_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The block bounds come from a random sample; the checkpoint fixes them for every later step."""
+    places = {BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(places))
 
 
-@dataclass(frozen=True)
-class OrderedRows:
-    """Rows in a fixed order within their groups. Build with `sort`, add columns, finish with `rows`."""
+def _in_earlier_blocks(column: str, within: Sequence[str] = ()) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(column).over(earlier))
 
-    blocks: DataFrame
-    within: tuple[str, ...]
-    single_block: bool
 
-    @classmethod
-    def sort(cls, rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Sort `rows` into blocks. Rows that tie in `order` share a block, so it should leave few ties.
-
-        The block bounds come from a random sample; the checkpoint fixes them for every later step.
-        """
-        placed = rows.orderBy(*within, *order).withColumns(
-            {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        )
-        blocks = checkpoint(placed)
-        return cls(blocks, tuple(within), blocks.rdd.getNumPartitions() <= 1)
-
-    def rows(self) -> DataFrame:
-        """Return the rows with the columns added so far."""
-        return self.blocks.drop(_BLOCK, _POSITION)
-
-    def with_number(self, name: str) -> Self:
-        """Add each row's position in its group, counted from 1, without shuffling the rows again."""
-        if self.single_block and not self.within:
-            return replace(self, blocks=self.blocks.withColumn(name, F.expr(f"{_POSITION} + 1")))
-        sizes = self.blocks.groupBy(_BLOCK, *self.within).agg(
-            F.expr("count(*) AS _size"), F.expr(f"min({_POSITION}) AS _first")
-        )
-        earlier = F.zeroifnull(F.sum("_size").over(_preceding(self.within, _BLOCK)))
-        shifts = sizes.select(_BLOCK, *self.within, (earlier - F.col("_first")).alias("_shift"))
-        numbered = self._join_by_block(shifts).withColumn(name, F.expr(f"{_POSITION} + _shift + 1"))
-        return replace(self, blocks=numbered.drop("_shift"))
-
-    def with_sum_before(self, **values: Column | str) -> Self:
-        """Add the sums of `values` over the earlier rows of the group; 0 where there are none."""
-        return self._with_before(values, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
-
-    def with_max_before(self, **values: Column | str) -> Self:
-        """Add the largest of `values` among the earlier rows of the group; null where there are none."""
-        return self._with_before(values, F.max, F.greatest)
-
-    def with_max_before_of_other(self, name: str, value: Column, owner: str) -> Self:
-        """Add the largest non-null `value` among the earlier rows whose `owner` differs from the row's own.
-
-        That is the overall best or, if the row's owner holds that one, the best that ever lost to
-        another owner.
-        """
-        entry = F.when(value.isNotNull(), F.struct(value.alias("value"), F.col(owner).alias("owner")))
-        best_is_foreign = F.col("_best.owner") != F.col(owner)
-        loser = F.when(best_is_foreign & value.isNotNull(), F.least("_best.value", value))
-        ranked = self.with_max_before(_best=entry).with_max_before(_second=loser).blocks
-        chosen = F.when(best_is_foreign, F.col("_best.value")).otherwise(F.col("_second"))
-        return replace(self, blocks=ranked.withColumn(name, chosen).drop("_best", "_second"))
-
-    def _with_before(
-        self,
-        values: Mapping[str, Column | str],
-        aggregate: Callable[[Column | str], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
-        in_block = _preceding((_BLOCK, *self.within), _POSITION)
-        own = {name: aggregate(value).over(in_block) for name, value in values.items()}
-        if self.single_block:
-            columns = {name: combine(own[name], F.lit(None)) for name in values}
-            return replace(self, blocks=self.blocks.withColumns(columns))
-
-        carried = {name: f"_carried_{name}" for name in values}
-        earlier_blocks = _preceding(self.within, _BLOCK)
-        carries = (
-            self.blocks.groupBy(_BLOCK, *self.within)
-            .agg(*(aggregate(value).alias(carried[name]) for name, value in values.items()))
-            .withColumns({column: aggregate(column).over(earlier_blocks) for column in carried.values()})
-            .dropna("all", subset=list(carried.values()))
-        )
-        # Only a block's first group can have earlier rows elsewhere: at most one carry per block.
-        joined = self._join_by_block(F.broadcast(carries))
-        columns = {name: combine(own[name], F.col(carried[name])) for name in values}
-        return replace(self, blocks=joined.withColumns(columns).drop(*carried.values()))
-
-    def _join_by_block(self, summaries: DataFrame) -> DataFrame:
-        theirs = {key: f"_their_{key}" for key in (_BLOCK, *self.within)}
-        same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-        return self.blocks.join(summaries.withColumnsRenamed(theirs), same, "left").drop(*theirs.values())
+def number_blocks(blocks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Turn `BLOCK` and `POSITION`, which counts up without gaps inside a block, into `row_num`."""
+    sizes = blocks.groupBy(BLOCK, *within).agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
+    shifts = sizes.select(BLOCK, *within, (_in_earlier_blocks("size", within) - F.col("first")).alias("_shift"))
+    # Without groups there is one row per block. With them, Spark broadcasts if the written size allows.
+    shifts = materialise(shifts) if within else F.broadcast(shifts)
+    numbered = join_groups(blocks, shifts, [BLOCK, *within]).withColumn("row_num", F.expr(f"{POSITION} + _shift + 1"))
+    return numbered.drop(BLOCK, POSITION, "_shift")
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), limit: int | None = None
 ) -> DataFrame:
-    """Add `row_num`, counted from 1 by `order` within each group, and keep the first `limit` of each."""
+    """Add `row_num`, counted from 1 by `order` within each group, and keep the first `limit` of each.
+
+    Rows that tie in `order` share a block, so it should end in a key.
+    """
     if limit is not None and limit <= SMALL_LIMIT:
         rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         best = rows.withColumn("row_num", rank).where(f"row_num <= {limit}")
         return best.withColumn("row_num", F.expr("bigint(row_num)"))
-    numbered = OrderedRows.sort(rows, within, order).with_number("row_num").rows()
+
+    blocks = _sort_into_blocks(rows, [*within, *order])
+    if blocks.rdd.getNumPartitions() > 1:
+        numbered = number_blocks(blocks, within)
+    else:
+        first = F.min(POSITION).over(Window.partitionBy(*within)) if within else 0
+        numbered = blocks.withColumn("row_num", F.col(POSITION) - first + 1).drop(BLOCK, POSITION)
     return numbered if limit is None else numbered.where(f"row_num <= {limit}")
+
+
+def accumulate(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add `row_num` by `order`, the `running_sum` of `value` through each row, and its `whole_sum`."""
+    blocks = _sort_into_blocks(rows, order)
+    one_per_block = (
+        blocks.groupBy(BLOCK)
+        .agg(F.count("*").alias("size"), F.sum(value).alias("sum"))
+        .select(
+            BLOCK,
+            _in_earlier_blocks("size").alias("_rows_before"),
+            _in_earlier_blocks("sum").alias("_sum_before"),
+            F.sum("sum").over(Window.partitionBy()).alias("whole_sum"),
+        )
+    )
+    so_far = Window.partitionBy(BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "row_num": F.col("_rows_before") + F.row_number().over(so_far),
+        "running_sum": F.col("_sum_before") + F.sum(value).over(so_far),
+    }
+    joined = blocks.join(F.broadcast(one_per_block), BLOCK)
+    return joined.withColumns(running).drop(BLOCK, POSITION, "_rows_before", "_sum_before")

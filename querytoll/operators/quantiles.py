@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from querytoll.operators.joins import join_groups
+
 # Bands per factor of e. A band is 0.4% wide, and all bigints fall into fewer than 23,000 of them.
 _BANDS = 256
 
@@ -16,28 +18,26 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     each wanted position, and only those bands are sorted, each on its own. Null keys form a group;
     `value` must not be null.
     """
-    band = f"floor(signum({value}) * log1p(abs(double({value}))) * {_BANDS}) AS band"
-    values = rows.groupBy(*keys, value).count().selectExpr(f"struct({', '.join(keys)}) AS key", value, "count", band)
-
-    up_to_band = Window.partitionBy("key").orderBy("band")
+    band = F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {_BANDS})")
     positions = {name: f"({percent} * row_count + 99) div 100" for name, percent in percents.items()}
+
+    by_band = Window.partitionBy(*keys).orderBy("band")
+    counts = {
+        "below": F.zeroifnull(F.sum("size").over(by_band.rowsBetween(Window.unboundedPreceding, -1))),
+        "row_count": F.sum("size").over(by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
     wanted_bands = (
-        values.groupBy("key", "band")
-        .agg(F.expr("sum(count) AS size"))
-        .withColumns(
-            {
-                "below": F.sum("size").over(up_to_band) - F.col("size"),
-                "row_count": F.sum("size").over(Window.partitionBy("key")),
-            }
-        )
+        rows.groupBy(*keys, band.alias("band"))
+        .agg(F.count("*").alias("size"))
+        .withColumns(counts)
         .where(" OR ".join(f"{position} BETWEEN below + 1 AND below + size" for position in positions.values()))
     )
 
-    up_to_value = Window.partitionBy("key", "band").orderBy(value)
+    values = rows.groupBy(*keys, value).count().withColumn("band", band)
+    by_value = Window.partitionBy("band", *keys).orderBy(value)
     return (
-        values.join(wanted_bands, ["key", "band"])
-        .withColumn("reached", F.col("below") + F.sum("count").over(up_to_value))
-        .groupBy("key", "row_count")
+        join_groups(values, wanted_bands, ["band", *keys])
+        .withColumn("reached", F.col("below") + F.sum("count").over(by_value))
+        .groupBy(*keys, "row_count")
         .agg(*(F.expr(f"min(if(reached >= {at}, {value}, NULL)) AS {name}") for name, at in positions.items()))
-        .select("key.*", "row_count", *percents)
     )

@@ -1,65 +1,77 @@
-"""Many saved reports in one pass over the log.
+"""Many saved reports in one job.
 
 The definitions stay a table. Whatever depends on a definition alone is worked out on that side, the log is
 joined with the other feeds once, and only then is each row paired with the definitions that select it,
 right before the map-side aggregation. A faulty definition selects nothing and affects no other.
 """
 
-from collections.abc import Collection
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import GRAIN_PATTERNS, LONGEST_SPAN_S, slice_start, time_label
+from querytoll.functions.clock import LONGEST_SPAN_S, plus_seconds, slice_start
+from querytoll.functions.counters import sums
+from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
 from querytoll.functions.operations import is_reportable
-from querytoll.functions.patterns import matches
-from querytoll.operators.joins import join_windows
-from querytoll.operators.lineage import spill
+from querytoll.functions.patterns import ANYTHING
+from querytoll.functions.time_labels import GRAIN_PATTERNS, time_code
+from querytoll.operators.joins import join_windows, lookup
+from querytoll.operators.lineage import materialise
 from querytoll.operators.ordering import number_rows
 from querytoll.plans.dimensions import DIMENSIONS
-from querytoll.plans.measures import Costing
+from querytoll.plans.locations import EXECUTION_ID, location_lists
+from querytoll.plans.measures import MEASURES, Costing, hot_join_keys
 from querytoll.plans.parameters import FULL_TEXT_LENGTH, ORDER_COLUMNS, SLICE_PREFIX
-from querytoll.plans.report import NUMBERED_COLUMNS, REPORT_COLUMNS
-from querytoll.plans.selection import FILTERS, UNSET, searched_text
+from querytoll.plans.report import NUMBERED_COLUMNS
+from querytoll.plans.selection import FILTERS, SEARCHED_TEXT, UNSET, with_searched_text
+from querytoll.plans.texts import VARIOUS, compared_text, with_short_text
 from querytoll.plans.windows import with_windows
 from querytoll.sources.schemas import check_schema
 from querytoll.sources.tables import Feeds
 
-_TEXT_FILTER = "sql_pattern"
+# Up to this many distinct text patterns are tried at the scan already.
+_PRETESTED_PATTERNS = 32
+_SETTINGS = ("min_sql_text_length", "sql_text_output_length", "order_by", "result_rows")
 
 
 def _time_grain() -> list[Column]:
-    """`slice_s`, null unless time is sliced, and `time_pattern`, null for a slice without a valid length."""
-    is_slice = rf"time_aggregate_by RLIKE r'\A{SLICE_PREFIX}0*[1-9][0-9]*\z'"
-    seconds = f"least(try_cast(substr(time_aggregate_by, {len(SLICE_PREFIX) + 1}) AS BIGINT), {LONGEST_SPAN_S})"
-    named = " ".join(f"WHEN time_aggregate_by = '{name}' THEN '{pattern}'" for name, pattern in GRAIN_PATTERNS.items())
+    """`slice_s`, which is 1 unless time is sliced, and `time_pattern`, null for a slice without a valid length."""
+    grain = F.col("time_aggregate_by")
+    is_slice = grain.rlike(rf"\A{SLICE_PREFIX}0*[1-9][0-9]*\z")
+    seconds = F.least(F.substr(grain, F.lit(len(SLICE_PREFIX) + 1)).try_cast("bigint"), F.lit(LONGEST_SPAN_S))
+    pattern = F.when(is_slice, GRAIN_PATTERNS["NONE"])
+    for name, fields in GRAIN_PATTERNS.items():
+        pattern = pattern.when(grain == name, fields)
     return [
-        F.expr(f"if({is_slice}, {seconds}, NULL) AS slice_s"),
-        F.expr(f"""
-            CASE WHEN {is_slice} THEN '{GRAIN_PATTERNS["NONE"]}' {named}
-                 WHEN NOT startswith(time_aggregate_by, '{SLICE_PREFIX}') THEN time_aggregate_by
-            END AS time_pattern"""),
+        F.when(is_slice, seconds).otherwise(1).alias("slice_s"),
+        pattern.when(~grain.startswith(SLICE_PREFIX), grain).alias("time_pattern"),
     ]
 
 
+def _resolve(definitions: DataFrame) -> DataFrame:
+    """Per definition: its window on the log's clock, its prepared filters, null where off, and its grouping."""
+    filters = (
+        F.when(F.col(name) != rule.off, rule.prepare(F.col(name))).alias(f"filter_{name}")
+        for name, rule in FILTERS.items()
+    )
+    return with_windows(definitions).select(
+        *("report_id", "window_begin", "window_end", "status", "shift_s", "sql_pattern", *_SETTINGS),
+        plus_seconds("window_begin", F.col("shift_s")).alias("earliest"),
+        plus_seconds("window_end", F.col("shift_s")).alias("latest"),
+        *_time_grain(),
+        *filters,
+        *(each.is_kept(F.col("aggregate_by")).alias(f"keeps_{each.column}") for each in DIMENSIONS),
+        *(each.collapsed_label(F.col).alias(f"label_{each.column}") for each in DIMENSIONS),
+    )
+
+
 class SavedReports:
     """A `report_definitions` table, resolved once and ready to be applied to a log."""
 
     def __init__(self, definitions: DataFrame) -> None:
-        resolved = with_windows(check_schema(definitions, "report_definitions")).select(
-            *("report_id", "window_begin", "window_end", "status", "shift_s"),
-            *("min_sql_text_length", "sql_text_output_length", "order_by", "result_rows"),
-            F.expr("timestampadd(SECOND, shift_s, window_begin) AS earliest"),
-            F.expr("timestampadd(SECOND, shift_s, window_end) AS latest"),
-            *_time_grain(),
-            *(
-                F.when(F.col(name) != rule.off, rule.prepare(F.col(name))).alias(f"filter_{name}")
-                for name, rule in FILTERS.items()
-            ),
-            *(each.is_kept(F.col("aggregate_by")).alias(f"keeps_{each.column}") for each in DIMENSIONS),
-            *(each.collapsed_label(F.col).alias(f"label_{each.column}") for each in DIMENSIONS),
-        )
-        self._resolved = spill(resolved)
+        self._resolved = materialise(_resolve(check_schema(definitions, "report_definitions")))
 
     def windows(self) -> DataFrame:
         """Return each report's window and its `status`: ok, reversed or invalid."""
@@ -71,61 +83,93 @@ class SavedReports:
 
     def selected_rows(self, log: DataFrame) -> DataFrame:
         """Return each log row once per report that selects it."""
-        return self._select(self._searched(log))
-
-    def groups(self, feeds: Feeds, columns: Collection[str] = ("executions",)) -> DataFrame:
-        """Return the groups of every report, with `report_id`, the ten dimensions and the wanted `columns`."""
-        costing = Costing(feeds, columns)
-        selected = self._select(costing.enrich(self._searched(feeds.log)))
-        shifted = F.expr("if(keeps_start_time AND shift_s != 0, timestampadd(SECOND, -shift_s, start_time), start_time)")
-        sliced = F.when(F.isnotnull("slice_s"), slice_start("start_time", "slice_s")).otherwise(F.col("start_time"))
-        labelled = (
-            selected.withColumn("start_time", shifted)
-            .withColumn("start_time", sliced)
-            .withColumn("time_label", time_label("start_time", F.col("time_pattern")))
-        )
-        keys = [F.expr(f"if(keeps_{each.column}, {each.value}, NULL) AS {each.column}") for each in DIMENSIONS]
-        groups = costing.aggregate(labelled, ["report_id", *keys])
-        described = costing.describe(groups, feeds.log.where(is_reportable()), FULL_TEXT_LENGTH)
-        shown = {each.column: F.expr("if(keeps_{0}, {0}, label_{0})".format(each.column)) for each in DIMENSIONS}
-        return described.join(self._resolved, "report_id").withColumns(shown)
+        return self._pair(self._candidates(log))
+
+    def groups(self, feeds: Feeds) -> DataFrame:
+        """Return the groups of every report, with `report_id`, the ten dimensions and `executions`."""
+        parts = Costing(["executions"]).per_row(self._candidates(feeds.log), feeds.network, hot_join_keys(feeds.log))
+        groups = self._group(parts, sums("executions"))
+        return groups.select("report_id", *(each.column for each in DIMENSIONS), "executions")
 
     def reports(self, feeds: Feeds) -> DataFrame:
-        """Return all reports, each ordered by `row_num` and cut to its own row limit."""
-        length = f"if(sql_text_output_length = {UNSET}, {FULL_TEXT_LENGTH}, sql_text_output_length)"
-        figures = " ".join(f"WHEN '{name}' THEN double({by})" for name, by in ORDER_COLUMNS.items() if name != "TIME")
+        """Return all reports, each ordered by `row_num` and cut to its own row limit.
+
+        A log row counts in many reports, so only fixed-width values are grouped. Texts and location lists are
+        fetched afterwards, for the groups that are left after the row limits.
+        """
+        costing, hot = Costing(MEASURES), hot_join_keys(feeds.log)
+        lists = materialise(location_lists(feeds.locations).select(EXECUTION_ID, "location_statistics")).dropna()
+        list_hashes = lists.select(EXECUTION_ID, F.xxhash64("location_statistics").alias("list_hash"))
+
+        rows = self._candidates(feeds.log).withColumn("compared", compared_text()).withColumns(fingerprint(["compared"]))
+        parts = lookup(costing.per_row(rows, feeds.network, hot), list_hashes, [EXECUTION_ID], hot=hot)
+        groups = costing.finish(self._group(parts, [*sums(*costing.totals), *_stand_ins()]))
+        ranked = _rank(groups.where("sql_len >= min_sql_text_length").drop(*costing.totals[1:]))
+        return _describe(ranked, feeds.log, lists).selectExpr("report_id", *NUMBERED_COLUMNS)
+
+    def _candidates(self, log: DataFrame) -> DataFrame:
+        """The rows that a report may show. A text that no pattern matches is dropped here, before any shuffle."""
+        rows = with_searched_text(log.where(is_reportable()))
+        in_use = self._resolved.select("sql_pattern").where(F.col("sql_pattern") != ANYTHING).distinct()
+        patterns = in_use.take(_PRETESTED_PATTERNS + 1)
+        if len(patterns) > _PRETESTED_PATTERNS:
+            return rows
+        is_wanted = reduce(or_, (FILTERS["sql_pattern"].passes(row.sql_pattern) for row in patterns), F.lit(False))
+        return rows.withColumn(SEARCHED_TEXT, F.when(is_wanted, F.col(SEARCHED_TEXT)))
+
+    def _pair(self, candidates: DataFrame) -> DataFrame:
+        values = {name: F.col(f"filter_{name}") for name in FILTERS}
+        passes = (values[name].isNull() | rule.test(values[name]) for name, rule in FILTERS.items())
+        return self.rows_in_windows(candidates).where(reduce(and_, passes))
+
+    def _group(self, parts: DataFrame, aggregates: list[Column]) -> DataFrame:
+        """Group each report's rows by the dimensions it keeps, and label the groups."""
+        shown_time = slice_start(plus_seconds("start_time", -F.col("shift_s")), F.col("slice_s"))
+        keys = [F.expr(f"if(keeps_{each.column}, {each.value}, NULL) AS {each.key}") for each in DIMENSIONS]
         groups = (
-            self.groups(feeds, REPORT_COLUMNS)
-            .where("sql_len >= min_sql_text_length")
-            .withColumn("sql_text", F.expr(f"left(sql_text, {length})"))
-            .selectExpr(
-                "report_id",
-                "result_rows",
-                *REPORT_COLUMNS,
-                "if(order_by = 'TIME', start_time, NULL) AS order_text",
-                f"CASE order_by {figures} END AS order_figure",
-            )
+            self._pair(parts)
+            .withColumn("shown_time", shown_time)
+            .withColumn("time_code", time_code("shown_time", "time_pattern"))
+            .groupBy("report_id", *keys)
+            .agg(*aggregates)
         )
-        order = [F.desc("order_text"), F.desc("order_figure"), *(F.asc_nulls_last(each.column) for each in DIMENSIONS)]
-        numbered = number_rows(groups, order, within=["report_id"])
-        return numbered.where(f"result_rows = {UNSET} OR row_num <= result_rows").selectExpr("report_id", *NUMBERED_COLUMNS)
-
-    def _searched(self, log: DataFrame) -> DataFrame:
-        """Note at the scan which text patterns each row matches, so that its text need not be carried further."""
-        patterns = self._resolved.select(F.collect_set(f"filter_{_TEXT_FILTER}")).scalar()
-        found = F.filter("patterns", lambda pattern: matches(F.col("searched"), pattern))
-        return (
-            log.where(is_reportable())
-            .withColumn("patterns", patterns)
-            .withColumn("searched", F.when(F.size("patterns") > 0, searched_text()))
-            .withColumn("found_patterns", F.transform(found, lambda pattern: pattern["regex"]))
-            .drop("patterns", "searched")
+        figures = groups.columns[1 + len(keys) :]
+        labels = (
+            F.when(F.col(f"keeps_{each.column}"), each.kept_label())
+            .otherwise(F.col(f"label_{each.column}"))
+            .alias(each.column)
+            for each in DIMENSIONS
         )
+        return groups.join(self._resolved, "report_id").select("report_id", *labels, *figures, *_SETTINGS)
+
+
+def _stand_ins() -> list[Column]:
+    """Aggregates: whether a group's texts and lists differ, and where one of each can be found."""
+    first, second = FINGERPRINT
+    return [
+        F.expr(f"min({first}) != max({first}) AS texts_differ"),
+        F.expr(f"min({first}) AS {first}"),
+        F.expr(f"min({second}) AS {second}"),
+        F.expr("min(list_hash) != max(list_hash) AS lists_differ"),
+        F.expr(f"coalesce(max_by({EXECUTION_ID}, list_hash), max({EXECUTION_ID})) AS {EXECUTION_ID}"),
+    ]
+
 
-    def _select(self, searched: DataFrame) -> DataFrame:
-        condition = F.lit(True)
-        for name, rule in FILTERS.items():
-            value = F.col(f"filter_{name}")
-            passes = F.array_contains("found_patterns", value["regex"]) if name == _TEXT_FILTER else rule.test(value)
-            condition &= value.isNull() | passes
-        return self.rows_in_windows(searched).where(condition)
+def _rank(groups: DataFrame) -> DataFrame:
+    """Number each report's groups in its own order and apply its row limit."""
+    chosen = {name: F.when(F.col("order_by") == name, F.col(column)) for name, column in ORDER_COLUMNS.items()}
+    by_time = chosen.pop("TIME")
+    order = [by_time.desc(), F.coalesce(*chosen.values()).desc(), *(F.asc_nulls_last(each.column) for each in DIMENSIONS)]
+    return number_rows(groups, order, ["report_id"]).where(f"result_rows = {UNSET} OR row_num <= result_rows")
+
+
+def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
+    """Replace the `_stand_ins` by `sql_text` and `location_statistics`."""
+    texts = log.select(compared_text().alias("compared")).distinct().withColumns(fingerprint(["compared"]))
+    short_texts = with_short_text(texts, "compared").drop("compared")
+    length = f"if(sql_text_output_length = {UNSET}, {FULL_TEXT_LENGTH}, sql_text_output_length)"
+    shown = {
+        "sql_text": F.expr(f"left(if(texts_differ, '{VARIOUS}', sql_text), {length})"),
+        "location_statistics": F.expr(f"if(lists_differ, '{VARIOUS}', coalesce(location_statistics, ''))"),
+    }
+    return lookup(lookup(groups, lists, [EXECUTION_ID]), short_texts, FINGERPRINT).withColumns(shown)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from querytoll.functions.time_labels import time_label
 from querytoll.plans.selection import FILTERS
 
 # As `aggregate_by`: merge nothing, that is, keep every dimension.
@@ -22,10 +23,19 @@ class Dimension(NamedTuple):
     value: str
     filter: str | None = None
 
+    @property
+    def key(self) -> str:
+        """The column that holds `value` while rows are grouped."""
+        return f"{self.column}_key"
+
     def is_kept(self, aggregate_by: Column) -> Column:
         """True if a definition's `aggregate_by` keeps this dimension."""
         return (aggregate_by == EVERY_DIMENSION) | aggregate_by.contains(self.token)
 
+    def kept_label(self) -> Column:
+        """What the column shows for a group's `key`. Times need the column `time_pattern` as well."""
+        return time_label(self.key, "time_pattern") if self is TIME else F.expr(f"string({self.key})")
+
     def collapsed_label(self, parameter: Callable[[str], Column]) -> Column:
         """What the column shows when its values are merged: its filter, looked up by `parameter`, if that is set."""
         if self.filter is None:
@@ -36,13 +46,13 @@ class Dimension(NamedTuple):
 
 _ERROR_LABEL = "if(error_text = '', string(error_code), concat(error_code, ' (', error_text, ')'))"
 
-TIME = Dimension("start_time", "TIME", "time_label")
+TIME = Dimension("start_time", "TIME", "time_code")
 
 # In the order that breaks ties between report rows.
 DIMENSIONS = (
     TIME,
     Dimension("host", "HOST", "host", "host"),
-    Dimension("conn_id", "CONN_ID", "string(connection_id)", "conn_id"),
+    Dimension("conn_id", "CONN_ID", "connection_id", "conn_id"),
     Dimension("statement_hash", "HASH", "statement_hash", "statement_hash"),
     Dimension("operation", "OPERATION", "operation", "operations"),
     Dimension("app_source", "SOURCE", "application_source", "app_source"),

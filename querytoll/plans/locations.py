@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.functions.counters import MIB
-from querytoll.operators.joins import lookup
+from querytoll.operators.joins import HotKeys, lookup
 from querytoll.plans.texts import VARIOUS
 
 EXECUTION_ID = "statement_execution_id"
@@ -23,39 +23,30 @@ def location_peaks(samples: DataFrame) -> DataFrame:
     )
 
 
-def location_lists(samples: DataFrame) -> DataFrame:
+def location_lists(samples: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
     """Return per execution its number of locations, its highest peak, and its peaks as text, largest first.
 
     Samples are reduced to peaks first, so a list holds one item per service however many samples there are.
+    With `only_for`, no list is made for executions that those log rows don't name.
     """
+    peaks = location_peaks(samples)
+    if only_for is not None:
+        peaks = peaks.join(only_for.select(EXECUTION_ID).distinct(), EXECUTION_ID, "left_semi")
+    # Flipping the bits reverses the order like a minus, and cannot overflow.
     items = f"sort_array(collect_list(struct(~peak, execution_host, execution_port, {_LABEL} AS label)))"
-    return (
-        location_peaks(samples)
-        .groupBy(EXECUTION_ID)
-        .agg(
-            F.expr("count(*) AS locations"),
-            F.expr("max(peak) AS peak_bytes"),
-            F.expr(f"nullif(array_join({items}.label, ';'), '') AS location_statistics"),
-        )
+    return peaks.groupBy(EXECUTION_ID).agg(
+        F.expr("count(*) AS locations"),
+        F.expr("max(peak) AS peak_bytes"),
+        F.expr(f"nullif(array_join({items}.label, ';'), '') AS location_statistics"),
     )
 
 
-def with_location_hash(rows: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add a hash of each log row's list, which is all that grouping needs to carry; null without a list."""
-    list_hash = "if(location_statistics IS NULL, NULL, xxhash64(location_statistics)) AS location_hash"
-    return lookup(rows, lists.selectExpr(EXECUTION_ID, list_hash), [EXECUTION_ID])
-
-
-def location_aggregates() -> list[Column]:
-    """Aggregates: whether a group's lists differ, and one execution that has a list."""
-    return [
-        F.expr("min(location_hash) != max(location_hash) AS locations_differ"),
-        F.expr(f"coalesce(max_by({EXECUTION_ID}, location_hash), max({EXECUTION_ID})) AS {EXECUTION_ID}"),
-    ]
+def with_location_list(rows: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add to log rows their execution's `location_statistics`; null without a list."""
+    return lookup(rows, lists.select(EXECUTION_ID, "location_statistics"), [EXECUTION_ID], hot=hot)
 
 
-def with_location_statistics(groups: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add each group's one list, `various` if it has several, or empty text if it has none."""
-    shown = f"if(locations_differ, '{VARIOUS}', coalesce(location_statistics, ''))"
-    listed = lookup(groups, lists.select(EXECUTION_ID, "location_statistics"), [EXECUTION_ID])
-    return listed.withColumn("location_statistics", F.expr(shown)).drop("locations_differ", EXECUTION_ID)
+def merge_locations() -> Column:
+    """Aggregate: a group's one list, `various` if it has several, or null. It can be merged again with others."""
+    first, last = F.min("location_statistics"), F.max("location_statistics")
+    return F.when(first != last, VARIOUS).otherwise(first).alias("location_statistics")

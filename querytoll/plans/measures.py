@@ -1,25 +1,33 @@
-"""The figures of a report, each derived from one exact total per group."""
+"""The figures of a report. Each is derived from a total, and totals can be added up in any order and in steps."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.counters import CPU_US, GIB, MEMORY_BYTES, RECORDS, total
-from querytoll.plans.locations import location_aggregates, location_lists, with_location_hash, with_location_statistics
-from querytoll.plans.network import server_total, with_network_timings
-from querytoll.plans.texts import text_aggregates, with_sql_text, with_text_key
-from querytoll.sources.tables import Feeds
+from querytoll.functions.counters import CPU_US, GIB, MEMORY_BYTES, RECORDS, sums
+from querytoll.operators.joins import HotKeys, find_hot_keys
+from querytoll.plans.locations import EXECUTION_ID, merge_locations, with_location_list
+from querytoll.plans.network import MESSAGE_KEY, with_network_timings
+from querytoll.plans.texts import merge_texts, with_shown_text
+
+
+class _Summand(NamedTuple):
+    """The log `column` that a total reads, and SQL for the `value` that one execution adds."""
+
+    column: str
+    value: str
+
 
-# What each total adds up per log row.
 _SUMMANDS = {
-    "elapsed_us": "duration_microsec",
-    "cpu_us": CPU_US,
-    "lock_us": "lock_wait_duration",
-    "record_count": RECORDS,
-    "memory_bytes": MEMORY_BYTES,
-    "text_characters": "text_length",
+    "elapsed_us": _Summand("duration_microsec", "duration_microsec"),
+    "cpu_us": _Summand("cpu_time", CPU_US),
+    "lock_us": _Summand("lock_wait_duration", "lock_wait_duration"),
+    "record_count": _Summand("records", RECORDS),
+    "memory_bytes": _Summand("memory_size", MEMORY_BYTES),
+    "text_characters": _Summand("statement_string", "length(statement_string)"),
 }
 
 
@@ -30,13 +38,13 @@ class Measure(NamedTuple):
     unit: int
     per_execution: bool
 
-    def divisor(self) -> str:
+    def shared_by(self) -> str:
         """SQL for the number of executions that share the total."""
-        return "executions" if self.per_execution else "1"
+        return "executions" if self.per_execution else "1L"
 
     def value(self) -> Column:
-        """The measure as a double."""
-        return F.expr(f"double({self.total}) / {self.unit} / {self.divisor()}")
+        """The measure as a double. The mean is taken first, so that equal means give equal doubles."""
+        return F.expr(f"double({self.total}) / {self.shared_by()} / {self.unit}")
 
 
 MEASURES = {
@@ -53,48 +61,84 @@ MEASURES = {
 }
 
 
-def totals_for(columns: Collection[str]) -> list[Column]:
-    """Aggregates over weighted rows: `executions` and the totals behind the measures among `columns`."""
-    names = dict.fromkeys(measure.total for name, measure in MEASURES.items() if name in columns)
-    sums = [(server_total() if name == "server_us" else total(_SUMMANDS[name], "weight")).alias(name) for name in names]
-    return [F.expr("sum(weight) AS executions"), *sums]
-
-
-def with_measures(groups: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Add the measures among `columns` to groups that hold their totals."""
-    return groups.withColumns({name: measure.value() for name, measure in MEASURES.items() if name in columns})
+def hot_join_keys(log: DataFrame) -> HotKeys:
+    """The messages and executions with very many log rows, such as the 0 that stands for none."""
+    return find_hot_keys(log, [MESSAGE_KEY, [EXECUTION_ID]], spread_by="start_time")
 
 
+@dataclass(frozen=True)
 class Costing:
-    """The three steps from log rows to the wanted report `columns`; what isn't wanted is neither read nor joined."""
-
-    def __init__(self, feeds: Feeds, columns: Collection[str]) -> None:
-        self._network = feeds.network
-        self._columns = columns
-        self._lists = None
-        if "location_statistics" in columns:
-            if feeds.locations is None:
+    """The steps from log rows to the wanted report `columns`; what isn't wanted is neither read nor joined.
+
+    Attributes:
+        columns: the report columns to work out.
+        text_length: the characters of `sql_text` to keep.
+        exact: add up in decimals rather than doubles, which is slower but keeps every digit of any total.
+    """
+
+    columns: Collection[str]
+    text_length: int = 0
+    exact: bool = False
+
+    @property
+    def totals(self) -> list[str]:
+        """The columns that are summed when rows are merged."""
+        return ["executions", *dict.fromkeys(measure.total for measure in self._measures().values())]
+
+    @property
+    def descriptions(self) -> list[str]:
+        """The columns that are kept where merged rows agree in them."""
+        parts = {"sql_text": ["text_hash", "sql_text"], "location_statistics": ["location_statistics"]}
+        return [part for column in parts if column in self.columns for part in parts[column]]
+
+    @property
+    def log_columns(self) -> list[str]:
+        """The columns of the log that `per_row` reads."""
+        read = {_SUMMANDS[total].column for total in self.totals if total in _SUMMANDS}
+        if "sql_text" in self.columns:
+            read.add("statement_string")
+        return ["start_time", *MESSAGE_KEY, EXECUTION_ID, *sorted(read)]
+
+    def per_row(self, rows: DataFrame, network: DataFrame, hot: HotKeys, lists: DataFrame | None = None) -> DataFrame:
+        """Give each log row its `totals` and `descriptions`, as if it were a group of one.
+
+        `lists` are the `location_lists`, which only `location_statistics` needs.
+        """
+        number = "decimal(19, 0)" if self.exact else "double"
+        own = {total: F.expr(_SUMMANDS[total].value) for total in self.totals if total in _SUMMANDS}
+        if "sql_text" in self.columns:
+            rows = with_shown_text(rows, self.text_length)
+        server_type = number if "server_us" in self.totals else None
+        rows = with_network_timings(rows.withColumns(own), network, hot, server_type)
+        if "location_statistics" in self.columns:
+            if lists is None:
                 raise ValueError("location_statistics needs the location_stats feed")
-            self._lists = location_lists(feeds.locations)
-
-    def enrich(self, rows: DataFrame) -> DataFrame:
-        """Join log rows with their network timings and memory locations."""
-        timed = with_network_timings(with_text_key(rows), self._network)
-        return timed if self._lists is None else with_location_hash(timed, self._lists)
-
-    def aggregate(self, enriched: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        """Group enriched rows. Every aggregate has a fixed width, so Spark combines by hashing, not sorting."""
-        aggregates = totals_for(self._columns)
-        if "sql_text" in self._columns:
-            aggregates += text_aggregates()
-        if self._lists is not None:
-            aggregates += location_aggregates()
-        groups = enriched.groupBy(*keys).agg(*aggregates)
+            rows = with_location_list(rows, lists, hot)
+        return rows.withColumns({total: F.expr(f"CAST({total} AS {number}) * executions") for total in own})
+
+    def merge(self, parts: DataFrame, keys: Sequence[str], few_groups: bool = True) -> DataFrame:
+        """Merge rows from `per_row`, or from an earlier merge, into one per value of `keys`.
+
+        Spark sorts all rows to aggregate text. Where there are `few_groups`, rows with equal descriptions are
+        therefore added up first, which it does by hashing.
+        """
+        aggregates = sums(*self.totals)
+        if self.descriptions and few_groups:
+            parts = parts.groupBy(*keys, *self.descriptions).agg(*aggregates)
+        if "sql_text" in self.columns:
+            aggregates += merge_texts(self.text_length)
+        if "location_statistics" in self.columns:
+            aggregates.append(merge_locations())
+        groups = parts.groupBy(*keys).agg(*aggregates)
         # Without keys Spark returns a row even for no input.
-        return with_measures(groups if keys else groups.where("executions > 0"), self._columns)
+        return groups if keys else groups.where("executions > 0")
+
+    def finish(self, groups: DataFrame) -> DataFrame:
+        """Add the wanted measures to merged groups."""
+        shown = {name: measure.value() for name, measure in self._measures().items()}
+        if "location_statistics" in self.columns:
+            shown["location_statistics"] = F.expr("coalesce(location_statistics, '')")
+        return groups.withColumns(shown)
 
-    def describe(self, groups: DataFrame, rows: DataFrame, text_length: int) -> DataFrame:
-        """Give groups their text and location columns; `rows` are the log rows they were made from."""
-        if "sql_text" in self._columns:
-            groups = with_sql_text(groups, rows, text_length)
-        return groups if self._lists is None else with_location_statistics(groups, self._lists)
+    def _measures(self) -> dict[str, Measure]:
+        return {name: measure for name, measure in MEASURES.items() if name in self.columns}

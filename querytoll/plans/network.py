@@ -1,10 +1,9 @@
 """Client network timings of log rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.counters import grand_total, subtotal
-from querytoll.operators.joins import lookup
+from querytoll.operators.joins import HotKeys, lookup
 
 # A client message, in the log's column names.
 MESSAGE_KEY = ("host", "port", "connection_id", "network_message_id")
@@ -15,17 +14,17 @@ def keyed_like_log(network: DataFrame) -> DataFrame:
     return network.withColumnRenamed("message_id", "network_message_id")
 
 
-def with_network_timings(rows: DataFrame, network: DataFrame) -> DataFrame:
-    """Add `weight`, the number of times a log row counts, and its server time for `server_total`.
+def with_network_timings(rows: DataFrame, network: DataFrame, hot: HotKeys, server_type: str | None) -> DataFrame:
+    """Add `executions`, the number of times a log row counts, and with a `server_type` the sum `server_us` in it.
 
     A row counts once per timing of its message, and once if there is none. The timings are added up per
-    message first, so a message that is frequent on both sides gives a large weight instead of many pairs.
+    message first, so a message that is frequent on both sides gives a large count instead of many pairs.
     """
     timings = keyed_like_log(network).groupBy(*MESSAGE_KEY)
-    messages = timings.agg(F.expr("count(*) AS weight"), *subtotal("server_duration", "server"))
-    return lookup(rows, messages, MESSAGE_KEY).withColumn("weight", F.expr("coalesce(weight, 1)"))
-
-
-def server_total() -> Column:
-    """Aggregate: the server microseconds of rows from `with_network_timings`; null if none was timed."""
-    return grand_total("server")
+    if server_type:
+        server_us = F.expr(f"sum(CAST(server_duration AS {server_type})) AS server_us")
+        messages = timings.agg(F.expr("count(*) AS timings"), server_us)
+    else:
+        # One timing counts like none, which leaves few messages to look up.
+        messages = timings.agg(F.expr("count(*) AS timings")).where("timings > 1")
+    return lookup(rows, messages, MESSAGE_KEY, hot=hot).withColumn("executions", F.expr("coalesce(timings, 1)"))

@@ -5,13 +5,14 @@ import re
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import DAY_S, GRAIN_PATTERNS, LONGEST_SPAN_S, PATTERN_FIELDS
+from querytoll.functions.clock import DAY_S, LONGEST_SPAN_S
 from querytoll.functions.patterns import ANYTHING
+from querytoll.functions.time_labels import GRAIN_PATTERNS, PATTERN_FIELDS
 from querytoll.plans.dimensions import DIMENSIONS, EVERY_DIMENSION, Dimension
-from querytoll.plans.selection import ALL_OUTCOMES, TOTALS_ONLY, UNSET, selected_by
+from querytoll.plans.selection import ALL_OUTCOMES, TOTALS_ONLY, UNSET, select_rows
 
 # The values of `order_by` and the report column that each sorts by, largest first.
 ORDER_COLUMNS = {
@@ -26,7 +27,14 @@ ORDER_COLUMNS = {
 FULL_TEXT_LENGTH = 9999
 SLICE_PREFIX = "TS"
 
-_AMOUNTS = ("sql_text_output_length", "min_mem_gb", "max_mem_gb", "min_duration_s", "min_sql_text_length", "result_rows")
+_AMOUNTS = (
+    "sql_text_output_length",
+    "min_mem_gb",
+    "max_mem_gb",
+    "min_duration_s",
+    "min_sql_text_length",
+    "result_rows",
+)
 
 
 @dataclass(frozen=True)
@@ -151,18 +159,31 @@ class ReportParameters:
         return GRAIN_PATTERNS.get(grain, grain)
 
     @property
-    def dimensions(self) -> list[Dimension]:
+    def dimensions(self) -> tuple[Dimension, ...]:
         """The dimensions that the report keeps."""
         keep_all, listed = self.aggregate_by == EVERY_DIMENSION, _words(self.aggregate_by)
-        return [dimension for dimension in DIMENSIONS if keep_all or dimension.token in listed]
+        return tuple(dimension for dimension in DIMENSIONS if keep_all or dimension.token in listed)
 
-    def selection(self) -> Column:
-        """True for the log rows that pass every filter but the time window."""
+    @property
+    def text_length(self) -> int:
+        """The characters of statement text that are shown."""
+        return FULL_TEXT_LENGTH if self.sql_text_output_length == UNSET else self.sql_text_output_length
+
+    @property
+    def row_limit(self) -> int | None:
+        """The number of rows to keep, or None for all."""
+        return None if self.result_rows == UNSET else self.result_rows
+
+    def select(self, log: DataFrame) -> DataFrame:
+        """Keep the rows of a log, or of a stream of it, that pass every filter but the time window."""
         if self.exact_operations and self.operations not in (ANYTHING, TOTALS_ONLY):
-            named = F.col("operation").isin(_words(self.operations))
-            return named & selected_by({**asdict(self), "operations": ANYTHING})
-        return selected_by(asdict(self))
+            named = log.where(F.col("operation").isin(_words(self.operations)))
+            return select_rows(named, {**asdict(self), "operations": ANYTHING})
+        return select_rows(log, asdict(self))
 
 
 def _words(listing: str) -> list[str]:
     return re.findall(r"\w+", listing)
+
+
+DEFAULT_PARAMETERS = ReportParameters()

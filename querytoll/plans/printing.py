@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from querytoll.operators.ordering import number_rows
 from querytoll.plans.measures import MEASURES, Measure
-from querytoll.plans.report import REPORT_COLUMNS
+from querytoll.plans.parameters import ReportParameters
+from querytoll.plans.report import REPORT_COLUMNS, group_log, report_order
+from querytoll.sources.tables import Feeds
 
 # The printed width of each number. A longer one keeps its first characters.
 WIDTHS = {
@@ -26,27 +29,43 @@ WIDTHS = {
 DECIMALS = {"sql_len": 0}
 NULL_TEXTS = {"srv_per_exec_ms": "n/a"}
 
+# Totals of up to this many digits are divided as bigints, which is many times faster than as decimals.
+_BIGINT_DIGITS = 16
 
-def _decimal_text(measure: Measure, decimals: int, half_up: bool) -> str:
-    """SQL that prints a measure from its exact total. As a double, 0.29 is 0.2899... and would be cut to 0.28."""
-    divisor = f"(CAST({measure.divisor()} AS DECIMAL(19, 0)) * {2 * measure.unit})"
-    scaled = f"{measure.total} * {2 * 10**decimals}"
-    if half_up:
-        scaled += f" + int(sign({measure.total})) * CAST({divisor} / 2 AS DECIMAL(31, 0))"
-    last_digits = f"CAST(({scaled} - ({scaled}) % {divisor}) / {divisor} AS DECIMAL(32, 0))"
-    return f"string({last_digits} * {10**-decimals})"
+
+def printable_groups(feeds: Feeds, parameters: ReportParameters, per: Sequence[str] = ()) -> DataFrame:
+    """Group the whole log of `feeds` with the exact totals that `print_groups` needs."""
+    return group_log(feeds, parameters, REPORT_COLUMNS, per, exact=True)
+
+
+def print_groups(
+    groups: DataFrame, parameters: ReportParameters, per: Sequence[str] = (), half_up: bool = False
+) -> DataFrame:
+    """Turn `printable_groups` into text fields in report order, ready for a `PrintedTable`.
+
+    Surplus decimals are cut off toward zero, or with `half_up` rounded half away from zero.
+    """
+    order = report_order(parameters)
+    if parameters.row_limit is not None:
+        groups = number_rows(groups, order, per, parameters.row_limit)
+    return groups.orderBy(*per, *order).selectExpr(*per, *(_field(column, half_up) for column in REPORT_COLUMNS))
 
 
 def _field(column: str, half_up: bool) -> str:
-    text = _decimal_text(MEASURES[column], DECIMALS.get(column, 2), half_up) if column in MEASURES else column
+    text = _exact_value(MEASURES[column], DECIMALS.get(column, 2), half_up) if column in MEASURES else column
     if column in WIDTHS:
         text = f"lpad(string({text}), {WIDTHS[column]})"
     return f"coalesce({text}, '{NULL_TEXTS.get(column, '')}') AS {column}"
 
 
-def print_report(report: DataFrame, per: Sequence[str] = (), half_up: bool = False) -> DataFrame:
-    """Turn the result of `summarise` into text fields in report order, ready for a `PrintedTable`.
-
-    Surplus decimals are cut off toward zero, or with `half_up` rounded half away from zero.
-    """
-    return report.orderBy(*per, "row_num").selectExpr(*per, *(_field(column, half_up) for column in REPORT_COLUMNS))
+def _exact_value(measure: Measure, decimals: int, half_up: bool) -> str:
+    """SQL for a measure as a decimal, from its total. As a double, 0.29 is 0.2899... and would be cut to 0.28."""
+    # Rounding needs just one digit more than is shown.
+    scale = 10 ** (decimals + 1 if half_up else decimals)
+    small = f"bigint(try_cast({measure.total} AS DECIMAL({_BIGINT_DIGITS - half_up}, 0)))"
+    scaled = f"{measure.total} * {scale}"
+    divisor = f"(CAST({measure.shared_by()} AS DECIMAL(19, 0)) * {measure.unit})"
+    steps = f"""coalesce({small} * {scale} div {measure.unit} div {measure.shared_by()},
+                         CAST(({scaled} - {scaled} % {divisor}) / {divisor} AS DECIMAL(32, 0)))"""
+    value = steps if scale == 1 else f"{steps} * {1 / scale}"
+    return f"round({value}, {decimals})" if half_up else value

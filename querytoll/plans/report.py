@@ -1,15 +1,18 @@
-"""One report from one set of parameters."""
+"""One report from one set of parameters: cut out the window, select, join, group, rank."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import DAY_S, moment, slice_start, time_label
+from querytoll.functions.clock import DAY_S, moment, plus_seconds, slice_start
+from querytoll.functions.time_labels import time_code
 from querytoll.operators.ordering import number_rows
 from querytoll.plans.dimensions import DIMENSIONS, TIME
-from querytoll.plans.measures import Costing
-from querytoll.plans.parameters import FULL_TEXT_LENGTH, ORDER_COLUMNS, Clock, ReportParameters
+from querytoll.plans.locations import location_lists
+from querytoll.plans.measures import Costing, hot_join_keys
+from querytoll.plans.parameters import ORDER_COLUMNS, Clock, ReportParameters
 from querytoll.plans.selection import UNSET
 from querytoll.plans.windows import resolve_window
 from querytoll.sources.tables import Feeds
@@ -51,72 +54,82 @@ def build_report(
     Raises:
         ValueError: if the window is invalid or a column is unknown.
     """
-    return summarise(select_rows(feeds.log, parameters, clock), feeds, parameters, columns).selectExpr(*columns)
+    return report_on(in_window(feeds, parameters, clock), parameters, columns)
 
 
-def select_rows(log: DataFrame, parameters: ReportParameters, clock: Clock) -> DataFrame:
-    """Return the log rows that the report covers, with `start_time` on the report's clock.
+def in_window(feeds: Feeds, parameters: ReportParameters, clock: Clock) -> Feeds:
+    """Cut the log down to the report's window, and put `start_time` on the report's clock.
 
     The window is moved to the log's clock rather than the other way, so the scan can test it. A log that
     is stored by `log_date` has only the window's dates read.
     """
     first, last = map(moment, resolve_window(parameters.begin_time, parameters.end_time, clock.now))
-    in_utc = parameters.timezone == "UTC"
-    by_zone = in_utc and clock.zone_name is not None
-    shift_s = clock.utc_offset_s if in_utc else 0
-    earliest = F.timestamp_add("SECOND", F.lit(-DAY_S if by_zone else shift_s), first)
-    latest = F.timestamp_add("SECOND", F.lit(DAY_S if by_zone else shift_s), last)
-
-    rows = log.where(F.col("start_time").between(earliest, latest) & parameters.selection())
+    start_time = F.col("start_time")
+    if parameters.timezone != "UTC":
+        log = _between(feeds.log, first, last)
+    elif clock.zone_name is None:
+        log = _between(feeds.log, plus_seconds(first, clock.utc_offset_s), plus_seconds(last, clock.utc_offset_s))
+        log = log.withColumn("start_time", plus_seconds(start_time, -clock.utc_offset_s))
+    else:
+        log = _between(feeds.log, plus_seconds(first, -DAY_S), plus_seconds(last, DAY_S))
+        log = log.withColumn("start_time", F.convert_timezone(F.lit(clock.zone_name), F.lit("UTC"), start_time))
+        log = log.where(start_time.between(first, last))
+    return replace(feeds, log=log)
+
+
+def _between(log: DataFrame, first: Column, last: Column) -> DataFrame:
     if "log_date" in log.columns:
-        rows = rows.where(F.col("log_date").between(F.to_date(earliest), F.to_date(latest)))
-    if by_zone:
-        utc = F.convert_timezone(F.lit(clock.zone_name), F.lit("UTC"), "start_time")
-        return rows.withColumn("start_time", utc).where(F.col("start_time").between(first, last))
-    return rows.withColumn("start_time", F.timestamp_add("SECOND", F.lit(-shift_s), "start_time")) if shift_s else rows
-
-
-def summarise(
-    rows: DataFrame,
-    feeds: Feeds,
-    parameters: ReportParameters,
-    columns: Sequence[str] = NUMBERED_COLUMNS,
-    per: Sequence[str] = (),
+        log = log.where(F.col("log_date").between(first.cast("date"), last.cast("date")))
+    return log.where(F.col("start_time").between(first, last))
+
+
+def report_on(
+    feeds: Feeds, parameters: ReportParameters, columns: Sequence[str] = NUMBERED_COLUMNS, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Group and rank selected log rows; the result holds `columns` and the exact totals behind them.
+    """Return the report on the whole log of `feeds`, whatever window the parameters name.
 
-    With `per`, each value of those columns of `rows` gets a report of its own, all in one job.
+    With `per`, each value of those columns of the log gets a report of its own, all in one job.
     """
     if unknown := [column for column in columns if column not in NUMBERED_COLUMNS]:
         raise ValueError(f"a report has no column {', '.join(unknown)}")
-    limit = None if parameters.result_rows == UNSET else parameters.result_rows
-    order_column = ORDER_COLUMNS[parameters.order_by] if limit is not None or "row_num" in columns else None
-    length_column = None if parameters.min_sql_text_length == UNSET else "sql_len"
-    costing = Costing(feeds, {*columns, order_column, length_column})
-
-    keys = [F.expr(f"{dimension.value} AS {dimension.column}") for dimension in parameters.dimensions]
-    groups = costing.aggregate(_with_time_label(costing.enrich(rows), parameters), [*per, *keys])
-    if length_column:
-        groups = groups.where(f"{length_column} >= {parameters.min_sql_text_length}")
-    shown = parameters.sql_text_output_length
-    groups = costing.describe(groups, rows, FULL_TEXT_LENGTH if shown == UNSET else min(shown, FULL_TEXT_LENGTH))
-    groups = _with_collapsed_labels(groups, parameters, {*columns, order_column})
-    if order_column is None:
-        return groups
-    ties = [F.asc_nulls_last(dimension.column) for dimension in parameters.dimensions]
-    return number_rows(groups, [F.desc_nulls_last(order_column), *ties], per, limit)
+    if parameters.row_limit is None and "row_num" not in columns:
+        return group_log(feeds, parameters, columns, per).selectExpr(*per, *columns)
+    groups = group_log(feeds, parameters, [*columns, ORDER_COLUMNS[parameters.order_by]], per)
+    shown = groups.selectExpr(*per, *(column for column in REPORT_COLUMNS if column in groups.columns))
+    return number_rows(shown, report_order(parameters), per, parameters.row_limit).selectExpr(*per, *columns)
 
 
-def _with_time_label(rows: DataFrame, parameters: ReportParameters) -> DataFrame:
-    if TIME not in parameters.dimensions:
-        return rows
-    if parameters.slice_seconds:
-        rows = rows.withColumn("start_time", slice_start("start_time", parameters.slice_seconds))
-    return rows.withColumn("time_label", time_label("start_time", parameters.time_pattern))
+def report_order(parameters: ReportParameters) -> list[Column]:
+    """The costliest groups come first. Their dimensions settle ties, so every run gives the same order."""
+    ties = [F.asc_nulls_last(dimension.column) for dimension in parameters.dimensions]
+    return [F.desc_nulls_last(ORDER_COLUMNS[parameters.order_by]), *ties]
 
 
-def _with_collapsed_labels(groups: DataFrame, parameters: ReportParameters, columns: set) -> DataFrame:
-    collapsed = [each for each in DIMENSIONS if each.column in columns and each not in parameters.dimensions]
-    return groups.withColumns(
-        {each.column: each.collapsed_label(lambda name: F.lit(getattr(parameters, name))) for each in collapsed}
-    )
+def group_log(
+    feeds: Feeds, parameters: ReportParameters, columns: Sequence[str], per: Sequence[str] = (), exact: bool = False
+) -> DataFrame:
+    """Select and group the log. The groups are unordered and hold `columns` and the totals behind them."""
+    has_min_length = parameters.min_sql_text_length != UNSET
+    costing = Costing([*columns, "sql_len"] if has_min_length else columns, parameters.text_length, exact)
+    kept = parameters.dimensions
+
+    rows = _with_keys(parameters.select(feeds.log), parameters)
+    lists = None if feeds.locations is None else location_lists(feeds.locations, only_for=feeds.log)
+    parts = costing.per_row(rows, feeds.network, hot_join_keys(feeds.log), lists)
+    groups = costing.finish(costing.merge(parts, [*(each.key for each in kept), *per], few_groups=kept != DIMENSIONS))
+    if has_min_length:
+        groups = groups.where(F.col("sql_len") >= parameters.min_sql_text_length)
+
+    labels = {each.column: each.kept_label() for each in kept}
+    for each in DIMENSIONS:
+        if each not in kept and each.column in columns:
+            labels[each.column] = each.collapsed_label(lambda name: F.lit(getattr(parameters, name)))
+    return groups.withColumn("time_pattern", F.lit(parameters.time_pattern)).withColumns(labels)
+
+
+def _with_keys(rows: DataFrame, parameters: ReportParameters) -> DataFrame:
+    if TIME in parameters.dimensions:
+        time = slice_start("start_time", parameters.slice_seconds) if parameters.slice_seconds else F.col("start_time")
+        rows = rows.withColumns({"shown_time": time, "time_pattern": F.lit(parameters.time_pattern)})
+        rows = rows.withColumn("time_code", time_code("shown_time", "time_pattern"))
+    return rows.withColumns({each.key: F.expr(each.value) for each in parameters.dimensions})

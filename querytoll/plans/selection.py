@@ -3,17 +3,18 @@
 from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.functions.counters import GIB
 from querytoll.functions.operations import is_reportable, is_total
 from querytoll.functions.patterns import ANYTHING, compile_pattern, matches
-from querytoll.functions.sql_text import compared_text
+from querytoll.plans.texts import compared_text
 
 UNSET = -1
 ALL_OUTCOMES = " "
 TOTALS_ONLY = "TOTAL"
+SEARCHED_TEXT = "searched_text"
 
 
 class Filter(NamedTuple):
@@ -27,6 +28,10 @@ class Filter(NamedTuple):
     test: Callable[[Column], Column]
     prepare: Callable[[Column], Column] = lambda value: value
 
+    def passes(self, value: Any) -> Column:
+        """True for the log rows that pass this filter with a value known in advance."""
+        return self.test(self.prepare(F.lit(value)))
+
 
 def _pattern(value: str) -> Filter:
     return Filter(ANYTHING, lambda pattern: matches(F.expr(value), pattern), compile_pattern)
@@ -36,24 +41,23 @@ def _equal(column: str) -> Filter:
     return Filter(UNSET, lambda value: F.col(column) == value)
 
 
-def _at_least(column: str, unit: int) -> Filter:
+def _in_raw_units(value: Column, unit: int) -> Column:
     # Rounding removes the binary noise from a product such as 0.07 * 10^6 before it is made whole.
-    return Filter(UNSET, lambda bound: F.col(column) >= bound, lambda value: F.ceil(F.round(value * unit, 4)))
+    return F.round(value * float(unit), 4)
+
+
+def _at_least(column: str, unit: int) -> Filter:
+    return Filter(UNSET, lambda bound: F.col(column) >= bound, lambda value: F.ceil(_in_raw_units(value, unit)))
 
 
 def _at_most(column: str, unit: int) -> Filter:
-    return Filter(UNSET, lambda bound: F.col(column) <= bound, lambda value: F.floor(F.round(value * unit, 4)))
+    return Filter(UNSET, lambda bound: F.col(column) <= bound, lambda value: F.floor(_in_raw_units(value, unit)))
 
 
 def _is_listed(operations: Column) -> Column:
     return ((operations == TOTALS_ONLY) & is_total()) | operations.contains(F.col("operation"))
 
 
-def searched_text() -> Column:
-    """The text that `sql_pattern` is matched with."""
-    return F.upper(compared_text())
-
-
 # Cheapest tests first.
 FILTERS = {
     "conn_id": _equal("connection_id"),
@@ -69,16 +73,19 @@ FILTERS = {
     "db_user": _pattern("db_user"),
     "app_source": _pattern("coalesce(application_source, '')"),
     "error_text": _pattern("coalesce(error_text, '')"),
-    "sql_pattern": Filter(
-        ANYTHING, lambda pattern: matches(searched_text(), pattern), lambda value: compile_pattern(F.upper(value))
-    ),
+    "sql_pattern": _pattern(SEARCHED_TEXT)._replace(prepare=lambda value: compile_pattern(F.upper(value))),
 }
 
 
-def selected_by(values: Mapping[str, Any]) -> Column:
-    """True for the log rows that pass the filters set in `values`. Works on streams as well."""
+def with_searched_text(log: DataFrame) -> DataFrame:
+    """Add the column that `sql_pattern` is matched with."""
+    return log.withColumn(SEARCHED_TEXT, F.upper(compared_text()))
+
+
+def select_rows(log: DataFrame, values: Mapping[str, Any]) -> DataFrame:
+    """Keep the log rows that pass the filters set in `values`. Works on streams as well."""
     condition = is_reportable()
     for name, rule in FILTERS.items():
         if values[name] != rule.off:
-            condition &= rule.test(rule.prepare(F.lit(values[name])))
-    return condition
+            condition &= rule.passes(values[name])
+    return with_searched_text(log).where(condition).drop(SEARCHED_TEXT)

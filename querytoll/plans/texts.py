@@ -1,37 +1,55 @@
-"""The statement text of report groups.
+"""The statement text that a report shows for a group.
 
-Text is most of the log's volume, so it doesn't travel through the joins and the grouping. Rows carry its
-length and fingerprint. The groups then fetch their text from the distinct texts, each shortened once.
+Text is most of the log's volume, so it doesn't travel through joins and groupings. It is shortened at the
+scan, and a hash stands in for it where the rows of a group are compared.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
-from querytoll.functions.sql_text import abbreviate, compared_text
-from querytoll.operators.joins import lookup
-
+# Reports compare, search and show this many leading characters of a statement. Lengths count all of it.
+COMPARED_CHARACTERS = 5000
+# A statement whose first FROM starts within this many characters has no column list worth leaving out.
+EARLY_FROM = 15
 # Shown in place of a value that differs between the rows of a group.
 VARIOUS = "various"
 
+# regexp_instr is fast but counts an emoji as two characters, so it is trusted only with pure ASCII.
+_BEFORE_FROM = r"""
+    if(length(_trimmed) = octet_length(_trimmed),
+       regexp_instr(_trimmed, '(?i)from') - 1,
+       length(regexp_extract(_trimmed, r'(?is)\A(.*?)from')))"""
 
-def with_text_key(rows: DataFrame) -> DataFrame:
-    """Add to log rows what stands in for their text."""
-    measured = rows.withColumns({"compared": compared_text(), "text_length": F.length("statement_string")})
-    return measured.withColumns(fingerprint(["compared"])).drop("compared")
 
+def compared_text() -> Column:
+    """The part of `statement_string` that reports look at; short texts pass without being copied."""
+    return F.expr(
+        f"if(octet_length(statement_string) <= {COMPARED_CHARACTERS}, statement_string,"
+        f" left(statement_string, {COMPARED_CHARACTERS}))"
+    )
 
-def text_aggregates() -> list[Column]:
-    """Aggregates: the fingerprint of a group's text, which matches no text if the group has several."""
-    first, second = FINGERPRINT
-    return [
-        F.expr(f"if(min({first}) = max({first}), min({first}), NULL) AS {first}"),
-        F.expr(f"min({second}) AS {second}"),
-    ]
+
+def with_short_text(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add `sql_text`: no leading blanks, no long column list. `SELECT a, b, c, d FROM t` is `SELECT ... FROM t`."""
+    shortened = "concat(left(_trimmed, instr(_trimmed, ' ')), '...', substr(_trimmed, _before_from))"
+    return (
+        rows.withColumn("_trimmed", F.ltrim(text))
+        .withColumn("_before_from", F.expr(_BEFORE_FROM))
+        .withColumn("sql_text", F.expr(f"if(_before_from < {EARLY_FROM}, _trimmed, {shortened})"))
+        .drop("_trimmed", "_before_from")
+    )
 
 
-def with_sql_text(groups: DataFrame, rows: DataFrame, length: int) -> DataFrame:
-    """Add `sql_text`, at most `length` characters long, to groups made from some of the log `rows`."""
-    texts = rows.select(compared_text().alias("compared")).distinct().withColumns(fingerprint(["compared"]))
-    short = texts.select(*FINGERPRINT, F.left(abbreviate("compared"), F.lit(length)).alias("sql_text"))
-    return lookup(groups, short, FINGERPRINT).fillna({"sql_text": VARIOUS[:length]}).drop(*FINGERPRINT)
+def with_shown_text(rows: DataFrame, length: int) -> DataFrame:
+    """Add to log rows the first `length` characters of `sql_text`, and the `text_hash` to compare them by."""
+    shown = {"sql_text": F.left("sql_text", F.lit(length)), "text_hash": F.xxhash64(compared_text())}
+    return with_short_text(rows, compared_text()).withColumns(shown)
+
+
+def merge_texts(length: int) -> list[Column]:
+    """Aggregates: a group's `sql_text` and `text_hash`. They can be merged again with those of other rows."""
+    same = "min(text_hash) = max(text_hash)"
+    return [
+        F.expr(f"if({same}, min(sql_text), '{VARIOUS[:length]}') AS sql_text"),
+        F.expr(f"if({same}, min(text_hash), 0) AS text_hash"),
+    ]

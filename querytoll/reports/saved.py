@@ -3,42 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytoll.functions.counters import elapsed_us, executions, to_ms
+from querytoll.catalog import query
+from querytoll.functions.counters import elapsed_ms
 from querytoll.plans.definitions import SavedReports
-from querytoll.plans.dimensions import DIMENSIONS
 from querytoll.sources.tables import Feeds, read_log, read_table
 
 
-def read_saved_reports(spark: SparkSession, data_dir: str) -> SavedReports:
-    """Read and resolve the report definitions of a data folder."""
+def _saved_reports(spark: SparkSession, data_dir: str) -> SavedReports:
     return SavedReports(read_table(spark, data_dir, "report_definitions"))
 
 
+@query
 def definition_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved report's resolved window, whether it is usable, and the number of log rows in it."""
-    saved = read_saved_reports(spark, data_dir)
+    saved = _saved_reports(spark, data_dir)
     counts = saved.rows_in_windows(read_log(spark, data_dir)).groupBy("report_id").agg(F.expr("count(*) AS log_rows"))
     return saved.windows().join(counts, "report_id", "left").fillna({"log_rows": 0})
 
 
+@query
 def definition_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and statements, and how much time, the filters of each saved report select."""
-    saved = read_saved_reports(spark, data_dir)
+    saved = _saved_reports(spark, data_dir)
     selected = (
         saved.selected_rows(read_log(spark, data_dir))
-        .groupBy("report_id", "statement_hash")
-        .agg(executions(), elapsed_us())
         .groupBy("report_id")
-        .agg(
-            F.expr("sum(executions) AS selected_rows"),
-            F.expr("count(*) AS statements"),
-            to_ms(F.sum("elapsed_us")).alias("elapsed_ms"),
-        )
+        .agg(F.expr("count(*) AS selected_rows"), F.expr("count(DISTINCT statement_hash) AS statements"), elapsed_ms())
     )
     return saved.windows().select("report_id").join(selected, "report_id", "left").fillna(0)
 
 
+@query
 def definition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of each saved report with their executions, before any ranking or row limit."""
-    groups = read_saved_reports(spark, data_dir).groups(Feeds.read(spark, data_dir, with_locations=False))
-    return groups.select("report_id", *(dimension.column for dimension in DIMENSIONS), "executions")
+    return _saved_reports(spark, data_dir).groups(Feeds.read(spark, data_dir, with_locations=False))

@@ -3,14 +3,16 @@
 For any other choice, call `querytoll.plans.report.build_report`.
 """
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytoll.operators.joins import lookup
-from querytoll.plans.locations import location_aggregates, location_lists, with_location_hash, with_location_statistics
-from querytoll.plans.parameters import DEFAULT_CLOCK, Clock, ReportParameters
-from querytoll.plans.report import build_report, summarise
+from querytoll.catalog import query
+from querytoll.plans.locations import location_lists, merge_locations, with_location_list
+from querytoll.plans.measures import hot_join_keys
+from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
+from querytoll.plans.report import build_report, report_on
 from querytoll.plans.selection import UNSET
 from querytoll.sources.tables import Feeds, read_log, read_table
 
@@ -21,6 +23,7 @@ def _report(spark: SparkSession, data_dir: str, columns: str, clock: Clock = DEF
     return build_report(Feeds.read(spark, data_dir, with_locations=False), parameters, clock, columns.split())
 
 
+@query
 def top_statements_report(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK, rows: int = 20) -> DataFrame:
     """The statements that took most elapsed time in the two days before today."""
     return _report(
@@ -36,6 +39,7 @@ def top_statements_report(spark: SparkSession, data_dir: str, clock: Clock = DEF
     )
 
 
+@query
 def statement_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and per-execution time, CPU, lock, record and memory cost of every statement."""
     return _report(
@@ -47,23 +51,29 @@ def statement_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def statement_text_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short text and mean length of every statement, to put a face to its hash."""
     return _report(spark, data_dir, "statement_hash sql_len sql_text", aggregate_by="HASH")
 
 
+@query
 def execution_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak memory of each execution at every location it ran on, largest first."""
     return location_lists(read_table(spark, data_dir, "location_stats"))
 
 
+@query
 def statement_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each statement used memory, or `various` if its executions differ."""
-    lists = execution_locations(spark, data_dir)
-    rows = with_location_hash(read_log(spark, data_dir).where(ReportParameters().selection()), lists)
-    return with_location_statistics(rows.groupBy("statement_hash").agg(*location_aggregates()), lists)
+    log = read_log(spark, data_dir)
+    rows = with_location_list(DEFAULT_PARAMETERS.select(log), execution_locations(spark, data_dir), hot_join_keys(log))
+    # Counting first leaves few rows for the aggregate on text, which sorts its input.
+    seen = rows.groupBy("statement_hash", "location_statistics").count().where("count > 0")
+    return seen.groupBy("statement_hash").agg(merge_locations()).fillna("")
 
 
+@query
 def utc_window_report(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The hourly load of the last week in UTC, latest hour first."""
     return _report(
@@ -80,6 +90,7 @@ def utc_window_report(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT
     )
 
 
+@query
 def pattern_drilldown(
     spark: SparkSession, data_dir: str, host: str = "kv1%", db_user: str = "ETL_%", app_source: str = "APP:%"
 ) -> DataFrame:
@@ -96,6 +107,7 @@ def pattern_drilldown(
     )
 
 
+@query
 def connection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each connection named in a saved report did, second by second and step by step, latest first."""
     columns = "conn_id host start_time statement_hash operation executions elapsed_ms srv_per_exec_ms row_num".split()
@@ -103,10 +115,11 @@ def connection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.read(spark, data_dir, with_locations=False)
     definitions = read_table(spark, data_dir, "report_definitions")
     traced = definitions.where(f"conn_id != {UNSET}").selectExpr("conn_id AS connection_id")
-    rows = lookup(feeds.log.where(parameters.selection()), traced, ["connection_id"], "left_semi")
-    return summarise(rows, feeds, parameters, columns, per=["connection_id"]).selectExpr(*columns)
+    log = feeds.log.join(traced, "connection_id", "left_semi")
+    return report_on(replace(feeds, log=log), parameters, columns, per=["connection_id"]).drop("connection_id")
 
 
+@query
 def operation_list_report(spark: SparkSession, data_dir: str, operations: str = "COMPILE,FETCH,EXECUTE_DDL") -> DataFrame:
     """The cost of chosen operations, such as compiling and fetching, per statement."""
     return _report(
@@ -119,6 +132,7 @@ def operation_list_report(spark: SparkSession, data_dir: str, operations: str =
     )
 
 
+@query
 def memory_band_report(spark: SparkSession, data_dir: str, min_gb: float = 1, max_gb: float = 16) -> DataFrame:
     """Statements ranked by the memory of those executions that used between two amounts."""
     return _report(
@@ -132,6 +146,7 @@ def memory_band_report(spark: SparkSession, data_dir: str, min_gb: float = 1, ma
     )
 
 
+@query
 def long_running_executions(spark: SparkSession, data_dir: str, min_seconds: float = 60) -> DataFrame:
     """All executions that ran for a long time, slowest first, with their lock and CPU time."""
     return _report(
@@ -144,6 +159,7 @@ def long_running_executions(spark: SparkSession, data_dir: str, min_seconds: flo
     )
 
 
+@query
 def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed executions and the time they wasted, per statement and error, most frequent first."""
     return _report(
@@ -156,6 +172,7 @@ def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def lock_error_victims(spark: SparkSession, data_dir: str, code: int = 4101, text: str = "%lock%") -> DataFrame:
     """The users hit by one error on each host, and how long they waited for locks."""
     return _report(
@@ -168,12 +185,14 @@ def lock_error_victims(spark: SparkSession, data_dir: str, code: int = 4101, tex
     )
 
 
+@query
 def statement_text_search(spark: SparkSession, data_dir: str, pattern: str = "%from%ledger_%") -> DataFrame:
     """The statements whose text matches a pattern, in any case, and what they cost."""
     columns = "statement_hash executions elapsed_ms sql_len"
     return _report(spark, data_dir, columns, sql_pattern=pattern, aggregate_by="HASH")
 
 
+@query
 def oversized_statements(spark: SparkSession, data_dir: str, min_length: int = 5000) -> DataFrame:
     """Statements with very long texts, which are costly to compile, longest first."""
     return _report(
@@ -187,6 +206,7 @@ def oversized_statements(spark: SparkSession, data_dir: str, min_length: int = 5
     )
 
 
+@query
 def cost_by_host_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log, steps included, by host and operation, most memory first."""
     return _report(
@@ -199,42 +219,49 @@ def cost_by_host_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def cost_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elapsed and CPU time charged to application and database users, most CPU first."""
     columns = "app_user db_user executions elapsed_ms cpu_ms cpu_per_exec_ms row_num"
     return _report(spark, data_dir, columns, aggregate_by="APP_USER,DB_USER", order_by="CPU")
 
 
+@query
 def busiest_connections(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """The connections with most executions, and the server time that their clients saw."""
     columns = "host conn_id executions elapsed_ms srv_per_exec_ms row_num"
     return _report(spark, data_dir, columns, aggregate_by="HOST,CONN_ID", order_by="EXECUTIONS", result_rows=rows)
 
 
+@query
 def cost_by_bind_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of statement and bind values, ranked by elapsed time."""
     columns = "statement_hash bind_values executions elapsed_ms rec_per_exec row_num"
     return _report(spark, data_dir, columns, aggregate_by="HASH,BINDS", order_by="DURATION")
 
 
+@query
 def daily_cost_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each calling program costs per day."""
     columns = "start_time app_source executions elapsed_ms cpu_ms"
     return _report(spark, data_dir, columns, aggregate_by="TIME,SOURCE", time_aggregate_by="DAY")
 
 
+@query
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's load by hour of the day, over all days."""
     columns = "start_time host executions elapsed_ms ela_per_exec_ms lock_per_exec_ms"
     return _report(spark, data_dir, columns, aggregate_by="TIME,HOST", time_aggregate_by="HOUR_OF_DAY")
 
 
+@query
 def weekday_hour_profile(spark: SparkSession, data_dir: str, time_pattern: str = "DY HH24") -> DataFrame:
     """Each database user's load by weekday and hour, or by any other pattern of YYYY, MM, DD, HH24, MI, SS and DY."""
     columns = "start_time db_user executions elapsed_ms cpu_ms"
     return _report(spark, data_dir, columns, aggregate_by="TIME,DB_USER", time_aggregate_by=time_pattern)
 
 
+@query
 def time_slice_load(spark: SparkSession, data_dir: str, seconds: int = 7000) -> DataFrame:
     """The load in time slices of any fixed length, latest first."""
     columns = "start_time executions elapsed_ms mem_used_gb row_num"

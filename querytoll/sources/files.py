@@ -1,7 +1,9 @@
 """Small control files on whichever file system Spark is writing to."""
 
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,37 +12,33 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.file_system = self.hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def hadoop_path(self, name: str = "") -> JavaObject:
+        """Return the folder, or `name` inside it, in the form that `file_system` takes."""
+        return self._path_class(f"{self.path}/{name}")
 
     def names(self, subfolder: str) -> list[str]:
         """Return the sorted names in `subfolder`, without hidden files and markers; none if it is absent."""
-        if not self._system.exists(self._at(subfolder)):
+        path = self.hadoop_path(subfolder)
+        if not self.file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
+        names = (status.getPath().getName() for status in self.file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""
-        stream = self._system.open(self._at(name))
-        try:
+        with closing(self.file_system.open(self.hadoop_path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        target = self._at(name)
-        if self._system.exists(target):
+        target = self.hadoop_path(name)
+        if self.file_system.exists(target):
             raise FileExistsError(f"{self.path}/{name} exists already")
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
+        draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(self.file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, target):
+        if not self.file_system.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")

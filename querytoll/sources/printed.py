@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from querytoll.operators.ordering import number_rows
+from querytoll.operators.ordering import BLOCK, POSITION, number_blocks
 from querytoll.sources.stored import StoredTable
 
 # Every field is quoted and nothing is trimmed, so blanks, quotes, commas and line breaks come back as they were.
@@ -25,15 +25,15 @@ class PrintedTable(StoredTable):
 
     def read_numbered(self, partition: object | None = None) -> DataFrame:
         """Read one report back, with each record's position as `row_num`."""
-        schema = self.read().drop(*([self.partition_by] if self.partition_by else [])).schema
-        records = self._reader().schema(schema).load(self.paths(None if partition is None else [partition]))
+        records = self.read(None if partition is None else [partition])
+        fields = [column for column in records.columns if column != self.partition_by]
         # One task reads a whole part file from top to bottom, so the id rises in the order of its records.
         placed = records.select(
-            "*",
-            F.expr(r"bigint(regexp_extract(_metadata.file_name, r'^part-(\d+)')) AS part"),
-            F.monotonically_increasing_id().alias("line"),
+            *fields,
+            F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias(BLOCK),
+            F.monotonically_increasing_id().alias(POSITION),
         )
-        return number_rows(placed.fillna(""), ["part", "line"]).drop("part", "line")
+        return number_blocks(placed.fillna(""))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("csv").options(**TEXT_OPTIONS)

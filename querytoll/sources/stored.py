@@ -15,10 +15,14 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from querytoll.operators.joins import lookup
 from querytoll.sources.files import Folder
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """Return the values of a column that divides a table, such as its dates. There is one per folder, not per row."""
+    return [row[column] for row in rows.select(column).distinct().collect()]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -30,7 +34,7 @@ class StoredTable:
         self.spark = spark
         self.partition_by = partition_by
         self.folder = Folder(spark, path)
-        self._version = {"number": 0, "schema": None, "folders": [], "progress": {}}
+        self._version = {"number": 0, "schema": None, "folders": [], "write": None, "progress": {}}
         if published := self.folder.names("versions"):
             self._version = json.loads(self.folder.read_text(f"versions/{published[-1]}"))
 
@@ -44,6 +48,11 @@ class StoredTable:
         """The values that the writes so far have recorded with their rows."""
         return self._version["progress"]
 
+    @property
+    def last_write(self) -> str:
+        """The folder that the latest write went to."""
+        return f"{self.folder.path}/{self._version['write']}"
+
     def partitions(self) -> list[str]:
         """Return the values, as text, of the partitions that a divided table holds."""
         return sorted(set(map(_partition_of, self._version["folders"])))
@@ -62,13 +71,11 @@ class StoredTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Read the current rows, of all partitions or of the given ones."""
-        if not self.exists:
-            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        schema = StructType.fromJson(self._version["schema"])
-        reader = self._reader().schema(schema)
-        if paths := self.paths(partitions):
-            reader = reader.option("basePath", f"{self.folder.path}/data")
-        return reader.load(paths).selectExpr(*schema.names)
+        return self._load(self.paths(partitions))
+
+    def read_last_write(self) -> DataFrame:
+        """Read only the rows that the latest write added or replaced."""
+        return self._load([path for path in self.paths() if path.startswith(self.last_write)])
 
     def plus(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Return `rows` together with the stored rows, if there are any yet, ready to be merged."""
@@ -76,33 +83,39 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add `rows` and record `progress` with them."""
-        self._publish(rows, self._version["folders"] + self._folders_of(self._stage(rows)), progress)
+        write, written = self._stage(rows)
+        self._publish(rows, write, self._version["folders"] + written, progress)
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose `key` the table doesn't hold yet, so that adding the same rows again does nothing."""
         if self.paths():
-            rows = lookup(rows, self.read().select(key).distinct(), [key], "left_anti").select(rows.columns)
+            known = self.read().select(key).distinct()
+            rows = rows.join(known, key, "left_anti").select(rows.columns)
         self.append(rows)
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Replace the whole table by `rows` and record `progress` with them."""
-        self._publish(rows, self._folders_of(self._stage(rows)), progress)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection = (), **progress: Any) -> str:
-        """Replace the partitions that `rows` fall into, empty any other of `partitions`, and keep the rest.
+        self._publish(rows, *self._stage(rows), progress)
 
-        Returns the folder that holds the new partitions.
-        """
-        write = self._stage(rows, partitions)
-        written = self._folders_of(write)
+    def replace_partitions(self, rows: DataFrame, partitions: Collection = (), **progress: Any) -> None:
+        """Replace the partitions that `rows` fall into, empty any other of `partitions`, and keep the rest."""
+        write, written = self._stage(rows, partitions)
         replaced = {*map(str, partitions), *map(_partition_of, written)}
         kept = [name for name in self._version["folders"] if _partition_of(name) not in replaced]
-        self._publish(rows, kept + written, progress)
-        return f"{self.folder.path}/{write}"
+        self._publish(rows, write, kept + written, progress)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
+        schema = StructType.fromJson(self._version["schema"])
+        reader = self._reader().schema(schema)
+        if paths:
+            reader = reader.option("basePath", f"{self.folder.path}/data")
+        return reader.load(paths).selectExpr(*schema.names)
+
     def _write(self, rows: DataFrame, write: str, partitions: Collection) -> None:
         if self.partition_by:
             # Few files per partition, while a hot partition is still written by many tasks.
@@ -113,16 +126,17 @@ class StoredTable:
         names = self.folder.names(write)
         return [f"{write}/{name}" for name in names if "=" in name] or ([write] if names else [])
 
-    def _stage(self, rows: DataFrame, partitions: Collection = ()) -> str:
+    def _stage(self, rows: DataFrame, partitions: Collection = ()) -> tuple[str, list[str]]:
         write = f"data/write=v{self._version['number'] + 1}-{uuid.uuid4().hex[:12]}"
         self._write(rows, write, partitions)
-        return write
+        return write, self._folders_of(write)
 
-    def _publish(self, rows: DataFrame, folders: list[str], progress: Mapping[str, Any]) -> None:
+    def _publish(self, rows: DataFrame, write: str, folders: list[str], progress: Mapping[str, Any]) -> None:
         version = {
             "number": self._version["number"] + 1,
             "schema": rows.schema.jsonValue(),
             "folders": folders,
+            "write": write,
             "progress": {**self.progress, **progress},
         }
         self.folder.create_text(f"versions/{version['number']:012d}.json", json.dumps(version))

@@ -1,3 +1,3 @@
 """Find out which SQL statements cost a database fleet the most, using Spark."""
 
-__version__ = "0.1.0"
+VERSION = "0.1.0"

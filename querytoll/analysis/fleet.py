@@ -121,7 +121,8 @@ def remote_memory_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_up_costs(log: DataFrame, hosts: DataFrame) -> DataFrame:
     """Return the cost of each service, host and system and of everything; `scope` tells subtotals from null keys."""
-    statements = log.where(is_total()).groupBy("host", "port", "statement_hash").agg(executions(), elapsed_us(), cpu_us())
+    costs = (executions(), elapsed_us(), cpu_us())
+    statements = log.where(is_total()).groupBy("host", "port", "statement_hash").agg(*costs)
     return (
         lookup(statements, hosts, ["host"])
         .rollup("system_id", "host", "port")

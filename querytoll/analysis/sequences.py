@@ -16,8 +16,9 @@ _CONNECTION = ("connection_id", "host")
 def _attempts(log: DataFrame, aggregate: str) -> DataFrame:
     """Merge the rows of one statement started `at` one time on one connection, and place them in time blocks."""
     known = log.where(is_total() & has_values(["host", "statement_hash"]))
-    merged = known.groupBy(microseconds("start_time").alias("at"), *_CONNECTION, "statement_hash").agg(F.expr(aggregate))
-    return TimeBlocks.of(log, microseconds("start_time")).assign(merged, "at")
+    at = microseconds("start_time")
+    merged = known.groupBy(at.alias("at"), *_CONNECTION, "statement_hash").agg(F.expr(aggregate))
+    return TimeBlocks.of(log, at).assign(merged, "at")
 
 
 def follow_failures(log: DataFrame, within_seconds: int) -> DataFrame:

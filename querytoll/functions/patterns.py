@@ -1,45 +1,37 @@
-"""Filter patterns: % is any run of characters, _ is one character, and nothing escapes them.
+"""Filter patterns: % is any run of characters, _ is one character, and nothing escapes them."""
 
-Spark's LIKE backtracks over every combination of places for the texts between two %, which takes milliseconds
-on a long statement, and it compiles a pattern that comes from a column again for every row. Here the common
-shapes need no regex at all, and the others get one that never gives up a place it has found.
-"""
+import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 ANYTHING = "%"
 
-# A text followed by wildcards only, or a text between two %.
-_PLAIN_SHAPES = r"\A(?:[^%_]*[%_]*|%+[^%_]*%+)\z"
 
+def matches(value: Column, pattern: str) -> Column:
+    """True where the whole of `value` matches `pattern`; null for a null value.
 
-def _as_regex(pattern: Column) -> Column:
-    regex = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
-    regex = F.regexp_replace(regex, "_", ".")
-    regex = F.regexp_replace(regex, "%([^%]*)(?=%)", "(?>.*?$1)")
-    regex = F.regexp_replace(regex, "%", ".*")
-    return F.concat(F.lit(r"(?s)\A"), regex, F.lit(r"\z"))
-
-
-def compile_pattern(pattern: Column) -> Column:
-    """Prepare a pattern for `matches`; do this once per pattern rather than once per tested row."""
-    return F.struct(
-        F.regexp_extract(pattern, r"\A[^%_]*", 0).alias("prefix"),
-        F.regexp_extract(pattern, r"[%_]([^%_]+)[%_]*\z", 1).alias("last_text"),
-        F.length(F.replace(pattern, F.lit("%"))).alias("min_length"),
-        pattern.contains("%").alias("stretches"),
-        F.when(~pattern.rlike(_PLAIN_SHAPES), _as_regex(pattern)).alias("regex"),
-    )
-
-
-def matches(value: Column, pattern: Column) -> Column:
-    """True where the whole of `value` matches the compiled `pattern`; never true for a null value.
-
-    The plain text tests come first: they reach the Parquet scan and spare most rows the regex.
+    Plain text tests come first: they reach the Parquet scan and spare most rows the regex, or all of them.
+    """
+    prefix, *others = re.split("[%_]", pattern)
+    if not others:
+        return value == pattern
+    longest = max(others, key=len)
+    tests = [value.startswith(prefix)] if prefix or not longest else []
+    if longest:
+        tests.append(value.contains(longest))
+    if pattern not in (f"{prefix}%", f"%{longest}%"):
+        tests.append(value.rlike(_as_regex(pattern)))
+    return reduce(and_, tests)
+
+
+def _as_regex(pattern: str) -> str:
+    """Each piece between two % is searched once and never given up again.
+
+    LIKE would backtrack over every combination of places, which takes milliseconds on a long statement.
     """
-    prefix, last_text, regex = pattern["prefix"], pattern["last_text"], pattern["regex"]
-    has_texts = ((prefix == "") | value.startswith(prefix)) & ((last_text == "") | value.contains(last_text))
-    spare = F.length(value) - pattern["min_length"]
-    fits = F.when(regex.isNotNull(), F.rlike(value, regex)).when(pattern["stretches"], spare >= 0).otherwise(spare == 0)
-    return has_texts & fits
+    first, *rest = (re.escape(piece).replace("_", ".") for piece in pattern.split("%"))
+    searched = "".join(f"(?>.*?{piece})" for piece in rest[:-1])
+    last = f".*{rest[-1]}" if rest else ""
+    return rf"(?s)\A{first}{searched}{last}\z"

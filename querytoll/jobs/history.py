@@ -24,7 +24,8 @@ _VERSION = (*_RANKED, *(column for column in STATEMENT_VIEW if column not in (*E
 
 
 def _as_entries(log: DataFrame) -> DataFrame:
-    return log.selectExpr(*STATEMENT_VIEW, "collected_at", "1L AS copies", "collected_at AS first_collected", "log_date")
+    collected = ("collected_at", "1L AS copies", "collected_at AS first_collected")
+    return log.selectExpr(*STATEMENT_VIEW, *collected, "log_date")
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from querytoll.catalog import query
 from querytoll.operators.lineage import new_folder
-from querytoll.plans.definitions import SavedReports
+from querytoll.plans.definitions import SavedReports, from_all, passes_over
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import Feeds, read_table
 
@@ -12,10 +12,10 @@ from querytoll.sources.tables import Feeds, read_table
 def run_saved_reports(definitions: DataFrame, feeds: Feeds, output_dir: str) -> StoredTable:
     """Replace `reports/`, divided by `report_id`, and list the definitions without a usable window in `skipped/`."""
     spark = definitions.sparkSession
-    saved = SavedReports(definitions)
-    StoredTable(spark, f"{output_dir}/skipped").replace(saved.windows().where("status != 'ok'"))
+    passes = passes_over(definitions)
+    StoredTable(spark, f"{output_dir}/skipped").replace(from_all(passes, SavedReports.windows).where("status != 'ok'"))
     reports = StoredTable(spark, f"{output_dir}/reports", "report_id")
-    reports.replace(saved.reports(feeds))
+    reports.replace(from_all(passes, lambda saved: saved.reports(feeds)))
     return reports
 
 

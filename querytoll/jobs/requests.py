@@ -87,10 +87,11 @@ def _print_reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: Pr
 
 
 def answer_calls(requests: DataFrame, status: DataFrame, hosts: DataFrame, feeds: Feeds, output_dir: str) -> DataFrame:
-    """Answer the calls that `runs/` doesn't hold yet, and return that table.
+    """Answer the calls that `runs/` doesn't hold yet, and return the outcome of all calls so far.
 
     Reports go to `printed/`, a log of every call to `logs/`, and a notice of each success or error to
-    `outbox/`, from where something else may send it.
+    `outbox/`, from where something else may send it. Both are derived from `runs/`, so a notice never names a
+    report that is printed again after a stop, and the next start adds any that a stop left out.
     """
     spark = requests.sparkSession
     finished, logs, outbox = (StoredTable(spark, f"{output_dir}/{name}") for name in ("runs", "logs", "outbox"))
@@ -100,15 +101,14 @@ def answer_calls(requests: DataFrame, status: DataFrame, hosts: DataFrame, feeds
 
     printed = PrintedTable(spark, f"{output_dir}/printed", "request_id")
     reports = _print_reports(calls.where("outcome = 'success'"), hosts, feeds, printed)
-    runs = materialise(calls.join(reports, "request_id", "left"))
+    finished.append(calls.join(reports, "request_id", "left"))
 
+    runs = finished.read()
     notified = runs.where("outcome IN ('success', 'error')")
     notices = notified.selectExpr("request_id", "system_id", "outcome", "report_path", _NOTICE)
     logs.append_missing(runs.selectExpr("request_id", _LOG_LINES), "request_id")
     outbox.append_missing(notices, "request_id")
-    exit_code = "int(outcome = 'error') AS exit_code"
-    finished.append(runs.selectExpr("request_id", "system_id", "outcome", exit_code, *_FIGURES))
-    return finished.read()
+    return runs.selectExpr("request_id", "system_id", "outcome", "int(outcome = 'error') AS exit_code", *_FIGURES)
 
 
 @query

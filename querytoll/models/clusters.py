@@ -36,7 +36,8 @@ def cluster_statements(log: DataFrame, classes: int, seed: int = 1) -> DataFrame
         return profiles.selectExpr("statement_hash", "executions", "0 AS cluster_id")
     scores = ((F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(PROFILE, moments, strict=True))
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=classes, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+    # The block solver fails if there are fewer distinct points than classes.
+    model = KMeans(k=classes, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).select("statement_hash", "executions", "cluster_id")
 
 

@@ -37,7 +37,8 @@ def _hourly_counts(log: DataFrame, hosts: DataFrame, begin: datetime) -> DataFra
 def forecast_week(log: DataFrame, hosts: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the week that begins on `cutoff` from the hours before it, next to what really happened."""
     begin = datetime.combine(cutoff, time.min)
-    hours = _hourly_counts(log, hosts, begin).withColumn("hour_start", plus_seconds(moment(begin), F.col("hour") * HOUR_S))
+    hour_start = plus_seconds(moment(begin), F.col("hour") * HOUR_S)
+    hours = _hourly_counts(log, hosts, begin).withColumn("hour_start", hour_start)
     slotted = hours.selectExpr("*", "struct(weekday(date(hour_start)) >= 5, hour(hour_start)) AS slot")
 
     system, slot = Window.partitionBy("system_id"), Window.partitionBy("slot")

@@ -56,7 +56,7 @@ class HistoryModel:
             .groupBy(*FEATURES)
             .agg(executions(), *sums("target"), F.expr("sum(target * target) AS squares"))
         )
-        memberships = (F.struct(F.lit(level).alias("level"), group.alias("group")) for level, group in _groups().items())
+        memberships = (F.struct(F.lit(level).alias("level"), key.alias("group")) for level, key in _groups().items())
         sums_per_group = (
             sums_per_text.select(F.inline(F.array(*memberships)), "executions", "target", "squares")
             .groupBy("level", "group")

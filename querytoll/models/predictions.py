@@ -56,7 +56,11 @@ def predict_from_cutoff(
 
 @query
 def duration_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """The predicted and the actual run time of each execution since the cutoff."""
     predicted = predict_from_cutoff(read_log(spark, data_dir), DURATION, model_dir, cutoff, retrain)
@@ -82,7 +86,11 @@ def memory_need_model(
 
 @query
 def failure_risk_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """The chance that each execution since the cutoff had of failing, and whether it did."""
     predicted = predict_from_cutoff(read_log(spark, data_dir), FAILURE, model_dir, cutoff, retrain)

@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.session import shuffle_partitions
+from querytoll.operators.sizing import SAMPLED_SHARE, is_small, shuffle_partitions
 
-_SAMPLED_SHARE = 0.01
 _MOST_SALTED_KEYS = 1000
 _SALTS_PER_PARTITION = 8
 
@@ -33,16 +32,18 @@ def find_hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]], spread_by: st
 
     The answer only decides how work is shared out, so a key that it misses or wrongly names changes no result.
     """
+    if is_small(rows):
+        return HotKeys((), spread_by)
     hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in joins))).alias("key_hash")
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).select(hashes).groupBy("key_hash").count()
-    hottest = counts.where(f"count >= {min_rows * _SAMPLED_SHARE}").orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
+    counts = rows.sample(SAMPLED_SHARE, seed=0).select(hashes).groupBy("key_hash").count()
+    hottest = counts.where(f"count >= {min_rows * SAMPLED_SHARE}").orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
     return HotKeys(tuple(key.key_hash for key in hottest), spread_by)
 
 
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join `rows`, in which any key may be hot, to `facts`, which has one row per key.
+    """Join `rows`, in which any key may be hot, to `facts`, which has one row per key or just a few.
 
     The rows of the `hot` keys are salted over all tasks, and each task gets a copy of their facts. Any other
     heavy key is split by adaptive execution, which needs both sides to come straight from a shuffle. `facts` is

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from querytoll.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a local session may leave it unset."""
@@ -41,8 +46,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     plan their joins on the true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path, mode="errorifexists")
-    made_here = Folder(spark, path)
-    made_here.file_system.deleteOnExit(made_here.hadoop_path())
-    return spark.read.schema(rows.schema).parquet(path)
+    made = Folder(spark, new_folder(spark, "intermediate"))
+    rows.write.parquet(made.path, mode="errorifexists")
+    if (short_lived := _short_lived.get()) is None:
+        made.file_system.deleteOnExit(made.hadoop_path())
+    else:
+        short_lived.append(made)
+    return spark.read.schema(rows.schema).parquet(made.path)
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove the tables that `materialise` makes inside this block at its end, for applications that never end."""
+    made_inside: list[Folder] = []
+    outer = _short_lived.set(made_inside)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for made in made_inside:
+            made.file_system.delete(made.hadoop_path(), True)

@@ -13,9 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytoll.session import shuffle_partitions
+from querytoll.operators.sizing import SAMPLED_SHARE, is_small, shuffle_partitions
 
-_SAMPLED_SHARE = 0.01
 _BLOCKS_PER_PARTITION = 4
 
 
@@ -28,13 +27,17 @@ class TimeBlocks:
     @classmethod
     def of(cls, rows: DataFrame, time: Column) -> Self:
         """Place the borders at quantiles of a sample of `rows`, so that a burst is cut into many blocks."""
+        if is_small(rows):
+            return cls([])
         blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        times = rows.select(time.alias("time")).sample(_SAMPLED_SHARE, seed=0)
+        times = rows.select(time.alias("time")).sample(SAMPLED_SHARE, seed=0)
         borders = times.approxQuantile("time", [block / blocks for block in range(1, blocks)], 0.25 / blocks)
-        return cls(sorted(set(borders)) or [0.0])
+        return cls(sorted(set(borders)))
 
     def assign(self, rows: DataFrame, time: str, name: str = "block") -> DataFrame:
         """Add the number of the block that holds the microseconds in `time`."""
+        if not self.borders:
+            return rows.withColumn(name, F.lit(0))
         buckets = Bucketizer(splits=[-math.inf, *self.borders, math.inf], inputCol=time, outputCol="_bucket")
         return buckets.transform(rows).selectExpr(*rows.columns, f"int(_bucket) AS {name}")
 

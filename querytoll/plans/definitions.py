@@ -1,12 +1,15 @@
-"""Many saved reports in one job.
+"""Many saved reports in one pass over the log.
 
-The definitions stay a table. Whatever depends on a definition alone is worked out on that side, the log is
-joined with the other feeds once, and only then is each row paired with the definitions that select it,
-right before the map-side aggregation. A faulty definition selects nothing and affects no other.
+Each distinct filter value of the definitions is tested once per log row, at the scan, and leaves one bit.
+The log is joined with the other feeds once. Only then, right before the map-side aggregation, is each row
+paired with the definitions whose window holds it and whose bits it has. A faulty definition selects nothing
+and affects no other.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
+from itertools import batched
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,8 @@ from pyspark.sql import functions as F
 from querytoll.functions.clock import LONGEST_SPAN_S, plus_seconds, slice_start
 from querytoll.functions.counters import sums
 from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
-from querytoll.functions.operations import is_reportable
-from querytoll.functions.patterns import ANYTHING
 from querytoll.functions.time_labels import GRAIN_PATTERNS, time_code
-from querytoll.operators.joins import join_windows, lookup
+from querytoll.operators.joins import find_hot_keys, join_windows, lookup
 from querytoll.operators.lineage import materialise
 from querytoll.operators.ordering import number_rows
 from querytoll.plans.dimensions import DIMENSIONS
@@ -25,53 +26,30 @@ from querytoll.plans.locations import EXECUTION_ID, location_lists
 from querytoll.plans.measures import MEASURES, Costing, hot_join_keys
 from querytoll.plans.parameters import FULL_TEXT_LENGTH, ORDER_COLUMNS, SLICE_PREFIX
 from querytoll.plans.report import NUMBERED_COLUMNS
-from querytoll.plans.selection import FILTERS, SEARCHED_TEXT, UNSET, with_searched_text
+from querytoll.plans.selection import FILTERS, UNSET, filterable
 from querytoll.plans.texts import VARIOUS, compared_text, with_short_text
 from querytoll.plans.windows import with_windows
 from querytoll.sources.schemas import check_schema
 from querytoll.sources.tables import Feeds
 
-# Up to this many distinct text patterns are tried at the scan already.
-_PRETESTED_PATTERNS = 32
-_SETTINGS = ("min_sql_text_length", "sql_text_output_length", "order_by", "result_rows")
-
-
-def _time_grain() -> list[Column]:
-    """`slice_s`, which is 1 unless time is sliced, and `time_pattern`, null for a slice without a valid length."""
-    grain = F.col("time_aggregate_by")
-    is_slice = grain.rlike(rf"\A{SLICE_PREFIX}0*[1-9][0-9]*\z")
-    seconds = F.least(F.substr(grain, F.lit(len(SLICE_PREFIX) + 1)).try_cast("bigint"), F.lit(LONGEST_SPAN_S))
-    pattern = F.when(is_slice, GRAIN_PATTERNS["NONE"])
-    for name, fields in GRAIN_PATTERNS.items():
-        pattern = pattern.when(grain == name, fields)
-    return [
-        F.when(is_slice, seconds).otherwise(1).alias("slice_s"),
-        pattern.when(~grain.startswith(SLICE_PREFIX), grain).alias("time_pattern"),
-    ]
+# The filter values of the definitions become part of the plan, so one pass takes no more than this many.
+DEFINITIONS_PER_PASS = 500
 
-
-def _resolve(definitions: DataFrame) -> DataFrame:
-    """Per definition: its window on the log's clock, its prepared filters, null where off, and its grouping."""
-    filters = (
-        F.when(F.col(name) != rule.off, rule.prepare(F.col(name))).alias(f"filter_{name}")
-        for name, rule in FILTERS.items()
-    )
-    return with_windows(definitions).select(
-        *("report_id", "window_begin", "window_end", "status", "shift_s", "sql_pattern", *_SETTINGS),
-        plus_seconds("window_begin", F.col("shift_s")).alias("earliest"),
-        plus_seconds("window_end", F.col("shift_s")).alias("latest"),
-        *_time_grain(),
-        *filters,
-        *(each.is_kept(F.col("aggregate_by")).alias(f"keeps_{each.column}") for each in DIMENSIONS),
-        *(each.collapsed_label(F.col).alias(f"label_{each.column}") for each in DIMENSIONS),
-    )
+_BITS_PER_WORD = 63
+_SETTINGS = ("min_sql_text_length", "sql_text_output_length", "order_by", "result_rows")
 
 
 class SavedReports:
-    """A `report_definitions` table, resolved once and ready to be applied to a log."""
+    """Rows of a `report_definitions` table, resolved once and ready to be applied to a log; see `passes_over`."""
 
     def __init__(self, definitions: DataFrame) -> None:
-        self._resolved = materialise(_resolve(check_schema(definitions, "report_definitions")))
+        rows = definitions.select(*FILTERS).take(DEFINITIONS_PER_PASS + 1)
+        if len(rows) > DEFINITIONS_PER_PASS:
+            raise ValueError(f"one pass takes {DEFINITIONS_PER_PASS} definitions at most")
+        in_use = ((name, row[name]) for name, rule in FILTERS.items() for row in rows if row[name] != rule.off)
+        self._words = list(batched(dict.fromkeys(in_use), _BITS_PER_WORD))
+        needed = self._bits("needs", lambda name, value: F.col(name) == value)
+        self._resolved = materialise(_resolve(definitions, needed))
 
     def windows(self) -> DataFrame:
         """Return each report's window and its `status`: ok, reversed or invalid."""
@@ -83,11 +61,11 @@ class SavedReports:
 
     def selected_rows(self, log: DataFrame) -> DataFrame:
         """Return each log row once per report that selects it."""
-        return self._pair(self._candidates(log))
+        return self._pair(self._tested(log))
 
     def groups(self, feeds: Feeds) -> DataFrame:
         """Return the groups of every report, with `report_id`, the ten dimensions and `executions`."""
-        parts = Costing(["executions"]).per_row(self._candidates(feeds.log), feeds.network, hot_join_keys(feeds.log))
+        parts = Costing(["executions"]).per_row(self._tested(feeds.log), feeds.network, hot_join_keys(feeds.log))
         groups = self._group(parts, sums("executions"))
         return groups.select("report_id", *(each.column for each in DIMENSIONS), "executions")
 
@@ -101,28 +79,36 @@ class SavedReports:
         lists = materialise(location_lists(feeds.locations).select(EXECUTION_ID, "location_statistics")).dropna()
         list_hashes = lists.select(EXECUTION_ID, F.xxhash64("location_statistics").alias("list_hash"))
 
-        rows = self._candidates(feeds.log).withColumn("compared", compared_text()).withColumns(fingerprint(["compared"]))
+        rows = self._tested(feeds.log).withColumn("compared", compared_text()).withColumns(fingerprint(["compared"]))
         parts = lookup(costing.per_row(rows, feeds.network, hot), list_hashes, [EXECUTION_ID], hot=hot)
         groups = costing.finish(self._group(parts, [*sums(*costing.totals), *_stand_ins()]))
-        ranked = _rank(groups.where("sql_len >= min_sql_text_length").drop(*costing.totals[1:]))
+        ranked = _rank(groups.where("sql_len >= min_sql_text_length"))
         return _describe(ranked, feeds.log, lists).selectExpr("report_id", *NUMBERED_COLUMNS)
 
-    def _candidates(self, log: DataFrame) -> DataFrame:
-        """The rows that a report may show. A text that no pattern matches is dropped here, before any shuffle."""
-        rows = with_searched_text(log.where(is_reportable()))
-        in_use = self._resolved.select("sql_pattern").where(F.col("sql_pattern") != ANYTHING).distinct()
-        patterns = in_use.take(_PRETESTED_PATTERNS + 1)
-        if len(patterns) > _PRETESTED_PATTERNS:
-            return rows
-        is_wanted = reduce(or_, (FILTERS["sql_pattern"].passes(row.sql_pattern) for row in patterns), F.lit(False))
-        return rows.withColumn(SEARCHED_TEXT, F.when(is_wanted, F.col(SEARCHED_TEXT)))
-
-    def _pair(self, candidates: DataFrame) -> DataFrame:
-        values = {name: F.col(f"filter_{name}") for name in FILTERS}
-        passes = (values[name].isNull() | rule.test(values[name]) for name, rule in FILTERS.items())
-        return self.rows_in_windows(candidates).where(reduce(and_, passes))
-
-    def _group(self, parts: DataFrame, aggregates: list[Column]) -> DataFrame:
+    def _bits(self, prefix: str, is_set: Callable[[str, Any], Column]) -> list[Column]:
+        """Bigint columns with one bit for each filter value in use.
+
+        Folding an array also keeps the tests out of the stage's generated method, which would grow too large for
+        the JVM to optimise.
+        """
+
+        def shift_in(word: Column, bit: Column) -> Column:
+            return word * 2 + F.when(bit, 1).otherwise(0)
+
+        words = (F.array(*(is_set(name, value) for name, value in tests)) for tests in self._words)
+        return [F.aggregate(bits, F.expr("0L"), shift_in).alias(f"{prefix}_{n}") for n, bits in enumerate(words)]
+
+    def _tested(self, log: DataFrame) -> DataFrame:
+        passed = self._bits("passes", lambda name, value: FILTERS[name].test(value))
+        return filterable(log).select("*", *passed)
+
+    def _pair(self, tested: DataFrame) -> DataFrame:
+        pairs = self.rows_in_windows(tested)
+        for index in range(len(self._words)):
+            pairs = pairs.where(f"needs_{index} & ~passes_{index} = 0")
+        return pairs
+
+    def _group(self, parts: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Group each report's rows by the dimensions it keeps, and label the groups."""
         shown_time = slice_start(plus_seconds("start_time", -F.col("shift_s")), F.col("slice_s"))
         keys = [F.expr(f"if(keeps_{each.column}, {each.value}, NULL) AS {each.key}") for each in DIMENSIONS]
@@ -143,6 +129,48 @@ class SavedReports:
         return groups.join(self._resolved, "report_id").select("report_id", *labels, *figures, *_SETTINGS)
 
 
+def passes_over(definitions: DataFrame, per_pass: int = DEFINITIONS_PER_PASS) -> list[SavedReports]:
+    """Check a `report_definitions` table of any size and divide it into passes; there is always at least one."""
+    count = check_schema(definitions, "report_definitions").count()
+    if count <= per_pass:
+        return [SavedReports(definitions)]
+    numbered = number_rows(definitions, ["report_id"])
+    firsts = range(1, count + 1, per_pass)
+    return [SavedReports(numbered.where(F.col("row_num").between(first, first + per_pass - 1))) for first in firsts]
+
+
+def from_all(passes: Sequence[SavedReports], result: Callable[[SavedReports], DataFrame]) -> DataFrame:
+    """Return the rows of every pass's `result`."""
+    return reduce(DataFrame.unionByName, map(result, passes))
+
+
+def _resolve(definitions: DataFrame, needed_bits: Sequence[Column]) -> DataFrame:
+    """Per definition: its window, also on the log's clock, the bits of its filters, and its grouping."""
+    return with_windows(definitions).select(
+        *("report_id", "window_begin", "window_end", "status", "shift_s", *_SETTINGS),
+        plus_seconds("window_begin", F.col("shift_s")).alias("earliest"),
+        plus_seconds("window_end", F.col("shift_s")).alias("latest"),
+        *needed_bits,
+        *_time_grain(),
+        *(each.is_kept(F.col("aggregate_by")).alias(f"keeps_{each.column}") for each in DIMENSIONS),
+        *(each.collapsed_label(F.col).alias(f"label_{each.column}") for each in DIMENSIONS),
+    )
+
+
+def _time_grain() -> list[Column]:
+    """`slice_s`, which is 1 unless time is sliced, and `time_pattern`, null for a slice without a valid length."""
+    grain = F.col("time_aggregate_by")
+    is_slice = grain.rlike(rf"\A{SLICE_PREFIX}0*[1-9][0-9]*\z")
+    seconds = F.least(F.substr(grain, F.lit(len(SLICE_PREFIX) + 1)).try_cast("bigint"), F.lit(LONGEST_SPAN_S))
+    pattern = F.when(is_slice, GRAIN_PATTERNS["NONE"])
+    for name, fields in GRAIN_PATTERNS.items():
+        pattern = pattern.when(grain == name, fields)
+    return [
+        F.when(is_slice, seconds).otherwise(1).alias("slice_s"),
+        pattern.when(~grain.startswith(SLICE_PREFIX), grain).alias("time_pattern"),
+    ]
+
+
 def _stand_ins() -> list[Column]:
     """Aggregates: whether a group's texts and lists differ, and where one of each can be found."""
     first, second = FINGERPRINT
@@ -158,9 +186,10 @@ def _stand_ins() -> list[Column]:
 def _rank(groups: DataFrame) -> DataFrame:
     """Number each report's groups in its own order and apply its row limit."""
     chosen = {name: F.when(F.col("order_by") == name, F.col(column)) for name, column in ORDER_COLUMNS.items()}
-    by_time = chosen.pop("TIME")
-    order = [by_time.desc(), F.coalesce(*chosen.values()).desc(), *(F.asc_nulls_last(each.column) for each in DIMENSIONS)]
-    return number_rows(groups, order, ["report_id"]).where(f"result_rows = {UNSET} OR row_num <= result_rows")
+    by_text = chosen.pop("TIME")
+    ties = (F.asc_nulls_last(each.column) for each in DIMENSIONS)
+    numbered = number_rows(groups, [by_text.desc(), F.coalesce(*chosen.values()).desc(), *ties], ["report_id"])
+    return numbered.where(f"result_rows = {UNSET} OR row_num <= result_rows")
 
 
 def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
@@ -172,4 +201,6 @@ def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
         "sql_text": F.expr(f"left(if(texts_differ, '{VARIOUS}', sql_text), {length})"),
         "location_statistics": F.expr(f"if(lists_differ, '{VARIOUS}', coalesce(location_statistics, ''))"),
     }
-    return lookup(lookup(groups, lists, [EXECUTION_ID]), short_texts, FINGERPRINT).withColumns(shown)
+    hot = find_hot_keys(groups, [[EXECUTION_ID], FINGERPRINT], spread_by="row_num")
+    listed = lookup(groups, lists, [EXECUTION_ID], hot=hot)
+    return lookup(listed, short_texts, FINGERPRINT, hot=hot).withColumns(shown)

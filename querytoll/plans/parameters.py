@@ -1,14 +1,16 @@
 """The parameters of a report and the clock it is run at."""
 
-import math
 import re
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
+from typing import Self
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.functions.clock import DAY_S, LONGEST_SPAN_S
+from querytoll.functions.operations import TOTAL_OPERATIONS
 from querytoll.functions.patterns import ANYTHING
 from querytoll.functions.time_labels import GRAIN_PATTERNS, PATTERN_FIELDS
 from querytoll.plans.dimensions import DIMENSIONS, EVERY_DIMENSION, Dimension
@@ -54,6 +56,14 @@ class Clock:
             raise ValueError("now must be a wall-clock time without a zone")
         if abs(self.utc_offset_s) >= DAY_S:
             raise ValueError(f"utc_offset_s must be less than a day, not {self.utc_offset_s}")
+        if self.zone_name is not None and self.zone_name not in available_timezones():
+            raise ValueError(f"zone_name must be an IANA zone, not {self.zone_name!r}")
+
+    @classmethod
+    def of_machine(cls) -> Self:
+        """Return this machine's time and offset from UTC."""
+        now = datetime.now().astimezone()
+        return cls(now.replace(tzinfo=None, microsecond=0), int(now.utcoffset().total_seconds()))
 
 
 # Ready-made reports that depend on the time take a clock; this fixed default makes them repeatable.
@@ -97,7 +107,7 @@ class ReportParameters:
     app_source: str = ANYTHING
     error_code: int = UNSET
     error_text: str = ANYTHING
-    only_errors: str | bool = ALL_OUTCOMES
+    only_errors: bool | str = ALL_OUTCOMES
     sql_text_output_length: int = 40
     min_mem_gb: float | int = UNSET
     max_mem_gb: float | int = UNSET
@@ -138,7 +148,8 @@ class ReportParameters:
             ),
         }
         for name in _AMOUNTS:
-            checks[name] = (getattr(self, name) == UNSET or 0 <= getattr(self, name) < math.inf, f"{UNSET} or at least 0")
+            amount = getattr(self, name)
+            checks[name] = (amount == UNSET or 0 <= amount < 2**31, f"{UNSET} or from 0 to below 2^31")
         return [f"{name} must be {rule}, not {getattr(self, name)!r}" for name, (ok, rule) in checks.items() if not ok]
 
     def _has_valid_grain(self) -> bool:
@@ -176,10 +187,13 @@ class ReportParameters:
 
     def select(self, log: DataFrame) -> DataFrame:
         """Keep the rows of a log, or of a stream of it, that pass every filter but the time window."""
-        if self.exact_operations and self.operations not in (ANYTHING, TOTALS_ONLY):
-            named = log.where(F.col("operation").isin(_words(self.operations)))
-            return select_rows(named, {**asdict(self), "operations": ANYTHING})
-        return select_rows(log, asdict(self))
+        if self.operations == TOTALS_ONLY:
+            names = TOTAL_OPERATIONS
+        elif self.exact_operations and self.operations != ANYTHING:
+            names = _words(self.operations)
+        else:
+            return select_rows(log, asdict(self))
+        return select_rows(log.where(F.col("operation").isin(*names)), {**asdict(self), "operations": ANYTHING})
 
 
 def _words(listing: str) -> list[str]:

@@ -1,12 +1,14 @@
 """A report as text fields with right-aligned numbers."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from querytoll.operators.ordering import number_rows
-from querytoll.plans.measures import MEASURES, Measure
-from querytoll.plans.parameters import ReportParameters
+from querytoll.plans.measures import MEASURES
+from querytoll.plans.parameters import ORDER_COLUMNS, ReportParameters
 from querytoll.plans.report import REPORT_COLUMNS, group_log, report_order
 from querytoll.sources.tables import Feeds
 
@@ -25,17 +27,16 @@ WIDTHS = {
     "mem_per_exec_gb": 15,
     "sql_len": 7,
 }
-# Measures have two decimals, and a null is empty text, except in these columns.
-DECIMALS = {"sql_len": 0}
+# A null is printed as empty text, except in these columns.
 NULL_TEXTS = {"srv_per_exec_ms": "n/a"}
 
-# Totals of up to this many digits are divided as bigints, which is many times faster than as decimals.
-_BIGINT_DIGITS = 16
+_WITH_DECIMALS = [name for name in MEASURES if name != "sql_len"]
 
 
 def printable_groups(feeds: Feeds, parameters: ReportParameters, per: Sequence[str] = ()) -> DataFrame:
-    """Group the whole log of `feeds` with the exact totals that `print_groups` needs."""
-    return group_log(feeds, parameters, REPORT_COLUMNS, per, exact=True)
+    """Group the whole log of `feeds`, keeping the exact totals that `print_groups` works from."""
+    groups = group_log(feeds, parameters, REPORT_COLUMNS, per, exact=True)
+    return groups.drop(*(name for name in MEASURES if name != ORDER_COLUMNS[parameters.order_by]))
 
 
 def print_groups(
@@ -43,29 +44,42 @@ def print_groups(
 ) -> DataFrame:
     """Turn `printable_groups` into text fields in report order, ready for a `PrintedTable`.
 
-    Surplus decimals are cut off toward zero, or with `half_up` rounded half away from zero.
+    The text length is whole and the other measures have two decimals. Surplus decimals are cut off toward zero,
+    or with `half_up` rounded half away from zero.
     """
     order = report_order(parameters)
     if parameters.row_limit is not None:
         groups = number_rows(groups, order, per, parameters.row_limit)
-    return groups.orderBy(*per, *order).selectExpr(*per, *(_field(column, half_up) for column in REPORT_COLUMNS))
+    # One expression for all nine: spelled out, they compile to a method too large for the JVM to optimise.
+    decimals = F.transform(F.array(*map(_fraction, _WITH_DECIMALS)), lambda each: _divide(each, 2, half_up))
+    numbers = {name: F.get("decimals", index) for index, name in enumerate(_WITH_DECIMALS)}
+    return (
+        groups.orderBy(*per, *order)
+        .withColumns({"decimals": decimals, "sql_len": _divide(_fraction("sql_len"), 0, half_up)})
+        .withColumns(numbers)
+        .selectExpr(*per, *map(_field, REPORT_COLUMNS))
+    )
 
 
-def _field(column: str, half_up: bool) -> str:
-    text = _exact_value(MEASURES[column], DECIMALS.get(column, 2), half_up) if column in MEASURES else column
-    if column in WIDTHS:
-        text = f"lpad(string({text}), {WIDTHS[column]})"
+def _field(column: str) -> str:
+    text = f"lpad(string({column}), {WIDTHS[column]})" if column in WIDTHS else column
     return f"coalesce({text}, '{NULL_TEXTS.get(column, '')}') AS {column}"
 
 
-def _exact_value(measure: Measure, decimals: int, half_up: bool) -> str:
-    """SQL for a measure as a decimal, from its total. As a double, 0.29 is 0.2899... and would be cut to 0.28."""
+def _fraction(name: str) -> Column:
+    measure = MEASURES[name]
+    return F.expr(f"struct({measure.total} AS total, {measure.unit} AS unit, {measure.shared_by()} AS shared_by)")
+
+
+def _divide(fraction: Column, decimals: int, half_up: bool) -> Column:
+    """A measure as a decimal, from its exact total. As a double, 0.29 is 0.2899... and would be cut to 0.28."""
     # Rounding needs just one digit more than is shown.
-    scale = 10 ** (decimals + 1 if half_up else decimals)
-    small = f"bigint(try_cast({measure.total} AS DECIMAL({_BIGINT_DIGITS - half_up}, 0)))"
-    scaled = f"{measure.total} * {scale}"
-    divisor = f"(CAST({measure.shared_by()} AS DECIMAL(19, 0)) * {measure.unit})"
-    steps = f"""coalesce({small} * {scale} div {measure.unit} div {measure.shared_by()},
-                         CAST(({scaled} - {scaled} % {divisor}) / {divisor} AS DECIMAL(32, 0)))"""
-    value = steps if scale == 1 else f"{steps} * {1 / scale}"
-    return f"round({value}, {decimals})" if half_up else value
+    digits = decimals + 1 if half_up else decimals
+    total, unit, shared_by = fraction["total"], fraction["unit"], fraction["shared_by"]
+    # Nearly every total is small enough to be divided as a bigint, which is many times faster.
+    small = total.try_cast("decimal(15, 0)").cast("bigint") * 10**digits
+    quickly = F.call_function("div", F.call_function("div", small, unit), shared_by)
+    large, divisor = total * 10**digits, shared_by.cast("decimal(19, 0)") * unit
+    exactly = ((large - large % divisor) / divisor).cast("decimal(32, 0)")
+    value = F.coalesce(quickly, exactly) * Decimal(1).scaleb(-digits)
+    return F.round(value, decimals) if half_up else value

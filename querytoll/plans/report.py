@@ -124,7 +124,8 @@ def group_log(
     for each in DIMENSIONS:
         if each not in kept and each.column in columns:
             labels[each.column] = each.collapsed_label(lambda name: F.lit(getattr(parameters, name)))
-    return groups.withColumn("time_pattern", F.lit(parameters.time_pattern)).withColumns(labels)
+    labelled = groups.withColumn("time_pattern", F.lit(parameters.time_pattern)).withColumns(labels)
+    return labelled.drop("time_pattern", "text_hash", *(each.key for each in kept))
 
 
 def _with_keys(rows: DataFrame, parameters: ReportParameters) -> DataFrame:

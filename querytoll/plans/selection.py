@@ -1,4 +1,4 @@
-"""The filters of a report. One table of them serves a single report and a table of definitions alike."""
+"""The filters of a report. One table of them serves a single report, a stream and a table of definitions alike."""
 
 from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
@@ -6,66 +6,47 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from querytoll.functions.clock import SECOND_US
 from querytoll.functions.counters import GIB
 from querytoll.functions.operations import is_reportable, is_total
-from querytoll.functions.patterns import ANYTHING, compile_pattern, matches
+from querytoll.functions.patterns import ANYTHING, matches
 from querytoll.plans.texts import compared_text
 
 UNSET = -1
 ALL_OUTCOMES = " "
 TOTALS_ONLY = "TOTAL"
-SEARCHED_TEXT = "searched_text"
 
 
 class Filter(NamedTuple):
-    """A report parameter that selects log rows.
-
-    The value `off` lets every row pass. Any other goes through `prepare`, once per report, and the result
-    is handed to `test`, which looks at the log row.
-    """
+    """A report parameter that selects log rows: the value `off` lets all pass, any other those that pass `test`."""
 
     off: Any
-    test: Callable[[Column], Column]
-    prepare: Callable[[Column], Column] = lambda value: value
-
-    def passes(self, value: Any) -> Column:
-        """True for the log rows that pass this filter with a value known in advance."""
-        return self.test(self.prepare(F.lit(value)))
-
-
-def _pattern(value: str) -> Filter:
-    return Filter(ANYTHING, lambda pattern: matches(F.expr(value), pattern), compile_pattern)
+    test: Callable[[Any], Column]
 
 
-def _equal(column: str) -> Filter:
-    return Filter(UNSET, lambda value: F.col(column) == value)
+def _in_raw_units(amount: float, unit: int) -> int | float:
+    """A bound for a bigint column; only a whole one reaches the scan. Rounding removes the noise of 0.07 * 10^6."""
+    bound = round(float(amount) * unit, 4)
+    return int(bound) if bound.is_integer() and abs(bound) < 2**63 else bound
 
 
-def _in_raw_units(value: Column, unit: int) -> Column:
-    # Rounding removes the binary noise from a product such as 0.07 * 10^6 before it is made whole.
-    return F.round(value * float(unit), 4)
+def _is_listed(operations: str) -> Column:
+    named = F.lit(operations).contains(F.col("operation"))
+    return is_total() | named if operations == TOTALS_ONLY else named
 
 
-def _at_least(column: str, unit: int) -> Filter:
-    return Filter(UNSET, lambda bound: F.col(column) >= bound, lambda value: F.ceil(_in_raw_units(value, unit)))
-
-
-def _at_most(column: str, unit: int) -> Filter:
-    return Filter(UNSET, lambda bound: F.col(column) <= bound, lambda value: F.floor(_in_raw_units(value, unit)))
-
-
-def _is_listed(operations: Column) -> Column:
-    return ((operations == TOTALS_ONLY) & is_total()) | operations.contains(F.col("operation"))
+def _pattern(value: str) -> Filter:
+    return Filter(ANYTHING, lambda pattern: matches(F.expr(value), pattern))
 
 
 # Cheapest tests first.
 FILTERS = {
-    "conn_id": _equal("connection_id"),
-    "error_code": _equal("error_code"),
-    "only_errors": Filter(ALL_OUTCOMES, lambda _: F.expr("error_code != 0")),
-    "min_duration_s": _at_least("duration_microsec", 10**6),
-    "min_mem_gb": _at_least("memory_size", GIB),
-    "max_mem_gb": _at_most("memory_size", GIB),
+    "conn_id": Filter(UNSET, lambda conn_id: F.col("connection_id") == conn_id),
+    "error_code": Filter(UNSET, lambda code: F.col("error_code") == code),
+    "only_errors": Filter(ALL_OUTCOMES, lambda _: F.col("error_code") != 0),
+    "min_duration_s": Filter(UNSET, lambda seconds: F.col("duration_microsec") >= _in_raw_units(seconds, SECOND_US)),
+    "min_mem_gb": Filter(UNSET, lambda gib: F.col("memory_size") >= _in_raw_units(gib, GIB)),
+    "max_mem_gb": Filter(UNSET, lambda gib: F.col("memory_size") <= _in_raw_units(gib, GIB)),
     "operations": Filter(ANYTHING, _is_listed),
     "host": _pattern("host"),
     "statement_hash": _pattern("statement_hash"),
@@ -73,19 +54,19 @@ FILTERS = {
     "db_user": _pattern("db_user"),
     "app_source": _pattern("coalesce(application_source, '')"),
     "error_text": _pattern("coalesce(error_text, '')"),
-    "sql_pattern": _pattern(SEARCHED_TEXT)._replace(prepare=lambda value: compile_pattern(F.upper(value))),
+    "sql_pattern": Filter(ANYTHING, lambda pattern: matches(F.col("searched_text"), pattern.upper())),
 }
 
 
-def with_searched_text(log: DataFrame) -> DataFrame:
-    """Add the column that `sql_pattern` is matched with."""
-    return log.withColumn(SEARCHED_TEXT, F.upper(compared_text()))
+def filterable(log: DataFrame) -> DataFrame:
+    """Keep the log rows that a report can show, and add the text that `sql_pattern` is matched with."""
+    return log.where(is_reportable()).withColumn("searched_text", F.upper(compared_text()))
 
 
 def select_rows(log: DataFrame, values: Mapping[str, Any]) -> DataFrame:
-    """Keep the log rows that pass the filters set in `values`. Works on streams as well."""
-    condition = is_reportable()
+    """Keep the log rows that pass the filters set in `values`."""
+    rows = filterable(log)
     for name, rule in FILTERS.items():
         if values[name] != rule.off:
-            condition &= rule.passes(values[name])
-    return with_searched_text(log).where(condition).drop(SEARCHED_TEXT)
+            rows = rows.where(rule.test(values[name]))
+    return rows.drop("searched_text")

@@ -112,12 +112,6 @@ def with_windows(definitions: DataFrame) -> DataFrame:
     """Add `window_begin`, `window_end`, their `status`, and `shift_s`, by which the log is ahead of the window."""
     bounds = {"window_begin": _bound(_BEGIN), "window_end": _bound(_END)}
     in_range = {name: F.expr(f"if(year({name}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}, {name}, NULL)") for name in bounds}
-    return (
-        definitions.withColumns(bounds)
-        .withColumns(in_range)
-        .selectExpr(
-            "*",
-            "CASE window_begin <= window_end WHEN true THEN 'ok' WHEN false THEN 'reversed' ELSE 'invalid' END AS status",
-            "if(timezone = 'UTC', bigint(utc_offset_s), 0) AS shift_s",
-        )
-    )
+    status = "CASE window_begin <= window_end WHEN true THEN 'ok' WHEN false THEN 'reversed' ELSE 'invalid' END"
+    resolved = definitions.withColumns(bounds).withColumns(in_range)
+    return resolved.selectExpr("*", f"{status} AS status", "if(timezone = 'UTC', utc_offset_s, 0) AS shift_s")

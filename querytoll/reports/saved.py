@@ -5,35 +5,41 @@ from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.functions.counters import elapsed_ms
-from querytoll.plans.definitions import SavedReports
+from querytoll.plans.definitions import SavedReports, from_all, passes_over
 from querytoll.sources.tables import Feeds, read_log, read_table
 
 
-def _saved_reports(spark: SparkSession, data_dir: str) -> SavedReports:
-    return SavedReports(read_table(spark, data_dir, "report_definitions"))
+def _passes(spark: SparkSession, data_dir: str) -> list[SavedReports]:
+    return passes_over(read_table(spark, data_dir, "report_definitions"))
 
 
 @query
 def definition_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved report's resolved window, whether it is usable, and the number of log rows in it."""
-    saved = _saved_reports(spark, data_dir)
-    counts = saved.rows_in_windows(read_log(spark, data_dir)).groupBy("report_id").agg(F.expr("count(*) AS log_rows"))
-    return saved.windows().join(counts, "report_id", "left").fillna({"log_rows": 0})
+    log = read_log(spark, data_dir)
+
+    def count_rows(saved: SavedReports) -> DataFrame:
+        counts = saved.rows_in_windows(log).groupBy("report_id").agg(F.expr("count(*) AS log_rows"))
+        return saved.windows().join(counts, "report_id", "left").fillna(0)
+
+    return from_all(_passes(spark, data_dir), count_rows)
 
 
 @query
 def definition_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and statements, and how much time, the filters of each saved report select."""
-    saved = _saved_reports(spark, data_dir)
-    selected = (
-        saved.selected_rows(read_log(spark, data_dir))
-        .groupBy("report_id")
-        .agg(F.expr("count(*) AS selected_rows"), F.expr("count(DISTINCT statement_hash) AS statements"), elapsed_ms())
-    )
-    return saved.windows().select("report_id").join(selected, "report_id", "left").fillna(0)
+    log = read_log(spark, data_dir)
+    sizes = [F.expr("count(*) AS selected_rows"), F.expr("count(DISTINCT statement_hash) AS statements"), elapsed_ms()]
+
+    def measure(saved: SavedReports) -> DataFrame:
+        selected = saved.selected_rows(log).groupBy("report_id").agg(*sizes)
+        return saved.windows().select("report_id").join(selected, "report_id", "left").fillna(0)
+
+    return from_all(_passes(spark, data_dir), measure)
 
 
 @query
 def definition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of each saved report with their executions, before any ranking or row limit."""
-    return _saved_reports(spark, data_dir).groups(Feeds.read(spark, data_dir, with_locations=False))
+    feeds = Feeds.read(spark, data_dir, with_locations=False)
+    return from_all(_passes(spark, data_dir), lambda saved: saved.groups(feeds))

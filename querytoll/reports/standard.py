@@ -24,7 +24,9 @@ def _report(spark: SparkSession, data_dir: str, columns: str, clock: Clock = DEF
 
 
 @query
-def top_statements_report(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK, rows: int = 20) -> DataFrame:
+def top_statements_report(
+    spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK, rows: int = 20
+) -> DataFrame:
     """The statements that took most elapsed time in the two days before today."""
     return _report(
         spark,
@@ -120,7 +122,9 @@ def connection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def operation_list_report(spark: SparkSession, data_dir: str, operations: str = "COMPILE,FETCH,EXECUTE_DDL") -> DataFrame:
+def operation_list_report(
+    spark: SparkSession, data_dir: str, operations: str = "COMPILE,FETCH,EXECUTE_DDL"
+) -> DataFrame:
     """The cost of chosen operations, such as compiling and fetching, per statement."""
     return _report(
         spark,

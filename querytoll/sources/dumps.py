@@ -24,8 +24,8 @@ REQUIRED_FIELDS = (
 
 # \G ties each field to the end of the one before, so splitting stops at the first stray quote.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
-_NUMBER = r"\A-?[0-9]+\z"
-_TIME = r'\A"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}"\z'
+_NUMBER = r"\A(-?\d+)\z"
+_TIME = r'\A"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6})"\z'
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
@@ -35,34 +35,39 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _typed(field: str, kind: str) -> Column:
+def _typed(index: int, kind: str) -> Column:
     """The value of a field, or null if it isn't written the way its type demands."""
-    unquoted = f"substr({field}, 2, length({field}) - 2)"
+    field = f"get(fields, {index})"
     if kind == "string":
+        unquoted = f"substr({field}, 2, length({field}) - 2)"
         return F.expr(f"""if(startswith({field}, '"'), replace({unquoted}, '""', '"'), NULL)""")
-    shape, text = (_TIME, unquoted) if kind == "timestamp_ntz" else (_NUMBER, field)
-    return F.expr(f"if({field} RLIKE r'{shape}', try_cast({text} AS {kind}), NULL)")
+    shape = _TIME if kind == "timestamp_ntz" else _NUMBER
+    return F.expr(f"try_cast(nullif(regexp_extract({field}, r'{shape}'), '') AS {kind})")
 
 
-def _fault(fields: dict[str, str]) -> Column:
-    faults = {
-        "raw_line = ''": "empty line",
-        "array_join(fields, ',') != raw_line": "stray or unclosed quote",
-        f"size(fields) < {len(fields)}": "too few fields",
-        f"size(fields) > {len(fields)}": "too many fields",
-        **{f"{name} IS NULL AND {field} != '{NULL_FIELD}'": f"invalid {name}" for name, field in fields.items()},
-        **{f"{name} IS NULL": f"missing {name}" for name in REQUIRED_FIELDS},
-    }
-    return F.expr("CASE " + " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in faults.items()) + " END")
+def _field_fault(null_column: Column, field: Column) -> Column:
+    problem = F.when(field != NULL_FIELD, "invalid ").when(null_column.isin(*REQUIRED_FIELDS), "missing ")
+    return F.concat(problem, null_column)
+
+
+def _fault() -> Column:
+    """The first thing that is wrong with a line whose fields have been typed."""
+    null_columns = F.array(*(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in STATEMENT_VIEW))
+    return (
+        F.when(F.col("raw_line") == "", "empty line")
+        .when(F.array_join("fields", ",") != F.col("raw_line"), "stray or unclosed quote")
+        .when(F.size("fields") < len(STATEMENT_VIEW), "too few fields")
+        .when(F.size("fields") > len(STATEMENT_VIEW), "too many fields")
+        .otherwise(F.get(F.array_compact(F.zip_with(null_columns, "fields", _field_fault)), 0))
+    )
 
 
 def parse_dumps(lines: DataFrame) -> DataFrame:
     """Add the view's typed columns to dump lines, and a `reason` that is null only for a sound line."""
-    fields = {name: f"get(fields, {index})" for index, name in enumerate(STATEMENT_VIEW)}
     return (
         check_schema(lines, "statement_export")
         .withColumn("fields", F.regexp_extract_all(F.expr("concat(raw_line, ',')"), F.lit(_FIELD), 1))
-        .withColumns({name: _typed(fields[name], kind) for name, kind in STATEMENT_VIEW.items()})
-        .withColumn("reason", _fault(fields))
+        .withColumns({name: _typed(index, kind) for index, (name, kind) in enumerate(STATEMENT_VIEW.items())})
+        .withColumn("reason", _fault())
         .drop("fields")
     )

@@ -13,6 +13,7 @@ TEXT_OPTIONS = {
     "header": "false",
     "quoteAll": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -36,8 +36,8 @@ class Feeds:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, with_locations: bool = True) -> Self:
         """Read the feeds from a data folder."""
-        locations = read_table(spark, data_dir, "location_stats") if with_locations else None
-        return cls(read_log(spark, data_dir), read_table(spark, data_dir, "network_io"), locations)
+        log, network = read_log(spark, data_dir), read_table(spark, data_dir, "network_io")
+        return cls(log, network, read_table(spark, data_dir, "location_stats") if with_locations else None)
 
     def by_name(self) -> dict[str, DataFrame]:
         """Return the feeds that are present under their table names."""

@@ -30,7 +30,8 @@ _LEAD_DAYS = 10_000 * 366
 
 
 def _with_deadline(log: DataFrame, grace_s: int) -> DataFrame:
-    return log.where(is_total()).withColumn("deadline", plus_seconds(slice_start("start_time", HOUR_S), HOUR_S + grace_s))
+    deadline = plus_seconds(slice_start("start_time", HOUR_S), HOUR_S + grace_s)
+    return log.where(is_total()).withColumn("deadline", deadline)
 
 
 def closed_hours(log: DataFrame, grace_s: int = HOUR_S) -> DataFrame:
@@ -38,7 +39,8 @@ def closed_hours(log: DataFrame, grace_s: int = HOUR_S) -> DataFrame:
     in_time = _with_deadline(log, grace_s).where("collected_at <= deadline")
     counted = in_time.select(as_instant("deadline").alias("due"), "deadline", "statement_hash", "duration_microsec")
     # One microsecond short, because a row collected exactly at a deadline doesn't close the hour yet.
-    ticks = log.select(F.timestamp_micros(microseconds("collected_at") + (_LEAD_DAYS * DAY_S * SECOND_US - 1)).alias("due"))
+    lead_us = _LEAD_DAYS * DAY_S * SECOND_US - 1
+    ticks = log.select(F.timestamp_micros(microseconds("collected_at") + lead_us).alias("due"))
     return (
         counted.unionByName(ticks, allowMissingColumns=True)
         .withWatermark("due", f"{_LEAD_DAYS} days")

@@ -1,52 +1,79 @@
 """Executions paired with their network timings when both arrive as streams, whichever comes first.
 
-Each stream must arrive in the order of its `collected_at` from batch to batch; inside a batch any order will do.
+Spark's stream-stream join passes every row through the state store and gives each key to one task, and the
+message id 0 of a pooled connection is a very large key. So each batch is joined like a table, with hot keys salted,
+and only the rows that can still find a partner are kept for the next.
+
+Each stream must arrive in the order of its `collected_at` from batch to batch; inside a batch any order will do,
+and either stream may be ahead of the other by any time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from querytoll.catalog import query
-from querytoll.functions.clock import HOUR_S, as_instant
+from querytoll.functions.clock import HOUR_S, SECOND_US, microseconds
 from querytoll.functions.operations import is_total
-from querytoll.operators.lineage import new_folder
+from querytoll.operators.joins import find_hot_keys, lookup
+from querytoll.operators.lineage import materialise, new_folder
 from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
-from querytoll.streaming.running import CATCH_UP, Pace, append_files, read_stream, wait_for
+from querytoll.sources.stored import StoredTable
+from querytoll.streaming.running import CATCH_UP, Pace, has_batch, read_stream, update_table, wait_for
 
-# Lets the rows of one poll be spread over several batches, and a poll overtake the one before it.
-_DISORDER = "10 minutes"
+# Rows are compared only inside time cells that are this many times as long as the allowed distance.
+_CELL_DISTANCES = 8
 
 
-def match_timings(log: DataFrame, network: DataFrame, within_s: int = HOUR_S) -> DataFrame:
-    """Pair each execution with every timing of its message that was collected at most `within_s` apart from it.
+def _both_sides(log: DataFrame, network: DataFrame) -> DataFrame:
+    """One stream of executions and timings, told apart by `is_timing` and collected `at` a count of microseconds."""
+    at = microseconds("collected_at").alias("at")
+    logged = log.where(is_total()).select(*MESSAGE_KEY, at, "start_time", "statement_hash", "duration_microsec")
+    timed = keyed_like_log(network).select(*MESSAGE_KEY, at, "server_duration")
+    sides = (logged.withColumn("is_timing", F.lit(False)), timed.withColumn("is_timing", F.lit(True)))
+    return DataFrame.unionByName(*sides, allowMissingColumns=True).where("host IS NOT NULL")
 
-    Both sides wait in the state store only until the other stream has moved on by that much.
-    """
-    logged = (
-        log.where(is_total())
-        .withColumn("logged_at", as_instant("collected_at"))
-        .select(*MESSAGE_KEY, "start_time", "statement_hash", "duration_microsec", "logged_at")
-        .withWatermark("logged_at", _DISORDER)
-    )
-    timed = (
-        keyed_like_log(network)
-        .select(*MESSAGE_KEY, "server_duration", as_instant("collected_at").alias("timed_at"))
-        .withWatermark("timed_at", _DISORDER)
+
+def _new_pairs(rows: DataFrame, within_us: int) -> DataFrame:
+    """The pairs among `rows` of which at least one side `is_new`; the others were found in an earlier batch."""
+    cell_us = _CELL_DISTANCES * within_us + 1
+    logged = rows.where("NOT is_timing").drop("server_duration").selectExpr("*", f"at div {cell_us} AS cell")
+    timed = rows.where("is_timing").selectExpr(
+        *MESSAGE_KEY,
+        f"explode(sequence((at - {within_us}) div {cell_us}, (at + {within_us}) div {cell_us})) AS cell",
+        "server_duration",
+        "at AS timed_at",
+        "is_new AS is_new_timing",
     )
-    reach = f"INTERVAL {within_s} SECONDS"
+    keys = [*MESSAGE_KEY, "cell"]
     return (
-        logged.join(timed, list(MESSAGE_KEY))
-        .where(f"timed_at >= logged_at - {reach} AND timed_at <= logged_at + {reach}")
+        lookup(logged, timed, keys, "inner", find_hot_keys(logged, [keys], spread_by="start_time"))
+        .where(f"abs(timed_at - at) <= {within_us} AND (is_new OR is_new_timing)")
         .select("start_time", *MESSAGE_KEY, "statement_hash", "duration_microsec", "server_duration")
         .withColumnRenamed("network_message_id", "message_id")
     )
 
 
+def _still_waiting(rows: DataFrame, within_us: int) -> DataFrame:
+    """The rows that the other stream hasn't left behind yet, as far as `rows` show how far it has got."""
+    log_at, network_at = rows.selectExpr("max(if(is_timing, NULL, at))", "max(if(is_timing, at, NULL))").first()
+    other_side_at = F.when(F.col("is_timing"), log_at).otherwise(network_at)
+    return rows.where(other_side_at.isNull() | (F.col("at") + within_us >= other_side_at))
+
+
 def start_matching(
     log: DataFrame, network: DataFrame, output_dir: str, within_s: int = HOUR_S, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append the pairs of `match_timings` to `pairs/`."""
-    return append_files(match_timings(log, network, within_s), f"{output_dir}/pairs", pace)
+    """Append to `pairs/` each execution with every timing of its message collected at most `within_s` from it."""
+    pairs, waiting = (StoredTable(log.sparkSession, f"{output_dir}/{name}") for name in ("pairs", "waiting"))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        rows = waiting.plus(materialise(batch).withColumn("is_new", F.lit(True)))
+        if not has_batch(pairs, batch_id):
+            pairs.append(_new_pairs(rows, within_s * SECOND_US), batch=batch_id)
+        waiting.replace(_still_waiting(rows, within_s * SECOND_US).withColumn("is_new", F.lit(False)), batch=batch_id)
+
+    return update_table(_both_sides(log, network), waiting, match, pace)
 
 
 @query
@@ -57,4 +84,4 @@ def stream_network_match(
     output_dir = output_dir or new_folder(spark, "network-match")
     log, network = (read_stream(spark, data_dir, table, pace) for table in ("statement_log", "network_io"))
     wait_for(start_matching(log, network, output_dir, within_s, pace))
-    return spark.read.parquet(f"{output_dir}/pairs")
+    return StoredTable(spark, f"{output_dir}/pairs").read()

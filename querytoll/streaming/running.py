@@ -6,10 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from querytoll.operators.lineage import materialise
+from querytoll.operators.lineage import materialise, short_lived_intermediates
 from querytoll.sources.schemas import ddl
 from querytoll.sources.stored import StoredTable, distinct_values
 
+# State is kept on disk, because a backlog can put more of it into one batch than the executors' heaps hold.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,14 +45,22 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace = CAT
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def _start(writer: DataStreamWriter, path: str, pace: Pace) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> StreamingQuery:
+    """A query copies the session's settings when it starts, so `_DEFAULTS` need to hold only for that moment."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}-checkpoint").trigger(**trigger).start()
+    unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, _DEFAULTS[key])
+        return writer.option("checkpointLocation", f"{path}-checkpoint").trigger(**trigger).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def append_files(rows: DataFrame, path: str, pace: Pace) -> StreamingQuery:
     """Append a stream to the Parquet folder `path`. Spark's file sink shows readers whole batches only."""
-    return _start(rows.writeStream.format("parquet").option("path", path), path, pace)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, pace)
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
@@ -61,9 +78,10 @@ def update_table(
             # Stateful operators save their state only if their batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            update(batch, batch_id)
+            with short_lived_intermediates():
+                update(batch, batch_id)
 
-    return _start(rows.writeStream.outputMode(mode).foreachBatch(once), table.folder.path, pace)
+    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(once), table.folder.path, pace)
 
 
 def with_stored_dates(rows: DataFrame, table: StoredTable) -> DataFrame:

@@ -12,7 +12,7 @@ from querytoll.functions.clock import (
     microseconds,
     slice_start,
 )
-from querytoll.functions.counters import sums, total
+from querytoll.functions.counters import GIB, MEMORY_BYTES, sums, total
 from querytoll.functions.operations import is_timed, is_write
 from querytoll.operators.graphs import find_roots
 from querytoll.operators.intervals import with_open_intervals
@@ -29,19 +29,21 @@ def execution_spans(log: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(duration_microsec) AS duration_us"),
             F.expr("max(lock_wait_duration) AS lock_wait_us"),
+            F.expr(f"greatest(max({MEMORY_BYTES}), 0) AS memory_bytes"),
             F.bool_or(is_write()).alias("is_writer"),
         )
         .withColumn("end", F.expr(f"begin + least(duration_us, {LONGEST_SPAN_S * SECOND_US})"))
     )
 
 
-def daily_peaks(log: DataFrame) -> DataFrame:
-    """Return per host and day the most executions that were running when one started, and when that first was.
+def daily_peaks(log: DataFrame, load: str = "1L") -> DataFrame:
+    """Return per host and day the highest `load` running when an execution started, and when that first was.
 
-    A running sum over starts and ends finds the peak inside each time block. Adding what the earlier blocks
-    left running then takes one row per block.
+    `load` is SQL over `execution_spans` for what one execution adds. A running sum over starts and ends finds the
+    peak inside each time block. Adding what the earlier blocks left running then takes one row per block.
     """
-    events = execution_spans(log).selectExpr("host", "stack(2, begin, 1, end, -1) AS (at, step)")
+    edges = f"stack(2, begin, {load}, true, end, -{load}, false) AS (at, step, is_start)"
+    events = execution_spans(log).selectExpr("host", edges)
     in_block = Window.partitionBy("block", "host").orderBy("at")
     earlier_blocks = Window.partitionBy("host").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     block_peaks = (
@@ -49,7 +51,7 @@ def daily_peaks(log: DataFrame) -> DataFrame:
         .assign(events, "at")
         .withColumn("running", F.sum("step").over(in_block))
         .groupBy("block", "host", from_microseconds("at").cast("date").alias("log_date"), "running")
-        .agg(*sums("step"), F.expr("count_if(step = 1) AS executions"), F.expr("min(if(step = 1, at, NULL)) AS at"))
+        .agg(*sums("step"), F.expr("count_if(is_start) AS executions"), F.expr("min(if(is_start, at, NULL)) AS at"))
         .groupBy("block", "host", "log_date")
         .agg(*sums("step", "executions"), F.expr("max(if(executions > 0, struct(running, -at, at), NULL)) AS peak"))
     )
@@ -71,6 +73,13 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(read_log(spark, data_dir))
 
 
+@query
+def peak_memory_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most memory that each host's running executions could need at once on each day: the sum of their peaks."""
+    peaks = daily_peaks(read_log(spark, data_dir), load="double(memory_bytes)")
+    return peaks.selectExpr("host", "log_date", "executions", f"peak_running / {GIB} AS peak_gb", "peak_at")
+
+
 def spread_over_slices(log: DataFrame, seconds: int = QUARTER_HOUR_S) -> DataFrame:
     """Charge each execution's time to the slices of `seconds` that it overlaps."""
     length = seconds * SECOND_US

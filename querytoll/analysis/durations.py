@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.functions.clock import log_date
-from querytoll.functions.counters import elapsed_ms, executions, total
+from querytoll.functions.counters import CPU_US, elapsed_ms, executions, in_ms, total
 from querytoll.functions.operations import is_timed, is_total
 from querytoll.operators.joins import find_hot_keys, lookup
 from querytoll.operators.quantiles import exact_percentiles
@@ -97,3 +97,29 @@ def break_down_steps(log: DataFrame) -> DataFrame:
 def step_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's time split into compiling, fetching and other steps."""
     return break_down_steps(read_log(spark, data_dir))
+
+
+def split_waits(log: DataFrame) -> DataFrame:
+    """Split each statement's elapsed time into waiting for locks, computing and the rest, such as disk and network.
+
+    A parallel execution has more CPU than elapsed time, so each part gets at most what the earlier ones left.
+    """
+    parts = ("lock_us", "compute_us", "other_us")
+    largest = "CASE greatest(lock_us, compute_us, other_us) WHEN lock_us THEN 'locks' WHEN compute_us THEN 'cpu' END"
+    return (
+        log.where(is_timed())
+        .where("statement_hash IS NOT NULL")
+        .withColumn("lock_us", F.expr("least(greatest(lock_wait_duration, 0), duration_microsec)"))
+        .withColumn("compute_us", F.expr(f"least({CPU_US}, duration_microsec - lock_us)"))
+        .withColumn("other_us", F.expr("duration_microsec - lock_us - compute_us"))
+        .groupBy("statement_hash")
+        .agg(executions(), elapsed_ms(), *(total(part).alias(part) for part in parts))
+        .withColumn("bound_by", F.expr(f"coalesce({largest}, 'other')"))
+        .select("statement_hash", "executions", "elapsed_ms", *map(in_ms, parts), "bound_by")
+    )
+
+
+@query
+def wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each statement spends its time on locks, on the CPU or elsewhere, which decides how to tune it."""
+    return split_waits(read_log(spark, data_dir))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytoll.catalog import query
+from querytoll.jobs.report_run import run_report
 from querytoll.operators.lineage import new_folder
+from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
 from querytoll.session import side_by_side
 from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import FEED_TIMES, Feeds
@@ -69,3 +71,18 @@ def read_archive(spark: SparkSession, output_dir: str) -> Feeds:
 def monitoring_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and archive the feeds, and count the stored and the rejected rows per feed and day."""
     return archive_feeds(Feeds.read(spark, data_dir), output_dir or new_folder(spark, "archive"))
+
+
+@query
+def archived_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
+) -> DataFrame:
+    """The main report from the archive in the output folder, which is made first if there is none yet."""
+    output_dir = output_dir or new_folder(spark, "archive")
+    if not all(_table(spark, output_dir, "archive", source).exists for source in FEED_TIMES):
+        archive_feeds(Feeds.read(spark, data_dir), output_dir)
+    return run_report(read_archive(spark, output_dir), parameters, clock, output_dir).read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from querytoll.catalog import query
 from querytoll.functions.clock import log_date
 from querytoll.operators.lineage import materialise, new_folder
-from querytoll.sources.dumps import parse_dumps
+from querytoll.sources.dumps import parse_dumps, read_dump_files
 from querytoll.sources.schemas import STATEMENT_VIEW
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import read_table
@@ -38,9 +38,11 @@ def ingest_dumps(lines: DataFrame, output_dir: str) -> Ingested:
 
 
 @query
-def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every dump line after loading: with its typed values if it was accepted, else with nulls."""
-    lines = read_table(spark, data_dir, "statement_export")
+def export_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dump_files: str | None = None
+) -> DataFrame:
+    """Load the dump lines of the data folder, or text `dump_files`: each with its typed values or else nulls."""
+    lines = read_dump_files(spark, dump_files) if dump_files else read_table(spark, data_dir, "statement_export")
     accepted, quarantine = ingest_dumps(lines, output_dir or new_folder(spark, "ingest"))
     loaded = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return loaded.selectExpr("line_id", "reason IS NULL AS accepted", *STATEMENT_VIEW)

@@ -2,12 +2,12 @@
 
 Load follows the working week, but a single hour of a single system is noisy. So the shape of the week is learned
 from the whole fleet, with working days pooled and weekend days pooled, and scaled to each system's share. A
-system's own shape takes over as far as it has the executions to show one.
+system's own hours of the week and its own growth take over as far as it has the executions to show them.
 """
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from querytoll.catalog import query
@@ -19,8 +19,9 @@ from querytoll.operators.lineage import materialise
 from querytoll.sources.tables import read_log, read_table
 
 _WEEK_HOURS = WEEK_S // HOUR_S
-# With this many executions to learn from, a system's own shape counts as much as the fleet's.
-_TRUSTED_EXECUTIONS = 50_000
+# A system's own shape, and its growth, count half when it has this many executions to learn them from.
+_EXECUTIONS_FOR_SHAPE = 500_000
+_EXECUTIONS_FOR_GROWTH = 20_000
 
 
 def _hourly_counts(log: DataFrame, hosts: DataFrame, begin: datetime) -> DataFrame:
@@ -34,26 +35,52 @@ def _hourly_counts(log: DataFrame, hosts: DataFrame, begin: datetime) -> DataFra
     return every_hour.join(counts, ["system_id", "hour"], "left").fillna(0)
 
 
+def _trust(executions_for_half: int) -> Column:
+    return F.col("volume") / (F.col("volume") + executions_for_half)
+
+
+def _learn(past: DataFrame) -> DataFrame:
+    """The `forecast` per system and hour of the week. The windows here see 168 rows per system."""
+    system, fleet = Window.partitionBy("system_id"), Window.partitionBy("is_weekend", "hour_of_day")
+    pooled = {
+        "fleet_mean": F.try_divide(F.sum("own_mean").over(fleet) * F.col("volume"), F.sum("volume").over(fleet)),
+        # The least-squares rise per hour, as a share of the mean, comparing only equal hours of the week.
+        "slope": F.try_divide(F.sum("covariance").over(system), F.expr("sum(own_mean * variance)").over(system)),
+    }
+    trust = _trust(_EXECUTIONS_FOR_SHAPE)
+    shape = trust * F.col("own_mean") + (1 - trust) * F.col("fleet_mean")
+    # Growth is carried up to the cutoff, but not guessed beyond it.
+    growth = F.greatest(1 + _trust(_EXECUTIONS_FOR_GROWTH) * F.col("slope") * F.col("mean_age"), F.lit(0))
+    return (
+        past.groupBy("system_id", "hour_of_week", "is_weekend", "hour_of_day")
+        .agg(
+            *sums("executions"),
+            F.expr("avg(executions) AS own_mean"),
+            F.expr("avg(-hour) AS mean_age"),
+            F.expr("var_pop(hour) AS variance"),
+            F.expr("covar_pop(hour, executions) AS covariance"),
+        )
+        .withColumn("volume", F.sum("executions").over(system))
+        .withColumns(pooled)
+        .fillna(0)
+        .select("system_id", "hour_of_week", (shape * growth).alias("forecast"))
+    )
+
+
 def forecast_week(log: DataFrame, hosts: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the week that begins on `cutoff` from the hours before it, next to what really happened."""
     begin = datetime.combine(cutoff, time.min)
-    hour_start = plus_seconds(moment(begin), F.col("hour") * HOUR_S)
-    hours = _hourly_counts(log, hosts, begin).withColumn("hour_start", hour_start)
-    slotted = hours.selectExpr("*", "struct(weekday(date(hour_start)) >= 5, hour(hour_start)) AS slot")
-
-    system, slot = Window.partitionBy("system_id"), Window.partitionBy("slot")
-    # The mean of square roots, squared, stays near the median: one burst doesn't lift an hour for ever.
-    typical = F.pow(F.avg(F.sqrt("executions")), 2)
-    from_fleet = F.zeroifnull(F.try_divide(F.sum("own").over(slot) * F.col("volume"), F.sum("volume").over(slot)))
-    trust = F.col("volume") / (F.col("volume") + _TRUSTED_EXECUTIONS)
-    forecasts = (
-        slotted.where("hour < 0")
-        .groupBy("system_id", "slot")
-        .agg(typical.alias("own"), *sums("executions"))
-        .withColumn("volume", F.sum("executions").over(system))
-        .select("system_id", "slot", (trust * F.col("own") + (1 - trust) * from_fleet).alias("forecast"))
+    hours = (
+        _hourly_counts(log, hosts, begin)
+        .withColumn("hour_start", plus_seconds(moment(begin), F.col("hour") * HOUR_S))
+        .selectExpr(
+            "*",
+            f"pmod(hour, {_WEEK_HOURS}) AS hour_of_week",
+            "weekday(date(hour_start)) >= 5 AS is_weekend",
+            "hour(hour_start) AS hour_of_day",
+        )
     )
-    week = slotted.where("hour >= 0").join(forecasts, ["system_id", "slot"], "left")
+    week = hours.where("hour >= 0").join(_learn(hours.where("hour < 0")), ["system_id", "hour_of_week"], "left")
     return week.selectExpr(
         "system_id", "hour_start", "executions AS actual_executions", "coalesce(forecast, 0) AS forecast_executions"
     )

@@ -32,7 +32,10 @@ def _in_earlier_blocks(column: str, within: Sequence[str] = ()) -> Column:
 
 
 def number_blocks(blocks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Turn `BLOCK` and `POSITION`, which counts up without gaps inside a block, into `row_num`."""
+    """Turn `BLOCK` and `POSITION`, which counts up without gaps inside a block, into `row_num`.
+
+    `blocks` is read twice and must give each row the same place both times, as a checkpoint does.
+    """
     sizes = blocks.groupBy(BLOCK, *within).agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
     shifts = sizes.select(BLOCK, *within, (_in_earlier_blocks("size", within) - F.col("first")).alias("_shift"))
     # Without groups there is one row per block. With them, Spark broadcasts if the written size allows.

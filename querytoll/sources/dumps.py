@@ -29,7 +29,7 @@ _TIME = r'\A"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6})"\z'
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump files as a `statement_export` table."""
+    """Read dump files as a `statement_export` table. `line_id` is unique only within one reading."""
     return spark.read.text(path).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_name AS file_name", "value AS raw_line"
     )

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from querytoll.operators.lineage import checkpoint
 from querytoll.operators.ordering import BLOCK, POSITION, number_blocks
 from querytoll.sources.stored import StoredTable
 
@@ -34,7 +35,7 @@ class PrintedTable(StoredTable):
             F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias(BLOCK),
             F.monotonically_increasing_id().alias(POSITION),
         )
-        return number_blocks(placed.fillna(""))
+        return number_blocks(checkpoint(placed.fillna("")))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("csv").options(**TEXT_OPTIONS)

@@ -128,6 +128,14 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, past):
     last_week = [counts.get(key, 0) for key in zip(found.system_id, found.hour_start)]
     error = (found.forecast_executions - found.actual_executions).abs().mean()
     assert error <= 0.95 * (last_week - found.actual_executions).abs().mean()
+    assert found.forecast_executions.sum() == pytest.approx(found.actual_executions.sum(), rel=0.1)
+
+
+def test_the_forecast_follows_a_large_system_that_grows(spark):
+    weeks = log_of(spark, *(logged(datetime(2024, 3, 4 + 7 * week), records=50_000 * (week + 1)) for week in range(4)))
+    log = weeks.selectExpr("*", "explode(sequence(1, records))")
+    found = forecast_week(log, frame(spark, "system_hosts", [("db1", "BUSY", "UTC")]), date(2024, 4, 1))
+    assert sum(hourly for (hourly,) in rows_of(found, "forecast_executions")) == pytest.approx(250_000, rel=0.03)
 
 
 def test_the_forecast_repeats_a_steady_week_and_covers_idle_systems(spark):

@@ -72,7 +72,7 @@ def find_slow_outliers(log: DataFrame, factor: int = 10, min_executions: int = 2
 @query
 def slow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single executions that ran more than ten times as long as is usual for their statement."""
-    return find_slow_outliers(read_log(spark, data_dir))
+    return find_slow_outliers(read_log(spark, data_dir, indexed=True))
 
 
 def break_down_steps(log: DataFrame) -> DataFrame:

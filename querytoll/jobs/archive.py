@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.jobs.report_run import run_report
+from querytoll.operators.joins import ROW_INDEX
 from querytoll.operators.lineage import new_folder
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
 from querytoll.session import side_by_side
 from querytoll.sources.stored import StoredTable, distinct_values
-from querytoll.sources.tables import FEED_TIMES, Feeds
+from querytoll.sources.tables import FEED_TIMES, Feeds, with_row_index
 
 # Per feed: what makes a row unfit for the archive, and the reason it is quarantined with.
 REJECTIONS = {
@@ -38,7 +39,7 @@ def archive_feed(source: str, rows: DataFrame, output_dir: str) -> DataFrame:
     `rows` must hold everything that is known of their dates, not just what arrived last.
     """
     reason = F.coalesce(*(F.when(F.expr(test), reason) for test, reason in REJECTIONS[source].items()))
-    dated = rows.withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": reason})
+    dated = rows.drop(ROW_INDEX).withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": reason})
     dates = distinct_values(dated, "log_date")
 
     archive = _table(rows.sparkSession, output_dir, "archive", source)
@@ -64,7 +65,8 @@ def archive_feeds(feeds: Feeds, output_dir: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, output_dir: str) -> Feeds:
     """Return the archived feeds, to be reported on."""
-    return Feeds(*(_table(spark, output_dir, "archive", source).read() for source in FEED_TIMES))
+    log, network, locations = (_table(spark, output_dir, "archive", source).read() for source in FEED_TIMES)
+    return Feeds(with_row_index(log), network, locations)
 
 
 @query

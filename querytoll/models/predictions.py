@@ -63,7 +63,7 @@ def duration_model(
     retrain: bool = True,
 ) -> DataFrame:
     """The predicted and the actual run time of each execution since the cutoff."""
-    predicted = predict_from_cutoff(read_log(spark, data_dir), DURATION, model_dir, cutoff, retrain)
+    predicted = predict_from_cutoff(read_log(spark, data_dir, indexed=True), DURATION, model_dir, cutoff, retrain)
     return predicted.selectExpr(
         *_IDENTITY, "duration_microsec / 1000 AS actual_ms", "exp(expected) / 1000 AS predicted_ms"
     )
@@ -79,7 +79,7 @@ def memory_need_model(
     coverage: float = 0.95,
 ) -> DataFrame:
     """For each execution since the cutoff, a memory limit that 95% of its like stay under, and what it used."""
-    predicted = predict_from_cutoff(read_log(spark, data_dir), MEMORY, model_dir, cutoff, retrain)
+    predicted = predict_from_cutoff(read_log(spark, data_dir, indexed=True), MEMORY, model_dir, cutoff, retrain)
     limit = f"exp(expected + {NormalDist().inv_cdf(coverage)} * deviation)"
     return predicted.selectExpr(*_IDENTITY, f"memory_size / {GIB} AS actual_gb", f"{limit} / {GIB} AS limit_gb")
 
@@ -93,5 +93,5 @@ def failure_risk_model(
     retrain: bool = True,
 ) -> DataFrame:
     """The chance that each execution since the cutoff had of failing, and whether it did."""
-    predicted = predict_from_cutoff(read_log(spark, data_dir), FAILURE, model_dir, cutoff, retrain)
+    predicted = predict_from_cutoff(read_log(spark, data_dir, indexed=True), FAILURE, model_dir, cutoff, retrain)
     return predicted.selectExpr(*_IDENTITY, "error_code != 0 AS failed", "expected AS risk")

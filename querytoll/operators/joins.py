@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from querytoll.operators.sizing import SAMPLED_SHARE, is_small, shuffle_partitions
 
+# An optional column with each row's place in its file. Unlike any value, it differs between exact copies.
+ROW_INDEX = "row_index"
+
 _MOST_SALTED_KEYS = 1000
 _SALTS_PER_PARTITION = 8
 
@@ -31,7 +34,9 @@ def find_hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]], spread_by: st
     """Sample `rows` for the keys, of any of the `joins`, that have about `min_rows` rows or more.
 
     The answer only decides how work is shared out, so a key that it misses or wrongly names changes no result.
+    Rows are spread by their `ROW_INDEX` if they have one.
     """
+    spread_by = ROW_INDEX if ROW_INDEX in rows.columns else spread_by
     if is_small(rows):
         return HotKeys((), spread_by)
     hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in joins))).alias("key_hash")

@@ -86,17 +86,12 @@ class SavedReports:
         return _describe(ranked, feeds.log, lists).selectExpr("report_id", *NUMBERED_COLUMNS)
 
     def _bits(self, prefix: str, is_set: Callable[[str, Any], Column]) -> list[Column]:
-        """Bigint columns with one bit for each filter value in use.
-
-        Folding an array also keeps the tests out of the stage's generated method, which would grow too large for
-        the JVM to optimise.
-        """
-
-        def shift_in(word: Column, bit: Column) -> Column:
-            return word * 2 + F.when(bit, 1).otherwise(0)
-
-        words = (F.array(*(is_set(name, value) for name, value in tests)) for tests in self._words)
-        return [F.aggregate(bits, F.expr("0L"), shift_in).alias(f"{prefix}_{n}") for n, bits in enumerate(words)]
+        """Integer columns with one bit for each filter value in use."""
+        words = []
+        for number, tests in enumerate(self._words):
+            bits = (F.call_function("if", is_set(*test), F.lit(1 << bit), F.lit(0)) for bit, test in enumerate(tests))
+            words.append(reduce(lambda word, bit: word.bitwiseOR(bit), bits).alias(f"{prefix}_{number}"))
+        return words
 
     def _tested(self, log: DataFrame) -> DataFrame:
         passed = self._bits("passes", lambda name, value: FILTERS[name].test(value))

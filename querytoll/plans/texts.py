@@ -14,6 +14,7 @@ EARLY_FROM = 15
 # Shown in place of a value that differs between the rows of a group.
 VARIOUS = "various"
 
+_ANY_LENGTH = 2**31 - 1
 # regexp_instr is fast but counts an emoji as two characters, so it is trusted only with pure ASCII.
 _BEFORE_FROM = r"""
     if(length(_trimmed) = octet_length(_trimmed),
@@ -29,21 +30,24 @@ def compared_text() -> Column:
     )
 
 
-def with_short_text(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Add `sql_text`: no leading blanks, no long column list. `SELECT a, b, c, d FROM t` is `SELECT ... FROM t`."""
-    shortened = "concat(left(_trimmed, instr(_trimmed, ' ')), '...', substr(_trimmed, _before_from))"
+def with_short_text(rows: DataFrame, text: Column | str, length: int = _ANY_LENGTH) -> DataFrame:
+    """Add `sql_text`: no leading blanks, no long column list, and at most `length` characters.
+
+    `SELECT a, b, c, d FROM t` becomes `SELECT ... FROM t`.
+    """
+    shortened = f"concat(left(_trimmed, instr(_trimmed, ' ')), '...', substr(_trimmed, _before_from, {length}))"
     return (
         rows.withColumn("_trimmed", F.ltrim(text))
         .withColumn("_before_from", F.expr(_BEFORE_FROM))
-        .withColumn("sql_text", F.expr(f"if(_before_from < {EARLY_FROM}, _trimmed, {shortened})"))
+        .withColumn("sql_text", F.expr(f"left(if(_before_from < {EARLY_FROM}, _trimmed, {shortened}), {length})"))
         .drop("_trimmed", "_before_from")
     )
 
 
 def with_shown_text(rows: DataFrame, length: int) -> DataFrame:
-    """Add to log rows the first `length` characters of `sql_text`, and the `text_hash` to compare them by."""
-    shown = {"sql_text": F.left("sql_text", F.lit(length)), "text_hash": F.xxhash64(compared_text())}
-    return with_short_text(rows, compared_text()).withColumns(shown)
+    """Add to log rows their `sql_text`, and the `text_hash` to compare them by."""
+    shown = with_short_text(rows.withColumn("_compared", compared_text()), "_compared", length)
+    return shown.withColumn("text_hash", F.xxhash64("_compared")).drop("_compared")
 
 
 def merge_texts(length: int) -> list[Column]:

@@ -12,6 +12,8 @@ SETTINGS = {
     # A join whose smaller side turns out to fit this size in every partition is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM doesn't optimise longer methods, so a stage that would need one is compiled piece by piece.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -24,8 +24,8 @@ REQUIRED_FIELDS = (
 
 # \G ties each field to the end of the one before, so splitting stops at the first stray quote.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
-_NUMBER = r"\A(-?\d+)\z"
-_TIME = r'\A"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6})"\z'
+_NUMBER = r"\A-?\d+\z"
+_TIME = r'\A"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}"\z'
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +42,7 @@ def _typed(index: int, kind: str) -> Column:
         unquoted = f"substr({field}, 2, length({field}) - 2)"
         return F.expr(f"""if(startswith({field}, '"'), replace({unquoted}, '""', '"'), NULL)""")
     shape = _TIME if kind == "timestamp_ntz" else _NUMBER
-    return F.expr(f"try_cast(nullif(regexp_extract({field}, r'{shape}'), '') AS {kind})")
+    return F.expr(f"""try_cast(if({field} RLIKE r'{shape}', btrim({field}, '"'), NULL) AS {kind})""")
 
 
 def _field_fault(null_column: Column, field: Column) -> Column:

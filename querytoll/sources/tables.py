@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from querytoll.operators.joins import ROW_INDEX
 from querytoll.sources.schemas import check_schema
 
 # The three monitoring feeds and the column that dates a row of each.
@@ -16,9 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return check_schema(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the statement log."""
-    return read_table(spark, data_dir, "statement_log")
+def read_log(spark: SparkSession, data_dir: str, indexed: bool = False) -> DataFrame:
+    """Read the statement log, if `indexed` with the `ROW_INDEX` that lets a join spread even exact copies."""
+    log = read_table(spark, data_dir, "statement_log")
+    return with_row_index(log) if indexed else log
+
+
+def with_row_index(scan: DataFrame) -> DataFrame:
+    """Add `ROW_INDEX` to rows that come straight from Parquet files."""
+    return scan.selectExpr("*", f"_metadata.row_index AS {ROW_INDEX}")
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ class Feeds:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, with_locations: bool = True) -> Self:
         """Read the feeds from a data folder."""
-        log, network = read_log(spark, data_dir), read_table(spark, data_dir, "network_io")
+        log, network = read_log(spark, data_dir, indexed=True), read_table(spark, data_dir, "network_io")
         return cls(log, network, read_table(spark, data_dir, "location_stats") if with_locations else None)
 
     def by_name(self) -> dict[str, DataFrame]:

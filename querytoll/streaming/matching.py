@@ -19,6 +19,7 @@ from querytoll.operators.joins import find_hot_keys, lookup
 from querytoll.operators.lineage import materialise, new_folder
 from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
 from querytoll.sources.stored import StoredTable
+from querytoll.sources.tables import with_row_index
 from querytoll.streaming.running import CATCH_UP, Pace, has_batch, read_stream, update_table, wait_for
 
 # Rows are compared only inside time cells that are this many times as long as the allowed distance.
@@ -68,7 +69,7 @@ def start_matching(
     pairs, waiting = (StoredTable(log.sparkSession, f"{output_dir}/{name}") for name in ("pairs", "waiting"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        rows = waiting.plus(materialise(batch).withColumn("is_new", F.lit(True)))
+        rows = waiting.plus(with_row_index(materialise(batch)).withColumn("is_new", F.lit(True)))
         if not has_batch(pairs, batch_id):
             pairs.append(_new_pairs(rows, within_s * SECOND_US), batch=batch_id)
         waiting.replace(_still_waiting(rows, within_s * SECOND_US).withColumn("is_new", F.lit(False)), batch=batch_id)

@@ -63,8 +63,14 @@ def find_slow_outliers(log: DataFrame, factor: int = 10, min_executions: int = 2
         lookup(rows, medians.where(f"row_count >= {min_executions}"), ["statement_hash"], "inner", hot)
         .where(f"duration_microsec > try_multiply(median_us, {factor})")
         .selectExpr(
-            *("start_time", "host", "connection_id", "statement_hash", "parameters", "duration_microsec"),
-            *("median_us", "duration_microsec / median_us AS slowdown"),
+            "start_time",
+            "host",
+            "connection_id",
+            "statement_hash",
+            "parameters",
+            "duration_microsec",
+            "median_us",
+            "duration_microsec / median_us AS slowdown",
         )
     )
 

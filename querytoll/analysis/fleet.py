@@ -82,7 +82,9 @@ def load_before_outages(log: DataFrame, hosts: DataFrame, status: DataFrame, sec
     """Return the outages with the executions and failures that their system had in the `seconds` before."""
     outages = find_outages(status)
     run_ups = outages.join(hosts, "system_id").selectExpr(
-        *("host", "system_id", "down_from"),
+        "host",
+        "system_id",
+        "down_from",
         f"down_from - INTERVAL {seconds} SECONDS AS earliest",
         "down_from - INTERVAL 1 MICROSECOND AS latest",
     )

@@ -78,7 +78,10 @@ def compare_weeks(log: DataFrame, factor: int = 2) -> DataFrame:
         .where(F.col("week_start") > weeks.select(F.min("week_start")).scalar())
         .where(F.col("week_start") <= weeks.select(F.max("week_start")).scalar())
         .selectExpr(
-            *("week_start", "statement_hash", "executions", "previous_executions"),
+            "week_start",
+            "statement_hash",
+            "executions",
+            "previous_executions",
             "try_divide(elapsed_us, executions) / 1000 AS mean_ms",
             "try_divide(previous_us, previous_executions) / 1000 AS previous_mean_ms",
             f"{verdict} AS verdict",
@@ -121,8 +124,12 @@ def find_change_points(log: DataFrame) -> DataFrame:
         .withColumn("change_date", F.min("log_date").over(statement))
         .where("log_date = change_date")
         .selectExpr(
-            *("statement_hash", "change_date", "rows_before", "rows_after"),
-            *("exp(mean_before) / 1000 AS before_ms", "exp(mean_after) / 1000 AS after_ms"),
+            "statement_hash",
+            "change_date",
+            "rows_before",
+            "rows_after",
+            "exp(mean_before) / 1000 AS before_ms",
+            "exp(mean_after) / 1000 AS after_ms",
         )
     )
 

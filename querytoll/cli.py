@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
     for name, function in all_queries().items():
         purpose = inspect.getdoc(function)
-        texts = {"help": purpose.replace("%", "%%"), "description": purpose}
+        texts = {"help": purpose.splitlines()[0].replace("%", "%%"), "description": purpose}
         _add_command(commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts), function)
     return parser
 

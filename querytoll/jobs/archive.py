@@ -14,6 +14,7 @@ from querytoll.jobs.report_run import run_report
 from querytoll.operators.joins import ROW_INDEX
 from querytoll.operators.lineage import new_folder
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
+from querytoll.plans.windows import resolve_window
 from querytoll.session import side_by_side
 from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import FEED_TIMES, Feeds, with_row_index
@@ -82,9 +83,19 @@ def archived_report(
     output_dir: str | None = None,
     clock: Clock = DEFAULT_CLOCK,
     parameters: ReportParameters = DEFAULT_PARAMETERS,
+    lag_days: int | None = None,
 ) -> DataFrame:
-    """The main report from the archive in the output folder, which is made first if there is none yet."""
+    """The main report from the archive in the output folder, which is made first if there is none yet.
+
+    Timings and samples are looked for on all dates. If they are known to be collected within `lag_days` of their
+    execution, saying so makes the report's cost independent of the size of the archive.
+    """
     output_dir = output_dir or new_folder(spark, "archive")
     if not all(_table(spark, output_dir, "archive", source).exists for source in FEED_TIMES):
         archive_feeds(Feeds.read(spark, data_dir), output_dir)
-    return run_report(read_archive(spark, output_dir), parameters, clock, output_dir).read()
+    feeds = read_archive(spark, output_dir)
+    if lag_days is not None:
+        first, last = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
+        is_near = F.col("log_date").between(F.lit(first.date()) - lag_days, F.lit(last.date()) + lag_days)
+        feeds = Feeds(feeds.log, feeds.network.where(is_near), feeds.locations.where(is_near))
+    return run_report(feeds, parameters, clock, output_dir).read()

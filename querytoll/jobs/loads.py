@@ -1,9 +1,9 @@
 """Merge the log into a table load by load. A load is all rows collected on one date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.functions.clock import log_date
@@ -13,6 +13,14 @@ from querytoll.sources.stored import StoredTable
 LOADS_PER_COMMIT = 31
 
 
+def _is_unmerged(loads: tuple[str, ...], merged_through: Mapping[str, str]) -> Column:
+    """True for the rows of `loads` that come from a later poll than was merged of them."""
+    is_unmerged = F.col("load").isin([load for load in loads if load not in merged_through])
+    for load in merged_through.keys() & loads:
+        is_unmerged |= F.expr(f"load = '{load}' AND collected_at > TIMESTAMP_NTZ '{merged_through[load]}'")
+    return is_unmerged
+
+
 def merge_loads(
     log: DataFrame,
     table: StoredTable,
@@ -20,20 +28,24 @@ def merge_loads(
     merge: Callable[[DataFrame], DataFrame],
     loads_per_commit: int = LOADS_PER_COMMIT,
 ) -> StoredTable:
-    """Bring `table`, which is divided by `log_date`, up to date with the loads of `log` that it hasn't recorded.
+    """Bring `table`, which is divided by `log_date`, up to date with the loads of `log`.
 
     `prepare` gives log rows the table's columns, and `merge` combines such rows that share a key. Only the
-    dates that the loads touch are read and rewritten. Loads are recorded in the same step as their rows, so
-    each counts exactly once; pass a date's rows only when its collection is complete.
+    dates that the loads touch are read and rewritten. Each load's last poll is recorded in the same step as its
+    rows, so a load that comes again adds nothing, and one whose day wasn't over yet adds just its later polls.
     """
-    dated = log.withColumns({"log_date": log_date(), "load": F.expr("string(CAST(collected_at AS DATE))")})
-    loaded = set(table.progress.get("loads", []))
-    touched = dict(dated.groupBy("load").agg(F.collect_set("log_date")).collect())
-    for loads in batched(sorted(touched.keys() - loaded), loads_per_commit):
+    dated = log.withColumns({"log_date": log_date(), "load": F.to_date("collected_at")})
+    overview = dated.groupBy("load").agg(F.max("collected_at").cast("string"), F.collect_set("log_date")).collect()
+    last_polls = {load.isoformat(): last_poll for load, last_poll, _ in overview}
+    touched = {load.isoformat(): dates for load, _, dates in overview}
+
+    merged_through = dict(table.progress.get("loads", {}))
+    pending = sorted(load for load, last_poll in last_polls.items() if last_poll > merged_through.get(load, ""))
+    for loads in batched(pending, loads_per_commit):
+        arrived = prepare(dated.where(_is_unmerged(loads, merged_through)))
         dates = {date for load in loads for date in touched[load]}
-        arrived = prepare(dated.where(F.col("load").isin(*loads)))
-        loaded.update(loads)
-        table.replace_partitions(merge(table.plus(arrived, dates)), loads=sorted(loaded))
+        merged_through |= {load: last_polls[load] for load in loads}
+        table.replace_partitions(merge(table.plus(arrived, dates)), loads=dict(merged_through))
     if not table.exists:
         table.replace(merge(prepare(dated)))
     return table

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.operators.lineage import new_folder
-from querytoll.plans.parameters import DEFAULT_PARAMETERS
+from querytoll.plans.parameters import DEFAULT_PARAMETERS, Clock
 from querytoll.plans.report import report_on
 from querytoll.plans.windows import DEFAULT_DAYS, RUN_TIME, RUN_WEEKDAY, covering_run
 from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import Feeds
 
+# By this clock every run is due that the log has rows for.
+END_OF_TIME = Clock(datetime.max)
+
 
 def run_schedule(
     feeds: Feeds,
     output_dir: str,
-    now: datetime | None = None,
+    now: datetime = END_OF_TIME.now,
     repeat: Collection[date] = (),
     runs_per_commit: int = 8,
 ) -> StoredTable:
-    """Do the unfinished runs that are due at `now`, or all of them, and those in `repeat`.
+    """Do the unfinished runs that are due at `now`, and those in `repeat`.
 
     Each is kept under its `run_date`. Up to `runs_per_commit` runs share one pass over the feeds and are recorded
     as finished together.
@@ -41,7 +44,7 @@ def run_schedule(
     reports = StoredTable(feeds.log.sparkSession, f"{output_dir}/reports", "run_date")
     finished = set(map(date.fromisoformat, reports.progress.get("finished_runs", [])))
     unfinished = set(distinct_values(covered, "run_date")) - finished
-    due = {run for run in unfinished if now is None or datetime.combine(run, RUN_TIME) <= now}
+    due = {run for run in unfinished if datetime.combine(run, RUN_TIME) <= now}
     for runs in batched(sorted(due.union(repeat)), runs_per_commit):
         finished.update(runs)
         reports.replace_partitions(reports_of(runs), runs, finished_runs=sorted(map(str, finished)))
@@ -55,9 +58,9 @@ def weekly_scheduled_reports(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    now: datetime | None = None,
+    clock: Clock = END_OF_TIME,
     repeat: date | None = None,
 ) -> DataFrame:
     """Catch up the weekly schedule, or `repeat` one of its runs, and return the report of every run so far."""
     output_dir = output_dir or new_folder(spark, "schedule")
-    return run_schedule(Feeds.read(spark, data_dir), output_dir, now, [repeat] if repeat else []).read()
+    return run_schedule(Feeds.read(spark, data_dir), output_dir, clock.now, [repeat] if repeat else []).read()

@@ -28,7 +28,7 @@ def thin_log(log: DataFrame, output_dir: str, certain_us: int = 10_000_000, seed
     thinned.replace_partitions(weighted.where(F.rand(seed) * F.col("weight") < 1))
 
     kept = (
-        thinned.read()
+        thinned.read_last_write()
         .groupBy("log_date")
         .agg(F.expr("count(*) AS kept_rows"), F.expr("sum(weight * duration_microsec) / 1000 AS estimated_ms"))
     )

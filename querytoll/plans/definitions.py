@@ -142,7 +142,12 @@ def from_all(passes: Sequence[SavedReports], result: Callable[[SavedReports], Da
 def _resolve(definitions: DataFrame, needed_bits: Sequence[Column]) -> DataFrame:
     """Per definition: its window, also on the log's clock, the bits of its filters, and its grouping."""
     return with_windows(definitions).select(
-        *("report_id", "window_begin", "window_end", "status", "shift_s", *_SETTINGS),
+        "report_id",
+        "window_begin",
+        "window_end",
+        "status",
+        "shift_s",
+        *_SETTINGS,
         plus_seconds("window_begin", F.col("shift_s")).alias("earliest"),
         plus_seconds("window_end", F.col("shift_s")).alias("latest"),
         *needed_bits,

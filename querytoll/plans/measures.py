@@ -73,11 +73,13 @@ class Costing:
     Attributes:
         columns: the report columns to work out.
         text_length: the characters of `sql_text` to keep.
+        whole_texts: compare and show whole statements.
         exact: add up in decimals rather than doubles, which is slower but keeps every digit of any total.
     """
 
     columns: Collection[str]
     text_length: int = 0
+    whole_texts: bool = False
     exact: bool = False
 
     @property
@@ -107,7 +109,7 @@ class Costing:
         number = "decimal(19, 0)" if self.exact else "double"
         own = {total: F.expr(_SUMMANDS[total].value) for total in self.totals if total in _SUMMANDS}
         if "sql_text" in self.columns:
-            rows = with_shown_text(rows, self.text_length)
+            rows = with_shown_text(rows, self.text_length, self.whole_texts)
         server_type = number if "server_us" in self.totals else None
         rows = with_network_timings(rows.withColumns(own), network, hot, server_type)
         if "location_statistics" in self.columns:

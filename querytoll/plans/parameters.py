@@ -93,6 +93,7 @@ class ReportParameters:
         order_by: TIME, DURATION, MEMORY, CPU, EXECUTIONS or LENGTH.
         result_rows: the number of rows to keep.
         exact_operations: compare whole names in `operations`, so that EXECUTE_DDL doesn't select EXECUTE.
+        whole_texts: search, compare and shorten whole statements rather than their first 5000 characters.
     """
 
     begin_time: str | None = None
@@ -119,6 +120,7 @@ class ReportParameters:
     order_by: str = "LENGTH"
     result_rows: int = UNSET
     exact_operations: bool = False
+    whole_texts: bool = False
 
     def __post_init__(self) -> None:
         for field in fields(self):

@@ -110,7 +110,8 @@ def group_log(
 ) -> DataFrame:
     """Select and group the log. The groups are unordered and hold `columns` and the totals behind them."""
     has_min_length = parameters.min_sql_text_length != UNSET
-    costing = Costing([*columns, "sql_len"] if has_min_length else columns, parameters.text_length, exact)
+    wanted = [*columns, "sql_len"] if has_min_length else columns
+    costing = Costing(wanted, parameters.text_length, parameters.whole_texts, exact)
     kept = parameters.dimensions
 
     rows = _with_keys(parameters.select(feeds.log), parameters)

@@ -58,14 +58,14 @@ FILTERS = {
 }
 
 
-def filterable(log: DataFrame) -> DataFrame:
+def filterable(log: DataFrame, whole_texts: bool = False) -> DataFrame:
     """Keep the log rows that a report can show, and add the text that `sql_pattern` is matched with."""
-    return log.where(is_reportable()).withColumn("searched_text", F.upper(compared_text()))
+    return log.where(is_reportable()).withColumn("searched_text", F.upper(compared_text(whole_texts)))
 
 
 def select_rows(log: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Keep the log rows that pass the filters set in `values`."""
-    rows = filterable(log)
+    rows = filterable(log, values["whole_texts"])
     for name, rule in FILTERS.items():
         if values[name] != rule.off:
             rows = rows.where(rule.test(values[name]))

@@ -7,7 +7,7 @@ scan, and a hash stands in for it where the rows of a group are compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Reports compare, search and show this many leading characters of a statement. Lengths count all of it.
+# Unless asked for whole texts, reports compare, search and show this many leading characters of a statement.
 COMPARED_CHARACTERS = 5000
 # A statement whose first FROM starts within this many characters has no column list worth leaving out.
 EARLY_FROM = 15
@@ -22,8 +22,10 @@ _BEFORE_FROM = r"""
        length(regexp_extract(_trimmed, r'(?is)\A(.*?)from')))"""
 
 
-def compared_text() -> Column:
-    """The part of `statement_string` that reports look at; short texts pass without being copied."""
+def compared_text(whole: bool = False) -> Column:
+    """The part of `statement_string` that a report looks at; short texts pass without being copied."""
+    if whole:
+        return F.col("statement_string")
     return F.expr(
         f"if(octet_length(statement_string) <= {COMPARED_CHARACTERS}, statement_string,"
         f" left(statement_string, {COMPARED_CHARACTERS}))"
@@ -44,9 +46,9 @@ def with_short_text(rows: DataFrame, text: Column | str, length: int = _ANY_LENG
     )
 
 
-def with_shown_text(rows: DataFrame, length: int) -> DataFrame:
+def with_shown_text(rows: DataFrame, length: int, whole: bool) -> DataFrame:
     """Add to log rows their `sql_text`, and the `text_hash` to compare them by."""
-    shown = with_short_text(rows.withColumn("_compared", compared_text()), "_compared", length)
+    shown = with_short_text(rows.withColumn("_compared", compared_text(whole)), "_compared", length)
     return shown.withColumn("text_hash", F.xxhash64("_compared")).drop("_compared")
 
 

@@ -64,9 +64,10 @@ class StoredTable:
         return [f"{self.folder.path}/{name}" for name in folders]
 
     def unused_paths(self) -> list[str]:
-        """Return the folders left by replaced or unfinished writes, which may be removed while no job runs."""
+        """Return what replaced or unfinished writes have left, which may be removed while no job runs."""
         writes = [f"data/{write}" for write in self.folder.names("data")]
         found = {name for write in writes for name in self._folders_of(write) or [write]}
+        found.update(f"versions/{name}" for name in self.folder.names("versions")[:-1])
         return [f"{self.folder.path}/{name}" for name in sorted(found.difference(self._version["folders"]))]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:

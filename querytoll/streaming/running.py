@@ -65,7 +65,10 @@ def append_files(rows: DataFrame, path: str, pace: Pace) -> StreamingQuery:
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether the table holds this batch already. Spark repeats the batch that was under way at a stop."""
-    return table.progress.get("batch", -1) >= batch_id
+    last = table.progress.get("batch", -1)
+    if batch_id not in (last, last + 1):
+        raise RuntimeError(f"{table.folder.path} is at batch {last} but its checkpoint at {batch_id}; restore both")
+    return batch_id == last
 
 
 def update_table(

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from querytoll.catalog import query
 from querytoll.functions.clock import QUARTER_HOUR_S, slice_start
-from querytoll.operators.lineage import new_folder
+from querytoll.operators.lineage import materialise, new_folder
 from querytoll.plans.dimensions import TIME, Dimension
 from querytoll.plans.measures import Costing, hot_join_keys
+from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
 from querytoll.plans.parameters import ReportParameters
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import read_table
@@ -20,6 +21,12 @@ from querytoll.streaming.running import CATCH_UP, Pace, read_stream, update_tabl
 HOSTS_BY_QUARTER_HOUR = ReportParameters(aggregate_by="TIME,HOST", time_aggregate_by=f"TS{QUARTER_HOUR_S}")
 
 
+def _timings_of(batch: DataFrame, network: DataFrame) -> DataFrame:
+    """Once the backlog is worked off, a batch has few messages. Written down, Spark broadcasts them if they fit."""
+    messages = materialise(batch.select(*MESSAGE_KEY).distinct())
+    return keyed_like_log(network).join(messages, list(MESSAGE_KEY), "left_semi")
+
+
 @dataclass(frozen=True)
 class LiveSlices:
     """A report in `slices/` with the filters, dimensions and slice length of `parameters`.
@@ -45,7 +52,8 @@ class LiveSlices:
         }
 
         def add(batch: DataFrame, batch_id: int) -> None:
-            added = costing.merge(costing.per_row(batch, network, hot_join_keys(batch)), list(keys))
+            timings = _timings_of(batch, network) if table.exists else network
+            added = costing.merge(costing.per_row(batch, timings, hot_join_keys(batch)), list(keys))
             table.replace_partitions(costing.merge(with_stored_dates(added, table), list(keys)), batch=batch_id)
 
         rows = self.parameters.select(log).withColumns(keys).select(*keys, *costing.log_columns)
@@ -60,7 +68,7 @@ class LiveSlices:
         return StoredTable(spark, f"{self.output_dir}/slices", "slice_date")
 
     def _costing(self) -> Costing:
-        return Costing(self.columns, self.parameters.text_length)
+        return Costing(self.columns, self.parameters.text_length, self.parameters.whole_texts)
 
     def _dimensions(self) -> list[Dimension]:
         return [each for each in self.parameters.dimensions if each is not TIME]

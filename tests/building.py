@@ -73,7 +73,7 @@ def sample(execution_id: int, host: str | None, port: int, memory_size: int | No
 
 def definition(report_id: int, **changes: Any) -> dict:
     """A `report_definitions` row with the default parameters, over the whole log."""
-    defaults = {name: value for name, value in vars(DEFAULT_PARAMETERS).items() if name != "exact_operations"}
+    defaults = {name: value for name, value in vars(DEFAULT_PARAMETERS).items() if name in TABLES["report_definitions"]}
     clock = {"as_of": DEFAULT_CLOCK.now, "utc_offset_s": DEFAULT_CLOCK.utc_offset_s}
     return {**defaults, **clock, "report_id": report_id, "begin_time": "MIN", "end_time": "MAX", **changes}
 

@@ -22,7 +22,7 @@ def test_help_lists_every_query_with_its_purpose_and_options(capsys):
         assert name in overview
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
-        assert function.__doc__ in capsys.readouterr().out
+        assert function.__doc__.strip() in capsys.readouterr().out
 
 
 def test_options_reach_the_report(spark, data_dir, tmp_path):

@@ -161,7 +161,7 @@ def test_the_daily_summary_resumes_after_its_last_load_and_leaves_other_dates_al
     with stopped_before_publishing("summary", after=2):
         update_daily_summary(log, str(tmp_path), loads_per_commit=1)
     interrupted = StoredTable(spark, str(tmp_path / "summary"))
-    assert interrupted.progress["loads"] == ["2024-04-02", "2024-04-03"]
+    assert list(interrupted.progress["loads"]) == ["2024-04-02", "2024-04-03"]
 
     update_daily_summary(log, str(tmp_path), loads_per_commit=1)
     summary = update_daily_summary(log, str(tmp_path))
@@ -169,6 +169,12 @@ def test_the_daily_summary_resumes_after_its_last_load_and_leaves_other_dates_al
     assert StoredTable(spark, str(tmp_path / "summary")).paths(["2024-04-02"]) == interrupted.paths(["2024-04-02"])
 
 
+def test_a_day_that_was_loaded_before_it_was_over_is_topped_up(spark, tmp_path):
+    update_daily_summary(log_of(spark, logged()), str(tmp_path))
+    later_poll = logged(collected_at=at(minutes=5, microseconds=1))
+    assert rows_of(update_daily_summary(log_of(spark, logged(), later_poll), str(tmp_path)), "executions") == [(2,)]
+
+
 def test_a_backfill_adds_missing_entries_once_and_gives_way_to_the_log(spark, tmp_path):
     known, missing = logged(host=None), logged(connection_id=2)
     texts = [dump_line({**known, "parameters": "dumped"}), dump_line(missing), dump_line(missing), "cut"]

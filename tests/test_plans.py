@@ -9,14 +9,14 @@ from querytoll.analysis.concurrency import lock_blockers
 from querytoll.analysis.durations import slow_outliers
 from querytoll.analysis.fleet import fleet_top_statements, outage_impact
 from querytoll.analysis.sequences import repeat_runs
-from querytoll.jobs.archive import archive_feeds, read_archive
+from querytoll.jobs.archive import archive_feeds, archived_report, read_archive
 from querytoll.jobs.schedule import run_schedule
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, ReportParameters
 from querytoll.plans.report import REPORT_COLUMNS, build_report
 from querytoll.reports.saved import definition_groups
 from querytoll.reports.standard import top_statements_report
 from querytoll.sources.tables import Feeds
-from tests.building import at, feeds_of, logged
+from tests.building import at, feeds_of, logged, timing
 from tests.comparing import rows_of
 
 
@@ -66,12 +66,18 @@ def test_a_top_list_is_cut_in_each_task_before_it_is_merged(wide_spark, data_dir
 
 
 def test_a_report_on_the_archive_opens_only_the_dates_of_its_window(spark, tmp_path):
-    saturday = datetime(2024, 3, 30, 12)
-    archive_feeds(feeds_of(spark, [logged(), logged(saturday), logged(at(days=-7))]), str(tmp_path))
-    feeds = read_archive(spark, str(tmp_path))
-    # Deliberately corrupted, so that reading this date would fail.
-    (outside,) = tmp_path.glob("archive/statement_log/data/*/log_date=2024-03-27/*.parquet")
-    outside.write_text("not Parquet")
-
-    assert rows_of(build_report(feeds, DEFAULT_PARAMETERS, DEFAULT_CLOCK), "start_time") == [("2024/04/03 12:00:00",)]
-    assert rows_of(run_schedule(feeds, str(tmp_path)).read(), "start_time") == [("2024/03/30 12:00:00",)]
+    log = [logged(), logged(datetime(2024, 3, 30, 12)), logged(at(days=-7))]
+    network = [timing(0, collected_at=at(days=days)) for days in (-7, 0, 5)]
+    output_dir = str(tmp_path)
+    archive_feeds(feeds_of(spark, log, network), output_dir)
+
+    def corrupt_last_week(source):
+        """Deliberately, so that reading that date would fail."""
+        (file,) = tmp_path.glob(f"archive/{source}/data/*/log_date=2024-03-27/*.parquet")
+        file.write_text("not Parquet")
+
+    corrupt_last_week("statement_log")
+    assert rows_of(archived_report(spark, "unused", output_dir), "executions") == [(3,)]
+    assert rows_of(run_schedule(read_archive(spark, output_dir), output_dir).read(), "executions") == [(3,)]
+    corrupt_last_week("network_io")
+    assert rows_of(archived_report(spark, "unused", output_dir, lag_days=3), "executions") == [(2,)]

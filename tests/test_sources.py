@@ -73,7 +73,8 @@ def test_only_the_written_and_the_named_partitions_change(spark, tmp_path):
     assert rows_of(reopened.read()) == [(1, 1), (2, 2), (2, 3)]
     assert rows_of(reopened.read_last_write()) == [(2, 3)]
     assert rows_of(reopened.read([3])) == []
-    assert (reopened.paths([1]), reopened.unused_paths()) == (untouched, replaced)
+    assert reopened.paths([1]) == untouched
+    assert reopened.unused_paths() == replaced + sorted(map(str, tmp_path.glob("versions/*.json")))[:2]
     assert reopened.progress == {"loads": 1, "runs": 2}
 
 

@@ -15,7 +15,7 @@ from querytoll.streaming.bursts import stream_error_bursts
 from querytoll.streaming.closed_hours import stream_closed_hours
 from querytoll.streaming.matching import stream_network_match
 from querytoll.streaming.quotas import stream_quota_alerts
-from querytoll.streaming.running import Pace, read_stream
+from querytoll.streaming.running import Pace, has_batch, read_stream
 from querytoll.streaming.sessions import stream_connection_sessions
 from querytoll.streaming.slices import LiveSlices
 from tests.awkward import awkward_tables
@@ -67,6 +67,23 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, name):
     assert_matches_sql(result, plain_sql(name), str(data_dir))
 
 
+def test_a_batch_that_was_stored_but_not_yet_committed_counts_once(tmp_path, deliver):
+    failing = [logged(error_code=1)] * 3
+    deliver(stream_error_bursts, failing)
+    for commit in (tmp_path / "bursts-checkpoint" / "commits").iterdir():
+        commit.unlink()
+    assert rows_of(deliver(stream_error_bursts, failing), "failures") == [(6,)] * 4
+
+
+def test_a_table_that_is_out_of_step_with_its_checkpoint_is_refused(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(1), batch=5)
+    assert (has_batch(table, 5), has_batch(table, 6)) == (True, False)
+    for batch_id in (0, 7):
+        with pytest.raises(RuntimeError, match="is at batch 5"):
+            has_batch(table, batch_id)
+
+
 def test_an_hour_closes_only_after_its_deadline_and_late_rows_are_set_aside(spark, tmp_path, deliver):
     deadline, just_after = at(hours=2), at(hours=2, microseconds=1)
     from_a_wrong_clock = logged(at(days=400), collected_at=at(minutes=5))

@@ -10,6 +10,7 @@ from querytoll.functions.clock import HOUR_S, slice_start
 from querytoll.functions.counters import GIB, cpu_us, elapsed_ms, elapsed_us, executions, in_ms, sums, total
 from querytoll.functions.operations import is_total
 from querytoll.operators.joins import join_windows, lookup
+from querytoll.operators.lineage import materialise
 from querytoll.operators.ordering import number_rows
 from querytoll.plans.locations import EXECUTION_ID, location_peaks
 from querytoll.sources.tables import read_log, read_table
@@ -89,7 +90,7 @@ def load_before_outages(log: DataFrame, hosts: DataFrame, status: DataFrame, sec
         "down_from - INTERVAL 1 MICROSECOND AS latest",
     )
     load = (
-        join_windows(log.where(is_total()), "start_time", run_ups, "earliest", "latest", keys=["host"])
+        join_windows(log.where(is_total()), "start_time", materialise(run_ups), "earliest", "latest", keys=["host"])
         .groupBy("system_id", "down_from")
         .agg(F.expr("count(*) AS executions_before"), F.expr("count_if(error_code != 0) AS failures_before"))
     )

@@ -46,8 +46,8 @@ def error_retries(spark: SparkSession, data_dir: str, within_seconds: int = 600)
 def find_repeats(log: DataFrame, min_executions: int) -> DataFrame:
     """Return the unbroken runs of one statement on a connection."""
     attempts = _attempts(log, "double(max(duration_microsec)) AS elapsed_us").withColumn("executions", F.lit(1))
-    runs = find_runs(attempts, _CONNECTION, "at", "statement_hash", sums("executions", "elapsed_us"))
-    return runs.where(F.col("executions") >= min_executions).select(
+    is_loop = F.col("executions") >= min_executions
+    return find_runs(attempts, _CONNECTION, "at", "statement_hash", sums("executions", "elapsed_us"), is_loop).select(
         "host",
         "connection_id",
         "statement_hash",

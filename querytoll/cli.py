@@ -38,6 +38,7 @@ def _add_command(command: argparse.ArgumentParser, function: Query) -> None:
     command.add_argument("data_dir", help="the folder that holds statement_log.parquet and the other tables")
     command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if nothing is saved")
+    command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
     for option in _options(function):
         if is_dataclass(option.default):
             group = command.add_argument_group(option.name, inspect.getdoc(option.annotation))
@@ -72,7 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     function = all_queries()[call.query]
     try:
         options = {option.name: _value(option, vars(call)) for option in _options(function)}
-        result = function(build_session(), call.data_dir, **options)
+        spark = build_session(settings=dict(setting.split("=", 1) for setting in call.conf))
+        result = function(spark, call.data_dir, **options)
         if call.save:
             result.write.parquet(call.save)
         else:

@@ -1,8 +1,8 @@
 """Run one report and deliver it as a typed table or as text, with a log of the run."""
 
+import posixpath
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,41 +11,46 @@ from querytoll.catalog import query
 from querytoll.operators.lineage import new_folder
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
 from querytoll.plans.printing import print_groups, printable_groups
-from querytoll.plans.report import build_report, in_window
+from querytoll.plans.report import build_report, in_window, silent_feeds
 from querytoll.plans.windows import resolve_window
+from querytoll.session import side_by_side
 from querytoll.sources.files import Folder
 from querytoll.sources.printed import PrintedTable
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import Feeds
 
 
-@contextmanager
-def _run_log(folder: Folder, parameters: ReportParameters, clock: Clock) -> Iterator[Callable[[str], None]]:
-    """Yield a function that adds a line to a new file in `logs/`, which is written even if the run fails."""
+def _deliver(
+    table: StoredTable, report: Callable[[], DataFrame], feeds: Feeds, parameters: ReportParameters, clock: Clock
+) -> None:
+    """Replace `table` by the `report`, and add a file to `logs/` beside it whether or not that succeeds."""
     started, lines = datetime.now(UTC), []
 
-    def note(message: str, level: str = "INFO") -> None:
+    def note(level: str, message: str) -> None:
         lines.append(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ} {level} {message}\n")
 
+    def check_feeds() -> None:
+        for name in silent_feeds(feeds, first, last):
+            note("WARNING", f"{name} has no rows in the window, so the report may be incomplete")
+
     try:
-        note(f"started with {clock} and {parameters}")
+        note("INFO", f"started with {clock} and {parameters}")
         first, last = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
-        note(f"window {first} through {last}")
-        yield note
+        note("INFO", f"window {first} through {last}")
+        side_by_side(table.spark, check_feeds, lambda: table.replace(report()))
+        note("INFO", f"report written to {table.last_write}")
     except Exception as error:
-        note(f"failed, the previous report stays: {error}", "ERROR")
+        note("ERROR", f"failed: {error}")
         raise
     finally:
-        folder.create_text(f"logs/{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.log", "".join(lines))
+        name = f"{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.log"
+        Folder(table.spark, posixpath.dirname(table.folder.path)).create_text(f"logs/{name}", "".join(lines))
 
 
 def run_report(feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str) -> StoredTable:
     """Write the typed report to `report/`, replacing the one before."""
-    spark = feeds.log.sparkSession
-    table = StoredTable(spark, f"{output_dir}/report")
-    with _run_log(Folder(spark, output_dir), parameters, clock) as note:
-        table.replace(build_report(feeds, parameters, clock))
-        note(f"report written to {table.last_write}")
+    table = StoredTable(feeds.log.sparkSession, f"{output_dir}/report")
+    _deliver(table, lambda: build_report(feeds, parameters, clock), feeds, parameters, clock)
     return table
 
 
@@ -53,12 +58,13 @@ def run_printed_report(
     feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str, half_up: bool = False
 ) -> PrintedTable:
     """Write the report as text to `printed/`, replacing the one before; see `print_groups` for `half_up`."""
-    spark = feeds.log.sparkSession
-    table = PrintedTable(spark, f"{output_dir}/printed")
-    with _run_log(Folder(spark, output_dir), parameters, clock) as note:
+
+    def printed() -> DataFrame:
         groups = printable_groups(in_window(feeds, parameters, clock), parameters)
-        table.replace(print_groups(groups, parameters, half_up=half_up))
-        note(f"report printed to {table.last_write}")
+        return print_groups(groups, parameters, half_up=half_up)
+
+    table = PrintedTable(feeds.log.sparkSession, f"{output_dir}/printed")
+    _deliver(table, printed, feeds, parameters, clock)
     return table
 
 

@@ -74,7 +74,7 @@ def _print_reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: Pr
         f"CAST(date(requested_at) - {DEFAULT_DAYS} AS TIMESTAMP_NTZ) AS window_begin",
         "CAST(date(requested_at) AS TIMESTAMP_NTZ) AS window_end",
     )
-    covered = join_windows(feeds.log, "start_time", windows, "window_begin", "window_end", keys=["host"])
+    covered = join_windows(feeds.log, "start_time", materialise(windows), "window_begin", "window_end", keys=["host"])
     groups = materialise(printable_groups(replace(feeds, log=covered), DEFAULT_PARAMETERS, per=["request_id"]))
     reports = print_groups(groups, DEFAULT_PARAMETERS, per=["request_id"])
     printed.replace_partitions(reports, distinct_values(calls, "request_id"))

@@ -49,14 +49,13 @@ def _learn(past: DataFrame) -> DataFrame:
     }
     trust = _trust(_EXECUTIONS_FOR_SHAPE)
     shape = trust * F.col("own_mean") + (1 - trust) * F.col("fleet_mean")
-    # Growth is carried up to the cutoff, but not guessed beyond it.
-    growth = F.greatest(1 + _trust(_EXECUTIONS_FOR_GROWTH) * F.col("slope") * F.col("mean_age"), F.lit(0))
+    growth = F.greatest(1 + _trust(_EXECUTIONS_FOR_GROWTH) * F.col("slope") * F.col("hours_ahead"), F.lit(0))
     return (
         past.groupBy("system_id", "hour_of_week", "is_weekend", "hour_of_day")
         .agg(
             *sums("executions"),
             F.expr("avg(executions) AS own_mean"),
-            F.expr("avg(-hour) AS mean_age"),
+            F.expr("avg(hour_of_week - hour) AS hours_ahead"),
             F.expr("var_pop(hour) AS variance"),
             F.expr("covar_pop(hour, executions) AS covariance"),
         )

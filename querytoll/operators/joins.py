@@ -85,7 +85,8 @@ def join_windows(
     """Pair each row with every window that has its `keys` and holds its `time`, both ends included.
 
     This is an equi-join on calendar cells, so a row meets only the windows near it, and a window of
-    thousands of years takes no more cells than one of some months.
+    thousands of years takes no more cells than one of some months. Spark overrates the size of a join's result,
+    so `windows` that come from one should be materialised, or `rows` are shuffled for nothing.
     """
     finest = " ".join(f"WHEN datediff({end}, {begin}) < {days * _CELLS} THEN {days}" for days in _GRID_DAYS[:-1])
     filed = (

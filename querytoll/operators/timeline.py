@@ -58,9 +58,26 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, value: Column, ne
     )
 
 
+def find_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, label: str, merge: Sequence[Column], wanted: Column
+) -> DataFrame:
+    """Return each key's `wanted` unbroken stretches of one non-null `label`, with their `first` and `last` time.
+
+    `rows` have a `block`, and one row per key, time and label; rows of equal time are taken by label.
+    The aggregates in `merge` must accept their own results, as sums do.
+    """
+    pieces = rows.withColumns({"first": F.col(time), "last": F.col(time)})
+    in_blocks = _merge_neighbours(pieces, [*keys, "block"], label, merge, across_blocks=False)
+    # Runs at the edge of a block meet those of the other blocks; the rest are complete and stay among themselves.
+    undecided = in_blocks.where(F.col("_at_edge") | wanted).withColumn("_inside", F.expr("if(_at_edge, NULL, block)"))
+    runs = _merge_neighbours(undecided, [*keys, "_inside"], label, merge, across_blocks=True)
+    return runs.where(wanted).drop("_inside", "_run", "_at_edge")
+
+
 def _merge_neighbours(
     pieces: DataFrame, partition: Sequence[str], label: str, merge: Sequence[Column], across_blocks: bool
 ) -> DataFrame:
+    """Merge consecutive pieces with one label. Two pieces of one block that meet `across_blocks` had others between."""
     in_order = Window.partitionBy(*partition).orderBy("first", label)
     before, after = F.lag(label).over(in_order), F.lead(label).over(in_order)
     continues = before.eqNullSafe(F.col(label))
@@ -72,16 +89,3 @@ def _merge_neighbours(
         .groupBy(*partition, "_run", label)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("_at_edge").alias("_at_edge"), *merge)
     )
-
-
-def find_runs(rows: DataFrame, keys: Sequence[str], time: str, label: str, merge: Sequence[Column]) -> DataFrame:
-    """Return each key's longest stretches of rows with one non-null `label`, with their `first` and `last` time.
-
-    `rows` have a `block`, and one row per key, time and label; rows of equal time are taken by label.
-    The aggregates in `merge` must accept their own results, as sums do.
-    """
-    pieces = rows.withColumns({"first": F.col(time), "last": F.col(time)})
-    in_blocks = _merge_neighbours(pieces, [*keys, "block"], label, merge, across_blocks=False)
-    sorted_out = in_blocks.withColumn("_inside", F.expr("if(_at_edge, NULL, block)"))
-    runs = _merge_neighbours(sorted_out, [*keys, "_inside"], label, merge, across_blocks=True)
-    return runs.drop("_inside", "_run", "_at_edge")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.operators.ordering import number_rows
-from querytoll.plans.measures import MEASURES
+from querytoll.plans.measures import MEASURES, Measure
 from querytoll.plans.parameters import ORDER_COLUMNS, ReportParameters
 from querytoll.plans.report import REPORT_COLUMNS, group_log, report_order
 from querytoll.sources.tables import Feeds
@@ -27,11 +27,10 @@ WIDTHS = {
     "mem_per_exec_gb": 15,
     "sql_len": 7,
 }
-# A null is printed as empty text, except in these columns.
+# Measures have two decimals, and a null is empty text, except in these columns.
+DECIMALS = {"sql_len": 0}
 NULL_TEXTS = {"srv_per_exec_ms": "n/a"}
 
-_WITH_DECIMALS = [name for name in MEASURES if name != "sql_len"]
-
 
 def printable_groups(feeds: Feeds, parameters: ReportParameters, per: Sequence[str] = ()) -> DataFrame:
     """Group the whole log of `feeds`, keeping the exact totals that `print_groups` works from."""
@@ -44,21 +43,13 @@ def print_groups(
 ) -> DataFrame:
     """Turn `printable_groups` into text fields in report order, ready for a `PrintedTable`.
 
-    The text length is whole and the other measures have two decimals. Surplus decimals are cut off toward zero,
-    or with `half_up` rounded half away from zero.
+    Surplus decimals are cut off toward zero, or with `half_up` rounded half away from zero.
     """
     order = report_order(parameters)
     if parameters.row_limit is not None:
         groups = number_rows(groups, order, per, parameters.row_limit)
-    # One expression for all nine: spelled out, they compile to a method too large for the JVM to optimise.
-    decimals = F.transform(F.array(*map(_fraction, _WITH_DECIMALS)), lambda each: _divide(each, 2, half_up))
-    numbers = {name: F.get("decimals", index) for index, name in enumerate(_WITH_DECIMALS)}
-    return (
-        groups.orderBy(*per, *order)
-        .withColumns({"decimals": decimals, "sql_len": _divide(_fraction("sql_len"), 0, half_up)})
-        .withColumns(numbers)
-        .selectExpr(*per, *map(_field, REPORT_COLUMNS))
-    )
+    numbers = {name: _exact_value(measure, DECIMALS.get(name, 2), half_up) for name, measure in MEASURES.items()}
+    return groups.orderBy(*per, *order).withColumns(numbers).selectExpr(*per, *map(_field, REPORT_COLUMNS))
 
 
 def _field(column: str) -> str:
@@ -66,20 +57,14 @@ def _field(column: str) -> str:
     return f"coalesce({text}, '{NULL_TEXTS.get(column, '')}') AS {column}"
 
 
-def _fraction(name: str) -> Column:
-    measure = MEASURES[name]
-    return F.expr(f"struct({measure.total} AS total, {measure.unit} AS unit, {measure.shared_by()} AS shared_by)")
-
-
-def _divide(fraction: Column, decimals: int, half_up: bool) -> Column:
+def _exact_value(measure: Measure, decimals: int, half_up: bool) -> Column:
     """A measure as a decimal, from its exact total. As a double, 0.29 is 0.2899... and would be cut to 0.28."""
     # Rounding needs just one digit more than is shown.
-    digits = decimals + 1 if half_up else decimals
-    total, unit, shared_by = fraction["total"], fraction["unit"], fraction["shared_by"]
+    scale = 10 ** (decimals + 1 if half_up else decimals)
     # Nearly every total is small enough to be divided as a bigint, which is many times faster.
-    small = total.try_cast("decimal(15, 0)").cast("bigint") * 10**digits
-    quickly = F.call_function("div", F.call_function("div", small, unit), shared_by)
-    large, divisor = total * 10**digits, shared_by.cast("decimal(19, 0)") * unit
-    exactly = ((large - large % divisor) / divisor).cast("decimal(32, 0)")
-    value = F.coalesce(quickly, exactly) * Decimal(1).scaleb(-digits)
+    small = f"bigint(try_cast({measure.total} AS DECIMAL(15, 0))) * {scale}"
+    quickly = f"{small} div {measure.unit} div {measure.shared_by()}"
+    large, divisor = f"{measure.total} * {scale}", f"(CAST({measure.shared_by()} AS DECIMAL(19, 0)) * {measure.unit})"
+    slowly = f"CAST(({large} - {large} % {divisor}) / {divisor} AS DECIMAL(32, 0))"
+    value = F.expr(f"coalesce({quickly}, {slowly}) * {Decimal(1) / scale}")
     return F.round(value, decimals) if half_up else value

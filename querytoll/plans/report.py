@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from querytoll.plans.measures import Costing, hot_join_keys
 from querytoll.plans.parameters import ORDER_COLUMNS, Clock, ReportParameters
 from querytoll.plans.selection import UNSET
 from querytoll.plans.windows import resolve_window
-from querytoll.sources.tables import Feeds
+from querytoll.sources.tables import FEED_TIMES, Feeds
 
 # The columns of a full report, in the order in which they are printed.
 REPORT_COLUMNS = (
@@ -77,10 +78,16 @@ def in_window(feeds: Feeds, parameters: ReportParameters, clock: Clock) -> Feeds
     return replace(feeds, log=log)
 
 
-def _between(log: DataFrame, first: Column, last: Column) -> DataFrame:
-    if "log_date" in log.columns:
-        log = log.where(F.col("log_date").between(first.cast("date"), last.cast("date")))
-    return log.where(F.col("start_time").between(first, last))
+def _between(rows: DataFrame, first: Column, last: Column, time: str = "start_time") -> DataFrame:
+    if "log_date" in rows.columns:
+        rows = rows.where(F.col("log_date").between(first.cast("date"), last.cast("date")))
+    return rows.where(F.col(time).between(first, last))
+
+
+def silent_feeds(feeds: Feeds, first: datetime, last: datetime) -> list[str]:
+    """Return the names of the feeds that have no row from `first` through `last`."""
+    bounds = moment(first), moment(last)
+    return [name for name, rows in feeds.by_name().items() if _between(rows, *bounds, FEED_TIMES[name]).isEmpty()]
 
 
 def report_on(

@@ -12,15 +12,15 @@ from querytoll.catalog import query
 from querytoll.plans.locations import location_lists, merge_locations, with_location_list
 from querytoll.plans.measures import hot_join_keys
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
-from querytoll.plans.report import build_report, report_on
+from querytoll.plans.report import in_window, report_on
 from querytoll.plans.selection import UNSET
 from querytoll.sources.tables import Feeds, read_log, read_table
 
 
-def _report(spark: SparkSession, data_dir: str, columns: str, clock: Clock = DEFAULT_CLOCK, **chosen: Any) -> DataFrame:
-    """Build a report that covers the whole log unless `chosen` sets a window."""
-    parameters = ReportParameters(**{"begin_time": "MIN", "end_time": "MAX", **chosen})
-    return build_report(Feeds.read(spark, data_dir, with_locations=False), parameters, clock, columns.split())
+def _report(spark: SparkSession, data_dir: str, columns: str, clock: Clock | None = None, **chosen: Any) -> DataFrame:
+    """Build a report on the window that `chosen` names by `clock`, or without a clock on the whole log."""
+    feeds, parameters = Feeds.read(spark, data_dir, with_locations=False), ReportParameters(**chosen)
+    return report_on(in_window(feeds, parameters, clock) if clock else feeds, parameters, columns.split())
 
 
 @query
@@ -33,8 +33,6 @@ def top_statements_report(
         data_dir,
         "row_num statement_hash executions elapsed_ms ela_per_exec_ms cpu_ms sql_len sql_text",
         clock,
-        begin_time=None,
-        end_time=None,
         aggregate_by="HASH",
         order_by="DURATION",
         result_rows=rows,
@@ -68,9 +66,9 @@ def execution_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def statement_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each statement used memory, or `various` if its executions differ."""
-    log = read_log(spark, data_dir)
+    log = read_log(spark, data_dir, indexed=True)
     rows = with_location_list(DEFAULT_PARAMETERS.select(log), execution_locations(spark, data_dir), hot_join_keys(log))
-    # Counting first leaves few rows for the aggregate on text, which sorts its input.
+    # This leaves few rows for the aggregate on text, which sorts. A plain `distinct` would be optimised away.
     seen = rows.groupBy("statement_hash", "location_statistics").count().where("count > 0")
     return seen.groupBy("statement_hash").agg(merge_locations()).fillna("")
 

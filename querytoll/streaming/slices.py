@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from querytoll.catalog import query
 from querytoll.functions.clock import QUARTER_HOUR_S, slice_start
+from querytoll.operators.joins import ROW_INDEX
 from querytoll.operators.lineage import materialise, new_folder
 from querytoll.plans.dimensions import TIME, Dimension
 from querytoll.plans.measures import Costing, hot_join_keys
 from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
 from querytoll.plans.parameters import ReportParameters
 from querytoll.sources.stored import StoredTable
-from querytoll.sources.tables import read_table
+from querytoll.sources.tables import read_table, with_row_index
 from querytoll.streaming.running import CATCH_UP, Pace, read_stream, update_table, wait_for, with_stored_dates
 
 HOSTS_BY_QUARTER_HOUR = ReportParameters(aggregate_by="TIME,HOST", time_aggregate_by=f"TS{QUARTER_HOUR_S}")
@@ -56,8 +57,9 @@ class LiveSlices:
             added = costing.merge(costing.per_row(batch, timings, hot_join_keys(batch)), list(keys))
             table.replace_partitions(costing.merge(with_stored_dates(added, table), list(keys)), batch=batch_id)
 
-        rows = self.parameters.select(log).withColumns(keys).select(*keys, *costing.log_columns)
-        return update_table(rows, table, add, pace)
+        # Spark can't see which columns `add` will use, so the others are dropped before the batch is handed over.
+        used = [column for column in log.columns if column in (*costing.log_columns, ROW_INDEX)]
+        return update_table(self.parameters.select(log).withColumns(keys).select(*keys, *used), table, add, pace)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the slices as they stand, including those that are still under way."""
@@ -84,6 +86,6 @@ def stream_time_slices(
 ) -> DataFrame:
     """Each host's load per quarter hour, with network time, kept current however late rows arrive."""
     slices = LiveSlices(output_dir or new_folder(spark, "slices"), parameters)
-    log = read_stream(spark, data_dir, "statement_log", pace)
+    log = with_row_index(read_stream(spark, data_dir, "statement_log", pace))
     wait_for(slices.start(log, read_table(spark, data_dir, "network_io"), pace))
     return slices.read(spark)

@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, and that stopping or repeating them does no harm."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -45,6 +46,7 @@ def test_a_report_replaces_the_last_unless_it_fails_and_every_run_is_logged(spar
     logs = [path.read_text() for path in sorted(tmp_path.glob("logs/*.log"))]
     assert ["ERROR" in log for log in logs] == [False, False, True, True]
     assert "window 2024-04-03 00:00:00 through 2024-04-05 00:00:00" in logs[0]
+    assert re.findall(r"WARNING (\w+) has no rows", logs[0]) == ["network_io", "location_stats"]
 
 
 def test_the_batch_lists_bad_definitions_and_replaces_its_last_run(spark, tmp_path):

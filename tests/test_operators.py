@@ -122,9 +122,11 @@ def test_runs_are_joined_across_any_blocks(wide_spark, pick, borders):
     rows = sorted({(pick.choice([0, 0, 0, 1, 2]), pick.randrange(100), pick.choice("aaaaaaaab")) for _ in range(250)})
     table = wide_spark.createDataFrame(rows, "key int, at bigint, label string").withColumn("size", F.lit(1))
     runs = [list(run) for _, run in groupby(rows, key=lambda row: (row[0], row[2]))]
-    found = find_runs(TimeBlocks(borders).assign(table, "at"), ["key"], "at", "label", sums("size"))
-    expected = [(*run[0], run[-1][1], len(run)) for run in runs]
-    assert_same_rows(rows_of(found, "key", "first", "label", "last", "size"), expected)
+    placed = TimeBlocks(borders).assign(table, "at")
+    for shortest in (1, 4):
+        found = find_runs(placed, ["key"], "at", "label", sums("size"), wanted=F.col("size") >= shortest)
+        expected = [(*run[0], run[-1][1], len(run)) for run in runs if len(run) >= shortest]
+        assert_same_rows(rows_of(found, "key", "first", "label", "last", "size"), expected)
 
 
 def test_a_burst_is_cut_into_blocks_like_quiet_times(wide_spark):

@@ -9,6 +9,7 @@ from querytoll.functions.counters import CPU_US, elapsed_ms, executions, in_ms,
 from querytoll.functions.operations import is_timed, is_total
 from querytoll.operators.joins import find_hot_keys, lookup
 from querytoll.operators.quantiles import exact_percentiles
+from querytoll.operators.sizing import measured
 from querytoll.sources.tables import read_log
 
 PERCENTILES = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
@@ -60,7 +61,7 @@ def find_slow_outliers(log: DataFrame, factor: int = 10, min_executions: int = 2
     medians = exact_percentiles(rows, ["statement_hash"], "duration_microsec", {"median_us": 50})
     hot = find_hot_keys(rows, [["statement_hash"]], spread_by="start_time")
     return (
-        lookup(rows, medians.where(f"row_count >= {min_executions}"), ["statement_hash"], "inner", hot)
+        lookup(rows, measured(medians.where(f"row_count >= {min_executions}")), ["statement_hash"], "inner", hot)
         .where(f"duration_microsec > try_multiply(median_us, {factor})")
         .selectExpr(
             "start_time",

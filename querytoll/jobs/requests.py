@@ -4,8 +4,6 @@ Each call's arguments are checked, then whether its system was up. The reports o
 made together. A refused or failed call is a row with that outcome and stops nothing.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,8 +72,8 @@ def _print_reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: Pr
         f"CAST(date(requested_at) - {DEFAULT_DAYS} AS TIMESTAMP_NTZ) AS window_begin",
         "CAST(date(requested_at) AS TIMESTAMP_NTZ) AS window_end",
     )
-    covered = join_windows(feeds.log, "start_time", materialise(windows), "window_begin", "window_end", keys=["host"])
-    groups = materialise(printable_groups(replace(feeds, log=covered), DEFAULT_PARAMETERS, per=["request_id"]))
+    covered = join_windows(feeds.log, "start_time", windows, "window_begin", "window_end", keys=["host"])
+    groups = materialise(printable_groups(feeds.with_log(covered), DEFAULT_PARAMETERS, per=["request_id"]))
     reports = print_groups(groups, DEFAULT_PARAMETERS, per=["request_id"])
     printed.replace_partitions(reports, distinct_values(calls, "request_id"))
 

@@ -1,7 +1,6 @@
 """The weekly report: every Monday at 02:00, over the two days before."""
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date, datetime
 from itertools import batched
 
@@ -39,7 +38,7 @@ def run_schedule(
 
     def reports_of(runs: Collection[date]) -> DataFrame:
         log = covered.where(F.col("run_date").isin(*runs))
-        return report_on(replace(feeds, log=log), DEFAULT_PARAMETERS, per=["run_date"])
+        return report_on(feeds.with_log(log), DEFAULT_PARAMETERS, per=["run_date"])
 
     reports = StoredTable(feeds.log.sparkSession, f"{output_dir}/reports", "run_date")
     finished = set(map(date.fromisoformat, reports.progress.get("finished_runs", [])))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.operators.sizing import SAMPLED_SHARE, is_small, shuffle_partitions
+from querytoll.operators.sizing import SAMPLED_SHARE, is_small, measured, shuffle_partitions
 
 # An optional column with each row's place in its file. Unlike any value, it differs between exact copies.
 ROW_INDEX = "row_index"
@@ -85,12 +85,11 @@ def join_windows(
     """Pair each row with every window that has its `keys` and holds its `time`, both ends included.
 
     This is an equi-join on calendar cells, so a row meets only the windows near it, and a window of
-    thousands of years takes no more cells than one of some months. Spark overrates the size of a join's result,
-    so `windows` that come from one should be materialised, or `rows` are shuffled for nothing.
+    thousands of years takes no more cells than one of some months.
     """
     finest = " ".join(f"WHEN datediff({end}, {begin}) < {days * _CELLS} THEN {days}" for days in _GRID_DAYS[:-1])
     filed = (
-        windows.where(f"{begin} <= {end}")
+        measured(windows.where(f"{begin} <= {end}"))
         .selectExpr("*", f"CASE {finest} ELSE {_GRID_DAYS[-1]} END AS _grid")
         .selectExpr("*", f"explode(sequence({_cell(begin)}, {_cell(end)})) AS _cell")
     )

@@ -1,7 +1,9 @@
-"""How finely the operators cut up their work."""
+"""How large things are, and how finely the operators cut up their work."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from querytoll.operators.lineage import materialise
+
 # The share of the rows that is looked at to find hot keys and busy times.
 SAMPLED_SHARE = 0.01
 
@@ -12,6 +14,14 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Return `rows` in a form whose size Spark doesn't overrate, as it does that of aggregates and joins.
+
+    Joined with a large table, they are then broadcast if they really fit, and that table is not shuffled at all.
+    """
+    return rows if is_small(rows) else materialise(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with. Hot keys are cut into pieces in proportion to it."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

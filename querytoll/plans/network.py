@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.operators.joins import HotKeys, lookup
+from querytoll.operators.sizing import measured
 
 # A client message, in the log's column names.
 MESSAGE_KEY = ("host", "port", "connection_id", "network_message_id")
@@ -20,11 +21,10 @@ def with_network_timings(rows: DataFrame, network: DataFrame, hot: HotKeys, serv
     A row counts once per timing of its message, and once if there is none. The timings are added up per
     message first, so a message that is frequent on both sides gives a large count instead of many pairs.
     """
-    timings = keyed_like_log(network).groupBy(*MESSAGE_KEY)
+    timings, count = keyed_like_log(network).groupBy(*MESSAGE_KEY), F.expr("count(*) AS timings")
     if server_type:
-        server_us = F.expr(f"sum(CAST(server_duration AS {server_type})) AS server_us")
-        messages = timings.agg(F.expr("count(*) AS timings"), server_us)
+        messages = timings.agg(count, F.expr(f"sum(CAST(server_duration AS {server_type})) AS server_us"))
     else:
         # One timing counts like none, which leaves few messages to look up.
-        messages = timings.agg(F.expr("count(*) AS timings")).where("timings > 1")
+        messages = measured(timings.agg(count).where("timings > 1"))
     return lookup(rows, messages, MESSAGE_KEY, hot=hot).withColumn("executions", F.expr("coalesce(timings, 1)"))

@@ -1,7 +1,6 @@
 """One report from one set of parameters: cut out the window, select, join, group, rank."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +74,7 @@ def in_window(feeds: Feeds, parameters: ReportParameters, clock: Clock) -> Feeds
         log = _between(feeds.log, plus_seconds(first, -DAY_S), plus_seconds(last, DAY_S))
         log = log.withColumn("start_time", F.convert_timezone(F.lit(clock.zone_name), F.lit("UTC"), start_time))
         log = log.where(start_time.between(first, last))
-    return replace(feeds, log=log)
+    return feeds.with_log(log)
 
 
 def _between(rows: DataFrame, first: Column, last: Column, time: str = "start_time") -> DataFrame:

@@ -3,7 +3,6 @@
 For any other choice, call `querytoll.plans.report.build_report`.
 """
 
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +115,7 @@ def connection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     definitions = read_table(spark, data_dir, "report_definitions")
     traced = definitions.where(f"conn_id != {UNSET}").selectExpr("conn_id AS connection_id")
     log = feeds.log.join(traced, "connection_id", "left_semi")
-    return report_on(replace(feeds, log=log), parameters, columns, per=["connection_id"]).drop("connection_id")
+    return report_on(feeds.with_log(log), parameters, columns, per=["connection_id"]).drop("connection_id")
 
 
 @query

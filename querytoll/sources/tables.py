@@ -1,6 +1,6 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` below one data folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,10 @@ class Feeds:
         log, network = read_log(spark, data_dir, indexed=True), read_table(spark, data_dir, "network_io")
         return cls(log, network, read_table(spark, data_dir, "location_stats") if with_locations else None)
 
+    def with_log(self, log: DataFrame) -> Self:
+        """Return the feeds with a part of the log, such as a time window, in place of the whole."""
+        return replace(self, log=log)
+
     def by_name(self) -> dict[str, DataFrame]:
         """Return the feeds that are present under their table names."""
         feeds = zip(FEED_TIMES, (self.log, self.network, self.locations))

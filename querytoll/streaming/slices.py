@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from querytoll.catalog import query
 from querytoll.functions.clock import QUARTER_HOUR_S, slice_start
 from querytoll.operators.joins import ROW_INDEX
-from querytoll.operators.lineage import materialise, new_folder
+from querytoll.operators.lineage import new_folder
+from querytoll.operators.sizing import measured
 from querytoll.plans.dimensions import TIME, Dimension
 from querytoll.plans.measures import Costing, hot_join_keys
 from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
@@ -23,8 +24,8 @@ HOSTS_BY_QUARTER_HOUR = ReportParameters(aggregate_by="TIME,HOST", time_aggregat
 
 
 def _timings_of(batch: DataFrame, network: DataFrame) -> DataFrame:
-    """Once the backlog is worked off, a batch has few messages. Written down, Spark broadcasts them if they fit."""
-    messages = materialise(batch.select(*MESSAGE_KEY).distinct())
+    """Once the backlog is worked off, a batch has few messages, and only their timings need adding up."""
+    messages = measured(batch.select(*MESSAGE_KEY).distinct())
     return keyed_like_log(network).join(messages, list(MESSAGE_KEY), "left_semi")
 
 

@@ -68,11 +68,18 @@ def lookup(
     return rows.join(facts, ["_slot", *keys], how).drop("_slot")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which null keys match, as they do in a grouping."""
+def salted_lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """`lookup` for `rows` that are cheap to read twice: their hot keys are found first, and salted by `spread_by`."""
+    return lookup(rows, facts, keys, how, find_hot_keys(rows, [keys], spread_by))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join in which null keys match, as they do in a grouping."""
     theirs = {key: f"_their_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    return rows.join(groups.withColumnsRenamed(theirs), same).drop(*theirs.values())
+    return rows.join(groups.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def _cell(time: str) -> str:

@@ -7,11 +7,26 @@ from querytoll.operators.lineage import materialise
 # The share of the rows that is looked at to find hot keys and busy times.
 SAMPLED_SHARE = 0.01
 
+# So many rows of a few numbers each make a broadcast of less than 100 MB.
+_FEW_ROWS = 1_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of `rows` is within its broadcast threshold, so that no key can overload a task."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows.sparkSession)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count stored `rows` of a small, fixed width, and have them broadcast if they are few; more are shuffled.
+
+    This spares a much wider table its shuffle. A session that has broadcasts switched off is respected.
+    """
+    few = _broadcast_threshold(rows.sparkSession) >= 0 and rows.count() <= _FEW_ROWS
+    return rows.hint("broadcast") if few else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.operators.joins import lookup
+from querytoll.operators.joins import HotKeys, find_hot_keys, lookup, salted_lookup
 from querytoll.operators.lineage import materialise
 
 # The task function travels with the job, so executors don't need this package installed.
@@ -28,7 +28,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     while True:
         ancestors = climbing.unionByName(arrived).selectExpr("node AS root", "struct(root, depth, arrived) AS next")
         moved = materialise(
-            lookup(climbing, ancestors, ["root"]).selectExpr(
+            salted_lookup(climbing, ancestors, ["root"], "node").selectExpr(
                 "node",
                 "coalesce(next.root, root) AS root",
                 "depth + coalesce(next.depth, 0) AS depth",
@@ -50,14 +50,16 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     edges = _shorten_paths(edges)
     while not edges.isEmpty():
         roots = find_roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
-        labels = _rename(labels, "root", roots)
-        edges = _shorten_paths(_rename(_rename(edges, "a", roots), "b", roots))
+        labels = materialise(_rename(labels, "root", roots, find_hot_keys(labels, [["root"]], "node")))
+        # After shortening, a node is `a` at most once per partition, but the centre of a star is `b` in all its edges.
+        edges = _rename(edges, "b", roots, find_hot_keys(edges, [["b"]], "a"))
+        edges = _shorten_paths(_rename(edges, "a", roots))
     return labels.select("node", "root")
 
 
-def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, roots: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Replace the nodes in `column` by their roots."""
-    renamed = lookup(rows, roots.selectExpr(f"node AS {column}", "root AS _new"), [column])
+    renamed = lookup(rows, roots.selectExpr(f"node AS {column}", "root AS _new"), [column], hot=hot)
     return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

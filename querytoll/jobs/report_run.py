@@ -1,9 +1,8 @@
 """Run one report and deliver it as a typed table or as text, with a log of the run."""
 
-import posixpath
-import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,61 +10,84 @@ from querytoll.catalog import query
 from querytoll.operators.lineage import new_folder
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
 from querytoll.plans.printing import print_groups, printable_groups
-from querytoll.plans.report import build_report, in_window, silent_feeds
+from querytoll.plans.report import REPORT_COLUMNS, build_report, in_window, silent_feeds
 from querytoll.plans.windows import resolve_window
 from querytoll.session import side_by_side
 from querytoll.sources.files import Folder
-from querytoll.sources.printed import PrintedTable
-from querytoll.sources.stored import StoredTable
+from querytoll.sources.printed import read_numbered, write_printed
+from querytoll.sources.published import publish, run_name
 from querytoll.sources.tables import Feeds
 
 
+class RunLog:
+    """The log of one run. As a context it notes a failure, and adds its file to `logs/` whatever happens."""
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.text = ""
+        self._folder, self._name = Folder(spark, output_dir), run_name()
+
+    def note(self, level: str, message: str) -> None:
+        """Add a line of the `level` Info, Warning or Error."""
+        self.text += f"{level}:: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ} {' '.join(message.splitlines())}\n"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
+        if error is not None:
+            self.note("Error", f"failed: {error}")
+        self._folder.create_text(f"logs/{self._name}.log", self.text)
+
+
 def _deliver(
-    table: StoredTable, report: Callable[[], DataFrame], feeds: Feeds, parameters: ReportParameters, clock: Clock
+    write: Callable[[str], None], feeds: Feeds, parameters: ReportParameters, clock: Clock, path: str, log: RunLog
 ) -> None:
-    """Replace `table` by the `report`, and add a file to `logs/` beside it whether or not that succeeds."""
-    started, lines = datetime.now(UTC), []
-
-    def note(level: str, message: str) -> None:
-        lines.append(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ} {level} {message}\n")
+    """Publish what `write` makes at `path`, and meanwhile look for feeds that have nothing in the window."""
+    spark = feeds.log.sparkSession
 
     def check_feeds() -> None:
         for name in silent_feeds(feeds, first, last):
-            note("WARNING", f"{name} has no rows in the window, so the report may be incomplete")
+            log.note("Warning", f"{name} has no rows in the window, so the report may be incomplete")
 
-    try:
-        note("INFO", f"started with {clock} and {parameters}")
-        first, last = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
-        note("INFO", f"window {first} through {last}")
-        side_by_side(table.spark, check_feeds, lambda: table.replace(report()))
-        note("INFO", f"report written to {table.last_write}")
-    except Exception as error:
-        note("ERROR", f"failed: {error}")
-        raise
-    finally:
-        name = f"{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.log"
-        Folder(table.spark, posixpath.dirname(table.folder.path)).create_text(f"logs/{name}", "".join(lines))
+    log.note("Info", f"started with {clock} and {parameters}")
+    first, last = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
+    log.note("Info", f"window {first} through {last}")
+    side_by_side(spark, check_feeds, lambda: publish(spark, path, write))
+    log.note("Info", f"report written to {path}")
 
 
-def run_report(feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str) -> StoredTable:
-    """Write the typed report to `report/`, replacing the one before."""
-    table = StoredTable(feeds.log.sparkSession, f"{output_dir}/report")
-    _deliver(table, lambda: build_report(feeds, parameters, clock), feeds, parameters, clock)
-    return table
+def run_report(feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str) -> DataFrame:
+    """Publish the typed report as plain Parquet in `report/`, replacing the one before, and read it back."""
+    spark, path = feeds.log.sparkSession, f"{output_dir}/report"
 
+    def write(folder: str) -> None:
+        build_report(feeds, parameters, clock).write.parquet(folder)
 
-def run_printed_report(
-    feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str, half_up: bool = False
-) -> PrintedTable:
-    """Write the report as text to `printed/`, replacing the one before; see `print_groups` for `half_up`."""
+    with RunLog(spark, output_dir) as log:
+        _deliver(write, feeds, parameters, clock, path, log)
+    return spark.read.parquet(path)
 
-    def printed() -> DataFrame:
+
+def publish_printed_report(
+    feeds: Feeds, parameters: ReportParameters, clock: Clock, path: str, log: RunLog, half_up: bool = False
+) -> None:
+    """Publish the report as text at `path`, replacing the one before; see `print_groups` for `half_up`."""
+
+    def write(folder: str) -> None:
         groups = printable_groups(in_window(feeds, parameters, clock), parameters)
-        return print_groups(groups, parameters, half_up=half_up)
+        write_printed(print_groups(groups, parameters, half_up=half_up), folder)
+
+    _deliver(write, feeds, parameters, clock, path, log)
 
-    table = PrintedTable(feeds.log.sparkSession, f"{output_dir}/printed")
-    _deliver(table, printed, feeds, parameters, clock)
-    return table
+
+def run_printed_report(
+    feeds: Feeds, parameters: ReportParameters, clock: Clock, output_dir: str, half_up: bool = False
+) -> DataFrame:
+    """Publish the report as text in `printed/`, and read it back with each record's `row_num`."""
+    spark, path = feeds.log.sparkSession, f"{output_dir}/printed"
+    with RunLog(spark, output_dir) as log:
+        publish_printed_report(feeds, parameters, clock, path, log, half_up)
+    return read_numbered(spark, path, REPORT_COLUMNS)
 
 
 @query
@@ -77,7 +99,7 @@ def expensive_statement_report(
     parameters: ReportParameters = DEFAULT_PARAMETERS,
 ) -> DataFrame:
     """The main report. By default: each execution of the two days before today, longest statement first."""
-    return run_report(Feeds.read(spark, data_dir), parameters, clock, output_dir or new_folder(spark, "report")).read()
+    return run_report(Feeds.read(spark, data_dir), parameters, clock, output_dir or new_folder(spark, "report"))
 
 
 @query
@@ -91,4 +113,4 @@ def printed_report_file(
 ) -> DataFrame:
     """The main report as its readers get it: written as headerless text with padded numbers, and read back."""
     output_dir = output_dir or new_folder(spark, "printed-report")
-    return run_printed_report(Feeds.read(spark, data_dir), parameters, clock, output_dir, half_up).read_numbered()
+    return run_printed_report(Feeds.read(spark, data_dir), parameters, clock, output_dir, half_up)

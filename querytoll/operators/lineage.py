@@ -33,6 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Return a path in the shared folder that is the same on every call."""
+    return f"{shared_folder(spark)}/{purpose}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them, with their partitions and their order, in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -27,6 +27,22 @@ class Folder:
         names = (status.getPath().getName() for status in self.file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder `name`."""
+        return self.file_system.exists(self.hadoop_path(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a name that isn't taken."""
+        if self.exists(new_name):
+            raise FileExistsError(f"{self.path}/{new_name} exists already")
+        self.file_system.mkdirs(self.hadoop_path(new_name).getParent())
+        if not self.file_system.rename(self.hadoop_path(name), self.hadoop_path(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller has made, under a name of its own, in this very run."""
+        self.file_system.delete(self.hadoop_path(name), True)
+
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""
         with closing(self.file_system.open(self.hadoop_path(name))) as stream:

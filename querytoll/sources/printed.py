@@ -1,8 +1,8 @@
 """Reports stored as headerless text, for people and for tools that read no Parquet."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from querytoll.operators.lineage import checkpoint
@@ -22,20 +22,25 @@ TEXT_OPTIONS = {
 }
 
 
+def write_printed(rows: DataFrame, path: str) -> None:
+    """Write sorted rows of text fields to a new folder. Its numbered part files, one after another, are the report."""
+    rows.write.options(**TEXT_OPTIONS).csv(path)
+
+
+def read_numbered(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """Read the report in one folder back, with each record's position as `row_num`."""
+    records = spark.read.options(**TEXT_OPTIONS).csv(path, ", ".join(f"{field} string" for field in fields))
+    # One task reads a whole part file from top to bottom, so the id rises in the order of its records.
+    placed = records.select(
+        *fields,
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias(BLOCK),
+        F.monotonically_increasing_id().alias(POSITION),
+    )
+    return number_blocks(checkpoint(placed.fillna("")))
+
+
 class PrintedTable(StoredTable):
-    """Sorted rows of text fields. The numbered part files of a folder, one after another, are the report."""
-
-    def read_numbered(self, partition: object | None = None) -> DataFrame:
-        """Read one report back, with each record's position as `row_num`."""
-        records = self.read(None if partition is None else [partition])
-        fields = [column for column in records.columns if column != self.partition_by]
-        # One task reads a whole part file from top to bottom, so the id rises in the order of its records.
-        placed = records.select(
-            *fields,
-            F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias(BLOCK),
-            F.monotonically_increasing_id().alias(POSITION),
-        )
-        return number_blocks(checkpoint(placed.fillna("")))
+    """Many printed reports, one in each partition."""
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("csv").options(**TEXT_OPTIONS)

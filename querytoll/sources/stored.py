@@ -3,13 +3,16 @@
 Overwriting a Parquet folder deletes it first, so a job that stops halfway loses data, and one that
 updates a table would delete its own input. Instead each write goes to a new folder below `data/`, and a
 small file in `versions/` then names the folders that are current. That file also holds the job's progress,
-so rows and the record of having loaded them appear together or not at all. Nothing is ever deleted.
-One job writes to a table at a time.
+so rows and the record of having loaded them appear together or not at all. One job writes to a table at a time.
+
+A run deletes what it has itself written and then superseded, so a stream's storage stays bounded. It never deletes
+what earlier runs wrote; `unused_paths` lists that.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections import Counter, deque
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from querytoll.sources.files import Folder
 
+# A partition that appends have cut into this many folders is written again as one.
+CROWDED_FOLDERS = 16
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """Return the values of a column that divides a table, such as its dates. There is one per folder, not per row."""
@@ -27,10 +33,21 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
 class StoredTable:
-    """A Parquet table in `path`, optionally divided by one non-null date or integer column."""
+    """A Parquet table in `path`, optionally divided by one non-null column of dates, integers or plain words.
+
+    The last `keep_versions` versions stay whole, for readers that are still at work on them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, keep_versions: int = 3) -> None:
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        self._kept_versions: deque[set[str]] = deque(maxlen=keep_versions)
+        self._made: dict[str, set[str]] = {}
         self.spark = spark
         self.partition_by = partition_by
         self.folder = Folder(spark, path)
@@ -82,17 +99,23 @@ class StoredTable:
         """Return `rows` together with the stored rows, if there are any yet, ready to be merged."""
         return rows.unionByName(self.read(partitions)) if self.paths(partitions) else rows
 
-    def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add `rows` and record `progress` with them."""
+    def append(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None, **progress: Any) -> None:
+        """Add `rows` and record `progress` with them.
+
+        Before that, the partition with most folders is compacted if it is crowded, through `merge` if there is one.
+        """
+        folders = Counter(map(_partition_of, self._version["folders"]) if self.partition_by else ())
+        if crowded := [partition for partition, count in folders.most_common(1) if count >= CROWDED_FOLDERS]:
+            self.replace_partitions(merge(self.read(crowded)) if merge else self.read(crowded), crowded)
         write, written = self._stage(rows)
         self._publish(rows, write, self._version["folders"] + written, progress)
 
-    def append_missing(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose `key` the table doesn't hold yet, so that adding the same rows again does nothing."""
+    def append_missing(self, rows: DataFrame, *key: str, **progress: Any) -> None:
+        """Add the rows whose `key` their partition doesn't hold yet, so that adding them again does nothing."""
         if self.paths():
-            known = self.read().select(key).distinct()
-            rows = rows.join(known, key, "left_anti").select(rows.columns)
-        self.append(rows)
+            known = self.read(distinct_values(rows, self.partition_by) if self.partition_by else None)
+            rows = rows.join(known, list(key), "left_anti").select(rows.columns)
+        self.append(rows, **progress)
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Replace the whole table by `rows` and record `progress` with them."""
@@ -140,5 +163,21 @@ class StoredTable:
             "write": write,
             "progress": {**self.progress, **progress},
         }
-        self.folder.create_text(f"versions/{version['number']:012d}.json", json.dumps(version))
+        name = _version_file(version["number"])
+        if any(f"versions/{published}" >= name for published in self.folder.names("versions")):
+            raise FileExistsError(f"another job has written to {self.folder.path} meanwhile")
+        self.folder.create_text(name, json.dumps(version))
         self._version = version
+        self._kept_versions.append({name, *folders})
+        self._made |= {name: {name}, write: {folder for folder in folders if folder.startswith(write)}}
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        """Delete whatever this object has written, as a whole or in its parts, that no kept version names."""
+        in_use = set().union(*self._kept_versions)
+        for whole, parts in list(self._made.items()):
+            for name in parts - in_use if parts & in_use else [whole]:
+                self.folder.remove(name)
+            parts &= in_use
+            if not parts:
+                del self._made[whole]

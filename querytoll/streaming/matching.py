@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from querytoll.catalog import query
-from querytoll.functions.clock import HOUR_S, SECOND_US, microseconds
+from querytoll.functions.clock import HOUR_S, SECOND_US, log_date, microseconds
 from querytoll.functions.operations import is_total
 from querytoll.operators.joins import find_hot_keys, lookup
 from querytoll.operators.lineage import materialise, new_folder
@@ -66,12 +66,13 @@ def start_matching(
     log: DataFrame, network: DataFrame, output_dir: str, within_s: int = HOUR_S, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append to `pairs/` each execution with every timing of its message collected at most `within_s` from it."""
-    pairs, waiting = (StoredTable(log.sparkSession, f"{output_dir}/{name}") for name in ("pairs", "waiting"))
+    pairs = StoredTable(log.sparkSession, f"{output_dir}/pairs", "log_date")
+    waiting = StoredTable(log.sparkSession, f"{output_dir}/waiting")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         rows = waiting.plus(with_row_index(materialise(batch)).withColumn("is_new", F.lit(True)))
         if not has_batch(pairs, batch_id):
-            pairs.append(_new_pairs(rows, within_s * SECOND_US), batch=batch_id)
+            pairs.append(_new_pairs(rows, within_s * SECOND_US).select("*", log_date()), batch=batch_id)
         waiting.replace(_still_waiting(rows, within_s * SECOND_US).withColumn("is_new", F.lit(False)), batch=batch_id)
 
     return update_table(_both_sides(log, network), waiting, match, pace)
@@ -85,4 +86,4 @@ def stream_network_match(
     output_dir = output_dir or new_folder(spark, "network-match")
     log, network = (read_stream(spark, data_dir, table, pace) for table in ("statement_log", "network_io"))
     wait_for(start_matching(log, network, output_dir, within_s, pace))
-    return StoredTable(spark, f"{output_dir}/pairs").read()
+    return StoredTable(spark, f"{output_dir}/pairs").read().drop("log_date")

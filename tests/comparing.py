@@ -6,18 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from querytoll.sources.schemas import TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return an in-process database with a view on each table of the data folder."""
     database = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 

@@ -12,13 +12,19 @@ from querytoll.sources.files import Folder
 @contextmanager
 def stopped_before_publishing(table: str, after: int = 0) -> Iterator[None]:
     """Let `after` writes to the table in the folder named `table` succeed, and expect the job to die at the next."""
-    create_text, attempts = Folder.create_text, count()
+    create_text, move, attempts = Folder.create_text, Folder.move, count()
 
     def create_or_die(folder: Folder, name: str, text: str) -> None:
         if folder.path.endswith(f"/{table}") and name.startswith("versions/") and next(attempts) == after:
             raise OSError("made-up outage")
         create_text(folder, name, text)
 
+    def move_or_die(folder: Folder, name: str, new_name: str) -> None:
+        if new_name == table and next(attempts) == after:
+            raise OSError("made-up outage")
+        move(folder, name, new_name)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Folder, "create_text", create_or_die)
+        patch.setattr(Folder, "move", move_or_die)
         yield

@@ -4,7 +4,6 @@ import pytest
 
 from querytoll.catalog import all_queries
 from querytoll.cli import build_parser, main
-from querytoll.sources.stored import StoredTable
 from tests.building import add_files, logged
 from tests.comparing import rows_of
 
@@ -30,7 +29,7 @@ def test_options_reach_the_report(spark, data_dir, tmp_path):
     folders = ["--output-dir", str(tmp_path / "job"), "--save", str(tmp_path / "result")]
     assert main(["expensive_statement_report", data_dir, *options, *folders]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "host", "conn_id") == [("db2", "any")]
-    assert StoredTable(spark, str(tmp_path / "job" / "report")).exists
+    assert spark.read.parquet(str(tmp_path / "job" / "report")).count() == 1
 
 
 def test_a_result_that_is_not_saved_is_shown(data_dir, capsys):

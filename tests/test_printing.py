@@ -12,7 +12,7 @@ from querytoll.jobs.report_run import run_printed_report
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, ReportParameters
 from querytoll.plans.printing import print_groups, printable_groups
 from querytoll.plans.report import REPORT_COLUMNS
-from querytoll.sources.printed import PrintedTable
+from querytoll.sources.printed import PrintedTable, read_numbered
 from tests.building import LARGEST_BIGINT, feeds_of, logged
 from tests.comparing import rows_of
 
@@ -53,8 +53,8 @@ def test_measures_are_printed_from_their_exact_value(spark, half_up):
 
 def test_a_record_has_23_fields_and_no_header(spark, tmp_path):
     feeds = feeds_of(spark, [logged(memory_size=None, application_source=None, cpu_time=123_456_789_012)])
-    table = run_printed_report(feeds, DEFAULT_PARAMETERS, DEFAULT_CLOCK, str(tmp_path))
-    assert ["|".join(record) for record in printed_records(table.last_write)] == [
+    run_printed_report(feeds, DEFAULT_PARAMETERS, DEFAULT_CLOCK, str(tmp_path))
+    assert ["|".join(record) for record in printed_records(tmp_path / "printed")] == [
         "2024/04/03 12:00:00|db1|         1|h1|         1|       1000.00|123456789.|        1000.00|n/a|         1.00"
         "|            0.00|   123456789.01|||EXECUTE||ann|APP|0|     15|SELECT * FROM T||"
     ]
@@ -64,11 +64,12 @@ def test_any_text_comes_back_unchanged_and_in_order_from_many_files(wide_spark,
     pick = random.Random(5)
     binds = sorted({"".join(pick.choices('"",\\ \t\r\n#\0ü😀\ufeff', k=pick.randrange(6))) for _ in range(3000)})
     feeds = feeds_of(wide_spark, [logged(parameters=text) for text in binds])
-    table = run_printed_report(feeds, ReportParameters(result_rows=len(binds) - 1), DEFAULT_CLOCK, str(tmp_path))
+    records = run_printed_report(feeds, ReportParameters(result_rows=len(binds) - 1), DEFAULT_CLOCK, str(tmp_path))
 
-    assert len(list(Path(table.last_write).glob("part-*"))) > 1
-    assert [record[REPORT_COLUMNS.index("bind_values")] for record in printed_records(table.last_write)] == binds[:-1]
-    assert rows_of(table.read_numbered(), "row_num", "bind_values") == list(enumerate(binds[:-1], 1))
+    assert len(list(tmp_path.glob("printed/part-*"))) > 1
+    place = REPORT_COLUMNS.index("bind_values")
+    assert [record[place] for record in printed_records(tmp_path / "printed")] == binds[:-1]
+    assert rows_of(records, "row_num", "bind_values") == list(enumerate(binds[:-1], 1))
 
 
 def test_reports_printed_together_are_each_in_order(wide_spark, tmp_path):
@@ -78,6 +79,7 @@ def test_reports_printed_together_are_each_in_order(wide_spark, tmp_path):
     table.replace_partitions(print_groups(groups, DEFAULT_PARAMETERS, per=["port"]), [0, 1, 2])
 
     lengths = [f"{length:7}" for length in range(199, 0, -2)]
-    assert rows_of(table.read_numbered(1), "row_num", "sql_len") == list(enumerate(lengths, 1))
+    odd, empty = (read_numbered(wide_spark, path, REPORT_COLUMNS) for path in table.paths([1, 2]))
+    assert rows_of(odd, "row_num", "sql_len") == list(enumerate(lengths, 1))
     assert table.partitions() == ["0", "1", "2"]
-    assert table.read_numbered(2).isEmpty()
+    assert empty.isEmpty()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from querytoll.operators.lineage import CHECKPOINT_SETTING, materialise, shared_folder, short_lived_intermediates
 from querytoll.sources.dumps import parse_dumps, read_dump_files
 from querytoll.sources.schemas import STATEMENT_VIEW, SchemaError, check_schema
-from querytoll.sources.stored import StoredTable
+from querytoll.sources.stored import CROWDED_FOLDERS, StoredTable
 from querytoll.sources.tables import Feeds
 from tests.awkward import dump_line
 from tests.building import LARGEST_BIGINT, frame, log_of, logged
@@ -32,7 +32,7 @@ def test_dump_files_give_back_the_rows_that_were_dumped(spark, tmp_path):
     ]
     (tmp_path / "dump.txt").write_text("\n".join(map(dump_line, rows)), encoding="utf-8")
     parsed = parse_dumps(read_dump_files(spark, str(tmp_path)))
-    expected = [("dump.txt", None, *(row[column] for column in STATEMENT_VIEW)) for row in rows]
+    expected = [(f"file:{tmp_path}/dump.txt", None, *(row[column] for column in STATEMENT_VIEW)) for row in rows]
     assert_same_rows(rows_of(parsed, "file_name", "reason", *STATEMENT_VIEW), expected)
 
 
@@ -78,6 +78,30 @@ def test_only_the_written_and_the_named_partitions_change(spark, tmp_path):
     assert reopened.progress == {"loads": 1, "runs": 2}
 
 
+def test_a_run_frees_what_it_has_superseded_but_nothing_of_earlier_runs(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), "day").replace(_numbers(spark, (1, 0), (2, 0)))
+    earlier = set(tmp_path.rglob("*"))
+    table = StoredTable(spark, str(tmp_path), "day", keep_versions=2)
+    table.replace(_numbers(spark, (1, 1), (2, 1)))
+    for value in range(2, 6):
+        still_open = table.read()
+        table.replace_partitions(_numbers(spark, (2, value)))
+        assert rows_of(still_open) == [(1, 1), (2, value - 1)]
+
+    assert all(path.exists() for path in earlier)
+    own = {path for pattern in ("data/*/day=*", "versions/*.json") for path in tmp_path.glob(pattern)} - earlier
+    assert sorted(path.name[-6:] for path in own) == ["5.json", "6.json", "day=1", "day=2", "day=2"]
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "day")
+    for value in range(CROWDED_FOLDERS + 1):
+        table.append(spark.sql(f"SELECT 1 AS day, {value} AS value"))
+    assert len(table.paths()) == 2
+    assert rows_of(table.read(), "value") == [(value,) for value in range(CROWDED_FOLDERS + 1)]
+    assert rows_of(table.read_last_write(), "value") == [(CROWDED_FOLDERS,)]
+
+
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

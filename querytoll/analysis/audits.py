@@ -16,7 +16,7 @@ from querytoll.operators.lineage import materialise
 from querytoll.operators.quantiles import exact_percentiles
 from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
 from querytoll.plans.parameters import DEFAULT_CLOCK, Clock
-from querytoll.plans.windows import RUN_TIME, covering_run, resolve_window
+from querytoll.plans.windows import RUN_TIME, covering_runs, resolve_window
 from querytoll.sources.schemas import STATEMENT_VIEW
 from querytoll.sources.tables import FEED_TIMES, Feeds, read_log, read_table
 
@@ -150,7 +150,7 @@ def audit_schedule(log: DataFrame) -> DataFrame:
     """Split each statement's executions into those that a weekly run covers and those that none does."""
     return (
         log.where(is_total() & is_reportable())
-        .withColumn("is_covered", F.isnotnull(covering_run()))
+        .withColumn("is_covered", F.isnotnull(covering_runs()))
         .groupBy("statement_hash")
         .agg(
             F.expr("count_if(is_covered) AS covered_rows"),

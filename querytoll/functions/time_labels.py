@@ -39,11 +39,23 @@ PATTERN_FIELDS = {
 }
 
 
-def time_code(time: str, pattern: str) -> Column:
-    """Return a bigint that is equal for two values of the column `time` if the column `pattern` prints them alike."""
+def pattern_fields(pattern: str) -> Column:
+    """Return the fields that the column `pattern` prints, as the lowest bit of each in a time code.
+
+    The pattern is read as `time_label` fills it in, so letters that one field has taken are no part of another.
+    """
+    bits, unread = [], pattern
+    for name, field in PATTERN_FIELDS.items():
+        bits.append(f"if(contains({unread}, '{name}'), {1 << field.bit}L, 0)")
+        unread = f"replace({unread}, '{name}', '0')"
+    return F.expr(" + ".join(bits))
+
+
+def time_code(time: str, fields: str) -> Column:
+    """Return a bigint that is equal for two values of the column `time` if they agree in the `pattern_fields`."""
     parts = (
-        f"if(contains({pattern}, '{name}'), shiftleft(bigint({field.number.format(time)}), {field.bit}), 0)"
-        for name, field in PATTERN_FIELDS.items()
+        f"if({fields} & {1 << field.bit} != 0, shiftleft(bigint({field.number.format(time)}), {field.bit}), 0)"
+        for field in PATTERN_FIELDS.values()
     )
     return F.expr(" + ".join(parts))
 

@@ -1,9 +1,9 @@
 """Many saved reports in one pass over the log.
 
 Each distinct filter value of the definitions is tested once per log row, at the scan, and leaves one bit.
-The log is joined with the other feeds once. Only then, right before the map-side aggregation, is each row
-paired with the definitions whose window holds it and whose bits it has. A faulty definition selects nothing
-and affects no other.
+The rows that any definition selects are joined with the other feeds once. Only then, right before the map-side
+aggregation, is each row paired with the definitions whose window holds it and whose bits it has. A faulty definition
+selects nothing and affects no other.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from querytoll.functions.clock import LONGEST_SPAN_S, plus_seconds, slice_start
 from querytoll.functions.counters import sums
 from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
-from querytoll.functions.time_labels import GRAIN_PATTERNS, time_code
+from querytoll.functions.time_labels import GRAIN_PATTERNS, pattern_fields, time_code
 from querytoll.operators.joins import find_hot_keys, join_windows, lookup
 from querytoll.operators.lineage import materialise
-from querytoll.operators.ordering import number_rows
+from querytoll.operators.ordering import SMALL_LIMIT, number_rows
+from querytoll.operators.sieves import KeySieve
 from querytoll.plans.dimensions import DIMENSIONS
 from querytoll.plans.locations import EXECUTION_ID, location_lists
 from querytoll.plans.measures import MEASURES, Costing, hot_join_keys
@@ -43,13 +44,15 @@ class SavedReports:
     """Rows of a `report_definitions` table, resolved once and ready to be applied to a log; see `passes_over`."""
 
     def __init__(self, definitions: DataFrame) -> None:
-        rows = definitions.select(*FILTERS).take(DEFINITIONS_PER_PASS + 1)
+        rows = definitions.select(*FILTERS, "result_rows").take(DEFINITIONS_PER_PASS + 1)
         if len(rows) > DEFINITIONS_PER_PASS:
             raise ValueError(f"one pass takes {DEFINITIONS_PER_PASS} definitions at most")
         in_use = ((name, row[name]) for name, rule in FILTERS.items() for row in rows if row[name] != rule.off)
         self._words = list(batched(dict.fromkeys(in_use), _BITS_PER_WORD))
         needed = self._bits("needs", lambda name, value: F.col(name) == value)
-        self._resolved = materialise(_resolve(definitions, needed))
+        resolved = _resolve(definitions, needed).withColumn("time_fields", pattern_fields("time_pattern"))
+        self._resolved = materialise(resolved)
+        self._largest_cut = max((row.result_rows for row in rows if row.result_rows <= SMALL_LIMIT), default=0)
 
     def windows(self) -> DataFrame:
         """Return each report's window and its `status`: ok, reversed or invalid."""
@@ -75,16 +78,29 @@ class SavedReports:
         A log row counts in many reports, so only fixed-width values are grouped. Texts and location lists are
         fetched afterwards, for the groups that are left after the row limits.
         """
-        costing, hot = Costing(MEASURES), hot_join_keys(feeds.log)
-        lists = materialise(location_lists(feeds.locations).select(EXECUTION_ID, "location_statistics")).dropna()
+        rows = self._wanted_rows(feeds.log)
+        costing, hot, sifted = Costing(MEASURES), hot_join_keys(rows), feeds.sifted_for(rows)
+        lists = materialise(location_lists(sifted.locations).select(EXECUTION_ID, "location_statistics")).dropna()
         list_hashes = lists.select(EXECUTION_ID, F.xxhash64("location_statistics").alias("list_hash"))
 
-        rows = self._tested(feeds.log).withColumn("compared", compared_text()).withColumns(fingerprint(["compared"]))
-        parts = lookup(costing.per_row(rows, feeds.network, hot), list_hashes, [EXECUTION_ID], hot=hot)
+        parts = lookup(costing.per_row(rows, sifted.network, hot), list_hashes, [EXECUTION_ID], hot=hot)
         groups = costing.finish(self._group(parts, [*sums(*costing.totals), *_stand_ins()]))
-        ranked = _rank(groups.where("sql_len >= min_sql_text_length"))
+        ranked = _rank(materialise(groups.where("sql_len >= min_sql_text_length")), self._largest_cut)
         return _describe(ranked, feeds.log, lists).selectExpr("report_id", *NUMBERED_COLUMNS)
 
+    def _wanted_rows(self, log: DataFrame) -> DataFrame:
+        """Store the rows that at least one report selects, with the length and a fingerprint in place of their text."""
+        needs = [f"needs_{index}" for index in range(len(self._words))]
+        usable = self._resolved.where("status = 'ok'").selectExpr("string(earliest)", "string(latest)", *needs)
+        selections = {"false"}
+        for earliest, latest, *words in usable.collect():
+            has_bits = "".join(f" AND {word} & ~passes_{index} = 0" for index, word in enumerate(words))
+            in_window = f"start_time >= TIMESTAMP_NTZ '{earliest}' AND start_time <= TIMESTAMP_NTZ '{latest}'"
+            selections.add(in_window + has_bits)
+        stand_ins = {**fingerprint(["compared"]), "text_characters": F.length("statement_string")}
+        wanted = self._tested(log).where(" OR ".join(sorted(selections))).withColumn("compared", compared_text())
+        return materialise(wanted.withColumns(stand_ins).drop("statement_string", "searched_text", "compared"))
+
     def _bits(self, prefix: str, is_set: Callable[[str, Any], Column]) -> list[Column]:
         """Integer columns with one bit for each filter value in use."""
         words = []
@@ -95,7 +111,8 @@ class SavedReports:
 
     def _tested(self, log: DataFrame) -> DataFrame:
         passed = self._bits("passes", lambda name, value: FILTERS[name].test(value))
-        return filterable(log).select("*", *passed)
+        # As a generator of one row, the tests aren't repeated for each condition on their bits.
+        return filterable(log).select("*", F.inline(F.array(F.struct(*passed)))) if passed else filterable(log)
 
     def _pair(self, tested: DataFrame) -> DataFrame:
         pairs = self.rows_in_windows(tested)
@@ -110,7 +127,7 @@ class SavedReports:
         groups = (
             self._pair(parts)
             .withColumn("shown_time", shown_time)
-            .withColumn("time_code", time_code("shown_time", "time_pattern"))
+            .withColumn("time_code", time_code("shown_time", "time_fields"))
             .groupBy("report_id", *keys)
             .agg(*aggregates)
         )
@@ -183,19 +200,30 @@ def _stand_ins() -> list[Column]:
     ]
 
 
-def _rank(groups: DataFrame) -> DataFrame:
-    """Number each report's groups in its own order and apply its row limit."""
+def _rank(groups: DataFrame, largest_cut: int) -> DataFrame:
+    """Number each report's groups in its own order and apply its row limit.
+
+    Of the reports with a limit of up to `largest_cut`, each task passes on only so many of its best groups.
+    """
     chosen = {name: F.when(F.col("order_by") == name, F.col(column)) for name, column in ORDER_COLUMNS.items()}
     by_text = chosen.pop("TIME")
     ties = (F.asc_nulls_last(each.column) for each in DIMENSIONS)
-    numbered = number_rows(groups, [by_text.desc(), F.coalesce(*chosen.values()).desc(), *ties], ["report_id"])
+    order = [by_text.desc(), F.coalesce(*chosen.values()).desc(), *ties]
+    is_cut = F.expr(f"result_rows != {UNSET} AND result_rows <= {largest_cut}")
+    best = number_rows(groups.where(is_cut), order, ["report_id"], largest_cut)
+    numbered = number_rows(groups.where(~is_cut), order, ["report_id"]).unionByName(best)
     return numbered.where(f"result_rows = {UNSET} OR row_num <= result_rows")
 
 
+def _short_texts(log: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `sql_text` for each fingerprint that `groups` show. Texts are sifted and shortened at the scan."""
+    texts = log.select(F.explode(F.array(compared_text())).alias("compared")).withColumns(fingerprint(["compared"]))
+    shown = KeySieve.of(groups.where("NOT texts_differ"), [FINGERPRINT]).sift(texts, FINGERPRINT)
+    return with_short_text(shown, "compared").drop("compared").distinct()
+
+
 def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
     """Replace the `_stand_ins` by `sql_text` and `location_statistics`."""
-    texts = log.select(compared_text().alias("compared")).distinct().withColumns(fingerprint(["compared"]))
-    short_texts = with_short_text(texts, "compared").drop("compared")
     length = f"if(sql_text_output_length = {UNSET}, {FULL_TEXT_LENGTH}, sql_text_output_length)"
     shown = {
         "sql_text": F.expr(f"left(if(texts_differ, '{VARIOUS}', sql_text), {length})"),
@@ -203,4 +231,4 @@ def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
     }
     hot = find_hot_keys(groups, [[EXECUTION_ID], FINGERPRINT], spread_by="row_num")
     listed = lookup(groups, lists, [EXECUTION_ID], hot=hot)
-    return lookup(listed, short_texts, FINGERPRINT, hot=hot).withColumns(shown)
+    return lookup(listed, _short_texts(log, groups), FINGERPRINT, hot=hot).withColumns(shown)

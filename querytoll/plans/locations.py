@@ -23,18 +23,14 @@ def location_peaks(samples: DataFrame) -> DataFrame:
     )
 
 
-def location_lists(samples: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
+def location_lists(samples: DataFrame) -> DataFrame:
     """Return per execution its number of locations, its highest peak, and its peaks as text, largest first.
 
     Samples are reduced to peaks first, so a list holds one item per service however many samples there are.
-    With `only_for`, no list is made for executions that those log rows don't name.
     """
-    peaks = location_peaks(samples)
-    if only_for is not None:
-        peaks = peaks.join(only_for.select(EXECUTION_ID).distinct(), EXECUTION_ID, "left_semi")
     # Flipping the bits reverses the order like a minus, and cannot overflow.
     items = f"sort_array(collect_list(struct(~peak, execution_host, execution_port, {_LABEL} AS label)))"
-    return peaks.groupBy(EXECUTION_ID).agg(
+    return location_peaks(samples).groupBy(EXECUTION_ID).agg(
         F.expr("count(*) AS locations"),
         F.expr("max(peak) AS peak_bytes"),
         F.expr(f"nullif(array_join({items}.label, ';'), '') AS location_statistics"),

@@ -104,14 +104,16 @@ class Costing:
     def per_row(self, rows: DataFrame, network: DataFrame, hot: HotKeys, lists: DataFrame | None = None) -> DataFrame:
         """Give each log row its `totals` and `descriptions`, as if it were a group of one.
 
-        `lists` are the `location_lists`, which only `location_statistics` needs.
+        `lists` are the `location_lists`, which only `location_statistics` needs. In place of a log column, rows may
+        bring the total that is taken from it.
         """
         number = "decimal(19, 0)" if self.exact else "double"
-        own = {total: F.expr(_SUMMANDS[total].value) for total in self.totals if total in _SUMMANDS}
+        own = [total for total in self.totals if total in _SUMMANDS]
+        values = {total: F.expr(_SUMMANDS[total].value) for total in own if _SUMMANDS[total].column in rows.columns}
         if "sql_text" in self.columns:
             rows = with_shown_text(rows, self.text_length, self.whole_texts)
         server_type = number if "server_us" in self.totals else None
-        rows = with_network_timings(rows.withColumns(own), network, hot, server_type)
+        rows = with_network_timings(rows.withColumns(values), network, hot, server_type)
         if "location_statistics" in self.columns:
             if lists is None:
                 raise ValueError("location_statistics needs the location_stats feed")

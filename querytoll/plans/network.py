@@ -15,16 +15,23 @@ def keyed_like_log(network: DataFrame) -> DataFrame:
     return network.withColumnRenamed("message_id", "network_message_id")
 
 
+def message_totals(network: DataFrame, server_type: str = "double") -> DataFrame:
+    """Return each message's number of `timings` and their sum, `server_us`. Such totals pass unchanged."""
+    if "timings" in network.columns and "message_id" not in network.columns:
+        return network
+    server_us = F.expr(f"sum(CAST(server_duration AS {server_type})) AS server_us")
+    return keyed_like_log(network).groupBy(*MESSAGE_KEY).agg(F.expr("count(*) AS timings"), server_us)
+
+
 def with_network_timings(rows: DataFrame, network: DataFrame, hot: HotKeys, server_type: str | None) -> DataFrame:
     """Add `executions`, the number of times a log row counts, and with a `server_type` the sum `server_us` in it.
 
     A row counts once per timing of its message, and once if there is none. The timings are added up per
     message first, so a message that is frequent on both sides gives a large count instead of many pairs.
     """
-    timings, count = keyed_like_log(network).groupBy(*MESSAGE_KEY), F.expr("count(*) AS timings")
     if server_type:
-        messages = timings.agg(count, F.expr(f"sum(CAST(server_duration AS {server_type})) AS server_us"))
+        messages = message_totals(network, server_type)
     else:
         # One timing counts like none, which leaves few messages to look up.
-        messages = measured(timings.agg(count).where("timings > 1"))
+        messages = measured(message_totals(network).drop("server_us").where("timings > 1"))
     return lookup(rows, messages, MESSAGE_KEY, hot=hot).withColumn("executions", F.expr("coalesce(timings, 1)"))

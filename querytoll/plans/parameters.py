@@ -187,6 +187,11 @@ class ReportParameters:
         """The number of rows to keep, or None for all."""
         return None if self.result_rows == UNSET else self.result_rows
 
+    def require_no_window(self) -> None:
+        """Refuse parameters that name a window or a zone, for a job that sets the window of each of its reports."""
+        if (self.begin_time, self.end_time, self.timezone) != (None, None, "SERVER"):
+            raise ValueError("this job takes a look-back on the server's clock, not begin_time, end_time or timezone")
+
     def select(self, log: DataFrame) -> DataFrame:
         """Keep the rows of a log, or of a stream of it, that pass every filter but the time window."""
         if self.operations == TOTALS_ONLY:

@@ -1,20 +1,21 @@
 """One report from one set of parameters: cut out the window, select, join, group, rank."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.functions.clock import DAY_S, moment, plus_seconds, slice_start
-from querytoll.functions.time_labels import time_code
+from querytoll.functions.time_labels import pattern_fields, time_code
 from querytoll.operators.ordering import number_rows
 from querytoll.plans.dimensions import DIMENSIONS, TIME
 from querytoll.plans.locations import location_lists
 from querytoll.plans.measures import Costing, hot_join_keys
 from querytoll.plans.parameters import ORDER_COLUMNS, Clock, ReportParameters
 from querytoll.plans.selection import UNSET
-from querytoll.plans.windows import resolve_window
+from querytoll.plans.windows import ALL_TIME, resolve_window
 from querytoll.sources.tables import FEED_TIMES, Feeds
 
 # The columns of a full report, in the order in which they are printed.
@@ -58,12 +59,13 @@ def build_report(
 
 
 def in_window(feeds: Feeds, parameters: ReportParameters, clock: Clock) -> Feeds:
-    """Cut the log down to the report's window, and put `start_time` on the report's clock.
+    """Cut the feeds down to the report's window, and put `start_time` on the report's clock.
 
     The window is moved to the log's clock rather than the other way, so the scan can test it. A log that
     is stored by `log_date` has only the window's dates read.
     """
-    first, last = map(moment, resolve_window(parameters.begin_time, parameters.end_time, clock.now))
+    window = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
+    first, last = map(moment, window)
     start_time = F.col("start_time")
     if parameters.timezone != "UTC":
         log = _between(feeds.log, first, last)
@@ -74,7 +76,7 @@ def in_window(feeds: Feeds, parameters: ReportParameters, clock: Clock) -> Feeds
         log = _between(feeds.log, plus_seconds(first, -DAY_S), plus_seconds(last, DAY_S))
         log = log.withColumn("start_time", F.convert_timezone(F.lit(clock.zone_name), F.lit("UTC"), start_time))
         log = log.where(start_time.between(first, last))
-    return feeds.with_log(log)
+    return replace(feeds, log=log) if window == ALL_TIME else feeds.with_log(log)
 
 
 def _between(rows: DataFrame, first: Column, last: Column, time: str = "start_time") -> DataFrame:
@@ -121,7 +123,7 @@ def group_log(
     kept = parameters.dimensions
 
     rows = _with_keys(parameters.select(feeds.log), parameters)
-    lists = None if feeds.locations is None else location_lists(feeds.locations, only_for=feeds.log)
+    lists = None if feeds.locations is None else location_lists(feeds.locations)
     parts = costing.per_row(rows, feeds.network, hot_join_keys(feeds.log), lists)
     groups = costing.finish(costing.merge(parts, [*(each.key for each in kept), *per], few_groups=kept != DIMENSIONS))
     if has_min_length:
@@ -139,5 +141,6 @@ def _with_keys(rows: DataFrame, parameters: ReportParameters) -> DataFrame:
     if TIME in parameters.dimensions:
         time = slice_start("start_time", parameters.slice_seconds) if parameters.slice_seconds else F.col("start_time")
         rows = rows.withColumns({"shown_time": time, "time_pattern": F.lit(parameters.time_pattern)})
-        rows = rows.withColumn("time_code", time_code("shown_time", "time_pattern"))
+        rows = rows.withColumn("time_fields", pattern_fields("time_pattern"))
+        rows = rows.withColumn("time_code", time_code("shown_time", "time_fields"))
     return rows.withColumns({each.key: F.expr(each.value) for each in parameters.dimensions})

@@ -46,19 +46,33 @@ class _Side(NamedTuple):
 
 _BEGIN = _Side("begin_time", "end_time", "MIN", datetime(FIRST_YEAR, 1, 1), "E-", -1)
 _END = _Side("end_time", "begin_time", "MAX", datetime(LAST_YEAR, 12, 31), "B+", 1)
+ALL_TIME = (_BEGIN.open_time, _END.open_time)
 
 
-def covering_run() -> Column:
-    """The date of the weekly run whose window holds a row's `start_time`, or null if no run's does."""
-    next_run = f"next_day(CAST(start_time - INTERVAL 1 MICROSECOND AS DATE), '{RUN_WEEKDAY}')"
-    return F.expr(f"if(datediff({next_run}, CAST(start_time AS DATE)) <= {DEFAULT_DAYS}, {next_run}, NULL)")
+def covering_runs(days: int = DEFAULT_DAYS) -> Column:
+    """The dates of the weekly runs that hold a row's `start_time` in their window of `days`; null if there is none."""
+    first = f"next_day(CAST(start_time - INTERVAL 1 MICROSECOND AS DATE), '{RUN_WEEKDAY}')"
+    last = f"CAST(start_time AS DATE) + {checked_look_back(days)}"
+    runs = f"transform(sequence(0, datediff({last}, {first}), 7), later -> {first} + later)"
+    return F.expr(f"if({first} <= {last}, {runs if days >= 7 else f'array({first})'}, NULL)")
+
+
+def checked_look_back(days: int) -> int:
+    """Return a number of days for a window to reach back, unless it is negative."""
+    if days < 0:
+        raise ValueError(f"the look-back must be 0 days or more, not {days}")
+    return days
+
+
+def days_back(now: datetime, days: int) -> str:
+    """Return the bound that lies `days` before the last midnight."""
+    return (datetime.combine(now.date(), time.min) - timedelta(checked_look_back(days))).strftime(_LITERAL_FORMAT)
 
 
 def resolve_window(begin_time: str | None, end_time: str | None, now: datetime) -> tuple[datetime, datetime]:
     """Return the first and the last moment of a window; a bound that is None takes its default."""
-    midnight = datetime.combine(now.date(), time.min)
-    begin = (midnight - timedelta(days=DEFAULT_DAYS)).strftime(_LITERAL_FORMAT) if begin_time is None else begin_time
-    end = midnight.strftime(_LITERAL_FORMAT) if end_time is None else end_time
+    begin = days_back(now, DEFAULT_DAYS) if begin_time is None else begin_time
+    end = days_back(now, 0) if end_time is None else end_time
     first, last = _resolve(_BEGIN, begin, end, now), _resolve(_END, end, begin, now)
     if first > last:
         raise ValueError(f"the window begins at {first}, after its end at {last}")

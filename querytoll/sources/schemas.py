@@ -29,6 +29,17 @@ STATEMENT_VIEW = {
 # Rows that agree in these columns are one entry of the view, collected more than once.
 ENTRY_KEY = ("start_time", "host", "port", "connection_id", "network_message_id", "statement_execution_id", "operation")
 
+# The columns by which a row of each other feed belongs to log rows, and their names in the log.
+LOG_KEYS = {
+    "network_io": {
+        "host": "host",
+        "port": "port",
+        "connection_id": "connection_id",
+        "message_id": "network_message_id",
+    },
+    "location_stats": {"statement_execution_id": "statement_execution_id"},
+}
+
 TABLES = {
     "statement_log": {**STATEMENT_VIEW, "collected_at": "timestamp_ntz"},
     "network_io": {
@@ -78,6 +89,13 @@ TABLES = {
     "database_status": {"system_id": "string", "checked_at": "timestamp_ntz", "active_status": "string"},
     "run_requests": {"request_id": "bigint", "requested_at": "timestamp_ntz", "arguments": "array<string>"},
     "system_hosts": {"host": "string", "system_id": "string", "zone_name": "string"},
+    "table_columns": {"column_id": "bigint", "table_name": "string", "column_name": "string", "column_position": "int"},
+    "table_indexes": {
+        "index_id": "bigint",
+        "table_name": "string",
+        "index_name": "string",
+        "column_names": "array<string>",
+    },
 }
 
 

@@ -6,7 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from querytoll.operators.joins import ROW_INDEX
-from querytoll.sources.schemas import check_schema
+from querytoll.operators.sieves import KeySieve
+from querytoll.sources.files import Folder
+from querytoll.sources.schemas import LOG_KEYS, check_schema, ddl
 
 # The three monitoring feeds and the column that dates a row of each.
 FEED_TIMES = {"statement_log": "start_time", "network_io": "collected_at", "location_stats": "collected_at"}
@@ -17,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return check_schema(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table that a data folder needn't have; it then has no rows."""
+    if Folder(spark, data_dir).exists(f"{table}.parquet"):
+        return read_table(spark, data_dir, table)
+    return spark.createDataFrame([], ddl(table)).limit(0)
+
+
 def read_log(spark: SparkSession, data_dir: str, indexed: bool = False) -> DataFrame:
     """Read the statement log, if `indexed` with the `ROW_INDEX` that lets a join spread even exact copies."""
     log = read_table(spark, data_dir, "statement_log")
@@ -47,8 +56,18 @@ class Feeds:
         return cls(log, network, read_table(spark, data_dir, "location_stats") if with_locations else None)
 
     def with_log(self, log: DataFrame) -> Self:
-        """Return the feeds with a part of the log, such as a time window, in place of the whole."""
-        return replace(self, log=log)
+        """Return the feeds with a part of the log, such as a time window, and the other feeds sifted for it."""
+        return replace(self.sifted_for(log), log=log)
+
+    def sifted_for(self, rows: DataFrame) -> Self:
+        """Drop, right at their scan, nearly all timings and samples that belong to none of these log `rows`.
+
+        They are sifted by key and never by time, as they count however late they were collected.
+        """
+        sieve = KeySieve.of(rows, [list(keys.values()) for keys in LOG_KEYS.values()])
+        feeds = self.by_name()
+        sifted = {name: sieve.sift(feeds[name], list(LOG_KEYS[name])) for name in feeds.keys() & LOG_KEYS.keys()}
+        return replace(self, network=sifted["network_io"], locations=sifted.get("location_stats"))
 
     def by_name(self) -> dict[str, DataFrame]:
         """Return the feeds that are present under their table names."""

@@ -10,7 +10,7 @@ from querytoll.functions.clock import slice_start
 from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
 from querytoll.functions.patterns import matches
 from querytoll.functions.sql_text import literal_family, table_names
-from querytoll.functions.time_labels import GRAIN_PATTERNS, time_code, time_label
+from querytoll.functions.time_labels import GRAIN_PATTERNS, pattern_fields, time_code, time_label
 from querytoll.plans.texts import with_short_text
 from tests.building import log_of, logged
 from tests.comparing import rows_of
@@ -66,6 +66,10 @@ def test_times_are_floored_to_slices(spark, time, seconds, expected):
     assert rows_of(log_of(spark, logged(time)).select(slice_start("start_time", seconds))) == [(expected,)]
 
 
+def _with_time_codes(rows):
+    return rows.withColumn("fields", pattern_fields("pattern")).withColumn("code", time_code("start_time", "fields"))
+
+
 def test_time_patterns_print_a_time_that_the_session_zone_skips(spark):
     labels = {
         GRAIN_PATTERNS["NONE"]: "2024/03/31 02:04:05",
@@ -77,8 +81,14 @@ def test_time_patterns_print_a_time_that_the_session_zone_skips(spark):
     }
     log = log_of(spark, logged(datetime(2024, 3, 31, 2, 4, 5, 999999)))
     rows = log.withColumn("pattern", F.explode(F.lit(list(labels))))
-    coded = rows.withColumn("code", time_code("start_time", "pattern"))
-    assert dict(rows_of(coded.select("pattern", time_label("code", "pattern")))) == labels
+    assert dict(rows_of(_with_time_codes(rows).select("pattern", time_label("code", "pattern")))) == labels
+
+
+def test_a_pattern_whose_field_names_overlap_gives_each_label_one_code(spark):
+    times = [datetime(2024, 3, 5, 1, 2), datetime(2024, 3, 5, 1, 3), datetime(2024, 4, 5)]
+    rows = log_of(spark, *map(logged, times)).withColumn("pattern", F.explode(F.lit(["DDYYYY", "MMI"])))
+    groups = _with_time_codes(rows).select("pattern", "code").distinct()
+    assert rows_of(groups.select(time_label("code", "pattern"))) == [("03I",), ("04I",), ("052024",)]
 
 
 def test_long_column_lists_are_left_out(spark):

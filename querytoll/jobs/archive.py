@@ -6,15 +6,15 @@ archive it reads only the days of its window.
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytoll.catalog import query
+from querytoll.jobs.loads import NOTHING_MERGED, FeedFiles, merge_loads
 from querytoll.jobs.report_run import run_report
 from querytoll.operators.joins import ROW_INDEX
 from querytoll.operators.lineage import new_folder
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
-from querytoll.plans.windows import resolve_window
 from querytoll.session import side_by_side
 from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import FEED_TIMES, Feeds, with_row_index
@@ -28,27 +28,31 @@ REJECTIONS = {
     "network_io": {"host IS NULL": "no host"},
     "location_stats": {"execution_host IS NULL": "no execution host"},
 }
+_AREAS = ("archive", "quarantine")
 
 
 def _table(spark: SparkSession, output_dir: str, area: str, source: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/{area}/{source}", "log_date")
 
 
+def _reason(source: str) -> Column:
+    return F.coalesce(*(F.when(F.expr(test), reason) for test, reason in REJECTIONS[source].items()))
+
+
 def archive_feed(source: str, rows: DataFrame, output_dir: str) -> DataFrame:
     """Replace the dates of `rows` in the archive and the quarantine, and count both as read back.
 
     `rows` must hold everything that is known of their dates, not just what arrived last.
     """
-    reason = F.coalesce(*(F.when(F.expr(test), reason) for test, reason in REJECTIONS[source].items()))
-    dated = rows.drop(ROW_INDEX).withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": reason})
+    dated = rows.drop(ROW_INDEX).withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": _reason(source)})
     dates = distinct_values(dated, "log_date")
 
     archive = _table(rows.sparkSession, output_dir, "archive", source)
     quarantine = _table(rows.sparkSession, output_dir, "quarantine", source)
     side_by_side(
         rows.sparkSession,
-        partial(archive.replace_partitions, dated.where("reason IS NULL").drop("reason"), dates),
-        partial(quarantine.replace_partitions, dated.where("reason IS NOT NULL"), dates),
+        partial(archive.replace_partitions, dated.where("reason IS NULL").drop("reason"), dates, **NOTHING_MERGED),
+        partial(quarantine.replace_partitions, dated.where("reason IS NOT NULL"), dates, **NOTHING_MERGED),
     )
     return (
         archive.read(dates)
@@ -64,10 +68,31 @@ def archive_feeds(feeds: Feeds, output_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, side_by_side(feeds.log.sparkSession, *jobs))
 
 
+def update_archive(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Add the files that have arrived in the data folder since the last update to the archive and the quarantine."""
+
+    def update(area: str, source: str) -> None:
+        def own_rows(rows: DataFrame) -> DataFrame:
+            judged = rows.withColumn("reason", _reason(source))
+            if area == "quarantine":
+                return judged.where("reason IS NOT NULL")
+            return judged.where("reason IS NULL").drop("reason")
+
+        feed = FeedFiles(spark, data_dir, source, skip_copies=False)
+        merge_loads(feed, _table(spark, output_dir, area, source), own_rows, loads_per_commit=366)
+
+    side_by_side(spark, *(partial(update, area, source) for area in _AREAS for source in FEED_TIMES))
+
+
 def read_archive(spark: SparkSession, output_dir: str) -> Feeds:
-    """Return the archived feeds, to be reported on."""
-    log, network, locations = (_table(spark, output_dir, "archive", source).read() for source in FEED_TIMES)
-    return Feeds(with_row_index(log), network, locations)
+    """Return the archived feeds, to be reported on. Reports count every row, so the quarantined ones are included."""
+
+    def read(source: str) -> DataFrame:
+        parts = (with_row_index(_table(spark, output_dir, area, source).read()).drop("reason") for area in _AREAS)
+        return reduce(DataFrame.unionByName, parts)
+
+    log, network, locations = map(read, FEED_TIMES)
+    return Feeds(log, network.drop(ROW_INDEX), locations.drop(ROW_INDEX))
 
 
 @query
@@ -83,19 +108,8 @@ def archived_report(
     output_dir: str | None = None,
     clock: Clock = DEFAULT_CLOCK,
     parameters: ReportParameters = DEFAULT_PARAMETERS,
-    lag_days: int | None = None,
 ) -> DataFrame:
-    """The main report from the archive in the output folder, which is made first if there is none yet.
-
-    Timings and samples are looked for on all dates. If they are known to be collected within `lag_days` of their
-    execution, saying so makes the report's cost independent of the size of the archive.
-    """
+    """The main report from the archive in the output folder, which first takes in the files that are new."""
     output_dir = output_dir or new_folder(spark, "archive")
-    if not all(_table(spark, output_dir, "archive", source).exists for source in FEED_TIMES):
-        archive_feeds(Feeds.read(spark, data_dir), output_dir)
-    feeds = read_archive(spark, output_dir)
-    if lag_days is not None:
-        first, last = resolve_window(parameters.begin_time, parameters.end_time, clock.now)
-        is_near = F.col("log_date").between(F.lit(first.date()) - lag_days, F.lit(last.date()) + lag_days)
-        feeds = Feeds(feeds.log, feeds.network.where(is_near), feeds.locations.where(is_near))
-    return run_report(feeds, parameters, clock, output_dir).read()
+    update_archive(spark, data_dir, output_dir)
+    return run_report(read_archive(spark, output_dir), parameters, clock, output_dir)

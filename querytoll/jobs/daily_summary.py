@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from querytoll.catalog import query
 from querytoll.functions.counters import cpu_us, elapsed_us, executions, failures, in_ms, sums
 from querytoll.functions.operations import is_total
-from querytoll.jobs.loads import LOADS_PER_COMMIT, merge_loads
+from querytoll.jobs.loads import LOADS_PER_COMMIT, FeedFiles, merge_loads
 from querytoll.operators.lineage import new_folder
 from querytoll.sources.stored import StoredTable
-from querytoll.sources.tables import read_log
 
 _KEY = ("log_date", "statement_hash")
 
@@ -37,9 +36,9 @@ def _merge(summaries: DataFrame) -> DataFrame:
     )
 
 
-def update_daily_summary(log: DataFrame, output_dir: str, loads_per_commit: int = LOADS_PER_COMMIT) -> DataFrame:
-    """Add the unseen loads of `log` to `summary/`, which keeps whole microseconds, and return it in milliseconds."""
-    table = StoredTable(log.sparkSession, f"{output_dir}/summary", "log_date")
+def update_daily_summary(log: FeedFiles, output_dir: str, loads_per_commit: int = LOADS_PER_COMMIT) -> DataFrame:
+    """Add the unseen files of `log` to `summary/`, which keeps whole microseconds, and return it in milliseconds."""
+    table = StoredTable(log.spark, f"{output_dir}/summary", "log_date")
     summary = merge_loads(log, table, _summarise, _merge, loads_per_commit).read()
     times = map(in_ms, ("elapsed_us", "cpu_us", "max_us"))
     return summary.select(*_KEY, "executions", *times, "failures", "last_collected")
@@ -48,4 +47,4 @@ def update_daily_summary(log: DataFrame, output_dir: str, loads_per_commit: int
 @query
 def daily_summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily cost of every statement, built up load by load; a late row counts on the day it started."""
-    return update_daily_summary(read_log(spark, data_dir), output_dir or new_folder(spark, "daily-summary"))
+    return update_daily_summary(FeedFiles(spark, data_dir), output_dir or new_folder(spark, "daily-summary"))

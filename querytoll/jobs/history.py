@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.jobs.ingest import sort_out_lines
-from querytoll.jobs.loads import LOADS_PER_COMMIT, merge_loads
+from querytoll.jobs.loads import LOADS_PER_COMMIT, FeedFiles, merge_loads
 from querytoll.operators.lineage import new_folder
-from querytoll.sources.schemas import ENTRY_KEY, STATEMENT_VIEW, check_schema
+from querytoll.sources.schemas import ENTRY_KEY, STATEMENT_VIEW
 from querytoll.sources.stored import StoredTable, distinct_values
-from querytoll.sources.tables import read_log, read_table
+from querytoll.sources.tables import read_table
 
 # The latest collection wins, then the longest duration. The other columns only settle remaining ties,
 # so that the order of the loads never matters.
@@ -37,10 +37,10 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
     return merged.select("*", "latest.*").selectExpr(*entries.columns)
 
 
-def update_history(log: DataFrame, output_dir: str, loads_per_commit: int = LOADS_PER_COMMIT) -> StoredTable:
-    """Insert new entries into `history/` and update known ones, from the loads that it hasn't seen."""
-    history = StoredTable(log.sparkSession, f"{output_dir}/history", "log_date")
-    return merge_loads(check_schema(log, "statement_log"), history, _as_entries, _merge_entries, loads_per_commit)
+def update_history(log: FeedFiles, output_dir: str, loads_per_commit: int = LOADS_PER_COMMIT) -> StoredTable:
+    """Insert new entries into `history/` and update known ones, from the files of the log that it hasn't seen."""
+    history = StoredTable(log.spark, f"{output_dir}/history", "log_date")
+    return merge_loads(log, history, _as_entries, _merge_entries, loads_per_commit, from_elsewhere="copies = 0")
 
 
 def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:
 @query
 def history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The history after all loads: each logged entry once, with how often and when it was collected."""
-    history = update_history(read_log(spark, data_dir), output_dir or new_folder(spark, "history")).read()
+    history = update_history(FeedFiles(spark, data_dir), output_dir or new_folder(spark, "history")).read()
     entries = history.select(*ENTRY_KEY, "duration_microsec", "copies", "first_collected", "collected_at")
     return entries.withColumnRenamed("collected_at", "last_collected")
 
@@ -84,5 +84,5 @@ def history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def export_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the history from the log, fill its gaps from the text dumps, and count per day what they added."""
     output_dir = output_dir or new_folder(spark, "backfill")
-    update_history(read_log(spark, data_dir), output_dir, loads_per_commit=366)
+    update_history(FeedFiles(spark, data_dir), output_dir, loads_per_commit=366)
     return backfill_history(read_table(spark, data_dir, "statement_export"), output_dir)

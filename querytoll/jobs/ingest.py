@@ -1,6 +1,6 @@
 """Load text dumps of the statement view into a typed table."""
 
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from querytoll.catalog import query
 from querytoll.functions.clock import log_date
 from querytoll.operators.lineage import materialise, new_folder
+from querytoll.sources.arrivals import file_stamps, only_files
 from querytoll.sources.dumps import parse_dumps, read_dump_files
 from querytoll.sources.schemas import STATEMENT_VIEW
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import read_table
 
+_LINE = ("line_id", "file_name")
+
 
 class Ingested(NamedTuple):
     """The typed rows of sound lines, by start date, and the other lines with their reason."""
@@ -25,16 +28,20 @@ def sort_out_lines(lines: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Parse dump lines once, add the malformed ones to `quarantine`, and return the others as typed rows."""
     parsed = materialise(parse_dumps(lines).withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
     malformed = parsed.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason")
-    quarantine.append_missing(malformed, "file_name")
+    quarantine.append_missing(malformed, *_LINE)
     return parsed.where("reason IS NULL").drop("raw_line", "reason").select("*", log_date())
 
 
-def ingest_dumps(lines: DataFrame, output_dir: str) -> Ingested:
-    """Add dump lines to `accepted/` and `quarantine/`. A dump is known by its file name and loaded only once."""
-    accepted = StoredTable(lines.sparkSession, f"{output_dir}/accepted", "log_date")
-    quarantine = StoredTable(lines.sparkSession, f"{output_dir}/quarantine")
-    accepted.append_missing(sort_out_lines(lines, quarantine), "file_name")
-    return Ingested(accepted, quarantine)
+def _tables(spark: SparkSession, output_dir: str) -> Ingested:
+    accepted = StoredTable(spark, f"{output_dir}/accepted", "log_date")
+    return Ingested(accepted, StoredTable(spark, f"{output_dir}/quarantine"))
+
+
+def ingest_dumps(lines: DataFrame, output_dir: str, **progress: Any) -> Ingested:
+    """Add dump lines to `accepted/` and `quarantine/`. A line is known by its id and file, and loaded only once."""
+    tables = _tables(lines.sparkSession, output_dir)
+    tables.accepted.append_missing(sort_out_lines(lines, tables.quarantine), *_LINE, **progress)
+    return tables
 
 
 @query
@@ -42,7 +49,15 @@ def export_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dump_files: str | None = None
 ) -> DataFrame:
     """Load the dump lines of the data folder, or text `dump_files`: each with its typed values or else nulls."""
-    lines = read_dump_files(spark, dump_files) if dump_files else read_table(spark, data_dir, "statement_export")
-    accepted, quarantine = ingest_dumps(lines, output_dir or new_folder(spark, "ingest"))
-    loaded = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    output_dir = output_dir or new_folder(spark, "ingest")
+    tables = _tables(spark, output_dir)
+    stamps = file_stamps(spark, dump_files or f"{data_dir}/statement_export.parquet")
+    new_files = [file for file, _ in stamps.items() - tables.accepted.progress.get("files", {}).items()]
+    if new_files or not tables.accepted.exists:
+        if dump_files:
+            lines = read_dump_files(spark, dump_files, new_files)
+        else:
+            lines = only_files(read_table(spark, data_dir, "statement_export"), new_files)
+        tables = ingest_dumps(lines, output_dir, files=stamps)
+    loaded = tables.accepted.read().unionByName(tables.quarantine.read(), allowMissingColumns=True)
     return loaded.selectExpr("line_id", "reason IS NULL AS accepted", *STATEMENT_VIEW)

@@ -1,51 +1,152 @@
-"""Merge the log into a table load by load. A load is all rows collected on one date."""
+"""Merge a feed into a table as its files arrive. A load is all rows collected on one date.
 
-from collections.abc import Callable, Mapping
+Hosts deliver in any order and by their own clocks, so no time tells what has been merged. The table records its
+*pieces* instead: a piece is the rows of one load in one file.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import log_date
+from querytoll.functions.fingerprints import fingerprint
+from querytoll.sources.arrivals import file_path, file_stamps, only_files
+from querytoll.sources.schemas import TABLES, check_schema, ddl
 from querytoll.sources.stored import StoredTable
+from querytoll.sources.tables import FEED_TIMES
 
 # A backlog is merged a month at a time: a date is rewritten once or twice instead of once per late load.
 LOADS_PER_COMMIT = 31
+# The progress to record when a table is written some other way, after which no piece accounts for its rows.
+NOTHING_MERGED = {"merged": (), "waiting": (), "dates": ()}
+
+
+class Piece(NamedTuple):
+    """The rows of one `load` in one `file`, and the `dates` that they belong to. `content` identifies the file."""
+
+    content: str
+    load: str
+    dates: list[str]
+    feed: str
+    file: str
+    stamp: str
+
+    @property
+    def key(self) -> tuple[str, str]:
+        """What stays the same if the piece is delivered again."""
+        return self.content, self.load
+
+
+@dataclass(frozen=True)
+class FeedFiles:
+    """The files of one `source` in a data folder. With `skip_copies`, files with the very same rows count as one."""
+
+    spark: SparkSession
+    data_dir: str
+    source: str = "statement_log"
+    skip_copies: bool = True
+
+    @property
+    def path(self) -> str:
+        """The feed's file or folder."""
+        return f"{self.data_dir.rstrip('/')}/{self.source}.parquet"
 
+    def pieces(self, known: Iterable[Piece]) -> list[Piece]:
+        """Return the pieces of all files that are there now. Those of the `known` pieces' files needn't be read."""
+        stamps = file_stamps(self.spark, self.path)
+        pieces = [piece for piece in known if stamps.get(piece.file) == piece.stamp]
+        if not (unknown := stamps.keys() - {piece.file for piece in pieces}):
+            return pieces
+        check_schema(self.spark.read.parquet(self.path), self.source)
+        row_hash, _ = fingerprint(TABLES[self.source]).values()
+        checksum = F.sum(row_hash.cast("decimal(20, 0)") if self.skip_copies else F.lit(0))
+        dates = F.sort_array(F.collect_set("log_date")).cast("array<string>")
+        found = self._scan(unknown).groupBy(file_path(), "load").agg(dates, checksum).collect()
+        checksums = defaultdict(int)
+        for file, _, _, part in found:
+            checksums[file] += int(part)
+        for file, load, own_dates, _ in found:
+            content = str(checksums[file]) if self.skip_copies else f"{file} {stamps[file]}"
+            pieces.append(Piece(content, load.isoformat(), own_dates, self.path, file, stamps[file]))
+        return pieces
 
-def _is_unmerged(loads: tuple[str, ...], merged_through: Mapping[str, str]) -> Column:
-    """True for the rows of `loads` that come from a later poll than was merged of them."""
-    is_unmerged = F.col("load").isin([load for load in loads if load not in merged_through])
-    for load in merged_through.keys() & loads:
-        is_unmerged |= F.expr(f"load = '{load}' AND collected_at > TIMESTAMP_NTZ '{merged_through[load]}'")
-    return is_unmerged
+    def rows_of(self, pieces: Iterable[Piece]) -> DataFrame:
+        """Read `pieces`, with each row's `log_date`."""
+        loads_by_file, files_by_loads = defaultdict(set), defaultdict(list)
+        for piece in pieces:
+            loads_by_file[piece.file].add(piece.load)
+        for file, loads in loads_by_file.items():
+            files_by_loads[frozenset(loads)].append(file)
+        parts = (file_path().isin(files) & F.col("load").isin(sorted(loads)) for loads, files in files_by_loads.items())
+        is_wanted = F.array_contains(F.array(F.lit(False), *parts), True)
+        return self._scan(loads_by_file).where(is_wanted).drop("load")
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        rows = only_files(self.spark.read.schema(ddl(self.source)).parquet(self.path), files)
+        return rows.withColumns({"log_date": F.to_date(FEED_TIMES[self.source]), "load": F.to_date("collected_at")})
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def merge_loads(
-    log: DataFrame,
+    feed: FeedFiles,
     table: StoredTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = _unchanged,
+    merge: Callable[[DataFrame], DataFrame] = _unchanged,
     loads_per_commit: int = LOADS_PER_COMMIT,
+    from_elsewhere: str = "false",
 ) -> StoredTable:
-    """Bring `table`, which is divided by `log_date`, up to date with the loads of `log`.
+    """Bring `table`, which is divided by `log_date`, up to date with the files of `feed`.
+
+    `prepare` gives the feed's rows the table's columns, and `merge` combines such rows that share a key. Only new
+    files are read, and only the dates that they touch are rewritten, in the same step as the record of their pieces.
 
-    `prepare` gives log rows the table's columns, and `merge` combines such rows that share a key. Only the
-    dates that the loads touch are read and rewritten. Each load's last poll is recorded in the same step as its
-    rows, so a load that comes again adds nothing, and one whose day wasn't over yet adds just its later polls.
+    Old files may expire from the feed. But if a file goes and a new one brings the same load, as when a load is
+    rewritten or compacted, the new one replaces it: its dates are made again from the files that are there, and keep
+    only the stored rows for which the SQL condition `from_elsewhere` holds.
     """
-    dated = log.withColumns({"log_date": log_date(), "load": F.to_date("collected_at")})
-    overview = dated.groupBy("load").agg(F.max("collected_at").cast("string"), F.collect_set("log_date")).collect()
-    last_polls = {load.isoformat(): last_poll for load, last_poll, _ in overview}
-    touched = {load.isoformat(): dates for load, _, dates in overview}
-
-    merged_through = dict(table.progress.get("loads", {}))
-    pending = sorted(load for load, last_poll in last_polls.items() if last_poll > merged_through.get(load, ""))
-    for loads in batched(pending, loads_per_commit):
-        arrived = prepare(dated.where(_is_unmerged(loads, merged_through)))
-        dates = {date for load in loads for date in touched[load]}
-        merged_through |= {load: last_polls[load] for load in loads}
-        table.replace_partitions(merge(table.plus(arrived, dates)), loads=dict(merged_through))
+    merged = {piece.key: piece for piece in map(Piece._make, table.progress.get("merged", []))}
+    waiting = map(Piece._make, table.progress.get("waiting", []))
+    listed = feed.pieces([*merged.values(), *waiting])
+    present = {piece.key: piece for piece in reversed(listed)}
+    merged |= {key: present[key] for key in merged.keys() & present.keys()}
+    gone = [piece for key, piece in merged.items() if piece.feed == feed.path and key not in present]
+    pending = [piece for key, piece in present.items() if key not in merged]
+
+    for loads in batched(sorted({piece.load for piece in pending}), loads_per_commit):
+        arrived = [piece for piece in pending if piece.load in loads]
+        replaced = [merged.pop(piece.key) for piece in gone if piece.load in loads]
+        accounted_for = set(table.progress.get("dates", []))
+        # A stored date that no piece accounts for was written some other way, and may hold these rows already.
+        redone = _dates(replaced) | (_dates(arrived) - accounted_for)
+        touched = _dates(arrived) | redone
+        is_redone = F.col("log_date").isin(sorted(redone))
+
+        parts = [prepare(feed.rows_of(arrived))]
+        if again := [piece for key, piece in merged.items() if key in present and redone.intersection(piece.dates)]:
+            parts.append(prepare(feed.rows_of(again).where(is_redone)))
+        if table.paths(touched):
+            parts.append(table.read(touched).where(~is_redone | F.expr(from_elsewhere)))
+        merged |= {piece.key: piece for piece in arrived}
+        oldest_load = min(piece.load for piece in listed)
+        table.replace_partitions(
+            merge(reduce(DataFrame.unionByName, parts)),
+            touched,
+            merged=[piece for piece in merged.values() if piece.load >= oldest_load or piece.feed != feed.path],
+            waiting=[piece for piece in listed if merged.get(piece.key) != piece],
+            dates=sorted(accounted_for | touched),
+        )
     if not table.exists:
-        table.replace(merge(prepare(dated)))
+        table.replace(merge(prepare(feed.rows_of([]))))
     return table
+
+
+def _dates(pieces: Iterable[Piece]) -> set[str]:
+    return {date for piece in pieces for date in piece.dates}

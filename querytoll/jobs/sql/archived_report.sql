@@ -1,3 +1 @@
--- The report without the quarantined log rows. Those of the other feeds never count in a report anyway.
-WITH statement_log AS (SELECT * FROM statement_log WHERE duration_microsec >= 0 AND collected_at >= start_time)
-SELECT * FROM ($expensive_statement_report)
+$expensive_statement_report

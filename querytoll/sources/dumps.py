@@ -5,9 +5,14 @@ quote; numbers are bare, and a bare ? is null. Spark's CSV reader can't tell ? f
 repairs cut lines, so the fields are split and checked here.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytoll.operators.lineage import materialise
+from querytoll.operators.ordering import BLOCK, POSITION, number_blocks
+from querytoll.sources.arrivals import file_path, only_files
 from querytoll.sources.schemas import STATEMENT_VIEW, check_schema
 
 NULL_FIELD = "?"
@@ -28,11 +33,17 @@ _NUMBER = r"\A-?\d+\z"
 _TIME = r'\A"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}"\z'
 
 
-def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump files as a `statement_export` table. `line_id` is unique only within one reading."""
-    return spark.read.text(path).selectExpr(
-        "monotonically_increasing_id() AS line_id", "_metadata.file_name AS file_name", "value AS raw_line"
-    )
+def read_dump_files(spark: SparkSession, path: str, files: Collection[str] | None = None) -> DataFrame:
+    """Read the dumps in `path`, or those of them among `files`, as a `statement_export` table.
+
+    `file_name` is the full path. `line_id` is a 64-bit hash of it, the line's number and its text, so it is the same
+    in every reading, and a dump that has grown or been written again gives new ids to just its new lines.
+    """
+    lines = spark.read.text(path) if files is None else only_files(spark.read.text(path), files)
+    places = {BLOCK: F.col("_metadata.file_block_start"), POSITION: F.monotonically_increasing_id()}
+    placed = materialise(lines.withColumns({"file_name": file_path(), **places}))
+    numbered = number_blocks(placed, within=["file_name"])
+    return numbered.selectExpr("xxhash64(file_name, row_num, value) AS line_id", "file_name", "value AS raw_line")
 
 
 def _typed(index: int, kind: str) -> Column:

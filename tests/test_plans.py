@@ -9,14 +9,15 @@ from querytoll.analysis.concurrency import lock_blockers
 from querytoll.analysis.durations import slow_outliers
 from querytoll.analysis.fleet import fleet_top_statements, outage_impact
 from querytoll.analysis.sequences import repeat_runs
-from querytoll.jobs.archive import archive_feeds, archived_report, read_archive
+from querytoll.jobs.archive import archived_report, read_archive, update_archive
 from querytoll.jobs.schedule import run_schedule
+from querytoll.plans.definitions import passes_over
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, ReportParameters
 from querytoll.plans.report import REPORT_COLUMNS, build_report
 from querytoll.reports.saved import definition_groups
 from querytoll.reports.standard import top_statements_report
-from querytoll.sources.tables import Feeds
-from tests.building import at, feeds_of, logged, timing
+from querytoll.sources.tables import Feeds, read_table
+from tests.building import add_files, at, logged, timing
 from tests.comparing import rows_of
 
 
@@ -68,16 +69,26 @@ def test_a_top_list_is_cut_in_each_task_before_it_is_merged(wide_spark, data_dir
 def test_a_report_on_the_archive_opens_only_the_dates_of_its_window(spark, tmp_path):
     log = [logged(), logged(datetime(2024, 3, 30, 12)), logged(at(days=-7))]
     network = [timing(0, collected_at=at(days=days)) for days in (-7, 0, 5)]
-    output_dir = str(tmp_path)
-    archive_feeds(feeds_of(spark, log, network), output_dir)
+    output_dir = add_files(tmp_path, statement_log=log, network_io=network, location_stats=[])
+    update_archive(spark, output_dir, output_dir)
+    # Last week's file is deliberately corrupted, so that reading that date would fail.
+    (file,) = tmp_path.glob("archive/statement_log/data/*/log_date=2024-03-27/*.parquet")
+    file.write_text("not Parquet")
 
-    def corrupt_last_week(source):
-        """Deliberately, so that reading that date would fail."""
-        (file,) = tmp_path.glob(f"archive/{source}/data/*/log_date=2024-03-27/*.parquet")
-        file.write_text("not Parquet")
-
-    corrupt_last_week("statement_log")
-    assert rows_of(archived_report(spark, "unused", output_dir), "executions") == [(3,)]
+    assert rows_of(archived_report(spark, output_dir, output_dir), "executions") == [(3,)]
     assert rows_of(run_schedule(read_archive(spark, output_dir), output_dir).read(), "executions") == [(3,)]
-    corrupt_last_week("network_io")
-    assert rows_of(archived_report(spark, "unused", output_dir, lag_days=3), "executions") == [(2,)]
+
+
+@pytest.mark.parametrize("feed_column", ["server_duration", "execution_port"])
+def test_a_windowed_report_sifts_both_feeds_below_their_first_aggregate(wide_spark, data_dir, feed_column):
+    report = build_report(Feeds.read(wide_spark, data_dir), DEFAULT_PARAMETERS, DEFAULT_CLOCK, REPORT_COLUMNS)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[: re.search(f"FileScan.*{feed_column}", plan).start()]
+    assert "LeftSemi" in re.split("Aggregate|Exchange", above_scan)[-1]
+
+
+def test_saved_reports_are_cut_in_each_task_and_shuffle_no_long_text(wide_spark, data_dir, plan_of):
+    (saved,) = passes_over(read_table(wide_spark, data_dir, "report_definitions"))
+    plan = plan_of(saved.reports(Feeds.read(wide_spark, data_dir)))
+    assert "WindowGroupLimit" in plan
+    assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", plan)

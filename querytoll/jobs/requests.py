@@ -13,9 +13,9 @@ from querytoll.functions.counters import elapsed_ms, sums
 from querytoll.functions.sql_text import ascii_upper
 from querytoll.operators.joins import join_windows
 from querytoll.operators.lineage import materialise, new_folder
-from querytoll.plans.parameters import DEFAULT_PARAMETERS
+from querytoll.plans.parameters import DEFAULT_PARAMETERS, ReportParameters
 from querytoll.plans.printing import print_groups, printable_groups
-from querytoll.plans.windows import DEFAULT_DAYS
+from querytoll.plans.windows import DEFAULT_DAYS, checked_look_back
 from querytoll.sources.printed import PrintedTable
 from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import Feeds, read_table
@@ -64,17 +64,19 @@ def classify_calls(requests: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def _print_reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: PrintedTable) -> DataFrame:
-    """Print each call's default report over the hosts of its system; return its figures and `report_path`."""
+def _print_reports(
+    calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: PrintedTable, days: int, parameters: ReportParameters
+) -> DataFrame:
+    """Print each call's report over the hosts of its system; return its figures and `report_path`."""
     windows = calls.join(hosts, "system_id").selectExpr(
         "request_id",
         "host",
-        f"CAST(date(requested_at) - {DEFAULT_DAYS} AS TIMESTAMP_NTZ) AS window_begin",
+        f"CAST(date(requested_at) - {days} AS TIMESTAMP_NTZ) AS window_begin",
         "CAST(date(requested_at) AS TIMESTAMP_NTZ) AS window_end",
     )
     covered = join_windows(feeds.log, "start_time", windows, "window_begin", "window_end", keys=["host"])
-    groups = materialise(printable_groups(feeds.with_log(covered), DEFAULT_PARAMETERS, per=["request_id"]))
-    reports = print_groups(groups, DEFAULT_PARAMETERS, per=["request_id"])
+    groups = materialise(printable_groups(feeds.with_log(covered), parameters, per=["request_id"]))
+    reports = print_groups(groups, parameters, per=["request_id"])
     printed.replace_partitions(reports, distinct_values(calls, "request_id"))
 
     sizes = groups.groupBy("request_id").agg(
@@ -84,13 +86,23 @@ def _print_reports(calls: DataFrame, hosts: DataFrame, feeds: Feeds, printed: Pr
     return calls.select("request_id", path.alias("report_path")).join(sizes, "request_id", "left").fillna(0)
 
 
-def answer_calls(requests: DataFrame, status: DataFrame, hosts: DataFrame, feeds: Feeds, output_dir: str) -> DataFrame:
+def answer_calls(
+    requests: DataFrame,
+    status: DataFrame,
+    hosts: DataFrame,
+    feeds: Feeds,
+    output_dir: str,
+    look_back_days: int = DEFAULT_DAYS,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
+) -> DataFrame:
     """Answer the calls that `runs/` doesn't hold yet, and return the outcome of all calls so far.
 
-    Reports go to `printed/`, a log of every call to `logs/`, and a notice of each success or error to
-    `outbox/`, from where something else may send it. Both are derived from `runs/`, so a notice never names a
-    report that is printed again after a stop, and the next start adds any that a stop left out.
+    Reports on the `look_back_days` before a call's date go to `printed/`, a log of every call to `logs/`, and a notice
+    of each success or error, with that log, to `outbox/`, from where something else may send it. Both are derived from
+    `runs/`, so a notice never names a report that is printed again after a stop, and the next start adds any left out.
     """
+    parameters.require_no_window()
+    days = checked_look_back(look_back_days)
     spark = requests.sparkSession
     finished, logs, outbox = (StoredTable(spark, f"{output_dir}/{name}") for name in ("runs", "logs", "outbox"))
     if finished.exists:
@@ -98,19 +110,26 @@ def answer_calls(requests: DataFrame, status: DataFrame, hosts: DataFrame, feeds
     calls = materialise(classify_calls(requests, status))
 
     printed = PrintedTable(spark, f"{output_dir}/printed", "request_id")
-    reports = _print_reports(calls.where("outcome = 'success'"), hosts, feeds, printed)
+    reports = _print_reports(calls.where("outcome = 'success'"), hosts, feeds, printed, days, parameters)
     finished.append(calls.join(reports, "request_id", "left"))
 
     runs = finished.read()
     notified = runs.where("outcome IN ('success', 'error')")
-    notices = notified.selectExpr("request_id", "system_id", "outcome", "report_path", _NOTICE)
+    notices = notified.selectExpr("request_id", "system_id", "outcome", "report_path", _NOTICE, _LOG_LINES)
     logs.append_missing(runs.selectExpr("request_id", _LOG_LINES), "request_id")
     outbox.append_missing(notices, "request_id")
     return runs.selectExpr("request_id", "system_id", "outcome", "int(outcome = 'error') AS exit_code", *_FIGURES)
 
 
 @query
-def requested_report_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def requested_report_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    look_back_days: int = DEFAULT_DAYS,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
+) -> DataFrame:
     """The outcome of every call of the report job, with the size of its report if it got one."""
     tables = [read_table(spark, data_dir, table) for table in ("run_requests", "database_status", "system_hosts")]
-    return answer_calls(*tables, Feeds.read(spark, data_dir), output_dir or new_folder(spark, "requests"))
+    output_dir = output_dir or new_folder(spark, "requests")
+    return answer_calls(*tables, Feeds.read(spark, data_dir), output_dir, look_back_days, parameters)

@@ -1,4 +1,4 @@
-"""The weekly report: every Monday at 02:00, over the two days before."""
+"""The weekly report: every Monday at 02:00, over the days before."""
 
 from collections.abc import Collection
 from datetime import date, datetime
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.operators.lineage import new_folder
-from querytoll.plans.parameters import DEFAULT_PARAMETERS, Clock
+from querytoll.plans.parameters import DEFAULT_PARAMETERS, Clock, ReportParameters
 from querytoll.plans.report import report_on
-from querytoll.plans.windows import DEFAULT_DAYS, RUN_TIME, RUN_WEEKDAY, covering_run
-from querytoll.sources.stored import StoredTable, distinct_values
+from querytoll.plans.windows import DEFAULT_DAYS, RUN_TIME, RUN_WEEKDAY, covering_runs
+from querytoll.sources.schemas import LOG_KEYS
+from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import Feeds
 
 # By this clock every run is due that the log has rows for.
@@ -24,34 +25,53 @@ def run_schedule(
     output_dir: str,
     now: datetime = END_OF_TIME.now,
     repeat: Collection[date] = (),
+    look_back_days: int = DEFAULT_DAYS,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
     runs_per_commit: int = 8,
 ) -> StoredTable:
     """Do the unfinished runs that are due at `now`, and those in `repeat`.
 
-    Each is kept under its `run_date`. Up to `runs_per_commit` runs share one pass over the feeds and are recorded
-    as finished together.
+    Each covers the `look_back_days` before its `run_date`, and is kept under that date. A run is recorded with its
+    settings and the number of rows it had of all feeds, so it is unfinished again once late rows have come, but not
+    when old ones expire. Up to `runs_per_commit` runs share one pass over the feeds and are recorded together.
     """
-    covered = feeds.log.withColumn("run_date", covering_run()).where("run_date IS NOT NULL")
+    parameters.require_no_window()
+    covered = feeds.log.withColumn("run_date", F.explode(covering_runs(look_back_days)))
     if "log_date" in covered.columns:
         # The same days again, in a form that lets Spark skip the other dates of an archived log.
-        covered = covered.where(f"datediff(next_day(log_date - 1, '{RUN_WEEKDAY}'), log_date) <= {DEFAULT_DAYS}")
+        covered = covered.where(f"datediff(next_day(log_date - 1, '{RUN_WEEKDAY}'), log_date) <= {look_back_days}")
 
     def reports_of(runs: Collection[date]) -> DataFrame:
         log = covered.where(F.col("run_date").isin(*runs))
-        return report_on(feeds.with_log(log), DEFAULT_PARAMETERS, per=["run_date"])
+        return report_on(feeds.with_log(log), parameters, per=["run_date"])
+
+    def is_unfinished(run: date) -> bool:
+        made_with, rows = finished.get(str(run), (None, 0))
+        return made_with != settings or rows < input_rows[run]
 
     reports = StoredTable(feeds.log.sparkSession, f"{output_dir}/reports", "run_date")
-    finished = set(map(date.fromisoformat, reports.progress.get("finished_runs", [])))
-    unfinished = set(distinct_values(covered, "run_date")) - finished
-    due = {run for run in unfinished if datetime.combine(run, RUN_TIME) <= now}
+    finished, settings = dict(reports.progress.get("runs", {})), f"{look_back_days} days, {parameters}"
+    input_rows = _count_input_rows(feeds.with_log(covered))
+    due = {run for run in input_rows if datetime.combine(run, RUN_TIME) <= now and is_unfinished(run)}
     for runs in batched(sorted(due.union(repeat)), runs_per_commit):
-        finished.update(runs)
-        reports.replace_partitions(reports_of(runs), runs, finished_runs=sorted(map(str, finished)))
+        finished |= {str(run): (settings, input_rows.get(run, 0)) for run in runs}
+        reports.replace_partitions(reports_of(runs), runs, runs=dict(finished))
     if not reports.exists:
         reports.replace(reports_of([]))
     return reports
 
 
+def _count_input_rows(feeds: Feeds) -> dict[date, int]:
+    """Count, for each `run_date` of the log, its log rows and the timings and samples that belong to them."""
+    counts, tables = feeds.log.groupBy("run_date").count(), feeds.by_name()
+    for source in tables.keys() & LOG_KEYS.keys():
+        keys = list(LOG_KEYS[source].values())
+        sizes = tables[source].withColumnsRenamed(LOG_KEYS[source]).groupBy(*keys).count()
+        wanted = feeds.log.select("run_date", *keys).distinct()
+        counts = counts.union(wanted.join(sizes, keys).select("run_date", "count"))
+    return dict(counts.groupBy("run_date").sum("count").collect())
+
+
 @query
 def weekly_scheduled_reports(
     spark: SparkSession,
@@ -59,7 +79,9 @@ def weekly_scheduled_reports(
     output_dir: str | None = None,
     clock: Clock = END_OF_TIME,
     repeat: date | None = None,
+    look_back_days: int = DEFAULT_DAYS,
+    parameters: ReportParameters = DEFAULT_PARAMETERS,
 ) -> DataFrame:
     """Catch up the weekly schedule, or `repeat` one of its runs, and return the report of every run so far."""
-    output_dir = output_dir or new_folder(spark, "schedule")
-    return run_schedule(Feeds.read(spark, data_dir), output_dir, clock.now, [repeat] if repeat else []).read()
+    feeds, output_dir = Feeds.read(spark, data_dir), output_dir or new_folder(spark, "schedule")
+    return run_schedule(feeds, output_dir, clock.now, [repeat] if repeat else [], look_back_days, parameters).read()

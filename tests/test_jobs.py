@@ -6,12 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from querytoll.jobs.archive import archive_feed, archive_feeds, read_archive
-from querytoll.jobs.daily_summary import update_daily_summary
+from querytoll.jobs.archive import archive_feed, archive_feeds, archived_report, monitoring_archive
 from querytoll.jobs.history import backfill_history, update_history
-from querytoll.jobs.ingest import ingest_dumps
+from querytoll.jobs.ingest import export_ingest, ingest_dumps
+from querytoll.jobs.loads import FeedFiles
 from querytoll.jobs.report_batch import run_saved_reports
-from querytoll.jobs.report_run import run_printed_report, run_report
+from querytoll.jobs.report_run import expensive_statement_report, run_printed_report, run_report
 from querytoll.jobs.requests import requested_report_runs
 from querytoll.jobs.schedule import run_schedule
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, ReportParameters
@@ -30,23 +30,26 @@ def stored(spark, folder: Path, *columns: str) -> list[tuple]:
     return rows_of(StoredTable(spark, str(folder)).read(), *columns)
 
 
-@pytest.mark.parametrize(("run", "folder"), [(run_report, "report"), (run_printed_report, "printed")])
-def test_a_report_replaces_the_last_unless_it_fails_and_every_run_is_logged(spark, tmp_path, run, folder):
+@pytest.mark.parametrize(
+    ("run", "folder", "kind"), [(run_report, "report", "parquet"), (run_printed_report, "printed", "csv")]
+)
+def test_any_reader_finds_just_the_last_good_report_and_every_run_is_logged(spark, tmp_path, run, folder, kind):
     def report_of(host, parameters=DEFAULT_PARAMETERS):
         return run(feeds_of(spark, [logged(host=host)]), parameters, DEFAULT_CLOCK, str(tmp_path))
 
     report_of("first")
-    kind = type(report_of("second"))
+    report_of("second")
     with stopped_before_publishing(folder):
         report_of("third")
     with pytest.raises(ValueError, match="begin_time"):
         report_of("fourth", ReportParameters(begin_time="yesterday"))
 
-    assert rows_of(kind(spark, str(tmp_path / folder)).read(), "host") == [("second",)]
+    assert [row[1] for row in spark.read.load(str(tmp_path / folder), kind).collect()] == ["second"]
+    assert {path.name for path in tmp_path.iterdir()} == {folder, "logs", "superseded"}
     logs = [path.read_text() for path in sorted(tmp_path.glob("logs/*.log"))]
-    assert ["ERROR" in log for log in logs] == [False, False, True, True]
+    assert ["\nError::" in log for log in logs] == [False, False, True, True]
     assert "window 2024-04-03 00:00:00 through 2024-04-05 00:00:00" in logs[0]
-    assert re.findall(r"WARNING (\w+) has no rows", logs[0]) == ["network_io", "location_stats"]
+    assert re.findall(r"Warning:: \S+ (\w+) has no rows", logs[0]) == ["network_io", "location_stats"]
 
 
 def test_the_batch_lists_bad_definitions_and_replaces_its_last_run(spark, tmp_path):
@@ -91,6 +94,23 @@ def test_each_call_gets_one_log_and_notice_even_after_a_stop(spark, tmp_path):
     assert rows_of(printed.read(), "request_id", "host") == [(1, "db1")]
     notices = stored(spark, tmp_path / "outbox", "request_id", "report_path")
     assert notices == [(0, None), (1, *printed.paths([1])), (2, *printed.paths([2]))]
+    assert stored(spark, tmp_path / "outbox", "request_id", "lines") == logs[:3]
+
+
+def test_calls_take_a_look_back_and_report_parameters(spark, tmp_path):
+    data_dir = add_files(
+        tmp_path / "data",
+        statement_log=[logged(at(days=-days)) for days in (1, 6, 8)],
+        network_io=[],
+        location_stats=[],
+        system_hosts=[("db1", "UP", "UTC")],
+        database_status=[("UP", NOON, "YES")],
+        run_requests=[(1, NOON, ["UP", "x"])],
+    )
+    runs = requested_report_runs(spark, data_dir, look_back_days=7, parameters=ReportParameters(aggregate_by="HASH"))
+    assert rows_of(runs, "report_rows", "executions") == [(1, 2)]
+    with pytest.raises(ValueError, match="takes a look-back"):
+        requested_report_runs(spark, data_dir, parameters=ReportParameters(begin_time="MIN"))
 
 
 def test_the_schedule_does_only_due_and_unfinished_runs_and_repeats_one_alone(spark, tmp_path):
@@ -102,11 +122,30 @@ def test_the_schedule_does_only_due_and_unfinished_runs_and_repeats_one_alone(sp
         run_schedule(feeds, output_dir, runs_per_commit=1)
     first = StoredTable(spark, f"{output_dir}/reports").paths()
     resumed = run_schedule(feeds, output_dir, now=datetime(2024, 3, 25, 1, 59))
-    assert resumed.progress["finished_runs"] == ["2024-03-11", "2024-03-18"]
+    assert list(resumed.progress["runs"]) == ["2024-03-11", "2024-03-18"]
 
-    repeated = run_schedule(feeds_of(spark, log * 2), output_dir, repeat=[mondays[1]])
-    assert rows_of(repeated.read(), "run_date", "executions") == list(zip(mondays, [1, 2, 2]))
+    repeated = run_schedule(feeds, output_dir, repeat=[mondays[1]])
+    assert rows_of(repeated.read(), "run_date", "executions") == list(zip(mondays, [1, 1, 1]))
     assert repeated.paths(mondays[:1]) == first
+    assert repeated.paths(mondays[1:2]) != resumed.paths(mondays[1:2])
+
+
+def test_a_schedule_that_gets_late_rows_of_any_feed_equals_a_fresh_one(spark, tmp_path):
+    log = [logged(datetime(2024, 3, day), network_message_id=day, statement_execution_id=day) for day in (2, 9, 16, 23)]
+    untouched = run_schedule(feeds_of(spark, log), str(tmp_path)).paths(["2024-03-04"])
+    complete = feeds_of(spark, [*log, logged(datetime(2024, 3, 10))], [timing(16)], [sample(23, "a", 1, 5)])
+
+    caught_up = run_schedule(complete, str(tmp_path))
+    assert rows_of(caught_up.read()) == rows_of(run_schedule(complete, str(tmp_path / "fresh")).read())
+    assert caught_up.paths(["2024-03-04"]) == untouched
+
+
+def test_a_longer_look_back_closes_the_gap_and_may_overlap(spark, tmp_path):
+    feeds = feeds_of(spark, [logged(datetime(2024, 3, day)) for day in (10, 11, 13)])
+    for days, executions in [(2, [2]), (7, [2, 2]), (8, [2, 3])]:
+        by_hash = ReportParameters(aggregate_by="HASH")
+        reports = run_schedule(feeds, str(tmp_path), look_back_days=days, parameters=by_hash)
+        assert [count for _, count in rows_of(reports.read(), "run_date", "executions")] == executions
 
 
 def test_the_archive_quarantines_with_a_reason_and_a_rerun_replaces_only_its_dates(spark, tmp_path):
@@ -119,10 +158,36 @@ def test_the_archive_quarantines_with_a_reason_and_a_rerun_replaces_only_its_dat
     corrected = archive_feed("statement_log", log_of(spark, logged(host="corrected")), str(tmp_path))
     assert rows_of(corrected) == [("statement_log", WEDNESDAY, 1, 0)]
     assert stored(spark, quarantine, "log_date") == [(THURSDAY,)]
-    archived = rows_of(read_archive(spark, str(tmp_path)).log, *TABLES["statement_log"])
+    archived = stored(spark, tmp_path / "archive" / "statement_log", *TABLES["statement_log"])
     assert_same_rows(archived, [row.values() for row in (logged(host="corrected"), kept, kept)])
 
 
+def test_the_archived_report_equals_the_main_one_with_quarantined_and_new_rows(spark, tmp_path):
+    log = [logged(), logged(duration_microsec=-1, host="db2")]
+    first = {"statement_log": log, "network_io": [], "location_stats": []}
+    later = {"statement_log": [logged(collected_at=at(hours=-1))], "network_io": [timing(0, collected_at=at(weeks=9))]}
+    data_dir = add_files(tmp_path / "data", **first)
+    monitoring_archive(spark, data_dir, str(tmp_path))
+    for delivery in ({}, later, first):
+        add_files(tmp_path / "data", **delivery)
+        archived = archived_report(spark, data_dir, str(tmp_path))
+        assert rows_of(archived) == rows_of(expensive_statement_report(spark, data_dir))
+
+
+def test_dumps_of_one_name_both_load_and_a_grown_one_adds_just_its_new_lines(spark, tmp_path):
+    def ingest(folder, *hosts):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "dump.txt").write_text("".join(f"{dump_line(logged(host=host))}\n" for host in hosts))
+        return rows_of(export_ingest(spark, "unused", str(tmp_path), str(tmp_path / folder)), "host", "line_id")
+
+    first = ingest("one folder", "a", "a")
+    ingest("other", "b")
+    grown = ingest("one folder", "a", "a", "c")
+    assert [host for host, _ in grown] == ["a", "a", "b", "c"]
+    assert len({line_id for _, line_id in grown}) == 4
+    assert grown[:2] == first
+
+
 def test_a_dump_is_loaded_only_once(spark, tmp_path):
     line = dump_line(logged())
     first = [(1, "a.txt", line), (2, "a.txt", line), (3, "a.txt", "2 rows selected")]
@@ -136,57 +201,16 @@ def test_a_dump_is_loaded_only_once(spark, tmp_path):
     assert rows_of(quarantine.read()) == [(3, "a.txt", "2 rows selected", "too few fields")]
 
 
-# One entry collected on three days, and another that only the last load brings.
-LOADS = [
-    [logged(host=None, duration_microsec=9), logged(host=None, duration_microsec=9)],
-    [logged(host=None, duration_microsec=8, collected_at=at(days=1))],
-    [
-        logged(host=None, duration_microsec=3, collected_at=at(days=2), parameters="latest and longest"),
-        logged(host=None, duration_microsec=2, collected_at=at(days=2), error_code=1),
-        logged(at(days=1), collected_at=at(days=2)),
-    ],
-]
-
-
-@pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 0, 2, 1)])
-def test_the_history_depends_on_neither_order_nor_repeats_of_loads(spark, tmp_path, order):
-    for load in order:
-        history = update_history(log_of(spark, *LOADS[load]), str(tmp_path))
-    assert rows_of(history.read(), "start_time", "copies", "first_collected", "collected_at", "parameters") == [
-        (NOON, 5, at(minutes=5), at(days=2), "latest and longest"),
-        (at(days=1), 1, at(days=2), at(days=2), ""),
-    ]
-
-
-def test_the_daily_summary_resumes_after_its_last_load_and_leaves_other_dates_alone(spark, tmp_path):
-    log = log_of(spark, logged(at(days=-1)), *(row for load in LOADS for row in load))
-    with stopped_before_publishing("summary", after=2):
-        update_daily_summary(log, str(tmp_path), loads_per_commit=1)
-    interrupted = StoredTable(spark, str(tmp_path / "summary"))
-    assert list(interrupted.progress["loads"]) == ["2024-04-02", "2024-04-03"]
-
-    update_daily_summary(log, str(tmp_path), loads_per_commit=1)
-    summary = update_daily_summary(log, str(tmp_path))
-    assert rows_of(summary) == rows_of(update_daily_summary(log, str(tmp_path / "in one pass")))
-    assert StoredTable(spark, str(tmp_path / "summary")).paths(["2024-04-02"]) == interrupted.paths(["2024-04-02"])
-
-
-def test_a_day_that_was_loaded_before_it_was_over_is_topped_up(spark, tmp_path):
-    update_daily_summary(log_of(spark, logged()), str(tmp_path))
-    later_poll = logged(collected_at=at(minutes=5, microseconds=1))
-    assert rows_of(update_daily_summary(log_of(spark, logged(), later_poll), str(tmp_path)), "executions") == [(2,)]
-
-
 def test_a_backfill_adds_missing_entries_once_and_gives_way_to_the_log(spark, tmp_path):
     known, missing = logged(host=None), logged(connection_id=2)
     texts = [dump_line({**known, "parameters": "dumped"}), dump_line(missing), dump_line(missing), "cut"]
     lines = frame(spark, "statement_export", [(number, "a.txt", text) for number, text in enumerate(texts)])
-    update_history(log_of(spark, known), str(tmp_path))
+    update_history(FeedFiles(spark, add_files(tmp_path / "data", statement_log=[known])), str(tmp_path))
 
     assert rows_of(backfill_history(lines, str(tmp_path))) == [(WEDNESDAY, 1, 1, 1, 2)]
     assert rows_of(backfill_history(lines, str(tmp_path))) == [(WEDNESDAY, 2, 0, 2, 2)]
     assert stored(spark, tmp_path / "quarantine", "raw_line") == [("cut",)]
 
     late = {**missing, "parameters": "logged", "collected_at": at(days=3)}
-    history = update_history(log_of(spark, late), str(tmp_path))
+    history = update_history(FeedFiles(spark, add_files(tmp_path / "data", statement_log=[late])), str(tmp_path))
     assert rows_of(history.read(), "connection_id", "parameters", "copies") == [(1, "", 1), (2, "logged", 1)]

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from querytoll.operators.sizing import SAMPLED_SHARE, is_small, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
+# A block of this many rows fits into a task's memory, even where that can't spill.
+BLOCK_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,15 @@ class TimeBlocks:
     borders: Sequence[float]
 
     @classmethod
-    def of(cls, rows: DataFrame, time: Column) -> Self:
-        """Place the borders at quantiles of a sample of `rows`, so that a burst is cut into many blocks."""
+    def of(cls, rows: DataFrame, time: Column, block_rows: int = BLOCK_ROWS) -> Self:
+        """Place the borders at quantiles of a sample of `rows`, so that a burst is cut into many blocks.
+
+        There are enough blocks to keep all tasks busy, and more if a block would otherwise exceed `block_rows`.
+        """
         if is_small(rows):
             return cls([])
-        blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        for_all_tasks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        blocks = max(for_all_tasks, math.ceil(rows.count() / block_rows))
         times = rows.select(time.alias("time")).sample(SAMPLED_SHARE, seed=0)
         borders = times.approxQuantile("time", [block / blocks for block in range(1, blocks)], 0.25 / blocks)
         return cls(sorted(set(borders)))

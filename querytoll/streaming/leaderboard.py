@@ -15,6 +15,8 @@ from querytoll.sources.schemas import STATEMENT_VIEW
 from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.streaming.running import CATCH_UP, Pace, has_batch, read_stream, update_table, wait_for
 
+_BUCKET = "int(pmod(xxhash64(statement_hash), 16)) AS bucket"
+
 
 def _entries(log: DataFrame) -> DataFrame:
     """What the list needs of each row, and a fingerprint of all that the database said in it."""
@@ -30,30 +32,45 @@ def _unseen(entries: DataFrame, seen: StoredTable) -> DataFrame:
     return entries.join(seen.read(distinct_values(entries, "log_date")), list(FINGERPRINT), "left_anti")
 
 
-def _add_up(entries: DataFrame, totals: StoredTable) -> DataFrame:
-    added = entries.selectExpr("statement_hash", "1L AS executions", "double(cpu_us)", "start_time AS last_start")
-    statements = totals.plus(added).groupBy("statement_hash")
+def _add_up(parts: DataFrame) -> DataFrame:
+    statements = parts.groupBy("bucket", "statement_hash")
     return statements.agg(*sums("executions", "cpu_us"), F.expr("max(last_start) AS last_start"))
 
 
+def _gains(entries: DataFrame) -> DataFrame:
+    figures = ("1L AS executions", "double(cpu_us)", "start_time AS last_start")
+    return _add_up(entries.selectExpr(_BUCKET, "statement_hash", *figures))
+
+
+def _contenders(totals: StoredTable, leaders: StoredTable) -> DataFrame:
+    """Totals only rise, so the new leaders are among the old ones and the statements that have just gained."""
+    if not leaders.exists:
+        return totals.read()
+    names = totals.read_last_write().select("statement_hash").union(leaders.read().select("statement_hash"))
+    parts = totals.read(distinct_values(names.selectExpr(_BUCKET), "bucket"))
+    return _add_up(parts.join(names, "statement_hash", "left_semi"))
+
+
 def start_leaderboard(log: DataFrame, output_dir: str, rows: int = 20, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Refresh the `rows` leaders in `leaders/` with every batch.
 
-    `entries/` remembers every entry and `totals/` every statement. Each table records the batch that it holds,
-    so a stop between two of them is made good by the next start.
+    `entries/` remembers every entry. A batch appends its statements' gains to `totals/`, of which one bucket at a
+    time is added up. Each table records the batch that it holds, so a stop between two is made good by the next start.
     """
     spark = log.sparkSession
     seen = StoredTable(spark, f"{output_dir}/entries", "log_date")
-    totals, leaders = StoredTable(spark, f"{output_dir}/totals"), StoredTable(spark, f"{output_dir}/leaders")
+    totals, leaders = StoredTable(spark, f"{output_dir}/totals", "bucket"), StoredTable(spark, f"{output_dir}/leaders")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(seen, batch_id):
             seen.append(_unseen(batch, seen), batch=batch_id)
         if not has_batch(totals, batch_id):
-            totals.replace(_add_up(seen.read_last_write(), totals), batch=batch_id)
-        best = number_rows(totals.read(), [F.desc("cpu_us"), "statement_hash"], limit=rows)
+            totals.append(_gains(seen.read_last_write()), merge=_add_up, batch=batch_id)
+        is_longer = rows > leaders.progress.get("places", rows)
+        contenders = _add_up(totals.read()) if is_longer else _contenders(totals, leaders)
+        best = number_rows(contenders, [F.desc("cpu_us"), "statement_hash"], limit=rows)
         shown = best.select("row_num", "statement_hash", "executions", in_ms("cpu_us"), "last_start")
-        leaders.replace(shown, batch=batch_id)
+        leaders.replace(shown, batch=batch_id, places=rows)
 
     return update_table(_entries(log), leaders, refresh, pace)
 

@@ -1,18 +1,20 @@
 """One alert per user and day, raised by the poll that takes the user's elapsed time to a quota.
 
-Rows must arrive in the order of their `collected_at` from batch to batch, with all rows of one poll in one batch;
-inside a batch any order will do.
+Rows should arrive in the order of their `collected_at` from batch to batch; inside a batch any order will do. A poll
+may be split over batches, so the latest one is held back until a later one shows that it is complete.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from querytoll.catalog import query
-from querytoll.functions.clock import SECOND_US, log_date
-from querytoll.functions.counters import elapsed_us, executions, in_ms
+from querytoll.functions.clock import SECOND_US, log_date, microseconds
+from querytoll.functions.counters import elapsed_us, executions, in_ms, sums
 from querytoll.functions.operations import is_timed
-from querytoll.operators.lineage import new_folder
+from querytoll.operators.lineage import materialise, new_folder
 from querytoll.sources.stored import StoredTable
 from querytoll.streaming.running import (
     CATCH_UP,
@@ -27,6 +29,7 @@ from querytoll.streaming.running import (
 DAILY_QUOTA_S = 300
 
 _ACCOUNT = ("app_user", "log_date")
+_POLL = (*_ACCOUNT, "collected_at")
 
 
 def _advance(steps: DataFrame, quota_us: int) -> DataFrame:
@@ -46,26 +49,58 @@ def _advance(steps: DataFrame, quota_us: int) -> DataFrame:
     return steps.withColumns(running).where(is_kept).select(steps.columns)
 
 
+def _alerts_of(accounts: DataFrame, quota_us: int) -> DataFrame:
+    reached = accounts.where(F.col("elapsed_us") >= quota_us)
+    return reached.select(*_ACCOUNT, F.col("collected_at").alias("alert_at"), "executions", in_ms("elapsed_us"))
+
+
+class _Tables(NamedTuple):
+    """The stream's tables, in the order in which a batch writes them."""
+
+    usage: StoredTable
+    alerts: StoredTable
+    open_poll: StoredTable
+
+    @classmethod
+    def of(cls, spark: SparkSession, output_dir: str) -> Self:
+        by_date = (StoredTable(spark, f"{output_dir}/{name}", "log_date") for name in ("usage", "alerts"))
+        return cls(*by_date, StoredTable(spark, f"{output_dir}/open_poll"))
+
+    def charged(self, polls: DataFrame, batch_id: int, quota_us: int) -> DataFrame:
+        """The accounts on the dates of `polls` with these added; those that have moved carry `batch_id`."""
+        steps = polls.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        return _advance(with_stored_dates(steps, self.usage), quota_us)
+
+
 def start_quota_alerts(
     log: DataFrame, output_dir: str, quota_s: int = DAILY_QUOTA_S, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep each account's running total in `usage/`, and append to `alerts/` when one reaches `quota_s`."""
-    usage = StoredTable(log.sparkSession, f"{output_dir}/usage", "log_date")
-    alerts = StoredTable(log.sparkSession, f"{output_dir}/alerts")
-    quota_us = quota_s * SECOND_US
+    """Keep each account's total in `usage/`, and append to `alerts/` when a complete poll takes it to `quota_s`."""
+    tables, quota_us = _Tables.of(log.sparkSession, output_dir), quota_s * SECOND_US
+    usage, alerts, open_poll = tables
 
     def charge(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy(*_POLL).agg(executions(), elapsed_us())
+        polls = materialise(open_poll.plus(arrived).groupBy(*_POLL).agg(*sums("executions", "elapsed_us")))
+        polled_at = microseconds("collected_at")
+        is_open = polled_at == polls.agg(F.max(polled_at)).first()[0]
         if not has_batch(usage, batch_id):
-            polls = batch.groupBy(*_ACCOUNT, "collected_at").agg(executions(), elapsed_us())
-            steps = with_stored_dates(polls.withColumn("batch", F.lit(batch_id).cast("bigint")), usage)
-            usage.replace_partitions(_advance(steps, quota_us), batch=batch_id)
-        reached = usage.read_last_write().where(f"batch = {batch_id} AND elapsed_us >= {quota_us}")
-        raised = reached.select(*_ACCOUNT, F.col("collected_at").alias("alert_at"), "executions", in_ms("elapsed_us"))
-        alerts.append(raised, batch=batch_id)
+            usage.replace_partitions(tables.charged(polls.where(~is_open), batch_id, quota_us), batch=batch_id)
+        if not has_batch(alerts, batch_id):
+            alerts.append(_alerts_of(usage.read_last_write().where(f"batch = {batch_id}"), quota_us), batch=batch_id)
+        open_poll.replace(polls.where(is_open), batch=batch_id)
 
     charged = log.where(is_timed()).where("app_user IS NOT NULL")
     rows = charged.select("app_user", log_date(), "collected_at", "duration_microsec")
-    return update_table(rows, alerts, charge, pace)
+    return update_table(rows, open_poll, charge, pace)
+
+
+def read_alerts(spark: SparkSession, output_dir: str, quota_s: int = DAILY_QUOTA_S) -> DataFrame:
+    """Return the stored alerts, and those that the latest poll has raised so far; their figures may still grow."""
+    tables, quota_us = _Tables.of(spark, output_dir), quota_s * SECOND_US
+    next_batch = tables.usage.progress["batch"] + 1
+    pending = tables.charged(tables.open_poll.read(), next_batch, quota_us).where(f"batch = {next_batch}")
+    return tables.alerts.read().unionByName(_alerts_of(pending, quota_us))
 
 
 @query
@@ -79,4 +114,4 @@ def stream_quota_alerts(
     """An alert for each user and day, at the moment that the user's elapsed time reached the daily quota."""
     output_dir = output_dir or new_folder(spark, "quota-alerts")
     wait_for(start_quota_alerts(read_stream(spark, data_dir, "statement_log", pace), output_dir, quota_s, pace))
-    return StoredTable(spark, f"{output_dir}/alerts").read()
+    return read_alerts(spark, output_dir, quota_s)

@@ -1,8 +1,11 @@
 """Sessions of activity on each connection. A late row extends a session, or joins two into one.
 
 Spark's session windows can't be revised once they are emitted, so the sessions are merged into a table instead.
+There they are cut at midnight, so that a row, however late, changes its own date and no other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +14,15 @@ from querytoll.catalog import query
 from querytoll.functions.clock import MINUTE_S, plus_seconds, slice_start
 from querytoll.functions.counters import in_ms, sums
 from querytoll.functions.operations import is_total
-from querytoll.operators.lineage import new_folder
-from querytoll.sources.stored import StoredTable
+from querytoll.operators.lineage import materialise, new_folder
+from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.streaming.running import CATCH_UP, Pace, read_stream, update_table, wait_for
 
 # A longer pause between two starts begins a new session.
 LONGEST_PAUSE_S = 30 * MINUTE_S
 
 _CONNECTION = ("host", "connection_id")
+_DAY = [*_CONNECTION, "log_date"]
 
 
 def _add_up(pieces: GroupedData) -> DataFrame:
@@ -26,7 +30,6 @@ def _add_up(pieces: GroupedData) -> DataFrame:
         F.expr("min(first_start) AS first_start"),
         F.expr("max(last_start) AS last_start"),
         *sums("executions", "elapsed_us", "failures"),
-        F.expr("date(max(last_start)) AS last_date"),
     )
 
 
@@ -34,6 +37,7 @@ def _as_pieces(log: DataFrame) -> DataFrame:
     rows = log.where(is_total()).where("host IS NOT NULL")
     return rows.selectExpr(
         *_CONNECTION,
+        "date(start_time) AS log_date",
         "start_time AS first_start",
         "start_time AS last_start",
         "1L AS executions",
@@ -44,39 +48,51 @@ def _as_pieces(log: DataFrame) -> DataFrame:
 
 def _merge_within_slices(rows: DataFrame, pause_s: int) -> DataFrame:
     """Rows in one slice of `pause_s` always share a session. This leaves the busiest connection one row per slice."""
-    return _add_up(rows.groupBy(*_CONNECTION, slice_start("first_start", pause_s).alias("slice"))).drop("slice")
+    return _add_up(rows.groupBy(*_DAY, slice_start("first_start", pause_s).alias("slice"))).drop("slice")
 
 
-def _merge_across_pauses(pieces: DataFrame, pause_s: int) -> DataFrame:
-    in_order = Window.partitionBy(*_CONNECTION).orderBy("first_start")
+def _merge_across_pauses(pieces: DataFrame, keys: Sequence[str], pause_s: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("first_start")
     reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("follows_pause", F.col("first_start") > plus_seconds(reached, pause_s))
     numbered = marked.withColumn("session", F.count_if("follows_pause").over(in_order))
-    return _add_up(numbered.groupBy(*_CONNECTION, "session")).drop("session")
+    return _add_up(numbered.groupBy(*keys, "session")).drop("session")
 
 
 def stored_sessions(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table of sessions, divided by the date of their last start."""
-    return StoredTable(spark, f"{output_dir}/sessions", "last_date")
+    """The table of sessions, divided by date; one that goes on past midnight has a row on each of its dates."""
+    return StoredTable(spark, f"{output_dir}/sessions", "log_date")
 
 
 def start_sessions(
     log: DataFrame, output_dir: str, pause_s: int = LONGEST_PAUSE_S, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep `sessions/` up to date. Sessions that ended well before a batch's earliest row are left alone."""
+    """Keep `sessions/` up to date. A batch rewrites only its own dates, and merges only its own connections."""
     table = stored_sessions(log.sparkSession, output_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pieces, reachable = _merge_within_slices(batch, pause_s), []
+        pieces = _merge_within_slices(batch, pause_s)
         if table.paths():
-            earliest = batch.select(F.min(plus_seconds("first_start", -pause_s)).cast("date")).first()[0]
-            reachable = [day for day in table.partitions() if earliest and day >= earliest.isoformat()]
-        sessions = _merge_across_pauses(table.plus(pieces, reachable), pause_s)
-        table.replace_partitions(sessions, reachable, batch=batch_id)
+            pieces = materialise(pieces)
+            stored = table.read(distinct_values(pieces, "log_date"))
+            touched, untouched = (stored.join(pieces, _DAY, how) for how in ("left_semi", "left_anti"))
+            sessions = _merge_across_pauses(pieces.unionByName(touched), _DAY, pause_s).unionByName(untouched)
+        else:
+            sessions = _merge_across_pauses(pieces, _DAY, pause_s)
+        table.replace_partitions(sessions, batch=batch_id)
 
     return update_table(_as_pieces(log), table, merge, pace)
 
 
+def read_sessions(spark: SparkSession, output_dir: str, pause_s: int = LONGEST_PAUSE_S) -> DataFrame:
+    """Return the whole sessions. Only the stored rows within a pause of midnight have to be joined up."""
+    before, after = plus_seconds("first_start", -pause_s).cast("date"), plus_seconds("last_start", pause_s).cast("date")
+    rows = stored_sessions(spark, output_dir).read().drop("log_date")
+    overnight = _merge_across_pauses(rows.where(before != after), _CONNECTION, pause_s)
+    sessions = rows.where(before == after).unionByName(overnight)
+    return sessions.select(*_CONNECTION, "first_start", "last_start", "executions", in_ms("elapsed_us"), "failures")
+
+
 @query
 def stream_connection_sessions(
     spark: SparkSession,
@@ -88,5 +104,4 @@ def stream_connection_sessions(
     """Each connection's executions grouped into sessions, which a pause of more than half an hour separates."""
     output_dir = output_dir or new_folder(spark, "sessions")
     wait_for(start_sessions(read_stream(spark, data_dir, "statement_log", pace), output_dir, pause_s, pace))
-    sessions = stored_sessions(spark, output_dir).read()
-    return sessions.select(*_CONNECTION, "first_start", "last_start", "executions", in_ms("elapsed_us"), "failures")
+    return read_sessions(spark, output_dir, pause_s)

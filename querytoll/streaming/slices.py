@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,42 @@ from querytoll.catalog import query
 from querytoll.functions.clock import QUARTER_HOUR_S, slice_start
 from querytoll.operators.joins import ROW_INDEX
 from querytoll.operators.lineage import new_folder
-from querytoll.operators.sizing import measured
+from querytoll.operators.sieves import KeySieve
+from querytoll.operators.timeline import TimeBlocks
 from querytoll.plans.dimensions import TIME, Dimension
 from querytoll.plans.measures import Costing, hot_join_keys
-from querytoll.plans.network import MESSAGE_KEY, keyed_like_log
+from querytoll.plans.network import MESSAGE_KEY, message_totals
 from querytoll.plans.parameters import ReportParameters
-from querytoll.sources.stored import StoredTable
+from querytoll.sources.stored import StoredTable, distinct_values
 from querytoll.sources.tables import read_table, with_row_index
 from querytoll.streaming.running import CATCH_UP, Pace, read_stream, update_table, wait_for, with_stored_dates
 
 HOSTS_BY_QUARTER_HOUR = ReportParameters(aggregate_by="TIME,HOST", time_aggregate_by=f"TS{QUARTER_HOUR_S}")
 
 
-def _timings_of(batch: DataFrame, network: DataFrame) -> DataFrame:
-    """Once the backlog is worked off, a batch has few messages, and only their timings need adding up."""
-    messages = measured(batch.select(*MESSAGE_KEY).distinct())
-    return keyed_like_log(network).join(messages, list(MESSAGE_KEY), "left_semi")
+class _StoredMessages:
+    """The fixed timings added up per message, in `messages/`, divided into blocks of neighbouring connections.
+
+    They are stored when they are first asked for, and again only if a later start finds another number of timings.
+    """
+
+    def __init__(self, network: DataFrame, output_dir: str) -> None:
+        self._network, self._path = network, f"{output_dir}/messages"
+
+    @cached_property
+    def _table(self) -> StoredTable:
+        table, count = StoredTable(self._network.sparkSession, self._path, "block"), self._network.count()
+        if table.progress.get("timings") != count:
+            blocks = TimeBlocks.of(self._network, F.col("connection_id"))
+            totals = blocks.assign(message_totals(self._network), "connection_id")
+            table.replace(totals, timings=count, borders=blocks.borders)
+        return table
+
+    def of(self, batch: DataFrame) -> DataFrame:
+        """Read just the blocks that the batch's connections lie in, and sift out its messages."""
+        placed = TimeBlocks(self._table.progress["borders"]).assign(batch.select("connection_id"), "connection_id")
+        totals = self._table.read(distinct_values(placed, "block")).drop("block")
+        return KeySieve.of(batch, [MESSAGE_KEY]).sift(totals, MESSAGE_KEY)
 
 
 @dataclass(frozen=True)
@@ -47,6 +68,7 @@ class LiveSlices:
     def start(self, log: DataFrame, network: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow the `log` stream, looking its rows up in the fixed table `network`."""
         table, costing = self._table(log.sparkSession), self._costing()
+        messages = _StoredMessages(network, self.output_dir)
         keys = {
             "slice_start": slice_start("start_time", self.parameters.slice_seconds),
             "slice_date": slice_start("start_time", self.parameters.slice_seconds).cast("date"),
@@ -54,7 +76,8 @@ class LiveSlices:
         }
 
         def add(batch: DataFrame, batch_id: int) -> None:
-            timings = _timings_of(batch, network) if table.exists else network
+            # The first batch is the backlog, which needs most of the timings anyway.
+            timings = messages.of(batch) if table.exists else network
             added = costing.merge(costing.per_row(batch, timings, hot_join_keys(batch)), list(keys))
             table.replace_partitions(costing.merge(with_stored_dates(added, table), list(keys)), batch=batch_id)
 

@@ -13,11 +13,12 @@ from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import Feeds
 from querytoll.streaming.bursts import stream_error_bursts
 from querytoll.streaming.closed_hours import stream_closed_hours
+from querytoll.streaming.leaderboard import stream_leaderboard
 from querytoll.streaming.matching import stream_network_match
 from querytoll.streaming.quotas import stream_quota_alerts
-from querytoll.streaming.running import Pace, has_batch, read_stream
-from querytoll.streaming.sessions import stream_connection_sessions
-from querytoll.streaming.slices import LiveSlices
+from querytoll.streaming.running import Pace, has_batch, read_stream, update_table, wait_for
+from querytoll.streaming.sessions import stored_sessions, stream_connection_sessions
+from querytoll.streaming.slices import LiveSlices, stream_time_slices
 from tests.awkward import awkward_tables
 from tests.building import NOON, add_files, at, logged, timing
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -33,8 +34,9 @@ LATE_WRITES = {
     "stream_connection_sessions": "sessions",
     "stream_quota_alerts": "alerts",
 }
-# Both borders lie in the middle of busy hours, so open windows, sessions and totals cross them.
-DELIVERIES = [datetime.min, datetime(2024, 3, 31, 2, 40), at(minutes=10), datetime.max]
+# Both borders lie in the middle of busy hours, so open windows, sessions and totals cross them. A border is a poll
+# and a place in the table, which cuts that poll in two.
+DELIVERIES = [(datetime.min, 0), (datetime(2024, 3, 31, 2, 35), 700), (at(minutes=5), 700), (datetime.max, 0)]
 
 
 @pytest.fixture
@@ -57,7 +59,8 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, name):
 
     for number, (after, through) in enumerate(zip(DELIVERIES, DELIVERIES[1:])):
         for table in streamed:
-            add_files(data_dir, **{table: [row for row in tables[table] if after < row["collected_at"] <= through]})
+            rows = [row for place, row in enumerate(tables[table]) if after < (row["collected_at"], place) <= through]
+            add_files(data_dir, **{table: rows})
         if number == 1 and name in LATE_WRITES:
             with stopped_before_publishing(LATE_WRITES[name]):
                 stream(spark, str(data_dir), str(tmp_path))
@@ -121,6 +124,59 @@ def test_an_alert_is_raised_once_and_later_rows_do_not_change_it(deliver):
     assert rows_of(poll(10)) == rows_of(poll(15)) == [("ann", NOON.date(), at(minutes=10), 4, 4000.0)]
 
 
+def test_a_poll_in_two_batches_counts_together_and_its_alert_is_stored_once_it_is_complete(spark, tmp_path, deliver):
+    whole_poll = [("ann", NOON.date(), at(minutes=5), 2, 2000.0)]
+    assert rows_of(deliver(stream_quota_alerts, [logged()], quota_s=1), "executions") == [(1,)]
+    assert rows_of(deliver(stream_quota_alerts, [logged()], quota_s=1)) == whole_poll
+    next_poll = [logged(app_user="bob", collected_at=at(minutes=10), duration_microsec=1)]
+    assert rows_of(deliver(stream_quota_alerts, next_poll, quota_s=1)) == whole_poll
+    assert rows_of(StoredTable(spark, str(tmp_path / "alerts")).read()) == whole_poll
+
+
+def test_a_late_row_rewrites_only_the_sessions_of_its_own_date(spark, tmp_path, deliver):
+    deliver(stream_connection_sessions, [logged(at(days=day), connection_id=n) for day in range(8) for n in (1, 2)])
+    before = set(stored_sessions(spark, str(tmp_path)).paths())
+    sessions = deliver(stream_connection_sessions, [logged(at(minutes=1), collected_at=at(days=7))])
+    assert rows_of(sessions, "executions") == [(1,)] * 15 + [(2,)]
+    assert len(before - set(stored_sessions(spark, str(tmp_path)).paths())) == 1
+
+
+def test_a_batch_rewrites_no_totals_and_still_promotes_an_outsider(spark, tmp_path, deliver):
+    deliver(stream_leaderboard, [logged(statement_hash=f"h{cpu}", cpu_time=cpu * 1000) for cpu in range(40)], rows=2)
+    before = StoredTable(spark, str(tmp_path / "totals")).paths()
+    leaders = deliver(stream_leaderboard, [logged(statement_hash="h30", cpu_time=20_000)], rows=2)
+    assert rows_of(leaders, "row_num", "statement_hash", "cpu_ms") == [(1, "h30", 50.0), (2, "h39", 39.0)]
+    assert StoredTable(spark, str(tmp_path / "totals")).paths()[:-1] == before
+    assert rows_of(deliver(stream_leaderboard, rows=3), "statement_hash") == [("h30",), ("h38",), ("h39",)]
+
+
+def test_the_storage_of_fifty_batches_stays_bounded(spark, tmp_path):
+    for _ in range(50):
+        data_dir = add_files(tmp_path / "data", statement_log=[logged()])
+    table, pace = StoredTable(spark, str(tmp_path / "counts")), Pace(files_per_batch=1)
+
+    def count(batch, batch_id):
+        sizes = table.plus(batch.selectExpr("1L AS size"))
+        table.replace(sizes.coalesce(1).selectExpr("sum(size) AS size"), batch=batch_id)
+
+    wait_for(update_table(read_stream(spark, data_dir, "statement_log", pace), table, count, pace))
+    assert rows_of(table.read()) == [(50,)]
+    assert len(list(tmp_path.glob("counts/data/*"))) == len(list(tmp_path.glob("counts/versions/*.json"))) == 3
+
+
+def test_a_batch_reads_only_the_stored_timings_of_its_connections(wide_spark, tmp_path):
+    def slices_after(connection):
+        data_dir = add_files(tmp_path / "data", statement_log=[logged(connection_id=connection)])
+        return rows_of(stream_time_slices(wide_spark, data_dir, str(tmp_path)), "srv_per_exec_ms")
+
+    add_files(tmp_path / "data", network_io=[timing(0, 1000 * number, connection_id=number) for number in range(2000)])
+    assert [slices_after(1990), slices_after(1992)] == [[(1990.0,)], [(1991.0,)]]
+    # The block of the lowest connections is deliberately corrupted, so that reading it would fail.
+    (file,) = tmp_path.glob("messages/data/*/block=0/*.parquet")
+    file.write_text("not Parquet")
+    assert slices_after(1994) == [(1992.0,)]
+
+
 def test_live_slices_equal_the_batch_report_for_any_dimensions_and_columns(spark, tmp_path):
     tables, columns = awkward_tables(), ["executions", *MEASURES, "sql_text"]
     grouping = {"aggregate_by": "TIME,HASH,CONN_ID", "time_aggregate_by": "TS7000"}

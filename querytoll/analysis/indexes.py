@@ -1,9 +1,11 @@
 """The table columns that expensive statements look rows up by.
 
-The log holds neither execution plans nor a catalog, so this reads the texts with a few patterns. The result is a
-list to check against the existing indexes, not a promise that a new one will be used.
+The log holds no execution plans, so this reads the texts with a few patterns and checks them against the dictionary
+of columns and indexes. The result is advice, not a promise that a new index will be used.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from querytoll.analysis.texts import cost_per_text
 from querytoll.catalog import query
 from querytoll.functions.counters import elapsed_ms, sums
 from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
-from querytoll.functions.sql_text import bare_code, on_one_line
+from querytoll.functions.sql_text import ascii_upper, bare_code, on_one_line
+from querytoll.operators.joins import salted_lookup
+from querytoll.operators.lineage import materialise
 from querytoll.operators.ordering import number_rows
-from querytoll.sources.tables import read_log
+from querytoll.sources.tables import read_log, read_optional_table
 
 USES = ("equality", "range", "join")
+_COLUMN = ["table_name", "column_name"]
 
 _CLAUSE_WORDS = "SELECT|FROM|JOIN|ON|WHERE|GROUP|HAVING|ORDER|LIMIT|UNION|EXCEPT|INTERSECT|SET|FOR|WITH|WHEN"
 _JOIN_WORDS = "INNER|LEFT|RIGHT|FULL|CROSS|USING"
@@ -23,12 +28,39 @@ _VALUE_WORDS = r"AND|OR|NOT|NULL|TRUE|FALSE|CASE|END|ANY|ALL|SOME|DATE|TIMESTAMP
 _WORD = rf"(?!(?:{_CLAUSE_WORDS}|{_JOIN_WORDS}|{_VALUE_WORDS})\b)[A-Z_]\w*+"
 _NAME = rf"{_WORD}(?:\.\w++)*+"
 
-_SOURCE = rf"{_NAME}(?: (?:AS )?{_WORD})?+"
-_SOURCES = rf"(?<!FOR )\b(?:FROM|JOIN|UPDATE) ({_SOURCE}(?: ?, ?{_SOURCE})*+)"
+# What stands in a query block in place of a subquery.
+_LIFTED = "(?)"
+_SOURCE = rf"(?:{_NAME}|{re.escape(_LIFTED)})(?: (?:AS )?{_WORD})?+"
+_SOURCES = rf"(?<!FOR )\b(?:FROM|JOIN|UPDATE)\b ?({_SOURCE}(?: ?, ?{_SOURCE})*+)"
 _CONDITION = rf"\b(?:WHERE|ON)\b(.*?)(?=\b(?:{_CLAUSE_WORDS})\b|\z)"
-# A subquery that holds no other, and brackets one level deep at most.
-_SUBQUERY = r"\( ?(SELECT\b(?:[^()]++|\((?! ?SELECT\b)[^()]*+\))*+)\)"
-_SUBQUERY_DEPTH = 3
+_QUERY_START = r" ?(?:SELECT|WITH)\b"
+_NAMED_QUERY = rf"(?:\bWITH (?:RECURSIVE )?|, ?)(\w++)(?: ?\([^()]*+\))? ?AS ?\({_QUERY_START}"
+# A stretch without brackets, apart from plain pairs such as a list of values; or else a single bracket.
+_TOKEN = rf"(?:[^()]++|\((?!{_QUERY_START})[^()]*+\))++|\((?:{_QUERY_START})?|\)"
+
+# One pass over the tokens with a stack of the `open` query blocks, each with its number of open `brackets`.
+_BLOCKS = rf"""aggregate(
+    regexp_extract_all(code, r'{_TOKEN}', 0),
+    struct(array(struct('' AS text, 0 AS brackets)) AS open, CAST(array() AS ARRAY<STRING>) AS closed),
+    (state, token) -> CASE
+        WHEN token RLIKE r'^\({_QUERY_START}'
+            THEN struct(
+                array_prepend(state.open, struct(substr(token, 2) AS text, 0 AS brackets)) AS open,
+                state.closed)
+        WHEN token = ')' AND state.open[0].brackets = 0 AND size(state.open) > 1
+            THEN struct(
+                array_prepend(
+                    slice(state.open, 3, size(state.open)),
+                    struct(state.open[1].text || '{_LIFTED}' AS text, state.open[1].brackets)) AS open,
+                array_append(state.closed, state.open[0].text) AS closed)
+        ELSE struct(
+            array_prepend(
+                slice(state.open, 2, size(state.open)),
+                struct(state.open[0].text || token AS text,
+                       state.open[0].brackets + int(token = '(') - int(token = ')') AS brackets)) AS open,
+            state.closed)
+        END,
+    state -> concat(state.closed, state.open.text))"""
 
 # An index helps only if the column stands alone on its side: inside no function, part of no sum, and not negated.
 _LEFT = rf"(?:\A|\bAND|\bOR)[ (]++({_NAME})"
@@ -40,7 +72,7 @@ _USE_PATTERNS = (
     ("join", rf"{_LEFT} ?= ?{_RIGHT}", 2),
 )
 
-# A qualified column belongs to the source with that alias or name, and a bare one to the only source there is.
+# A qualified column may belong to the source with that alias or name, and a bare one to any source.
 _OWNERS = """array_distinct(transform(
     filter(sources, source -> qualifier IN ('', element_at(source, -1), substring_index(source[0], '.', -1))),
     source -> source[0]))"""
@@ -51,62 +83,85 @@ def _found(text: str, pattern: str, group: int = 1) -> Column:
 
 
 def _query_blocks(texts: DataFrame) -> DataFrame:
-    """One row per subquery, side of a union and remaining statement, as `block`; each names its own tables."""
-    rows = texts.withColumns({"rest": on_one_line(bare_code("statement_string")), "inner": F.array()})
-    for _ in range(_SUBQUERY_DEPTH):
-        lifted = F.concat("inner", _found("rest", _SUBQUERY))
-        rows = rows.withColumns({"inner": lifted, "rest": F.regexp_replace("rest", _SUBQUERY, "(?)")})
-    blocks = F.split(F.concat_ws(" UNION ", "rest", "inner"), r"\b(?:UNION|EXCEPT|INTERSECT)\b")
-    return rows.withColumn("block", F.explode(blocks)).drop("statement_string", "rest", "inner")
+    """One row per subquery at any depth, side of a union and remaining statement, as `block`.
+
+    Each names its own sources, of which those in `no_tables` are subqueries.
+    """
+    blocks = F.split(F.concat_ws(" UNION ", F.expr(_BLOCKS)), r"\b(?:UNION|EXCEPT|INTERSECT)\b")
+    return (
+        texts.withColumn("code", on_one_line(bare_code("statement_string")))
+        .withColumn("no_tables", F.array_append(_found("code", _NAMED_QUERY), _LIFTED))
+        .withColumn("block", F.explode(blocks))
+        .drop("statement_string", "code")
+    )
 
 
-def compared_columns(texts: DataFrame) -> DataFrame:
+def _as_in_code(rows: DataFrame) -> DataFrame:
+    """The distinct `table_name` and `column_name` of a dictionary, in upper case and without quotes."""
+    names = (ascii_upper(F.translate(name, '"', "")).alias(name) for name in _COLUMN)
+    return rows.select(*names).distinct()
+
+
+def compared_columns(texts: DataFrame, table_columns: DataFrame) -> DataFrame:
     """Replace `statement_string` by one row per `table_name`, `column_name` and `use` in its conditions.
 
-    A column whose table can't be told from the text alone is left out.
+    A column that could belong to several sources goes to the only one that has it according to `table_columns`, and
+    is left out if there is no such one.
     """
     sources = F.split(F.array_join(_found("block", _SOURCES), ","), " ?, ?")
     uses = (
         F.struct(F.lit(use).alias("use"), F.array_distinct(_found("condition", pattern, group)).alias("names"))
         for use, pattern, group in _USE_PATTERNS
     )
-    return (
+    carried = texts.drop("statement_string").columns
+    mentions = materialise(
         _query_blocks(texts)
         .withColumn("sources", F.transform(sources, lambda source: F.split(source, " ")))
         .withColumn("condition", F.explode(_found("block", _CONDITION)))
         .select("*", F.inline(F.array(*uses)))
         .withColumn("name", F.explode("names"))
         .withColumn("qualifier", F.regexp_extract("name", r"(.*)\.", 1))
-        .withColumn("owners", F.expr(_OWNERS))
-        .where("size(owners) = 1 AND get(owners, 0) != ''")
-        .withColumns({"table_name": F.get("owners", 0), "column_name": F.substring_index("name", ".", -1)})
-        .select(*texts.drop("statement_string").columns, "table_name", "column_name", "use")
+        .withColumns({"owners": F.expr(_OWNERS), "column_name": F.substring_index("name", ".", -1)})
+        .withColumn("table_name", F.explode(F.array_except("owners", "no_tables")))
+        .where("table_name != ''")
+        .select(*carried, *_COLUMN, "use", "owners")
+    )
+    placed = (
+        salted_lookup(mentions.where("size(owners) > 1"), _as_in_code(table_columns), _COLUMN, carried[-1], "inner")
+        .groupBy(*carried, "column_name", "use", "owners")
+        .agg(F.expr("if(min(table_name) = max(table_name), min(table_name), NULL) AS table_name"))
+        .where("table_name IS NOT NULL")
     )
+    return mentions.where("size(owners) = 1").unionByName(placed).drop("owners")
 
 
-def rank_index_candidates(log: DataFrame) -> DataFrame:
-    """Rank table columns by the elapsed time of the executions that compare them.
+def rank_index_candidates(log: DataFrame, table_columns: DataFrame, table_indexes: DataFrame) -> DataFrame:
+    """Rank table columns by the elapsed time of the executions that compare them, those without an index first.
 
     An execution counts once for each column it compares. `equality_ms`, `range_ms` and `join_ms` tell how; columns
-    compared for equality belong at the front of an index.
+    compared for equality belong at the front of an index. A column is `indexed` if an index begins with it.
     """
     texts = cost_per_text(log).withColumns(fingerprint(["statement_string"]))
+    leading = _as_in_code(table_indexes.withColumn("column_name", F.get("column_names", 0)))
     columns = (
-        compared_columns(texts)
-        .groupBy("table_name", "column_name", *FINGERPRINT, "statement_hash", "executions", "elapsed_us")
+        compared_columns(texts, table_columns)
+        .groupBy(*_COLUMN, *FINGERPRINT, "statement_hash", "executions", "elapsed_us")
         .agg(*(F.expr(f"any(use = '{use}') AS in_{use}") for use in USES))
-        .groupBy("table_name", "column_name")
+        .groupBy(*_COLUMN)
         .agg(
             F.expr("count(DISTINCT statement_hash) AS statements"),
             *sums("executions"),
             elapsed_ms("elapsed_us"),
             *(elapsed_ms(f"if(in_{use}, elapsed_us, 0)").alias(f"{use}_ms") for use in USES),
         )
+        .join(leading.withColumn("indexed", F.lit(True)), _COLUMN, "left")
+        .fillna(False)
     )
-    return number_rows(columns, [F.desc("elapsed_ms"), "table_name", "column_name"])
+    return number_rows(columns, ["indexed", F.desc("elapsed_ms"), *_COLUMN])
 
 
 @query
 def index_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns worth indexing: those in the filters and join conditions of the costliest statements first."""
-    return rank_index_candidates(read_log(spark, data_dir))
+    dictionary = (read_optional_table(spark, data_dir, table) for table in ("table_columns", "table_indexes"))
+    return rank_index_candidates(read_log(spark, data_dir), *dictionary)

@@ -1,6 +1,6 @@
 """Why the latest days took more time than the days before.
 
-A cause is a set of executions named by up to three of host, user, program, statement and bind values. Causes are
+A cause is a set of executions named by a few of host, user, program, statement and bind values. Causes are
 scored by how unlikely their new cost is given their old one, which prefers a small set that grew tenfold to the
 large set around it that grew by the same amount. The best is taken, its executions are set aside, and the rest
 are scored again, so no time is explained twice.
@@ -30,13 +30,8 @@ ATTRIBUTES = {
     "statement_hash": "statement_hash",
     "bind_values": "parameters",
 }
-# Bind values mean something only together with their statement.
-_SHAPES = [
-    shape
-    for size in (1, 2, 3)
-    for shape in combinations(ATTRIBUTES, size)
-    if "bind_values" not in shape or "statement_hash" in shape
-]
+# The `attributes` of the row that holds all executions which no cause does.
+REMAINDER = "remainder"
 # Each further attribute lowers the score by this factor, so it is named only if it narrows the cause down.
 _SIMPLICITY = 0.95
 
@@ -75,13 +70,19 @@ def _merge_light_values(rows: DataFrame, min_us: float) -> DataFrame:
     return rows.groupBy(*kept).agg(*sums(*_COSTS))
 
 
-def _best_cause(cells: DataFrame, min_us: float) -> Row | None:
+def _shapes(max_attributes: int) -> list[tuple[str, ...]]:
+    """The sets of attributes that can name a cause. Bind values mean something only together with their statement."""
+    shapes = (shape for size in range(1, max_attributes + 1) for shape in combinations(ATTRIBUTES, size))
+    return [shape for shape in shapes if "bind_values" not in shape or "statement_hash" in shape]
+
+
+def _best_cause(cells: DataFrame, min_us: float, max_attributes: int) -> Row | None:
     named = sum(F.isnotnull(attribute).cast("int") for attribute in ATTRIBUTES)
     # The log-likelihood ratio of two counts; adding min_us to both keeps it finite for work that is new.
     before, after = F.col("before_us") + min_us, F.col("after_us") + min_us
     score = (after * F.log(after / before) - (after - before)) * F.pow(_SIMPLICITY, named)
     return (
-        cells.groupingSets(_SHAPES, *ATTRIBUTES)
+        cells.groupingSets(_shapes(max_attributes), *ATTRIBUTES)
         .agg(*sums(*_COSTS), F.bit_count(F.grouping_id()).alias("left_out"))
         .where((named + F.col("left_out") == len(ATTRIBUTES)) & (after - before >= min_us))
         .orderBy(score.desc(), *ATTRIBUTES)
@@ -94,25 +95,36 @@ def _belongs_to(cause: dict[str, str | None]) -> Column:
 
 
 def explain_slowdown(
-    log: DataFrame, last_date: date | None = None, days: int = 7, causes: int = 5, min_share: float = 0.002
+    log: DataFrame,
+    last_date: date | None = None,
+    days: int = 7,
+    causes: int = 5,
+    min_share: float = 0.002,
+    max_attributes: int = 3,
 ) -> DataFrame:
     """Compare the `days` through `last_date`, by default the log's last, with as many days before them.
 
-    Returns at most `causes` rows, best first. `attributes` lists the columns that name the cause; the others show
-    `any`. A cause must have risen by `min_share` of the later period's time. `rise_share` is its part of the
-    overall rise, null if there was none; it exceeds 1 where other work got cheaper.
+    Returns at most `causes` rows, best first. `attributes` lists the up to `max_attributes` columns that name the
+    cause; the others show `any`. A cause must have risen by `min_share` of the later period's time. A last row, the
+    `remainder`, holds all other executions, so the rows add up to the whole change. `rise_share` is a row's part of
+    the overall rise, null if there was none; it exceeds 1 where other work got cheaper.
     """
+    if days < 1 or max_attributes < 1 or min_share <= 0:
+        raise ValueError("days, max_attributes and min_share must be positive")
     last_date = last_date or log.where(is_timed()).select(F.max(log_date())).first()[0] or date.max
     rows = _two_periods(log, last_date, days)
     before_us, after_us = rows.agg(*sums("before_us", "after_us")).fillna(0).first()
     min_us = max(min_share * after_us, 1.0)
 
     cells, found = materialise(_merge_light_values(rows, min_us)), []
-    while len(found) < causes and (best := _best_cause(cells, min_us)):
+    while len(found) < causes and (best := _best_cause(cells, min_us, max_attributes)):
         cause = {name: best[name][name] for name in ATTRIBUTES if best[name] is not None}
         shown = (cause.get(name, ANY_VALUE) for name in ATTRIBUTES)
         found.append((len(found) + 1, ",".join(cause), *shown, *(best[cost] for cost in _COSTS)))
         cells = cells.where(~_belongs_to(cause))
+    rest = cells.agg(*sums(*_COSTS)).fillna(0).first()
+    if found or any(rest):
+        found.append((len(found) + 1, REMAINDER, *[ANY_VALUE] * len(ATTRIBUTES), *rest))
 
     rise = F.col("after_us") - F.col("before_us")
     return (
@@ -125,7 +137,13 @@ def explain_slowdown(
 
 @query
 def slowdown_explanation(
-    spark: SparkSession, data_dir: str, last_date: date | None = None, days: int = 7, causes: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    last_date: date | None = None,
+    days: int = 7,
+    causes: int = 5,
+    min_share: float = 0.002,
+    max_attributes: int = 3,
 ) -> DataFrame:
     """The few combinations of host, user, program, statement and bind values behind last week's rise in time."""
-    return explain_slowdown(read_log(spark, data_dir), last_date, days, causes)
+    return explain_slowdown(read_log(spark, data_dir), last_date, days, causes, min_share, max_attributes)

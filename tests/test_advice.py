@@ -6,7 +6,7 @@ import pytest
 
 from querytoll.analysis.indexes import USES, compared_columns, rank_index_candidates
 from querytoll.analysis.slowdowns import ATTRIBUTES, explain_slowdown
-from tests.building import at, log_of, logged
+from tests.building import at, frame, log_of, logged
 from tests.comparing import rows_of
 
 
@@ -23,12 +23,24 @@ def test_compared_columns_are_traced_to_their_tables(spark):
         "select 1 from t where a = 1 union all select 1 from u where b = 1 for update nowait": "T.A= U.B=",
         "insert into t select a from u where b = 1 group by c having d > 1": "U.B=",
         "select 1 from t where a in (" + "1, " * 60_000 + "1) and last = 1": "T.A= T.LAST=",
+        "select 1 from t where a in (select k from u where ((x = 1 or y = 2) and z = 3)) and c = 3": (
+            "T.A= U.X= U.Y= U.Z= T.C="
+        ),
+        "".join(f"select 1 from t{level} where a in (" for level in range(6)) + "1" + ") and b > 1" * 6: (
+            " ".join(f"T{level}.A= T{level}.B<" for level in range(6))
+        ),
+        "with q as (select k from u where b = 1), r (k) as (select 1) select 1 from q, r where q.k = 2": "U.B=",
+        "select 1 from (select k from u where b = 1) x join t on x.k = t.k where unclear = 1": "U.B= T.K&",
+        "select 1 from s.a, b where only_in_a = 1 and in_both = 2": "S.A.ONLY_IN_A=",
+        "select 1 from t where a = 1) and b in (select k from u where cut = 1": "T.A= T.B= U.CUT=",
         "call p(1) where a = 1": "",
         None: "",
     }
     texts = spark.createDataFrame(list(enumerate(uses)), "number int, statement_string string")
     found, signs = [set() for _ in uses], dict(zip(USES, "=<&", strict=True))
-    for number, table, column, use in rows_of(compared_columns(texts)):
+    columns = [(1, 's."A"', "only_in_a", 1), (2, "S.A", "ONLY_IN_A", 1)]
+    columns += [(3, "S.A", "IN_BOTH", 2), (4, "B", "IN_BOTH", 1)]
+    for number, table, column, use in rows_of(compared_columns(texts, frame(spark, "table_columns", columns))):
         found[number].add(f"{table}.{column}{signs[use]}")
     assert found == [set(expected.split()) for expected in uses.values()]
 
@@ -43,10 +55,13 @@ def test_index_candidates_rank_by_the_time_of_their_executions(spark):
         logged(statement_hash=None, statement_string="delete from t where b<? and a=?", duration_microsec=5_000_000),
         logged(statement_string=None),
     )
-    assert rows_of(rank_index_candidates(log)) == [
-        ("T", "A", 1, 3, 7000.0, 7000.0, 2000.0, 0.0, 1),
-        ("T", "B", 0, 1, 5000.0, 0.0, 5000.0, 0.0, 2),
+    assert rows_of(rank_index_candidates(log, frame(spark, "table_columns"), frame(spark, "table_indexes"))) == [
+        ("T", "A", 1, 3, 7000.0, 7000.0, 2000.0, 0.0, False, 1),
+        ("T", "B", 0, 1, 5000.0, 0.0, 5000.0, 0.0, False, 2),
     ]
+    indexes = frame(spark, "table_indexes", [(1, "t", "i", ['"a"', "B"]), (2, "T", "j", ["A"]), (3, "T", None, None)])
+    ranked = rank_index_candidates(log, frame(spark, "table_columns"), indexes)
+    assert rows_of(ranked, "row_num", "column_name", "indexed") == [(1, "B", False), (2, "A", True)]
 
 
 def _two_weeks(spark, seconds_now):
@@ -66,9 +81,21 @@ def test_planted_causes_are_named_with_as_few_attributes_as_they_need(spark):
     assert rows_of(causes, "row_num", "attributes", *ATTRIBUTES, "executions_after", "rise_ms") == [
         (1, "statement_hash,bind_values", "any", "any", "any", "h2", "3", 9, 261_000.0),
         (2, "host,app_user", None, "b", "any", "any", "any", 11, 44_000.0),
+        (3, "remainder", "any", "any", "any", "any", "any", 88, 0.0),
     ]
     assert sum(share for (share,) in rows_of(causes, "rise_share")) == pytest.approx(1)
 
 
 def test_nothing_is_blamed_when_nothing_got_slower(spark):
-    assert explain_slowdown(_two_weeks(spark, lambda **_: 0.9)).isEmpty()
+    explained = explain_slowdown(_two_weeks(spark, lambda **_: 0.9))
+    assert rows_of(explained, "attributes", "rise_ms", "rise_share") == [("remainder", -10_800.0, None)]
+
+
+@pytest.mark.parametrize(
+    ("limits", "left_out_ms"), [({"causes": 1}, 24_000), ({"min_share": 0.9}, 108_000), ({"max_attributes": 1}, 0)]
+)
+def test_the_rows_add_up_to_the_whole_rise_whatever_the_limits_leave_out(spark, limits, left_out_ms):
+    log = _two_weeks(spark, lambda host, parameters, **_: 1 + 2 * (host == "db1") + (parameters == "2"))
+    explained = rows_of(explain_slowdown(log, **limits), "row_num", "attributes", "rise_ms")
+    assert sum(rise for _, _, rise in explained) == 108_000
+    assert explained[-1][1:] == ("remainder", left_out_ms)

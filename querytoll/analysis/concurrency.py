@@ -19,6 +19,8 @@ from querytoll.operators.intervals import with_open_intervals
 from querytoll.operators.timeline import TimeBlocks
 from querytoll.sources.tables import read_log
 
+_SLICES_PER_STRETCH = 100_000
+
 
 def execution_spans(log: DataFrame) -> DataFrame:
     """Return each execution once, running from `begin` up to but not including `end`, both in microseconds."""
@@ -81,12 +83,17 @@ def peak_memory_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_over_slices(log: DataFrame, seconds: int = QUARTER_HOUR_S) -> DataFrame:
-    """Charge each execution's time to the slices of `seconds` that it overlaps."""
+    """Charge each execution's time to the slices of `seconds` that it overlaps.
+
+    The slices are listed a stretch at a time, so that a garbage duration of centuries makes no giant array.
+    """
     length = seconds * SECOND_US
+    stretch = length * min(_SLICES_PER_STRETCH, LONGEST_SPAN_S // seconds + 1)
     return (
         execution_spans(log)
         .withColumn("first_slice", microseconds(slice_start(from_microseconds("begin"), seconds)))
-        .selectExpr("*", f"explode(sequence(first_slice, end - 1, {length}L)) AS slice")
+        .selectExpr("*", f"explode(sequence(first_slice, end - 1, {stretch}L)) AS stretch")
+        .selectExpr("*", f"explode(sequence(stretch, least(end, stretch + {stretch}) - 1, {length}L)) AS slice")
         .groupBy("host", from_microseconds("slice").alias("slice_start"))
         .agg(
             F.expr("count(*) AS running_executions"),

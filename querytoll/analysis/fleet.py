@@ -10,6 +10,7 @@ from querytoll.functions.clock import HOUR_S, slice_start
 from querytoll.functions.counters import GIB, cpu_us, elapsed_ms, elapsed_us, executions, in_ms, sums, total
 from querytoll.functions.operations import is_total
 from querytoll.operators.joins import join_windows, lookup
+from querytoll.operators.lineage import materialise
 from querytoll.operators.ordering import number_rows
 from querytoll.plans.locations import EXECUTION_ID, location_peaks
 from querytoll.sources.tables import read_log, read_table
@@ -22,8 +23,8 @@ def _log_and_hosts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def rank_statements_per_system(log: DataFrame, hosts: DataFrame, rows: int = 10) -> DataFrame:
     """Return each system's costliest statements. Rows of unknown hosts form one system with a null id."""
     ran = lookup(log.where(is_total()).where("statement_hash IS NOT NULL"), hosts, ["host"])
-    statements = ran.groupBy("system_id", "statement_hash").agg(executions(), elapsed_us())
-    systems = ran.groupBy(F.col("system_id").alias("system")).agg(total("duration_microsec").alias("system_us"))
+    statements = materialise(ran.groupBy("system_id", "statement_hash").agg(executions(), elapsed_us()))
+    systems = statements.groupBy(F.col("system_id").alias("system")).agg(total("elapsed_us").alias("system_us"))
     return (
         number_rows(statements, [F.desc("elapsed_us"), "statement_hash"], ["system_id"], rows)
         .join(systems, F.expr("system_id <=> system"))
@@ -125,14 +126,18 @@ def roll_up_costs(log: DataFrame, hosts: DataFrame) -> DataFrame:
     """Return the cost of each service, host and system and of everything; `scope` tells subtotals from null keys."""
     costs = (executions(), elapsed_us(), cpu_us())
     statements = log.where(is_total()).groupBy("host", "port", "statement_hash").agg(*costs)
+    # Spark rolls no rows up to no total, so one row that counts for nothing is always there.
+    nothing = log.sparkSession.range(0, 1, 1, 1).selectExpr("0L AS executions")
     return (
         lookup(statements, hosts, ["host"])
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("system_id", "host", "port")
         .agg(
             F.expr("elt(bit_count(grouping_id()) + 1, 'service', 'host', 'system', 'all') AS scope"),
             *sums("executions", "elapsed_us", "cpu_us"),
             F.expr("count(DISTINCT statement_hash) AS statements"),
         )
+        .where("executions > 0 OR scope = 'all'")
         .select("scope", "system_id", "host", "port", "executions", in_ms("elapsed_us"), in_ms("cpu_us"), "statements")
     )
 

@@ -4,4 +4,3 @@ SELECT CASE grouping(system_id, host, port) WHEN 0 THEN 'service' WHEN 1 THEN 'h
        sum(valid_cpu) / 1000 AS cpu_ms, count(DISTINCT statement_hash) AS statements
 FROM ($execution_rows) LEFT JOIN system_hosts USING (host)
 GROUP BY ROLLUP (system_id, host, port)
-HAVING executions > 0

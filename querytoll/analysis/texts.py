@@ -8,7 +8,7 @@ from querytoll.functions.counters import elapsed_ms, elapsed_us, executions, sum
 from querytoll.functions.operations import is_total
 from querytoll.functions.sql_text import literal_family, table_names
 from querytoll.operators.graphs import connected_groups
-from querytoll.operators.joins import lookup
+from querytoll.operators.joins import salted_lookup
 from querytoll.operators.lineage import materialise
 from querytoll.sources.tables import read_log
 
@@ -71,7 +71,8 @@ def group_tables(log: DataFrame) -> DataFrame:
     used_together = materialise(texts.select(table_names("statement_string").alias("names")))
     groups = materialise(connected_groups(used_together.selectExpr("get(names, 0) AS a", "explode(names) AS b")))
     sizes = groups.groupBy("root").count()
-    return lookup(groups, sizes, ["root"]).selectExpr("node AS table_name", "root AS group_name", "count AS group_size")
+    sized = salted_lookup(groups, sizes, ["root"], "node")
+    return sized.selectExpr("node AS table_name", "root AS group_name", "count AS group_size")
 
 
 @query

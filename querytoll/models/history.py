@@ -62,21 +62,21 @@ class HistoryModel:
             .groupBy("level", "group")
             .agg(*sums("executions", "target", "squares"))
         )
-        table = StoredTable(rows.sparkSession, model_dir)
+        table = StoredTable(rows.sparkSession, model_dir, "level")
         table.replace(sums_per_group, guess=guess, borrowed_rows=borrowed_rows)
         return cls(table)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         """Open the model that `fit` stored in `model_dir`."""
-        return cls(StoredTable(spark, model_dir))
+        return cls(StoredTable(spark, model_dir, "level"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `expected` target of each log row and its standard `deviation`.
 
         Each distinct text is reduced to its family and looked up once, not once per row.
         """
-        model, settings = self.table.read(), self.table.progress
+        settings = self.table.progress
         borrowed, guess = settings["borrowed_rows"], float(settings["guess"])
         groups = {f"{level}_group": group for level, group in _groups().items()}
         texts = rows.select(*FEATURES).distinct().withColumns({**fingerprint(FEATURES), **groups}).drop(*FEATURES)
@@ -87,7 +87,8 @@ class HistoryModel:
             for name, own in (("expected", "target"), ("expected_square", "squares"))
         }
         for level, column in zip(_groups(), groups, strict=True):
-            known = model.where(F.col("level") == level).withColumnRenamed("group", column)
+            # Read alone, the few operations are known to be tiny, so the texts aren't shuffled by them.
+            known = self.table.read([level]).withColumnRenamed("group", column)
             estimates = lookup(estimates, known, [column]).withColumns(blend).drop(*known.columns)
 
         deviation = "sqrt(greatest(expected_square - expected * expected, 0)) AS deviation"

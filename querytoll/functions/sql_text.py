@@ -35,6 +35,12 @@ def bare_code(text: Column | str) -> Column:
     return F.translate(F.regexp_replace(text, _LITERAL_OR_COMMENT, " "), ascii_lowercase + '"', ascii_uppercase)
 
 
+def written_table(text: Column | str) -> Column:
+    """Return the first of the `table_names` that follows INTO or UPDATE, or null."""
+    mentions = F.regexp_extract_all(bare_code(text), F.lit(_TABLE), 0)
+    return F.regexp_extract(F.get(F.filter(mentions, lambda mention: mention.rlike("^(INTO|UPDATE)")), 0), _TABLE, 1)
+
+
 def table_names(text: Column | str) -> Column:
     """Return the distinct names that follow FROM, JOIN, INTO or UPDATE anywhere in a statement."""
     return F.array_distinct(F.regexp_extract_all(bare_code(text), F.lit(_TABLE), 1))

@@ -1,4 +1,4 @@
-"""Roots of chains and connected groups, in a number of passes that grows with the logarithm of their length."""
+"""Roots, paths and connected groups, in a number of passes that grows with the logarithm of their length."""
 
 import sys
 from collections.abc import Iterator
@@ -40,6 +40,20 @@ def find_roots(links: DataFrame) -> DataFrame:
             return arrived.drop("arrived")
 
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Return the fewest `links` from each `source` to each other `target` that the directed edges lead to.
+
+    Each pass doubles the length up to which all paths are known, by going on from those of exactly that length.
+    """
+    paths, length = materialise(edges.where("source != target").distinct().selectExpr("*", "1L AS links")), 1
+    while not (longest := paths.where(f"links = {length}").selectExpr("source", "target AS middle")).isEmpty():
+        onward = paths.selectExpr("source AS middle", "target", f"links + {length} AS links")
+        longer = salted_lookup(onward, longest, ["middle"], "target", "inner").drop("middle").where("source != target")
+        paths = materialise(paths.unionByName(longer).groupBy("source", "target").agg(F.min("links").alias("links")))
+        length *= 2
+    return paths
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with `root`, the smallest node connected to it.
 

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime
 from itertools import accumulate as running_sums
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import Row
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from querytoll.functions.counters import sums
 from querytoll.operators.frequent import frequent_values
-from querytoll.operators.graphs import connected_groups, find_roots
+from querytoll.operators.graphs import connected_groups, find_roots, shortest_paths
 from querytoll.operators.intervals import with_open_intervals
 from querytoll.operators.joins import find_hot_keys, join_windows, lookup
 from querytoll.operators.ordering import SMALL_LIMIT, accumulate, number_rows
 from querytoll.operators.quantiles import exact_percentiles
+from querytoll.operators.sieves import KeySieve
 from querytoll.operators.timeline import TimeBlocks, find_runs, with_next
 from tests.building import LARGEST_BIGINT, NOON, at, log_of, logged
 from tests.comparing import assert_same_rows, rows_of
@@ -135,6 +136,34 @@ def test_a_burst_is_cut_into_blocks_like_quiet_times(wide_spark):
     assert max(sizes)[0] < 0.06 * 300_000
 
 
+def test_ten_times_the_rows_leave_the_largest_block_about_the_same(wide_spark):
+    def largest_block(size):
+        rows = wide_spark.range(size).toDF("at")
+        blocks = TimeBlocks.of(rows, F.col("at"), block_rows=20_000)
+        return max(rows_of(blocks.assign(rows, "at").groupBy("block").count(), "count"))[0]
+
+    assert largest_block(8_000_000) < 1.5 * largest_block(800_000)
+
+
+def test_a_sieve_passes_every_wanted_key_and_few_others(wide_spark):
+    rows = wide_spark.range(200_000).selectExpr("id", "string(nullif(id % 3, 0)) AS name")
+    wanted = rows.where("id % 10 = 0")
+    sifted = KeySieve.of(wanted, [["id", "name"], ["name"]]).sift(rows, ["id", "name"])
+    assert wanted.subtract(sifted).isEmpty()
+    assert sifted.count() < 20_100
+
+
+def test_shortest_paths_follow_chains_short_cuts_and_cycles(wide_spark):
+    edges = [*((node, node + 1) for node in range(9)), (2, 6), (2, 6), (9, 7), (4, 4)]
+    expected = {edge: 1 for edge in edges}
+    for middle, source, target in product(range(10), repeat=3):
+        if (source, middle) in expected and (middle, target) in expected:
+            detour = expected[source, middle] + expected[middle, target]
+            expected[source, target] = min(expected.get((source, target), detour), detour)
+    found = shortest_paths(wide_spark.createDataFrame(edges, "source int, target int"))
+    assert_same_rows(rows_of(found), [(*pair, links) for pair, links in expected.items() if pair[0] != pair[1]])
+
+
 @pytest.mark.parametrize("borders", BORDERS, ids=BORDER_IDS)
 def test_open_intervals_are_those_that_comparing_all_pairs_finds(wide_spark, pick, borders):
     begins = {(pick.choice("aaab"), pick.choice([-1, 1, 1, 1, 1, 2, 3]), pick.randrange(100)) for _ in range(400)}

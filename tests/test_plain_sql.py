@@ -12,6 +12,8 @@ from tests.building import add_files
 from tests.comparing import assert_matches_sql
 
 EXACT_QUERIES = [name for name in all_queries() if has_plain_sql(name)]
+# A call for a system is answered by a notice whatever the tables hold.
+ESTIMATES = [name for name in all_queries() if name not in (*EXACT_QUERIES, "system_report_call")]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,6 @@ def test_query_matches_its_plain_sql(comparisons, data_set, name):
     comparisons[data_set, name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in EXACT_QUERIES])
+@pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_and_models_give_no_rows_for_empty_tables(data_sets, name):
     assert all_queries()[name](*data_sets["empty"]).collect() == []

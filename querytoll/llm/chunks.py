@@ -1,7 +1,7 @@
 """Tokenising each distinct word once, for byte-level tokenizers that split their text by `SPLIT_PATTERN`.
 
-No match of that pattern has a space after anything but white space. A text can therefore be cut before each such
-space, and its ids are those of its chunks, end to end. Most chunks are a space and a word that has been seen before.
+No match of that pattern has white space after anything else, or a stop or comma after a letter. A text can therefore
+be cut at such places, and its ids are those of its chunks, end to end. Most chunks are a word that was seen before.
 """
 
 from collections.abc import Callable
@@ -13,21 +13,29 @@ from querytoll.llm.batches import binary_array, joined_bytes, list_array, offset
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The characters that a chunk may be cut before.
+CUT_SPACES, CUT_MARKS = b" \n", b".,"
+
 # Token ids in binary form are little-endian 32-bit integers.
 ID_TYPE = np.dtype("<i4")
 
 # The last two bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
-_MEMO_BYTES = 128 << 20
+_MEMO_BYTES = 192 << 20
 _BYTES_PER_MEMO_ENTRY = 120
 
 
 def chunk_starts(data: bytes) -> np.ndarray:
-    """The offsets of the spaces in UTF-8 `data` that certainly follow something other than white space."""
+    """The offsets in UTF-8 `data` at which a match of the pattern certainly begins, whatever surrounds `data`."""
     codes = np.frombuffer(data, np.uint8)
-    spaces = np.flatnonzero((codes[2:] == ord(" ")) & (codes[1:-1] > ord(" "))) + 2
-    return spaces[~np.isin(codes[spaces - 2].astype(np.uint16) << 8 | codes[spaces - 1], _WIDE_SPACE_ENDS)]
+    is_cut_character = bytes(code in CUT_SPACES + CUT_MARKS for code in range(256))
+    places = np.flatnonzero(np.frombuffer(data.translate(is_cut_character), bool)[2:]) + 2
+    before = codes[places - 1]
+    follows_letter = (before >= ord("a")) & (before <= ord("z"))
+    last_two = codes[places - 2].astype(np.uint16) << 8 | before
+    may_follow_space = (before <= ord(" ")) | np.isin(last_two, _WIDE_SPACE_ENDS)
+    return places[np.where(codes[places] > ord(" "), follows_letter, ~may_follow_space)]
 
 
 class ChunkEncoder:

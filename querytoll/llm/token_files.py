@@ -13,6 +13,7 @@ A `shard` is the part of the stream that one task wrote, and `offset` is where a
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from querytoll.llm.batches import binary_array, list_array, offsets_of, per_worker, python_values, slices
-from querytoll.llm.chunks import ID_TYPE, ChunkEncoder
+from querytoll.llm.chunks import CUT_MARKS, CUT_SPACES, ID_TYPE, ChunkEncoder
 from querytoll.llm.columns import whole_text
 
 _SEGMENTS = (
@@ -184,9 +185,9 @@ class _LibraryEncoder:
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """Encode many chunks a call, and tell their ids apart by the bytes that each token covers."""
-        groups = batched(map(bytes.decode, chunks), 128)
-        encodings = (self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False) for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        groups = batched(map(bytes.decode, chunks), 512)
+        ids = np.fromiter(chain.from_iterable(encode([group])[0].ids for group in groups), ID_TYPE)
         cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, chunks))))
         data = ids.tobytes()
         return [data[first:end] for first, end in pairwise((cuts * ID_TYPE.itemsize).tolist())]
@@ -202,6 +203,7 @@ def _encoder_of(definition: str) -> ChunkEncoder | _LibraryEncoder:
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
+        and all(set(CUT_SPACES + CUT_MARKS).isdisjoint(token["content"].encode()) for token in parts["added_tokens"])
     )
     return ChunkEncoder(library.encode_chunks) if is_plain else library

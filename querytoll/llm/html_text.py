@@ -34,7 +34,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5, sep
 
 def main_blocks(markup: str, window: int = 3, surge: float = 0.5) -> list[str]:
     """Return the blocks of text between each surge and its dive, in page order."""
-    lines = strip_markup(markup, article_gap=window)
+    lines = strip_markup(markup, gap=window)
     stretches = dense_stretches([line.weight for line in lines], window, surge)
     return [line.text for first, end in stretches for line in lines[first:end] if line.text]
 

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ _LINES = frozenset(
 _BOXES = frozenset(
     "article aside body center dialog div fieldset footer form header main menu nav section table".split()
 )
+# Boxes that are a part of the layout, not of a text, if they hold several lines.
+_COLUMNS = frozenset(["div", "td"])
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Elements, and words in a class, id or role, by which authors say what isn't the article.
@@ -37,6 +40,7 @@ _FURNITURE_NAMES = frozenset(
 # Class names such as has-sidebar or tag-cookies describe the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LETTER = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # What a place in the page lies in. The last two are ordered by how closely they mark the main text.
@@ -45,7 +49,7 @@ _MENU_LINES = 3
 
 
 class Line(NamedTuple):
-    """A block of `text`, its `weight` in characters outside links (1 if all are inside), and how it is `marked`."""
+    """A block of `text`, its `weight` in characters outside links, how it is `marked`, and if all words are links."""
 
     text: str = ""
     weight: int = 0
@@ -53,14 +57,14 @@ class Line(NamedTuple):
     is_link: bool = False
 
 
-def strip_markup(markup: str, article_gap: int) -> list[Line]:
+def strip_markup(markup: str, gap: int) -> list[Line]:
     """Return a line for each block of text, decoded and with single spaces, and an empty one for each edge of a box.
 
     Scripts, styles, forms, whatever the markup itself calls furniture, and runs of bare links count as markup.
-    If the page marks text as its article or main part, all other lines are blanked. Inside such a part boxes leave
-    no empty lines, and `article_gap` of them set it apart.
+    If the page marks text as its article or main part, all other lines are blanked, and boxes inside it leave no empty
+    lines. Such a part, and elsewhere each column of the layout, is set apart by a `gap` of empty lines.
     """
-    page, position = _Page(article_gap), 0
+    page, position = _Page(), 0
     for found in _MARKUP.finditer(markup):
         if found.start() > position:
             page.add_text(markup[position : found.start()])
@@ -70,9 +74,8 @@ def strip_markup(markup: str, article_gap: int) -> list[Line]:
         elif found["tag"]:
             page.open(found["tag"].lower(), found["attributes"])
     page.add_text(markup[position:])
-    page.end_line()
 
-    runs = ((is_link, list(run)) for is_link, run in groupby(page.lines, lambda line: line.is_link))
+    runs = ((is_link, list(run)) for is_link, run in groupby(page.finish(gap), lambda line: line.is_link))
     lines = [line for is_link, run in runs if not is_link or len(run) < _MENU_LINES for line in run]
     closest = max((line.marked for line in lines if not line.is_link), default=0)
     return [line if line.marked >= closest else Line() for line in lines]
@@ -100,13 +103,23 @@ def _is_called_furniture(named: dict[str, str], by_id: bool) -> bool:
     return is_hidden or not _FURNITURE_NAMES.isdisjoint(parts)
 
 
+class _Element(NamedTuple):
+    """An open element, the place outside it, and how many lines and how many of them with text came before it."""
+
+    tag: str
+    outer: int
+    lines_before: int
+    texts_before: int
+
+
 class _Page:
-    """The lines of a page so far, and its open elements with the place outside each."""
+    """The lines of a page so far, the places between them that get a gap, and its open elements."""
 
-    def __init__(self, article_gap: int) -> None:
-        self.lines: list[Line] = []
-        self._article_gap = article_gap
-        self._open: list[tuple[str, int]] = []
+    def __init__(self) -> None:
+        self._lines: list[Line] = []
+        self._texts = 0
+        self._gaps: set[int] = set()
+        self._open: list[_Element] = []
         self._times_open: Counter[str] = Counter()
         self._place = 0
         self._pieces: list[tuple[str, int]] = []
@@ -115,41 +128,58 @@ class _Page:
         if not self._place & (_FURNITURE | _FORM):
             self._pieces.append((html.unescape(text), self._place))
 
-    def end_line(self) -> None:
-        if not self._pieces:
-            return
-        if text := " ".join("".join(piece for piece, _ in self._pieces).split()):
-            linked = sum(len(" ".join(piece.split())) for piece, place in self._pieces if place & _LINK)
-            place = max(place for _, place in self._pieces)
-            is_link = linked >= 0.9 * len(text)
-            self.lines.append(Line(text, max(len(text) - linked, 1), place & _ARTICLE or place & _MAIN, is_link))
-        self._pieces = []
-
     def open(self, tag: str, attributes: str) -> None:
         if self._times_open["p"] and tag != "br" and (tag in _LINES or tag in _BOXES):
             self.close("p")
-        if tag in _CLOSED_BY_SIBLING and self._open and self._open[-1][0] == tag:
+        if tag in _CLOSED_BY_SIBLING and self._open and self._open[-1].tag == tag:
             self.close(tag)
         outer = self._place
-        if tag not in _VOID and not (attributes.endswith("/") and attributes[-2:-1] in " \"'"):
-            self._open.append((tag, outer))
-            self._times_open[tag] += 1
+        has_content = tag not in _VOID and not (attributes.endswith("/") and attributes[-2:-1] in " \"'")
+        if has_content:
             self._place = _place_inside(outer, tag, attributes)
         self._pass_edge(tag, outer)
+        if has_content:
+            self._open.append(_Element(tag, outer, len(self._lines), self._texts))
+            self._times_open[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close the innermost open `tag`, if there is one, and whatever was left open inside it."""
-        inner, remaining = self._place, max(self._times_open[tag] - 1, 0)
+        remaining = max(self._times_open[tag] - 1, 0)
         while self._times_open[tag] > remaining:
-            closed, self._place = self._open.pop()
-            self._times_open[closed] -= 1
-        self._pass_edge(tag, inner)
+            self._close_innermost()
+        if tag in _LINES or tag in _BOXES:
+            self._end_line()
+
+    def finish(self, gap: int) -> Iterator[Line]:
+        while self._open:
+            self._close_innermost()
+        self._end_line()
+        for number, line in enumerate(self._lines):
+            yield from [Line()] * gap if number in self._gaps else ()
+            yield line
+
+    def _close_innermost(self) -> None:
+        element, inner = self._open.pop(), self._place
+        self._times_open[element.tag] -= 1
+        self._place = element.outer
+        self._pass_edge(element.tag, inner)
+        if element.tag in _COLUMNS and self._texts - element.texts_before > 1 and not inner & (_MAIN | _ARTICLE):
+            self._gaps |= {element.lines_before, len(self._lines)}
 
     def _pass_edge(self, tag: str, before: int) -> None:
         if tag in _LINES or tag in _BOXES:
-            self.end_line()
+            self._end_line()
         if tag in _BOXES and not before & self._place & (_FURNITURE | _FORM):
             if (before ^ self._place) & (_MAIN | _ARTICLE):
-                self.lines += [Line()] * self._article_gap
+                self._gaps.add(len(self._lines))
             elif not before & (_MAIN | _ARTICLE):
-                self.lines.append(Line())
+                self._lines.append(Line())
+
+    def _end_line(self) -> None:
+        if self._pieces and (text := " ".join("".join(piece for piece, _ in self._pieces).split())):
+            linked = sum(len(" ".join(piece.split())) for piece, place in self._pieces if place & _LINK)
+            place = max(place for _, place in self._pieces)
+            is_link = linked > 0 and not any(_LETTER.search(piece) for piece, at in self._pieces if not at & _LINK)
+            self._lines.append(Line(text, max(len(text) - linked, 1), place & _ARTICLE or place & _MAIN, is_link))
+            self._texts += 1
+        self._pieces = []

@@ -16,6 +16,9 @@ LAYOUTS = {
     "elements": f"<header>{LONGER}</header><nav>{LINKS}</nav><article>{ARTICLE}</article><aside>{LONGER}</aside>",
     "names": f'<div class="cookieBanner">{LONGER}</div><div>{ARTICLE}</div><div id="user-comments"><p>{LONGER}</div>',
     "no hints": f"<div><div>{LINKS}</div></div><div><div>{ARTICLE}</div></div><div><div>{OTHER}</div></div>",
+    "boxes side by side": f"<div>{OTHER}</div><div>{ARTICLE}</div><div><h3>More</h3><p>{OTHER}</div>",
+    "table": f"<table><tr><td>{OTHER}<td>{ARTICLE}<td>{OTHER}<br>{OTHER[:20]}</table>",
+    "a box per block": f"{OTHER}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>{OTHER}",
     "unmarked text outside": f"<p>{LONGER}</p><main>{ARTICLE}</main>{LONGER}",
     "comments": f'<article>{ARTICLE}<section class="comments"><article>{LONGER}</article></section></article>',
     "teaser": f"<article>{ARTICLE}</article><article>{OTHER}</article>",

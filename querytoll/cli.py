@@ -6,7 +6,7 @@ A query's options are the parameters of its function. A parameter that is a data
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime
 from typing import Any, get_args
@@ -35,7 +35,7 @@ def _flag(name: str, annotation: Any, default: Any) -> tuple[str, dict[str, Any]
 
 
 def _add_command(command: argparse.ArgumentParser, function: Query) -> None:
-    command.add_argument("data_dir", help="the folder that holds statement_log.parquet and the other tables")
+    command.add_argument("data_dir", help="the folder that holds the input tables, each as <table>.parquet")
     command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if nothing is saved")
     command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
@@ -49,12 +49,12 @@ def _add_command(command: argparse.ArgumentParser, function: Query) -> None:
             group.add_argument(flag, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one command per ready-made query."""
+def build_parser(queries: Mapping[str, Query] | None = None) -> argparse.ArgumentParser:
+    """Return a parser with one command for each of the `queries`, by default all ready-made ones."""
     parser = argparse.ArgumentParser(prog="querytoll", description="Find the SQL statements that cost the most.")
     parser.add_argument("--version", action="version", version=VERSION)
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, function in all_queries().items():
+    for name, function in (queries or all_queries()).items():
         purpose = inspect.getdoc(function)
         texts = {"help": purpose.splitlines()[0].replace("%", "%%"), "description": purpose}
         _add_command(commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts), function)
@@ -67,10 +67,11 @@ def _value(option: inspect.Parameter, given: dict[str, Any]) -> Any:
     return given[option.name]
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> int:
     """Run the command line and return its exit code: 0, or 1 if a parameter or an input was refused."""
-    call = build_parser().parse_args(arguments)
-    function = all_queries()[call.query]
+    queries = queries or all_queries()
+    call = build_parser(queries).parse_args(arguments)
+    function = queries[call.query]
     try:
         options = {option.name: _value(option, vars(call)) for option in _options(function)}
         spark = build_session(settings=dict(setting.split("=", 1) for setting in call.conf))

@@ -76,7 +76,9 @@ def calibrate(tagger: Tagger, examples: DataFrame) -> ToxicityModel:
         return list_array(summary.ravel(), np.arange(len(texts) + 1) * _SUMMARY_WIDTH)
 
     summary = text_function(summaries, pa.list_(pa.float64()))(whole_text())
-    sample = examples.where("toxic IS NOT NULL").select(summary.alias("summary"), "toxic").toArrow()
+    sample = examples.where("toxic IS NOT NULL").select(summary.alias("summary"), "toxic")
+    # A fixed order makes the sums, and so the fit, the same in every run.
+    sample = sample.withColumn("place", F.xxhash64("*")).toArrow().sort_by("place")
     values = pc.list_flatten(sample["summary"]).to_numpy()
     rows, columns = np.divmod(np.arange(len(values)), _SUMMARY_WIDTH)
     curve = fit_logistic(rows, columns, values, sample["toxic"].to_numpy(), _SUMMARY_WIDTH, penalty=0.1)

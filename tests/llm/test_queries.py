@@ -10,7 +10,9 @@ from itertools import accumulate
 import pyarrow.parquet as pq
 import pytest
 
+from querytoll.cli import main
 from querytoll.llm import queries
+from querytoll.llm.__main__ import QUERIES
 from querytoll.llm.secret_scan import BASE_RULES
 from querytoll.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql
@@ -37,6 +39,12 @@ def test_query_matches_its_plain_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), plain_sql(query.__name__), data_dir)
 
 
+def test_a_query_runs_as_a_command(spark, data_dir, tmp_path):
+    assert len(QUERIES) == 10
+    assert main(["license_matches", data_dir, "--save", str(tmp_path / "result")], QUERIES) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).where("license = 'MIT'").count() > 0
+
+
 def test_bpe_round_trip(spark, data_dir, texts):
     encoded = test_bpe.library_of(test_bpe.RANKS).encode_ordinary_batch(texts)
     found = by_id(queries.bpe_round_trip(spark, data_dir), "n_tokens", "ids_sha256", "decoded_sha256")

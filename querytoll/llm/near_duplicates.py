@@ -138,7 +138,7 @@ def _settle(members: DataFrame, similarity: Similarity, block_nodes: int) -> Dat
 
 def _meet(members: DataFrame, to_hubs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Return links that connect all nodes which a link within or between teams connects, settled teams apart."""
-    settled = broadcast_if_few(to_hubs.selectExpr("a AS node", "true AS settled"))
+    settled = broadcast_if_few(to_hubs.selectExpr("explode(array(a, b)) AS node", "true AS settled").distinct())
     # Node numbers aren't negative, so the complement of a hub's number is free to name its settled team.
     members = members.join(settled, "node", "left").withColumn("team", F.expr("if(settled, ~hub, hub)"))
     sizes = materialise(_count_blocks(members, "team", block_nodes))

@@ -15,19 +15,21 @@ from pyspark.sql.pandas.types import from_arrow_type
 SLICE_BYTES = 2 << 20
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch without nulls into consecutive runs of whole texts."""
-    slot = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
+    slot = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
     firsts = np.flatnonzero(np.diff(slot, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> Callable[[Column], Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """Make a column function of `compute`, which gets a slice of texts and returns a value for each."""
 
     def each_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts):
+            for part in slices(texts, slice_bytes):
                 yield compute(texts[part])
 
     # Unmarked, the function would run a second time for a filter on its result.

@@ -3,8 +3,6 @@
 The rank file is read where the job is started and travels with it. Nothing is shuffled.
 """
 
-import struct
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.llm.batches import list_array, offsets_of, per_worker, python_values, text_function
-from querytoll.llm.chunks import SPLIT_PATTERN, ChunkEncoder, chunk_starts
+from querytoll.llm.chunks import ENCODED_SLICE_BYTES, IDS, SPLIT_PATTERN, ChunkEncoder, chunk_starts
 from querytoll.llm.columns import whole_text, with_fields
 from querytoll.llm.prefix_bpe import PrefixEncoder, read_ranks
 
-_IDS = pa.list_(pa.int32())
-
 
 def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Add the token `ids` of each text, none for a null or empty one; each match of the split pattern is encoded alone.
@@ -27,13 +23,13 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
     """
     ranks = read_ranks(ranks_path)
     encoder, spellings = per_worker(docs.sparkSession, text_encoder(ranks)), _spellings(ranks)
-    result_type = pa.struct({"ids": _IDS, "decoded": pa.binary()} if round_trip else {"ids": _IDS})
+    result_type = pa.struct({"ids": IDS, "decoded": pa.binary()} if round_trip else {"ids": IDS})
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = encoder().encode(texts)
         return pa.StructArray.from_arrays([ids, _decode(ids, spellings)] if round_trip else [ids], type=result_type)
 
-    return with_fields(docs, text_function(encode, result_type)(whole_text()))
+    return with_fields(docs, text_function(encode, result_type, ENCODED_SLICE_BYTES)(whole_text()))
 
 
 def decode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -67,7 +63,7 @@ def reencode_edits(docs: DataFrame, ranks_path: str) -> DataFrame:
             middles.append(text[head : len(text) - tail])
             tails.append(ids[end:])
         fresh = encoder().encode(pa.array(middles, pa.binary())).to_numpy(zero_copy_only=False)
-        return pa.array(map(np.concatenate, zip(heads, fresh, tails)), _IDS)
+        return pa.array(map(np.concatenate, zip(heads, fresh, tails)), IDS)
 
     texts = [whole_text(column).cast("binary") for column in ("text", "old_text")]
     return docs.withColumn("ids", F.arrow_udf(reencode, "array<int>")(*texts, "old_ids"))
@@ -77,11 +73,10 @@ def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
     """Return the encoder that tasks use on whole texts."""
     pieces, split = PrefixEncoder(ranks), regex.compile(SPLIT_PATTERN)
 
-    def encode_chunk(chunk: bytes) -> bytes:
-        ids = [token for piece in split.findall(chunk.decode()) for token in pieces.encode(piece.encode())]
-        return struct.pack(f"<{len(ids)}i", *ids)
+    def encode_chunk(chunk: str) -> list[int]:
+        return [token for piece in split.findall(chunk) for token in pieces.encode(piece.encode())]
 
-    return ChunkEncoder(lambda chunks: list(map(encode_chunk, chunks)))
+    return ChunkEncoder(lambda chunks: pa.array(map(encode_chunk, python_values(chunks)), IDS))
 
 
 def _spellings(ranks: dict[bytes, int]) -> pa.Array:

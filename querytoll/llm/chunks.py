@@ -8,22 +8,23 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from querytoll.llm.batches import binary_array, joined_bytes, list_array, offsets_of, python_values
+from querytoll.llm.batches import binary_array, joined_bytes, list_array
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The characters that a chunk may be cut before.
 CUT_SPACES, CUT_MARKS = b" \n", b".,"
 
-# Token ids in binary form are little-endian 32-bit integers.
-ID_TYPE = np.dtype("<i4")
+IDS = pa.list_(pa.int32())
 
 # The last two bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
-_MEMO_BYTES = 192 << 20
-_BYTES_PER_MEMO_ENTRY = 120
+# The whole memo is searched once per call, which pays for about this much text at a time.
+ENCODED_SLICE_BYTES = 6 << 20
+_MEMO_BYTES = 96 << 20
 
 
 def chunk_starts(data: bytes) -> np.ndarray:
@@ -39,12 +40,11 @@ def chunk_starts(data: bytes) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes texts through `encode_chunks`, which gives the binary ids of chunks, and memoises a bounded amount."""
+    """Encodes texts through `encode_chunks`, which gives the ids of each chunk, and memoises a bounded amount."""
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]]) -> None:
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_chunks = encode_chunks
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = pa.record_batch({"chunk": pa.array([], pa.large_string()), "ids": pa.array([], IDS)})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text."""
@@ -52,23 +52,15 @@ class ChunkEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[chunk_starts(data)] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(python_values(chunks.dictionary))
-        distinct = binary_array(b"".join(encoded), offsets_of(np.fromiter(map(len, encoded), np.int64)))
-        ids, chunk_offsets = joined_bytes(distinct.take(chunks.indices))
-        bounds = chunk_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
-        return list_array(np.frombuffer(ids, ID_TYPE), bounds)
-
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._memo.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new_chunks = [chunks[place] for place in missing]
-        new_ids = self._encode_chunks(new_chunks)
-        for place, ids in zip(missing, new_ids, strict=True):
-            encoded[place] = ids
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-            new_chunks, new_ids = chunks, encoded
-        self._memo.update(zip(new_chunks, new_ids))
-        self._memo_bytes += sum(map(len, new_chunks + new_ids)) + _BYTES_PER_MEMO_ENTRY * len(new_chunks)
-        return encoded
+        chunks = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
+        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
+        return list_array(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
+
+    def _look_up(self, chunks: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._memo["chunk"], chunks)
+        known, known_at = self._memo.filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(chunks)), known_at)
+        new_chunks = chunks.take(new_at)
+        new = pa.record_batch({"chunk": new_chunks, "ids": self._encode_chunks(new_chunks)})
+        self._memo = pa.concat_batches([self._memo if self._memo.nbytes < _MEMO_BYTES else known, new])
+        return pa.concat_arrays([known["ids"], new["ids"]]).take(np.argsort(np.append(known_at, new_at)))

@@ -3,7 +3,7 @@
 The ids of all documents form one stream. A folder holds it in two Parquet tables, so that Spark commits the files
 on any file system and a lost task leaves nothing behind:
 
-- `segments`: one row for each run of whole documents, of about two megabytes of text. It lists these `documents`
+- `segments`: one row for each run of whole documents, of a few megabytes of text. It lists these `documents`
   and holds their ids in `chunks` of a fixed number, the last one shorter. A chunk is four zstandard frames, the first
   with the lowest byte of every id and so on. The high planes are nearly constant and shrink to almost nothing.
 - `index`: one row for each chunk, with its place in the stream and the compressed size of each plane.
@@ -14,7 +14,7 @@ A `shard` is the part of the stream that one task wrote, and `offset` is where a
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from querytoll.llm.batches import binary_array, list_array, offsets_of, per_worker, python_values, slices
-from querytoll.llm.chunks import CUT_MARKS, CUT_SPACES, ID_TYPE, ChunkEncoder
+from querytoll.llm.batches import binary_array, joined_bytes, list_array, offsets_of, per_worker, python_values, slices
+from querytoll.llm.chunks import CUT_MARKS, CUT_SPACES, ENCODED_SLICE_BYTES, IDS, ChunkEncoder
 from querytoll.llm.columns import whole_text
 
+# In the files an id is a little-endian 32-bit integer.
+ID_TYPE = np.dtype("<i4")
+
 _SEGMENTS = (
     "offset bigint, n_ids bigint, documents array<struct<doc_id: bigint, n_tokens: bigint>>,"
     " chunk_ids int, plane_bytes array<array<int>>, chunks array<array<binary>>"
@@ -45,7 +48,7 @@ def pack_planes(ids: np.ndarray, level: int = 1) -> list[bytes]:
     """Transpose a block of ids into byte planes, lowest first, and compress each."""
     planes = ids.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize).T
     compressor = zstandard.ZstdCompressor(level, write_checksum=True)
-    return [compressor.compress(plane.tobytes()) for plane in planes]
+    return [compressor.compress(np.ascontiguousarray(plane)) for plane in planes]
 
 
 def unpack_planes(planes: list[bytes]) -> np.ndarray:
@@ -69,7 +72,7 @@ def write_token_files(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], ENCODED_SLICE_BYTES):
                 encoded = encoder().encode(batch["text"][part])
                 sizes = encoded.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id)
@@ -145,7 +148,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
     """
 
     def unpack(chunks: pa.Array) -> pa.Array:
-        return pa.array([unpack_planes(planes) for planes in chunks.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([unpack_planes(planes) for planes in chunks.to_pylist()], IDS)
 
     first, stop = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_ids"), F.lit(end))
     wanted = spark.read.parquet(f"{path}/index").where(first < stop)
@@ -181,16 +184,15 @@ class _LibraryEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(python_values(texts), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        return pa.array([encoding.ids for encoding in encodings], IDS)
 
-    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+    def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Encode many chunks a call, and tell their ids apart by the bytes that each token covers."""
         encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        groups = batched(map(bytes.decode, chunks), 512)
-        ids = np.fromiter(chain.from_iterable(encode([group])[0].ids for group in groups), ID_TYPE)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, chunks))))
-        data = ids.tobytes()
-        return [data[first:end] for first, end in pairwise((cuts * ID_TYPE.itemsize).tolist())]
+        groups = batched(python_values(chunks), 512)
+        ids = np.fromiter(chain.from_iterable(encode([group])[0].ids for group in groups), np.int32)
+        _, chunk_offsets = joined_bytes(chunks)
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets))
 
 
 def _encoder_of(definition: str) -> ChunkEncoder | _LibraryEncoder:

@@ -17,7 +17,7 @@ from querytoll.operators.lineage import new_folder
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, Clock, ReportParameters
 from querytoll.session import side_by_side
 from querytoll.sources.stored import StoredTable, distinct_values
-from querytoll.sources.tables import FEED_TIMES, Feeds, with_row_index
+from querytoll.sources.tables import FEED_TIMES, LOG_FILE, Feeds, with_row_index
 
 # Per feed: what makes a row unfit for the archive, and the reason it is quarantined with.
 REJECTIONS = {
@@ -44,7 +44,8 @@ def archive_feed(source: str, rows: DataFrame, output_dir: str) -> DataFrame:
 
     `rows` must hold everything that is known of their dates, not just what arrived last.
     """
-    dated = rows.drop(ROW_INDEX).withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": _reason(source)})
+    rows = rows.drop(ROW_INDEX, LOG_FILE)
+    dated = rows.withColumns({"log_date": F.to_date(FEED_TIMES[source]), "reason": _reason(source)})
     dates = distinct_values(dated, "log_date")
 
     archive = _table(rows.sparkSession, output_dir, "archive", source)

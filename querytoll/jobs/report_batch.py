@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from querytoll.catalog import query
 from querytoll.operators.lineage import new_folder
 from querytoll.plans.definitions import SavedReports, from_all, passes_over
+from querytoll.session import side_by_side
 from querytoll.sources.stored import StoredTable
 from querytoll.sources.tables import Feeds, read_table
 
@@ -13,9 +14,13 @@ def run_saved_reports(definitions: DataFrame, feeds: Feeds, output_dir: str) ->
     """Replace `reports/`, divided by `report_id`, and list the definitions without a usable window in `skipped/`."""
     spark = definitions.sparkSession
     passes = passes_over(definitions)
-    StoredTable(spark, f"{output_dir}/skipped").replace(from_all(passes, SavedReports.windows).where("status != 'ok'"))
+    skipped = StoredTable(spark, f"{output_dir}/skipped")
     reports = StoredTable(spark, f"{output_dir}/reports", "report_id")
-    reports.replace(from_all(passes, lambda saved: saved.reports(feeds)))
+    side_by_side(
+        spark,
+        lambda: skipped.replace(from_all(passes, SavedReports.windows).where("status != 'ok'")),
+        lambda: reports.replace(from_all(passes, lambda saved: saved.reports(feeds))),
+    )
     return reports
 
 

@@ -31,7 +31,7 @@ from querytoll.plans.selection import FILTERS, UNSET, filterable
 from querytoll.plans.texts import VARIOUS, compared_text, with_short_text
 from querytoll.plans.windows import with_windows
 from querytoll.sources.schemas import check_schema
-from querytoll.sources.tables import Feeds
+from querytoll.sources.tables import LOG_FILE, Feeds
 
 # The filter values of the definitions become part of the plan, so one pass takes no more than this many.
 DEFINITIONS_PER_PASS = 500
@@ -52,7 +52,7 @@ class SavedReports:
         needed = self._bits("needs", lambda name, value: F.col(name) == value)
         resolved = _resolve(definitions, needed).withColumn("time_fields", pattern_fields("time_pattern"))
         self._resolved = materialise(resolved)
-        self._largest_cut = max((row.result_rows for row in rows if row.result_rows <= SMALL_LIMIT), default=0)
+        self._largest_cut = max([0, *(row.result_rows for row in rows if row.result_rows <= SMALL_LIMIT)])
 
     def windows(self) -> DataFrame:
         """Return each report's window and its `status`: ok, reversed or invalid."""
@@ -80,13 +80,12 @@ class SavedReports:
         """
         rows = self._wanted_rows(feeds.log)
         costing, hot, sifted = Costing(MEASURES), hot_join_keys(rows), feeds.sifted_for(rows)
-        lists = materialise(location_lists(sifted.locations).select(EXECUTION_ID, "location_statistics")).dropna()
-        list_hashes = lists.select(EXECUTION_ID, F.xxhash64("location_statistics").alias("list_hash"))
+        list_hashes = _lists(sifted.locations).selectExpr(EXECUTION_ID, "xxhash64(location_statistics) AS list_hash")
 
         parts = lookup(costing.per_row(rows, sifted.network, hot), list_hashes, [EXECUTION_ID], hot=hot)
         groups = costing.finish(self._group(parts, [*sums(*costing.totals), *_stand_ins()]))
         ranked = _rank(materialise(groups.where("sql_len >= min_sql_text_length")), self._largest_cut)
-        return _describe(ranked, feeds.log, lists).selectExpr("report_id", *NUMBERED_COLUMNS)
+        return _describe(ranked, feeds).selectExpr("report_id", *NUMBERED_COLUMNS)
 
     def _wanted_rows(self, log: DataFrame) -> DataFrame:
         """Store the rows that at least one report selects, with the length and a fingerprint in place of their text."""
@@ -99,7 +98,8 @@ class SavedReports:
             selections.add(in_window + has_bits)
         stand_ins = {**fingerprint(["compared"]), "text_characters": F.length("statement_string")}
         wanted = self._tested(log).where(" OR ".join(sorted(selections))).withColumn("compared", compared_text())
-        return materialise(wanted.withColumns(stand_ins).drop("statement_string", "searched_text", "compared"))
+        texts = ("statement_string", "searched_text", "compared")
+        return materialise(wanted.withColumns(stand_ins).drop(*texts, "collected_at", LOG_FILE))
 
     def _bits(self, prefix: str, is_set: Callable[[str, Any], Column]) -> list[Column]:
         """Integer columns with one bit for each filter value in use."""
@@ -111,8 +111,7 @@ class SavedReports:
 
     def _tested(self, log: DataFrame) -> DataFrame:
         passed = self._bits("passes", lambda name, value: FILTERS[name].test(value))
-        # As a generator of one row, the tests aren't repeated for each condition on their bits.
-        return filterable(log).select("*", F.inline(F.array(F.struct(*passed)))) if passed else filterable(log)
+        return filterable(log).select("*", _once(*passed)) if passed else filterable(log)
 
     def _pair(self, tested: DataFrame) -> DataFrame:
         pairs = self.rows_in_windows(tested)
@@ -156,6 +155,11 @@ def from_all(passes: Sequence[SavedReports], result: Callable[[SavedReports], Da
     return reduce(DataFrame.unionByName, map(result, passes))
 
 
+def _once(*columns: Column) -> Column:
+    """Select costly `columns` through a generator of one row, so that Spark doesn't repeat them in later conditions."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _resolve(definitions: DataFrame, needed_bits: Sequence[Column]) -> DataFrame:
     """Per definition: its window, also on the log's clock, the bits of its filters, and its grouping."""
     return with_windows(definitions).select(
@@ -210,20 +214,25 @@ def _rank(groups: DataFrame, largest_cut: int) -> DataFrame:
     ties = (F.asc_nulls_last(each.column) for each in DIMENSIONS)
     order = [by_text.desc(), F.coalesce(*chosen.values()).desc(), *ties]
     is_cut = F.expr(f"result_rows != {UNSET} AND result_rows <= {largest_cut}")
-    best = number_rows(groups.where(is_cut), order, ["report_id"], largest_cut)
-    numbered = number_rows(groups.where(~is_cut), order, ["report_id"]).unionByName(best)
-    return numbered.where(f"result_rows = {UNSET} OR row_num <= result_rows")
+    is_shown = f"result_rows = {UNSET} OR row_num <= result_rows"
+    best = number_rows(groups.where(is_cut), order, ["report_id"], largest_cut).where(is_shown).drop("row_num")
+    return number_rows(groups.where(~is_cut).unionByName(best), order, ["report_id"]).where(is_shown)
 
 
-def _short_texts(log: DataFrame, groups: DataFrame) -> DataFrame:
-    """The `sql_text` for each fingerprint that `groups` show. Texts are sifted and shortened at the scan."""
-    texts = log.select(F.explode(F.array(compared_text())).alias("compared")).withColumns(fingerprint(["compared"]))
-    shown = KeySieve.of(groups.where("NOT texts_differ"), [FINGERPRINT]).sift(texts, FINGERPRINT)
-    return with_short_text(shown, "compared").drop("compared").distinct()
+def _lists(samples: DataFrame) -> DataFrame:
+    return location_lists(samples).select(EXECUTION_ID, "location_statistics").dropna()
 
 
-def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
-    """Replace the `_stand_ins` by `sql_text` and `location_statistics`."""
+def _describe(groups: DataFrame, feeds: Feeds) -> DataFrame:
+    """Replace the `_stand_ins` by `sql_text` and `location_statistics`.
+
+    Texts and samples that no group shows are dropped at their scan, and the other texts are shortened there.
+    """
+    sieve = KeySieve.of(groups, [FINGERPRINT, [EXECUTION_ID]])
+    hashes = (value.alias(name) for name, value in fingerprint(["compared"]).items())
+    texts = feeds.log.select(compared_text().alias("compared")).select("*", _once(*hashes))
+    short_texts = with_short_text(sieve.sift(texts, FINGERPRINT), "compared").drop("compared").distinct()
+    lists = _lists(sieve.sift(feeds.locations, [EXECUTION_ID]))
     length = f"if(sql_text_output_length = {UNSET}, {FULL_TEXT_LENGTH}, sql_text_output_length)"
     shown = {
         "sql_text": F.expr(f"left(if(texts_differ, '{VARIOUS}', sql_text), {length})"),
@@ -231,4 +240,4 @@ def _describe(groups: DataFrame, log: DataFrame, lists: DataFrame) -> DataFrame:
     }
     hot = find_hot_keys(groups, [[EXECUTION_ID], FINGERPRINT], spread_by="row_num")
     listed = lookup(groups, lists, [EXECUTION_ID], hot=hot)
-    return lookup(listed, _short_texts(log, groups), FINGERPRINT, hot=hot).withColumns(shown)
+    return lookup(listed, short_texts, FINGERPRINT, hot=hot).withColumns(shown)

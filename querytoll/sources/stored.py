@@ -25,7 +25,7 @@ CROWDED_FOLDERS = 16
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """Return the values of a column that divides a table, such as its dates. There is one per folder, not per row."""
+    """Return the values of a column that divides a table, such as its dates. There is one per file at most."""
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 

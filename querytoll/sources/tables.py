@@ -4,14 +4,20 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from querytoll.operators.joins import ROW_INDEX
 from querytoll.operators.sieves import KeySieve
+from querytoll.operators.sizing import is_small
+from querytoll.sources.arrivals import file_path
 from querytoll.sources.files import Folder
 from querytoll.sources.schemas import LOG_KEYS, check_schema, ddl
+from querytoll.sources.stored import distinct_values
 
 # The three monitoring feeds and the column that dates a row of each.
 FEED_TIMES = {"statement_log": "start_time", "network_io": "collected_at", "location_stats": "collected_at"}
+# An optional column of the log with the path of each row's file.
+LOG_FILE = "log_file"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,11 +58,18 @@ class Feeds:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, with_locations: bool = True) -> Self:
         """Read the feeds from a data folder."""
-        log, network = read_log(spark, data_dir, indexed=True), read_table(spark, data_dir, "network_io")
+        log = read_log(spark, data_dir, indexed=True).withColumn(LOG_FILE, file_path())
+        network = read_table(spark, data_dir, "network_io")
         return cls(log, network, read_table(spark, data_dir, "location_stats") if with_locations else None)
 
     def with_log(self, log: DataFrame) -> Self:
-        """Return the feeds with a part of the log, such as a time window, and the other feeds sifted for it."""
+        """Return the feeds with a part of the log, such as a time window, and the other feeds sifted for it.
+
+        Parquet can't skip on times without a zone. So one narrow scan first finds the files that hold the part, and
+        all later scans, above all that of the texts, open no others.
+        """
+        if LOG_FILE in log.columns and not is_small(self.log):
+            log = log.where(F.col(LOG_FILE).isin(distinct_values(log, LOG_FILE)))
         return replace(self.sifted_for(log), log=log)
 
     def sifted_for(self, rows: DataFrame) -> Self:

@@ -11,6 +11,8 @@ from querytoll.analysis.fleet import fleet_top_statements, outage_impact
 from querytoll.analysis.sequences import repeat_runs
 from querytoll.jobs.archive import archived_report, read_archive, update_archive
 from querytoll.jobs.schedule import run_schedule
+from querytoll.operators import ordering
+from querytoll.operators.lineage import checkpoint
 from querytoll.plans.definitions import passes_over
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, ReportParameters
 from querytoll.plans.report import REPORT_COLUMNS, build_report
@@ -79,6 +81,15 @@ def test_a_report_on_the_archive_opens_only_the_dates_of_its_window(spark, tmp_p
     assert rows_of(run_schedule(read_archive(spark, output_dir), output_dir).read(), "executions") == [(3,)]
 
 
+def test_a_report_on_the_raw_log_reads_the_texts_only_of_files_with_rows_in_its_window(wide_spark, tmp_path):
+    add_files(tmp_path, statement_log=[logged(at(days=-7))], network_io=[timing(0, collected_at=at(weeks=9))])
+    data_dir = add_files(tmp_path, statement_log=[logged(), logged(at(days=-7))], location_stats=[])
+    report = build_report(Feeds.read(wide_spark, data_dir), DEFAULT_PARAMETERS, DEFAULT_CLOCK, REPORT_COLUMNS)
+    # Last week's file is deliberately corrupted once its times have been looked at.
+    (tmp_path / "statement_log.parquet" / "part-000.parquet").write_text("not Parquet")
+    assert rows_of(report, "executions", "srv_per_exec_ms") == [(1, 1.0)]
+
+
 @pytest.mark.parametrize("feed_column", ["server_duration", "execution_port"])
 def test_a_windowed_report_sifts_both_feeds_below_their_first_aggregate(wide_spark, data_dir, feed_column):
     report = build_report(Feeds.read(wide_spark, data_dir), DEFAULT_PARAMETERS, DEFAULT_CLOCK, REPORT_COLUMNS)
@@ -87,8 +98,10 @@ def test_a_windowed_report_sifts_both_feeds_below_their_first_aggregate(wide_spa
     assert "LeftSemi" in re.split("Aggregate|Exchange", above_scan)[-1]
 
 
-def test_saved_reports_are_cut_in_each_task_and_shuffle_no_long_text(wide_spark, data_dir, plan_of):
+def test_saved_reports_are_cut_in_each_task_and_shuffle_no_long_text(wide_spark, data_dir, plan_of, monkeypatch):
+    sorted_plans = []
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: sorted_plans.append(plan_of(rows)) or checkpoint(rows))
     (saved,) = passes_over(read_table(wide_spark, data_dir, "report_definitions"))
     plan = plan_of(saved.reports(Feeds.read(wide_spark, data_dir)))
-    assert "WindowGroupLimit" in plan
+    assert re.search(r"row_number\(\), \d+, Partial", *sorted_plans)
     assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", plan)

@@ -4,7 +4,8 @@
 2. Linked nodes share most of their sketches, so each is listed only under its rarest values. A node that is mostly
    its own isn't listed at all, whatever common passages it holds.
 3. Each listed node joins the *team* of its *hub*, the most typical node in any of its lists. A large team is compared
-   with its hub in blocks. Those that prove connected are *settled*, and never compared with each other again.
+   with its hub in blocks. Those that prove connected are *settled*, and never compared with each other again. If
+   many are left, an exact count of the shingles that no other node has rules out those that can't have a link.
 4. Teams that share a list meet block by block. A task estimates and verifies the overlaps between two blocks and
    returns a spanning forest, not pairs. No list, team or block is ever cut short.
 """
@@ -20,6 +21,7 @@ from querytoll.llm.sketches import Similarity, link_sets, shingle_sets
 from querytoll.operators.graphs import connected_groups
 from querytoll.operators.joins import salted_lookup
 from querytoll.operators.lineage import materialise
+from querytoll.operators.sieves import KeySieve
 from querytoll.operators.sizing import broadcast_if_few
 
 _HASHES = pa.list_(pa.int64())
@@ -53,7 +55,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     members = _with_shingles(_join_teams(_list_nodes(nodes, similarity)), nodes, docs, similarity)
     to_hubs = _settle(members, similarity, block_nodes)
-    links = materialise(_meet(members, to_hubs, similarity, block_nodes)).unionByName(to_hubs)
+    members = _without_loners(_split_teams(members, to_hubs), similarity, block_nodes)
+    links = materialise(_meet(members, similarity, block_nodes)).unionByName(to_hubs)
 
     grouped = salted_lookup(worded.drop("sketch"), _components(nodes, links), ["digest"], "row_key")
     alone = sketched.where("n_shingles = 0").drop("sketch").withColumn("component_id", F.col("doc_id"))
@@ -136,11 +139,34 @@ def _settle(members: DataFrame, similarity: Similarity, block_nodes: int) -> Dat
     return materialise(_link_in_cells(cells, similarity).where("to_hub"))
 
 
-def _meet(members: DataFrame, to_hubs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Return links that connect all nodes which a link within or between teams connects, settled teams apart."""
+def _split_teams(members: DataFrame, to_hubs: DataFrame) -> DataFrame:
+    """Add each member's `team`: its hub's number, or if it is settled the complement of that, which is negative."""
     settled = broadcast_if_few(to_hubs.selectExpr("explode(array(a, b)) AS node", "true AS settled").distinct())
-    # Node numbers aren't negative, so the complement of a hub's number is free to name its settled team.
-    members = members.join(settled, "node", "left").withColumn("team", F.expr("if(settled, ~hub, hub)"))
+    return members.join(settled, "node", "left").withColumn("team", F.expr("if(settled, ~hub, hub)"))
+
+
+def _without_loners(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Drop, from large unsettled teams, the members with more shingles of their own than a link allows."""
+    large = materialise(_count_blocks(members, "team", block_nodes).where("team >= 0 AND blocks > 1"))
+    if large.isEmpty():
+        return members
+    shingle = F.explode("shingles").alias("shingle")
+    sieve = KeySieve.of(members.join(broadcast_if_few(large), "team").select(shingle), [["shingle"]])
+    postings = members.withColumn("size", F.size("shingles")).select("node", "size", shingle)
+    loners = materialise(
+        sieve.sift(postings, ["shingle"])
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(f"100 * (size - count) < {similarity.percent} * size")
+    )
+    return members.join(broadcast_if_few(loners), "node", "left_anti")
+
+
+def _meet(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Return links that connect all nodes which a link within or between teams connects, settled teams apart."""
     sizes = materialise(_count_blocks(members, "team", block_nodes))
     lists = materialise(members.select("team", F.explode("keys").alias("value")).distinct().join(sizes, "team"))
     meetings = materialise(

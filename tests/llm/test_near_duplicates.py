@@ -59,7 +59,8 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert kept[1::2] == [False, False, True, False, True] * 12
 
 
-def test_a_large_group_and_a_common_passage_cost_linear_work_in_bounded_cells(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [90, 25])
+def test_a_large_group_and_a_common_passage_cost_linear_work_in_bounded_cells(spark, monkeypatch, own_words):
     pick, link_in_cells, cell_sizes = random.Random(4), near_duplicates._link_in_cells, []
 
     def watched(visits, similarity):
@@ -68,11 +69,12 @@ def test_a_large_group_and_a_common_passage_cost_linear_work_in_bounded_cells(sp
 
     monkeypatch.setattr(near_duplicates, "_link_in_cells", watched)
     texts = [edited(prose(1, 300), pick, 1) for _ in range(1500)]
-    texts += [prose(2, 60) + prose(9 + n, 90) for n in range(1500)]
+    texts += [prose(2, 60) + prose(9 + n, own_words) for n in range(1500)]
     found = find_near_duplicates(docs_of(spark, map(" ".join, texts)), block_nodes=50)
     assert found.where("kept").count() == 1501
     assert max(cell_sizes) < 3 * 50
-    assert sum(cell_sizes) < len(texts)
+    # Each cell holds a copy of its hub; apart from that, no text is sent to more than one.
+    assert sum(cell_sizes) - len(cell_sizes) < len(texts)
 
 
 def test_odd_rows(spark):

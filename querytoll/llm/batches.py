@@ -16,10 +16,11 @@ SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch without nulls into consecutive runs of whole texts."""
+    """Cut a batch without nulls into consecutive runs of whole texts, and hand freed memory back after the last."""
     slot = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
     firsts = np.flatnonzero(np.diff(slot, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(

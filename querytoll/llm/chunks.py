@@ -23,8 +23,8 @@ IDS = pa.list_(pa.int32())
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 # The whole memo is searched once per call, which pays for about this much text at a time.
-ENCODED_SLICE_BYTES = 6 << 20
-_MEMO_BYTES = 96 << 20
+ENCODED_SLICE_BYTES = 3 << 20
+_MEMO_BYTES = 80 << 20
 
 
 def chunk_starts(data: bytes) -> np.ndarray:
@@ -44,7 +44,7 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_chunks = encode_chunks
-        self._memo = pa.record_batch({"chunk": pa.array([], pa.large_string()), "ids": pa.array([], IDS)})
+        self._memo = pa.table({"chunk": pa.array([], pa.large_string()), "ids": pa.array([], IDS)})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text."""
@@ -61,6 +61,6 @@ class ChunkEncoder:
         known, known_at = self._memo.filter(places.is_valid()), places.drop_null().to_numpy()
         new_at = np.delete(np.arange(len(chunks)), known_at)
         new_chunks = chunks.take(new_at)
-        new = pa.record_batch({"chunk": new_chunks, "ids": self._encode_chunks(new_chunks)})
-        self._memo = pa.concat_batches([self._memo if self._memo.nbytes < _MEMO_BYTES else known, new])
-        return pa.concat_arrays([known["ids"], new["ids"]]).take(np.argsort(np.append(known_at, new_at)))
+        new = pa.table({"chunk": new_chunks, "ids": self._encode_chunks(new_chunks)})
+        self._memo = pa.concat_tables([self._memo if self._memo.nbytes < _MEMO_BYTES else known, new])
+        return pa.concat_tables([known, new])["ids"].combine_chunks().take(np.argsort(np.append(known_at, new_at)))

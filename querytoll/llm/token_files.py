@@ -12,6 +12,7 @@ A `shard` is the part of the stream that one task wrote, and `offset` is where a
 """
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain
@@ -70,6 +71,8 @@ def write_token_files(
     encoder = per_worker(spark, _encoder_of(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, but the library would start a thread on each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         offset = 0
         for batch in batches:
             for part in slices(batch["text"], ENCODED_SLICE_BYTES):

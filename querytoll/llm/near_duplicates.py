@@ -140,9 +140,10 @@ def _settle(members: DataFrame, similarity: Similarity, block_nodes: int) -> Dat
 
 
 def _split_teams(members: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """Add each member's `team`: its hub's number, or if it is settled the complement of that, which is negative."""
-    settled = broadcast_if_few(to_hubs.selectExpr("explode(array(a, b)) AS node", "true AS settled").distinct())
-    return members.join(settled, "node", "left").withColumn("team", F.expr("if(settled, ~hub, hub)"))
+    """Add each member's `team`: its hub's number, or the negative complement of the hub that it is settled with."""
+    ends = to_hubs.selectExpr("explode(array(a, b)) AS node", "b")
+    settled = broadcast_if_few(ends.groupBy("node").agg(F.min("b").alias("settled_with")))
+    return members.join(settled, "node", "left").withColumn("team", F.expr("coalesce(~settled_with, hub)"))
 
 
 def _without_loners(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:

@@ -3,7 +3,7 @@
 1. Each text becomes a sketch. Texts with the same shingle set become one *node*, however many they are.
 2. Linked nodes share most of their sketches, so each is listed only under its rarest values. A node that is mostly
    its own isn't listed at all, whatever common passages it holds.
-3. Each listed node joins the *team* of its *hub*, the most typical node in any of its lists. A large team is compared
+3. Each listed node joins the *team* of its *hub*, the most typical node in its lists. A large team is compared
    with its hub in blocks. Those that prove connected are *settled*, and never compared with each other again. If
    many are left, an exact count of the shingles that no other node has rules out those that can't have a link.
 4. Teams that share a list meet block by block. A task estimates and verifies the overlaps between two blocks and
@@ -53,7 +53,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     nodes = worded.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
     nodes = materialise(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _with_shingles(_join_teams(_list_nodes(nodes, similarity)), nodes, docs, similarity)
+    members = _with_shingles(_join_teams(_list_nodes(nodes, similarity), block_nodes), nodes, docs, similarity)
     to_hubs = _settle(members, similarity, block_nodes)
     members = _without_loners(_split_teams(members, to_hubs), similarity, block_nodes)
     links = materialise(_meet(members, similarity, block_nodes)).unionByName(to_hubs)
@@ -83,7 +83,7 @@ def _rows_named(docs: DataFrame, names: DataFrame, how: str, *carried: str) -> D
 
 
 def _list_nodes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the inverted lists, as rows of `value` and `node` with the node's `rank` as a hub.
+    """Return the inverted lists, as rows of `value` and `node` with a `rank` that puts typical nodes first.
 
     If two sketches share `needed` values, the rarest of these is not among the `needed - 1` commonest of either.
     """
@@ -97,21 +97,26 @@ def _list_nodes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return materialise(
         salted_lookup(postings, shared, ["value"], "node", "inner")
         .groupBy("node", "n_shingles")
-        .agg(rarest_first.alias("shared"))
+        .agg(rarest_first.alias("shared"), F.sum("count").alias("company"))
         .where(f"size(shared) >= {needed}")
         .selectExpr(
             "node",
-            f"struct(least(n_shingles, {size}) - size(shared) AS private, n_shingles, node) AS rank",
+            "struct(-company, n_shingles, node) AS rank",
             f"explode(slice(shared, 1, size(shared) - {needed} + 1)) AS value",
         )
     )
 
 
-def _join_teams(lists: DataFrame) -> DataFrame:
-    """Return each `node` that shares a list, with the `keys` of those lists and its `hub`."""
+def _join_teams(lists: DataFrame, block_nodes: int) -> DataFrame:
+    """Return each `node` that shares a list, with the `keys` of those lists and its `hub`.
+
+    The hub is the node that ranks first in most of its long lists or, if it has none, in all its lists together.
+    """
     centres = lists.groupBy("value").agg(F.min("rank").alias("centre"), F.count("*").alias("size")).where("size > 1")
+    by_long_lists = F.mode(F.when(F.col("size") > block_nodes, F.col("centre.node")), deterministic=True)
+    hub = F.coalesce(by_long_lists, F.min("centre").node)
     listed = salted_lookup(lists, centres, ["value"], "node", "inner")
-    return listed.groupBy("node").agg(F.min("centre").node.alias("hub"), F.collect_list("value").alias("keys"))
+    return listed.groupBy("node").agg(hub.alias("hub"), F.collect_list("value").alias("keys"))
 
 
 def _with_shingles(members: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:

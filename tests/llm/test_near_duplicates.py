@@ -59,8 +59,20 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert kept[1::2] == [False, False, True, False, True] * 12
 
 
-@pytest.mark.parametrize("own_words", [90, 25])
-def test_a_large_group_and_a_common_passage_cost_linear_work_in_bounded_cells(spark, monkeypatch, own_words):
+def with_passage(own_words, count):
+    return [prose(2, 150) + prose(9 + number, own_words) for number in range(count)]
+
+
+@pytest.mark.parametrize(
+    ("original", "others", "n_groups", "trips"),
+    [
+        pytest.param(prose(1, 300), with_passage(200, 1000), 1001, 1, id="a common passage"),
+        pytest.param(prose(1, 300), with_passage(60, 1000), 1001, 1, id="texts that are mostly a passage"),
+        pytest.param(prose(1, 300), [prose(1, 300)[:size] for size in (200, 201)], 2, 2, id="excerpts for all to meet"),
+        pytest.param(prose(2, 150) + prose(1, 90), with_passage(60, 2000), 2001, 1, id="the passage in the original"),
+    ],
+)
+def test_a_large_group_among_other_texts_costs_linear_work(spark, monkeypatch, original, others, n_groups, trips):
     pick, link_in_cells, cell_sizes = random.Random(4), near_duplicates._link_in_cells, []
 
     def watched(visits, similarity):
@@ -68,13 +80,12 @@ def test_a_large_group_and_a_common_passage_cost_linear_work_in_bounded_cells(sp
         return link_in_cells(visits, similarity)
 
     monkeypatch.setattr(near_duplicates, "_link_in_cells", watched)
-    texts = [edited(prose(1, 300), pick, 1) for _ in range(1500)]
-    texts += [prose(2, 60) + prose(9 + n, own_words) for n in range(1500)]
+    texts = [edited(original, pick, 1) for _ in range(1000)] + others
     found = find_near_duplicates(docs_of(spark, map(" ".join, texts)), block_nodes=50)
-    assert found.where("kept").count() == 1501
+    assert found.where("kept").count() == n_groups
     assert max(cell_sizes) < 3 * 50
-    # Each cell holds a copy of its hub; apart from that, no text is sent to more than one.
-    assert sum(cell_sizes) - len(cell_sizes) < len(texts)
+    # Apart from the hub or the two excerpts in each cell, a text is sent to no more than `trips` cells.
+    assert sum(cell_sizes) - trips * len(cell_sizes) < trips * len(texts)
 
 
 def test_odd_rows(spark):

@@ -108,15 +108,18 @@ def _list_nodes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _join_teams(lists: DataFrame, block_nodes: int) -> DataFrame:
-    """Return each `node` that shares a list, with the `keys` of those lists and its `hub`.
+    """Return each `node` that shares a list, with the `keys` of those lists, the `smallest_set` in them and its `hub`.
 
     The hub is the node that ranks first in most of its long lists or, if it has none, in all its lists together.
     """
-    centres = lists.groupBy("value").agg(F.min("rank").alias("centre"), F.count("*").alias("size")).where("size > 1")
+    figures = ("min(rank) AS centre", "count(*) AS size", "min(rank.n_shingles) AS smallest_set")
+    centres = lists.groupBy("value").agg(*map(F.expr, figures)).where("size > 1")
     by_long_lists = F.mode(F.when(F.col("size") > block_nodes, F.col("centre.node")), deterministic=True)
     hub = F.coalesce(by_long_lists, F.min("centre").node)
     listed = salted_lookup(lists, centres, ["value"], "node", "inner")
-    return listed.groupBy("node").agg(hub.alias("hub"), F.collect_list("value").alias("keys"))
+    return listed.groupBy("node").agg(
+        hub.alias("hub"), F.collect_list("value").alias("keys"), F.min("smallest_set").alias("smallest_set")
+    )
 
 
 def _with_shingles(members: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,7 +127,7 @@ def _with_shingles(members: DataFrame, nodes: DataFrame, docs: DataFrame, simila
     shingles = text_function(lambda texts: pa.array(shingle_sets(texts, similarity.shingle_words), _HASHES), _HASHES)
     members = materialise(members.join(nodes.select("node", "doc_id", "row_key"), "node"))
     texts = _rows_named(docs.select("doc_id", "text"), members, "inner", "node").select("node", "text").distinct()
-    fetched = members.join(texts, "node").select("node", "hub", "keys", shingles(whole_text()).alias("shingles"))
+    fetched = members.join(texts, "node").withColumn("shingles", shingles(whole_text())).drop("text")
     return materialise(fetched.withColumn("room", F.ceil(F.size("shingles") / _SHINGLES_PER_NODE)))
 
 
@@ -158,15 +161,18 @@ def _without_loners(members: DataFrame, similarity: Similarity, block_nodes: int
         return members
     shingle = F.explode("shingles").alias("shingle")
     sieve = KeySieve.of(members.join(broadcast_if_few(large), "team").select(shingle), [["shingle"]])
-    postings = members.withColumn("size", F.size("shingles")).select("node", "size", shingle)
+    # Linked sets A and B share at least p / (100 + p) of their summed sizes, and at least p percent of each.
+    size, percent = F.size("shingles").cast("bigint"), similarity.percent
+    shared = F.greatest(percent * (size + F.col("smallest_set")) / (100 + percent), percent * size / 100)
+    postings = members.withColumn("allowed", size - F.ceil(shared)).select("node", "allowed", shingle)
     loners = materialise(
         sieve.sift(postings, ["shingle"])
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("allowed").alias("allowed"))
         .where("holders = 1")
-        .groupBy("node", "size")
+        .groupBy("node", "allowed")
         .count()
-        .where(f"100 * (size - count) < {similarity.percent} * size")
+        .where("count > allowed")
     )
     return members.join(broadcast_if_few(loners), "node", "left_anti")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytoll.operators.joins import join_groups
-from querytoll.operators.lineage import materialise
 
 # Bands per factor of e. A band is 0.4% wide, and all bigints fall into fewer than 23,000 of them.
 _BANDS = 256
@@ -22,7 +21,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     band = F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {_BANDS})")
     positions = {name: f"({percent} * row_count + 99) div 100" for name, percent in percents.items()}
 
-    values = materialise(rows.groupBy(*keys, value).count()).withColumn("band", band)
+    # Both uses of the counts read the same shuffle, so `rows` are scanned once.
+    values = rows.groupBy(*keys, value).count().withColumn("band", band)
     by_band = Window.partitionBy(*keys).orderBy("band")
     counts = {
         "below": F.zeroifnull(F.sum("size").over(by_band.rowsBetween(Window.unboundedPreceding, -1))),

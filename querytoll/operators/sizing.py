@@ -16,6 +16,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows.sparkSession)
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that `rows` are made from is small. Spark's estimate of a join is the product of its sides."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return all(size <= _broadcast_threshold(rows.sparkSession) for size in sizes)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

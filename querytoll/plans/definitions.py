@@ -7,14 +7,16 @@ selects nothing and affects no other.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from datetime import datetime
+from functools import cached_property, reduce
 from itertools import batched
-from typing import Any
+from operator import and_, or_
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytoll.functions.clock import LONGEST_SPAN_S, plus_seconds, slice_start
+from querytoll.functions.clock import LONGEST_SPAN_S, moment, plus_seconds, slice_start
 from querytoll.functions.counters import sums
 from querytoll.functions.fingerprints import FINGERPRINT, fingerprint
 from querytoll.functions.time_labels import GRAIN_PATTERNS, pattern_fields, time_code
@@ -22,6 +24,7 @@ from querytoll.operators.joins import find_hot_keys, join_windows, lookup
 from querytoll.operators.lineage import materialise
 from querytoll.operators.ordering import SMALL_LIMIT, number_rows
 from querytoll.operators.sieves import KeySieve
+from querytoll.operators.sizing import is_small, shuffle_partitions
 from querytoll.plans.dimensions import DIMENSIONS
 from querytoll.plans.locations import EXECUTION_ID, location_lists
 from querytoll.plans.measures import MEASURES, Costing, hot_join_keys
@@ -30,8 +33,9 @@ from querytoll.plans.report import NUMBERED_COLUMNS
 from querytoll.plans.selection import FILTERS, UNSET, filterable
 from querytoll.plans.texts import VARIOUS, compared_text, with_short_text
 from querytoll.plans.windows import with_windows
+from querytoll.session import side_by_side
 from querytoll.sources.schemas import check_schema
-from querytoll.sources.tables import LOG_FILE, Feeds
+from querytoll.sources.tables import Feeds
 
 # The filter values of the definitions become part of the plan, so one pass takes no more than this many.
 DEFINITIONS_PER_PASS = 500
@@ -40,6 +44,22 @@ _BITS_PER_WORD = 63
 _SETTINGS = ("min_sql_text_length", "sql_text_output_length", "order_by", "result_rows")
 
 
+class _Selection(NamedTuple):
+    """A window on the log's clock, and the names and values of the `filters` that a row must pass."""
+
+    earliest: datetime
+    latest: datetime
+    filters: tuple[tuple[str, Any], ...]
+
+    def lies_within(self, other: Self) -> bool:
+        is_inside = other.earliest <= self.earliest and self.latest <= other.latest
+        return self != other and is_inside and set(other.filters) <= set(self.filters)
+
+    def test(self, with_text: bool) -> Column:
+        tests = (FILTERS[name].test(value) for name, value in self.filters if with_text or name != "sql_pattern")
+        return reduce(and_, tests, F.col("start_time").between(moment(self.earliest), moment(self.latest)))
+
+
 class SavedReports:
     """Rows of a `report_definitions` table, resolved once and ready to be applied to a log; see `passes_over`."""
 
@@ -78,28 +98,36 @@ class SavedReports:
         A log row counts in many reports, so only fixed-width values are grouped. Texts and location lists are
         fetched afterwards, for the groups that are left after the row limits.
         """
-        rows = self._wanted_rows(feeds.log)
-        costing, hot, sifted = Costing(MEASURES), hot_join_keys(rows), feeds.sifted_for(rows)
+        costing, hot = Costing(MEASURES), hot_join_keys(feeds.log)
+        sifted = feeds.sifted_for(self._wanted(feeds.log, with_text=False))
         list_hashes = _lists(sifted.locations).selectExpr(EXECUTION_ID, "xxhash64(location_statistics) AS list_hash")
 
+        rows = _without_text(self._tested(self._wanted(feeds.log)))
+        if is_small(feeds.log):
+            # No join shuffles a small log, so its one or two scan tasks would have to make all the pairs.
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession), "start_time")
         parts = lookup(costing.per_row(rows, sifted.network, hot), list_hashes, [EXECUTION_ID], hot=hot)
         groups = costing.finish(self._group(parts, [*sums(*costing.totals), *_stand_ins()]))
-        ranked = _rank(materialise(groups.where("sql_len >= min_sql_text_length")), self._largest_cut)
-        return _describe(ranked, feeds).selectExpr("report_id", *NUMBERED_COLUMNS)
+        groups = materialise(groups.where("sql_len >= min_sql_text_length"))
+        return _rank_and_describe(groups, self._largest_cut, feeds).selectExpr("report_id", *NUMBERED_COLUMNS)
 
-    def _wanted_rows(self, log: DataFrame) -> DataFrame:
-        """Store the rows that at least one report selects, with the length and a fingerprint in place of their text."""
+    @cached_property
+    def _widest_selections(self) -> list[_Selection]:
+        """What the reports select, leaving out each selection that lies within another; usually few are left."""
         needs = [f"needs_{index}" for index in range(len(self._words))]
-        usable = self._resolved.where("status = 'ok'").selectExpr("string(earliest)", "string(latest)", *needs)
-        selections = {"false"}
+        usable = self._resolved.where("status = 'ok'").select("earliest", "latest", *needs)
+        selections = {}
         for earliest, latest, *words in usable.collect():
-            has_bits = "".join(f" AND {word} & ~passes_{index} = 0" for index, word in enumerate(words))
-            in_window = f"start_time >= TIMESTAMP_NTZ '{earliest}' AND start_time <= TIMESTAMP_NTZ '{latest}'"
-            selections.add(in_window + has_bits)
-        stand_ins = {**fingerprint(["compared"]), "text_characters": F.length("statement_string")}
-        wanted = self._tested(log).where(" OR ".join(sorted(selections))).withColumn("compared", compared_text())
-        texts = ("statement_string", "searched_text", "compared")
-        return materialise(wanted.withColumns(stand_ins).drop(*texts, "collected_at", LOG_FILE))
+            needed = [test for word, own in zip(words, self._words) for bit, test in enumerate(own) if word >> bit & 1]
+            selections[_Selection(earliest, latest, tuple(needed))] = None
+        return [own for own in selections if not any(map(own.lies_within, selections))]
+
+    def _wanted(self, log: DataFrame, with_text: bool = True) -> DataFrame:
+        """Keep the rows that at least one report selects or, if their text isn't to be read, might select."""
+        tests = [each.test(with_text) for each in self._widest_selections] or [F.lit(False)]
+        while len(tests) > 1:
+            tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+        return (filterable(log) if with_text else log).where(*tests)
 
     def _bits(self, prefix: str, is_set: Callable[[str, Any], Column]) -> list[Column]:
         """Integer columns with one bit for each filter value in use."""
@@ -111,7 +139,7 @@ class SavedReports:
 
     def _tested(self, log: DataFrame) -> DataFrame:
         passed = self._bits("passes", lambda name, value: FILTERS[name].test(value))
-        return filterable(log).select("*", _once(*passed)) if passed else filterable(log)
+        return filterable(log).select("*", *passed)
 
     def _pair(self, tested: DataFrame) -> DataFrame:
         pairs = self.rows_in_windows(tested)
@@ -155,11 +183,6 @@ def from_all(passes: Sequence[SavedReports], result: Callable[[SavedReports], Da
     return reduce(DataFrame.unionByName, map(result, passes))
 
 
-def _once(*columns: Column) -> Column:
-    """Select costly `columns` through a generator of one row, so that Spark doesn't repeat them in later conditions."""
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def _resolve(definitions: DataFrame, needed_bits: Sequence[Column]) -> DataFrame:
     """Per definition: its window, also on the log's clock, the bits of its filters, and its grouping."""
     return with_windows(definitions).select(
@@ -204,40 +227,51 @@ def _stand_ins() -> list[Column]:
     ]
 
 
-def _rank(groups: DataFrame, largest_cut: int) -> DataFrame:
-    """Number each report's groups in its own order and apply its row limit.
-
-    Of the reports with a limit of up to `largest_cut`, each task passes on only so many of its best groups.
-    """
-    chosen = {name: F.when(F.col("order_by") == name, F.col(column)) for name, column in ORDER_COLUMNS.items()}
-    by_text = chosen.pop("TIME")
-    ties = (F.asc_nulls_last(each.column) for each in DIMENSIONS)
-    order = [by_text.desc(), F.coalesce(*chosen.values()).desc(), *ties]
-    is_cut = F.expr(f"result_rows != {UNSET} AND result_rows <= {largest_cut}")
-    is_shown = f"result_rows = {UNSET} OR row_num <= result_rows"
-    best = number_rows(groups.where(is_cut), order, ["report_id"], largest_cut).where(is_shown).drop("row_num")
-    return number_rows(groups.where(~is_cut).unionByName(best), order, ["report_id"]).where(is_shown)
+def _without_text(rows: DataFrame) -> DataFrame:
+    """Put the length and a fingerprint in place of each row's text."""
+    stand_ins = {**fingerprint(["compared"]), "text_characters": F.length("statement_string")}
+    described = rows.withColumn("compared", compared_text()).withColumns(stand_ins)
+    return described.drop("statement_string", "searched_text", "compared")
 
 
 def _lists(samples: DataFrame) -> DataFrame:
     return location_lists(samples).select(EXECUTION_ID, "location_statistics").dropna()
 
 
-def _describe(groups: DataFrame, feeds: Feeds) -> DataFrame:
-    """Replace the `_stand_ins` by `sql_text` and `location_statistics`.
+def _short_texts(log: DataFrame, sieve: KeySieve) -> DataFrame:
+    """The `sql_text` for each fingerprint in `sieve`. Texts are sifted and shortened at the scan."""
+    hashes = (value.alias(name) for name, value in fingerprint(["compared"]).items())
+    # Behind a generator of one row a text is hashed once, not again for each use of its fingerprint.
+    texts = log.select(compared_text().alias("compared")).select("*", F.inline(F.array(F.struct(*hashes))))
+    return with_short_text(sieve.sift(texts, FINGERPRINT), "compared").drop("compared").distinct()
+
+
+def _own_order() -> list[Column]:
+    chosen = {name: F.when(F.col("order_by") == name, F.col(column)) for name, column in ORDER_COLUMNS.items()}
+    by_text = chosen.pop("TIME")
+    ties = (F.asc_nulls_last(each.column) for each in DIMENSIONS)
+    return [by_text.desc(), F.coalesce(*chosen.values()).desc(), *ties]
+
+
+def _rank_and_describe(groups: DataFrame, largest_cut: int, feeds: Feeds) -> DataFrame:
+    """Number each report's stored groups and apply its row limit; replace the `_stand_ins` of those that are left.
 
-    Texts and samples that no group shows are dropped at their scan, and the other texts are shortened there.
+    Of the reports with a limit of up to `largest_cut`, each task passes on only so many of its best groups.
     """
-    sieve = KeySieve.of(groups, [FINGERPRINT, [EXECUTION_ID]])
-    hashes = (value.alias(name) for name, value in fingerprint(["compared"]).items())
-    texts = feeds.log.select(compared_text().alias("compared")).select("*", _once(*hashes))
-    short_texts = with_short_text(sieve.sift(texts, FINGERPRINT), "compared").drop("compared").distinct()
-    lists = _lists(sieve.sift(feeds.locations, [EXECUTION_ID]))
+    order, is_shown = _own_order(), f"result_rows = {UNSET} OR row_num <= result_rows"
+    is_cut = F.expr(f"result_rows != {UNSET} AND result_rows <= {largest_cut}")
+    best = number_rows(groups.where(is_cut), order, ["report_id"], largest_cut).where(is_shown).drop("row_num")
+    left = groups.where(~is_cut).unionByName(best)
+    ranked, texts, lists, hot = side_by_side(
+        groups.sparkSession,
+        lambda: number_rows(left, order, ["report_id"]).where(is_shown),
+        lambda: materialise(_short_texts(feeds.log, KeySieve.of(left, [FINGERPRINT]))),
+        lambda: materialise(_lists(KeySieve.of(left, [[EXECUTION_ID]]).sift(feeds.locations, [EXECUTION_ID]))),
+        lambda: find_hot_keys(groups, [[EXECUTION_ID], FINGERPRINT], spread_by="row_num"),
+    )
     length = f"if(sql_text_output_length = {UNSET}, {FULL_TEXT_LENGTH}, sql_text_output_length)"
     shown = {
         "sql_text": F.expr(f"left(if(texts_differ, '{VARIOUS}', sql_text), {length})"),
         "location_statistics": F.expr(f"if(lists_differ, '{VARIOUS}', coalesce(location_statistics, ''))"),
     }
-    hot = find_hot_keys(groups, [[EXECUTION_ID], FINGERPRINT], spread_by="row_num")
-    listed = lookup(groups, lists, [EXECUTION_ID], hot=hot)
-    return lookup(listed, short_texts, FINGERPRINT, hot=hot).withColumns(shown)
+    return lookup(lookup(ranked, lists, [EXECUTION_ID], hot=hot), texts, FINGERPRINT, hot=hot).withColumns(shown)

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from querytoll.operators.sizing import reads_little
 from querytoll.sources.files import Folder
 
 # A partition that appends have cut into this many folders is written again as one.
@@ -141,7 +142,10 @@ class StoredTable:
         return reader.load(paths).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, write: str, partitions: Collection) -> None:
-        if self.partition_by:
+        if self.partition_by and reads_little(rows):
+            # Left to itself, Spark would have one task create all the small files in turn.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        elif self.partition_by:
             # Few files per partition, while a hot partition is still written by many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(f"{self.folder.path}/{write}", partitionBy=self.partition_by)

@@ -6,14 +6,14 @@ from datetime import datetime
 import pytest
 
 from querytoll.analysis.concurrency import lock_blockers
-from querytoll.analysis.durations import slow_outliers
+from querytoll.analysis.durations import duration_percentiles, slow_outliers
 from querytoll.analysis.fleet import fleet_top_statements, outage_impact
 from querytoll.analysis.sequences import repeat_runs
 from querytoll.jobs.archive import archived_report, read_archive, update_archive
 from querytoll.jobs.schedule import run_schedule
 from querytoll.operators import ordering
-from querytoll.operators.lineage import checkpoint
-from querytoll.plans.definitions import passes_over
+from querytoll.operators.lineage import checkpoint, materialise
+from querytoll.plans import definitions
 from querytoll.plans.parameters import DEFAULT_CLOCK, DEFAULT_PARAMETERS, ReportParameters
 from querytoll.plans.report import REPORT_COLUMNS, build_report
 from querytoll.reports.saved import definition_groups
@@ -23,14 +23,8 @@ from tests.building import add_files, at, logged, timing
 from tests.comparing import rows_of
 
 
-@pytest.fixture
-def plan_of(capsys, wide_spark):
-    def explain(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan_of(rows):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +32,7 @@ def data_dir(sample_dir):
     return sample_dir("sf0.001")
 
 
-def test_filters_reach_the_scan_and_unwanted_columns_and_feeds_are_not_read(wide_spark, data_dir, plan_of):
+def test_filters_reach_the_scan_and_unwanted_columns_and_feeds_are_not_read(wide_spark, data_dir):
     parameters = ReportParameters(host="kv1db0_", min_mem_gb=2, min_duration_s=0.07, conn_id=5, aggregate_by="HASH")
     plan = plan_of(build_report(Feeds.read(wide_spark, data_dir), parameters, DEFAULT_CLOCK, ["elapsed_ms"]))
     pushed = " ".join(re.findall("PushedFilters.*", plan))
@@ -48,7 +42,7 @@ def test_filters_reach_the_scan_and_unwanted_columns_and_feeds_are_not_read(wide
         assert unwanted not in plan
 
 
-def test_the_full_report_reads_statement_texts_once_and_never_shuffles_them(wide_spark, data_dir, plan_of):
+def test_the_full_report_reads_statement_texts_once_and_never_shuffles_them(wide_spark, data_dir):
     plan = plan_of(build_report(Feeds.read(wide_spark, data_dir), DEFAULT_PARAMETERS, DEFAULT_CLOCK, REPORT_COLUMNS))
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert len(re.findall("ReadSchema.*statement_string", plan)) == 1
@@ -58,12 +52,12 @@ def test_the_full_report_reads_statement_texts_once_and_never_shuffles_them(wide
 
 
 @pytest.mark.parametrize("run", [definition_groups, outage_impact, lock_blockers, slow_outliers, repeat_runs])
-def test_joins_are_on_keys_and_nothing_is_broadcast_by_force(wide_spark, data_dir, plan_of, run):
+def test_joins_are_on_keys_and_nothing_is_broadcast_by_force(wide_spark, data_dir, run):
     plan = plan_of(run(wide_spark, data_dir))
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|EvalPython", plan)
 
 
-def test_a_top_list_is_cut_in_each_task_before_it_is_merged(wide_spark, data_dir, plan_of):
+def test_a_top_list_is_cut_in_each_task_before_it_is_merged(wide_spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(top_statements_report(wide_spark, data_dir))
     assert "WindowGroupLimit" in plan_of(fleet_top_statements(wide_spark, data_dir))
 
@@ -98,10 +92,18 @@ def test_a_windowed_report_sifts_both_feeds_below_their_first_aggregate(wide_spa
     assert "LeftSemi" in re.split("Aggregate|Exchange", above_scan)[-1]
 
 
-def test_saved_reports_are_cut_in_each_task_and_shuffle_no_long_text(wide_spark, data_dir, plan_of, monkeypatch):
-    sorted_plans = []
-    monkeypatch.setattr(ordering, "checkpoint", lambda rows: sorted_plans.append(plan_of(rows)) or checkpoint(rows))
-    (saved,) = passes_over(read_table(wide_spark, data_dir, "report_definitions"))
-    plan = plan_of(saved.reports(Feeds.read(wide_spark, data_dir)))
-    assert re.search(r"row_number\(\), \d+, Partial", *sorted_plans)
-    assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", plan)
+def test_saved_reports_are_cut_in_each_task_and_shuffle_no_long_text(wide_spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(definitions, "materialise", lambda rows: plans.append(plan_of(rows)) or materialise(rows))
+    (saved,) = definitions.passes_over(read_table(wide_spark, data_dir, "report_definitions"))
+    saved.reports(Feeds.read(wide_spark, data_dir))
+    (sorting,) = [plan for plan in plans if "rangepartitioning" in plan]
+    assert re.search(r"row_number\(\), \d+, Partial", sorting)
+    assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", "".join(plans))
+
+
+def test_exact_percentiles_scan_the_log_once(wide_spark, data_dir):
+    percentiles = duration_percentiles(wide_spark, data_dir)
+    percentiles.collect()
+    assert plan_of(percentiles).partition("== Initial Plan ==")[0].count("Scan parquet") == 1

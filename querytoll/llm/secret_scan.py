@@ -4,6 +4,7 @@ A trigram index narrows each rule down to the texts that could match it, and onl
 expression. A rule that implies no trigram is run on every text.
 """
 
+import codecs
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -49,6 +50,7 @@ RULES = (
 
 _SPANS = "array<struct<start: bigint, rule: int, end: bigint, secret_start: bigint, kind: string>>"
 _SUMS_PER_BLOCK = 256
+_UTF32_BYTES = 4
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
@@ -81,25 +83,33 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 def mask_secrets(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """Replace the credentials that `find_secrets` found in `text` by `mask`, once for those that overlap.
 
-    A text without secrets, null included, stays as it is.
+    A text without secrets, null included, stays as it is. A text is read once, however many secrets it has.
     """
 
-    def masked(text: Column) -> Column:
-        def skip(done: Column, span: Column) -> Column:
-            before = F.concat(F.substring(text, done.position + 1, span.start - done.position), F.lit(mask))
-            added = F.when(span.start >= done.position, before).otherwise("")
-            return progress(F.concat(done.text, added), F.greatest(done.position, span.end))
+    def masked(code_points: Column) -> Column:
+        def spelling(gap: Column) -> Column:
+            part = F.substring(code_points, _UTF32_BYTES * gap.start + 1, _UTF32_BYTES * (gap.end - gap.start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
-        def finish(done: Column) -> Column:
-            return F.concat(done.text, F.substr(text, done.position + 1))
+        return F.array_join(F.transform(_gaps(F.col("secrets"), F.length(whole_text())), spelling), mask)
 
-        return F.aggregate(spans, progress(F.lit(""), F.lit(0)), skip, finish)
+    # In UTF-8, every cut would have to count the characters from the start of the text.
+    fixed_width = F.encode(whole_text(), "UTF-32")
+    return scanned.withColumn("text", F.when(F.size("secrets") > 0, let(fixed_width, masked)).otherwise(F.col("text")))
 
-    def progress(text: Column, position: Column) -> Column:
-        return F.struct(text.alias("text"), position.alias("position"))
 
-    spans = F.expr("sort_array(transform(secrets, s -> struct(int(s.secret_start) AS start, int(s.end) AS end)))")
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, let(whole_text(), masked)).otherwise(F.col("text")))
+def _gaps(secrets: Column, length: Column) -> Column:
+    """The `start` and `end` of what lies before, between and after the credentials in a text of this `length`.
+
+    With their starts and ends sorted apart, a gap follows the n-th end unless the next start comes before it.
+    """
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    starts = F.concat(F.array(F.lit(0)), F.sort_array(secrets.end))
+    ends = F.concat(F.sort_array(secrets.secret_start), F.array(length))
+    return F.filter(F.zip_with(starts, ends, gap), lambda own: own.start <= own.end)
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:

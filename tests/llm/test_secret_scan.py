@@ -101,3 +101,23 @@ def test_masks_cover_overlapping_secrets_once_and_leave_nothing_to_find(spark):
     masked = by_id(mask_secrets(find_secrets(docs_of(spark, texts)), "#"), "text")
     assert masked == ['é😀 token = "#" and #.', "#", "db://ann:#@host", "token = short", None]
     assert not any(brute_force(text, BASE_RULES) for text in masked)
+
+
+def test_masks_equal_cutting_out_each_secret_in_turn(spark):
+    def cut_out(text, secrets):
+        result, position = "", 0
+        for start, end in sorted((span["secret_start"], span["end"]) for span in secrets):
+            result += text[position:start] + "#" if start >= position else ""
+            position = max(position, end)
+        return result + text[position:]
+
+    pick = random.Random(2)
+    bits = [*EXAMPLES.values(), "token=", " ", "é", "😀", "\ufeff", "\0", HEX[:12]]
+    texts = ["".join(pick.choices(bits, k=pick.randint(1, 12))) for _ in range(300)]
+    scanned = find_secrets(docs_of(spark, texts))
+    assert by_id(mask_secrets(scanned, "#"), "text") == list(map(cut_out, texts, by_id(scanned, "secrets")))
+
+
+def test_a_long_dump_of_credentials_is_masked_whole(spark):
+    dump = "".join(f"é user token=madeup{number}\n" for number in range(60_000))
+    assert by_id(mask_secrets(find_secrets(docs_of(spark, [dump])), "#"), "text") == ["é user token=#\n" * 60_000]

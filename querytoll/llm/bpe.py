@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytoll.llm.batches import list_array, offsets_of, per_worker, python_values, text_function
-from querytoll.llm.chunks import ENCODED_SLICE_BYTES, IDS, SPLIT_PATTERN, ChunkEncoder, chunk_starts
+from querytoll.llm.chunks import IDS, SPLIT_PATTERN, ChunkEncoder, chunk_starts
 from querytoll.llm.columns import whole_text, with_fields
 from querytoll.llm.prefix_bpe import PrefixEncoder, read_ranks
 
+# A worker holds a memo of this size, and several times the size of the slice of texts that it is encoding.
+_MEMO_BYTES = 24 << 20
+_SLICE_BYTES = _MEMO_BYTES // 16
+
 
 def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Add the token `ids` of each text, none for a null or empty one; each match of the split pattern is encoded alone.
@@ -27,9 +31,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = encoder().encode(texts)
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([ids, _decode(ids, spellings)] if round_trip else [ids], type=result_type)
 
-    return with_fields(docs, text_function(encode, result_type, ENCODED_SLICE_BYTES)(whole_text()))
+    return with_fields(docs, text_function(encode, result_type, _SLICE_BYTES)(whole_text()))
 
 
 def decode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -69,14 +74,14 @@ def reencode_edits(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.withColumn("ids", F.arrow_udf(reencode, "array<int>")(*texts, "old_ids"))
 
 
-def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
+def text_encoder(ranks: dict[bytes, int], memo_bytes: int = _MEMO_BYTES) -> ChunkEncoder:
     """Return the encoder that tasks use on whole texts."""
     pieces, split = PrefixEncoder(ranks), regex.compile(SPLIT_PATTERN)
 
     def encode_chunk(chunk: str) -> list[int]:
         return [token for piece in split.findall(chunk) for token in pieces.encode(piece.encode())]
 
-    return ChunkEncoder(lambda chunks: pa.array(map(encode_chunk, python_values(chunks)), IDS))
+    return ChunkEncoder(lambda chunks: pa.array(map(encode_chunk, python_values(chunks)), IDS), memo_bytes)
 
 
 def _spellings(ranks: dict[bytes, int]) -> pa.Array:

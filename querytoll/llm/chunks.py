@@ -22,10 +22,6 @@ IDS = pa.list_(pa.int32())
 # The last two bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
-# The whole memo is searched once per call, which pays for about this much text at a time.
-ENCODED_SLICE_BYTES = 3 << 20
-_MEMO_BYTES = 80 << 20
-
 
 def chunk_starts(data: bytes) -> np.ndarray:
     """The offsets in UTF-8 `data` at which a match of the pattern certainly begins, whatever surrounds `data`."""
@@ -40,11 +36,17 @@ def chunk_starts(data: bytes) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes texts through `encode_chunks`, which gives the ids of each chunk, and memoises a bounded amount."""
+    """Encodes texts through `encode_chunks`, which gives the ids of each chunk, and memoises about `memo_bytes`.
+
+    Most distinct chunks never recur. So a full memo keeps just those that it has been asked for since it was last full.
+    The whole memo is searched once per call, so a larger one calls for more text at a time.
+    """
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array], memo_bytes: int) -> None:
         self._encode_chunks = encode_chunks
+        self._memo_bytes = memo_bytes
         self._memo = pa.table({"chunk": pa.array([], pa.large_string()), "ids": pa.array([], IDS)})
+        self._has_recurred = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text."""
@@ -57,10 +59,14 @@ class ChunkEncoder:
         return list_array(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
+        while len(self._memo) and self._memo.nbytes > self._memo_bytes:
+            self._memo = self._memo.filter(self._has_recurred)
+            self._has_recurred = np.zeros(len(self._memo), bool)
         places = pc.index_in(self._memo["chunk"], chunks)
         known, known_at = self._memo.filter(places.is_valid()), places.drop_null().to_numpy()
         new_at = np.delete(np.arange(len(chunks)), known_at)
         new_chunks = chunks.take(new_at)
         new = pa.table({"chunk": new_chunks, "ids": self._encode_chunks(new_chunks)})
-        self._memo = pa.concat_tables([self._memo if self._memo.nbytes < _MEMO_BYTES else known, new])
+        self._memo = pa.concat_tables([self._memo, new])
+        self._has_recurred = np.append(self._has_recurred | places.is_valid().to_numpy(), np.zeros(len(new), bool))
         return pa.concat_tables([known, new])["ids"].combine_chunks().take(np.argsort(np.append(known_at, new_at)))

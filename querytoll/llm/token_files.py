@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from querytoll.llm.batches import binary_array, joined_bytes, list_array, offsets_of, per_worker, python_values, slices
-from querytoll.llm.chunks import CUT_MARKS, CUT_SPACES, ENCODED_SLICE_BYTES, IDS, ChunkEncoder
+from querytoll.llm.chunks import CUT_MARKS, CUT_SPACES, IDS, ChunkEncoder
 from querytoll.llm.columns import whole_text
 
 # In the files an id is a little-endian 32-bit integer.
 ID_TYPE = np.dtype("<i4")
 
+_SEGMENT_TEXT_BYTES = 3 << 20
+_MEMO_BYTES = 80 << 20
+
 _SEGMENTS = (
     "offset bigint, n_ids bigint, documents array<struct<doc_id: bigint, n_tokens: bigint>>,"
     " chunk_ids int, plane_bytes array<array<int>>, chunks array<array<binary>>"
@@ -75,7 +78,7 @@ def write_token_files(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         offset = 0
         for batch in batches:
-            for part in slices(batch["text"], ENCODED_SLICE_BYTES):
+            for part in slices(batch["text"], _SEGMENT_TEXT_BYTES):
                 encoded = encoder().encode(batch["text"][part])
                 sizes = encoded.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id)
@@ -211,4 +214,4 @@ def _encoder_of(definition: str) -> ChunkEncoder | _LibraryEncoder:
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
         and all(set(CUT_SPACES + CUT_MARKS).isdisjoint(token["content"].encode()) for token in parts["added_tokens"])
     )
-    return ChunkEncoder(library.encode_chunks) if is_plain else library
+    return ChunkEncoder(library.encode_chunks, _MEMO_BYTES) if is_plain else library

@@ -72,12 +72,25 @@ def test_appending_and_editing_give_the_table_of_the_whole(pieces, head, old, ne
     assert edited == table_of(head + new + tail)
 
 
-def test_a_full_memo_is_emptied_without_changing_ids(monkeypatch, encoder, expected):
-    monkeypatch.setattr(chunks, "_MEMO_BYTES", 0)
-    for text in ("one two", "two three", "one two"):
+def test_a_full_memo_is_emptied_without_changing_ids(expected):
+    encoder = text_encoder(RANKS, memo_bytes=0)
+    for text in ("one two", "two three", "", "one two"):
         assert encoder.encode(pa.array([text])).to_pylist() == [expected(text)]
 
 
+def test_a_full_memo_keeps_the_words_that_recur_and_forgets_the_others():
+    asked = []
+
+    def lengths(words):
+        asked.extend(words.to_pylist())
+        return pa.array([[len(word)] for word in words.to_pylist()], chunks.IDS)
+
+    encoder = chunks.ChunkEncoder(lengths, memo_bytes=500)
+    for number in [*range(100, 300), 100]:
+        assert encoder.encode(pa.array([f"common rare{number}"])).to_pylist() == [[6, 8]]
+    assert (asked.count("common"), asked.count(" rare100")) == (1, 2)
+
+
 def test_odd_texts_come_back_exactly(spark, expected):
     texts = [*ODD_TEXTS, "<|endoftext|>", "ab" * 30_000]
     encoded = encode_texts(docs_of(spark, texts), RANKS_PATH, round_trip=True)

@@ -17,7 +17,7 @@ from querytoll.operators.intervals import with_open_intervals
 from querytoll.operators.joins import find_hot_keys, join_windows, lookup
 from querytoll.operators.ordering import SMALL_LIMIT, accumulate, number_rows
 from querytoll.operators.quantiles import exact_percentiles
-from querytoll.operators.sieves import KeySieve
+from querytoll.operators.sieves import KeySieve, store_marked
 from querytoll.operators.timeline import TimeBlocks, find_runs, with_next
 from tests.building import LARGEST_BIGINT, NOON, at, log_of, logged
 from tests.comparing import assert_same_rows, rows_of
@@ -195,3 +195,15 @@ def test_connected_groups_span_partitions(either_spark, pick):
     edges = [*zip(path, path[1:]), *((star[0], leaf) for leaf in star), *zip(lonely, lonely), (path[1], path[0])]
     found = connected_groups(either_spark.createDataFrame(edges, "a string, b string"))
     assert_same_rows(rows_of(found), [(node, min(group)) for group in (path, star, lonely) for node in group])
+
+
+def test_each_half_of_stored_marked_rows_is_read_by_itself(spark):
+    rows = spark.range(200).selectExpr("nullif(id % 100, 7) AS id")
+    sieve = KeySieve.of(spark.range(0, 100, 3), [["id"]], "may_be_wanted")
+    stored = store_marked(rows, (sieve, ["id"]))
+    for half, expected in zip(sieve.split(stored, ["id"]), sieve.split(rows, ["id"])):
+        assert rows_of(half, "id") == rows_of(expected)
+        count = len(half.collect())
+        scan = half._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == count
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -1,8 +1,10 @@
 """What saved reports shuffle and store on a large log, and that moving less changes none of their rows."""
 
+import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from querytoll.jobs.report_batch import report_batch
 from querytoll.operators.lineage import materialise
@@ -91,3 +93,36 @@ def test_groups_that_no_report_shows_are_not_stored(batch):
 def test_bind_values_are_shuffled_only_for_the_reports_grouped_by_them(wide_spark, data_dir):
     groups = definition_groups(wide_spark, data_dir)
     assert 0 < shuffled(groups, "parameters", "shuffleBytesWritten") < ROWS * BIND_BYTES / 5
+
+
+def test_texts_are_scanned_once_to_select_the_rows_and_once_to_be_shown(wide_spark, data_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(wide_spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    report_batch(wide_spark, data_dir)
+    assert len(re.findall("ReadSchema.*statement_string", "".join(plans))) == 2
+    assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", "".join(plans))
+
+
+ODD_ROWS = [
+    *[logged(network_message_id=1, statement_execution_id=1)] * 2,
+    *(logged(network_message_id=message, statement_execution_id=own) for message in range(4) for own in range(4)),
+    *(logged(network_message_id=2, **{name: None}) for name in ("host", "statement_string", "parameters", "cpu_time")),
+    logged(statement_hash="h2", statement_string="", memory_size=None, error_text=None, statement_execution_id=2),
+]
+
+
+@pytest.mark.parametrize("log", [ODD_ROWS, [logged(host=None)], []], ids=["odd", "unselected", "empty"])
+def test_nulls_copies_and_missing_matches_count_as_in_plain_sql(wide_spark, tmp_path, log):
+    data_dir = add_files(
+        tmp_path,
+        report_definitions=[definition(1), definition(2, aggregate_by="HASH", order_by="EXECUTIONS", result_rows=1)],
+        statement_log=log,
+        network_io=[timing(0, None), timing(1), timing(2), timing(2), timing(2, host=None)],
+        location_stats=[sample(0, "db1", 1, 2**20), *[sample(1, "db1", 1, 2**21)] * 2, sample(2, None, 1, None)],
+    )
+    assert_matches_sql(report_batch(wide_spark, data_dir), plain_sql("report_batch"), data_dir)

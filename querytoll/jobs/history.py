history_merge: shuffle only the entries that have copies

Symptom: history_merge shuffled 749 MB for a log of 0.09 GB.
Evidence: Every row crossed two shuffles with its full text, one to merge copies and one to gather dates, although 97% of the entries had no copy.
Fix: Count key hashes first, merge just the repeated entries behind a Bloom filter of bounded size, and let scan tasks write the rest; when the filter would overflow, one range shuffle does both jobs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 811 -> 1144 s, shuffle 7.96 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 3.73 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 3349 -> 3218 s, shuffle 50.93 -> 2.80 GB, spill 11.13 -> 0.58 GB, read 15.42 -> 23.28 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 736 -> 1074 s, shuffle 8.05 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 3.71 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 738 -> 134 MB.

@@ -6,15 +6,17 @@ A history row has the log's columns, taken from the entry's latest collection, a
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from querytoll.catalog import query
 from querytoll.jobs.ingest import sort_out_lines
 from querytoll.jobs.loads import LOADS_PER_COMMIT, FeedFiles, merge_loads
-from querytoll.operators.lineage import new_folder
+from querytoll.operators.lineage import materialise, new_folder
+from querytoll.operators.sieves import SIEVE_CAPACITY, KeySieve
+from querytoll.operators.sizing import reads_little
 from querytoll.sources.schemas import ENTRY_KEY, STATEMENT_VIEW
-from querytoll.sources.stored import StoredTable, distinct_values
+from querytoll.sources.stored import StoredTable, UnshuffledTable, distinct_values
 from querytoll.sources.tables import read_table
 
 # The latest collection wins, then the longest duration. The other columns only settle remaining ties,
@@ -22,6 +24,11 @@ from querytoll.sources.tables import read_table
 _RANKED = ("collected_at", "duration_microsec")
 _VERSION = (*_RANKED, *(column for column in STATEMENT_VIEW if column not in (*ENTRY_KEY, *_RANKED)))
 
+# The hash only picks the rows to be merged. They are merged by their real keys, so a collision changes nothing.
+_ENTRY_HASH = f"xxhash64({', '.join(ENTRY_KEY)})"
+# Fewer copies of an entry than this may all meet in one task.
+_MANY_COPIES = 1000
+
 
 def _as_entries(log: DataFrame) -> DataFrame:
     collected = ("collected_at", "1L AS copies", "collected_at AS first_collected")
@@ -37,10 +44,36 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
     return merged.select("*", "latest.*").selectExpr(*entries.columns)
 
 
+def _merge_by_date(entries: DataFrame) -> DataFrame:
+    return _merge_entries(entries).hint("rebalance", "log_date")
+
+
+def _merge_repeats(entries: DataFrame) -> DataFrame:
+    """`_merge_entries` in which rows without a copy stay in their scan task. Each task is left with few dates."""
+    if reads_little(entries):
+        return _merge_entries(entries)
+    seen = Observation()
+    counts = entries.groupBy(F.expr(f"{_ENTRY_HASH} AS entry_hash")).count()
+    counts = counts.observe(seen, F.expr("count(*) AS entries"), F.expr("count_if(count > 1) AS repeated"))
+    repeated = materialise(counts.where("count > 1"))
+    if 2 * seen.get["repeated"] > seen.get["entries"]:
+        # Most rows have to be merged, so picking them out would cost more than it saves.
+        return _merge_by_date(entries)
+
+    if seen.get["repeated"] <= SIEVE_CAPACITY:
+        copies, others = KeySieve.of(repeated, [["entry_hash"]]).split(entries, [_ENTRY_HASH])
+    else:
+        # Only the hot entries fit the sieve. One shuffle both merges the others and gathers them by date.
+        hot = repeated.where(f"count >= {_MANY_COPIES}")
+        copies, others = KeySieve.of(hot, [["entry_hash"]]).split(entries, [_ENTRY_HASH])
+        others = _merge_entries(others.repartitionByRange("log_date", *ENTRY_KEY))
+    return _merge_by_date(copies).unionByName(others)
+
+
 def update_history(log: FeedFiles, output_dir: str, loads_per_commit: int = LOADS_PER_COMMIT) -> StoredTable:
     """Insert new entries into `history/` and update known ones, from the files of the log that it hasn't seen."""
-    history = StoredTable(log.spark, f"{output_dir}/history", "log_date")
-    return merge_loads(log, history, _as_entries, _merge_entries, loads_per_commit, from_elsewhere="copies = 0")
+    history = UnshuffledTable(log.spark, f"{output_dir}/history", "log_date")
+    return merge_loads(log, history, _as_entries, _merge_repeats, loads_per_commit, from_elsewhere="copies = 0")
 
 
 def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from querytoll.operators.lineage import materialise
 
 # The sieve has at most this many words of 64 bits, which hold some twenty million keys well.
 _WORDS = 1 << 21
+SIEVE_CAPACITY = 10 * _WORDS
 
 
 def _word(key_hash: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from querytoll.operators.sizing import reads_little
+from querytoll.session import unsorted_writer
 from querytoll.sources.files import Folder
 
 # A partition that appends have cut into this many folders is written again as one.
@@ -185,3 +186,13 @@ class StoredTable:
             parts &= in_use
             if not parts:
                 del self._made[whole]
+
+
+class UnshuffledTable(StoredTable):
+    """A divided table for rows of which each task holds few partitions already, so that it can write them itself."""
+
+    def _write(self, rows: DataFrame, write: str, partitions: Collection) -> None:
+        if reads_little(rows):
+            super()._write(rows, write, partitions)
+        else:
+            unsorted_writer(rows).parquet(f"{self.folder.path}/{write}", partitionBy=self.partition_by)

@@ -4,7 +4,6 @@ import re
 from hashlib import sha256
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from querytoll.jobs.report_batch import report_batch
 from querytoll.operators.lineage import materialise
@@ -14,23 +13,12 @@ from querytoll.plans.parameters import ORDER_COLUMNS
 from querytoll.reports.saved import definition_groups
 from tests.building import add_files, at, definition, logged, sample, timing
 from tests.comparing import assert_matches_sql
+from tests.measuring import shuffled
 
 ROWS = 2000
 BIND_BYTES = 64 * 16
 
 
-def shuffled(rows, column, metric):
-    """Run `rows`, and add up a `metric` of the shuffles that carry `column`."""
-    rows.collect()
-    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    for node in nodes:
-        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
-            total += node.metrics().apply(metric).value()
-        below = node.children()
-        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else map(below.apply, range(below.size()))
-    return total
-
-
 def execution(number):
     """A log row with made-up bind values that don't compress. Only the first ten are recent, and many figures tie."""
     return logged(
@@ -95,17 +83,12 @@ def test_bind_values_are_shuffled_only_for_the_reports_grouped_by_them(wide_spar
     assert 0 < shuffled(groups, "parameters", "shuffleBytesWritten") < ROWS * BIND_BYTES / 5
 
 
-def test_texts_are_scanned_once_to_select_the_rows_and_once_to_be_shown(wide_spark, data_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def explain_and_write(writer, *arguments, **options):
-        plans.append(wide_spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+def test_texts_are_scanned_once_to_select_the_rows_and_once_to_be_shown(wide_spark, data_dir, written):
     report_batch(wide_spark, data_dir)
-    assert len(re.findall("ReadSchema.*statement_string", "".join(plans))) == 2
-    assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", "".join(plans))
+    explain = wide_spark._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in written)
+    assert len(re.findall("ReadSchema.*statement_string", plans)) == 2
+    assert not re.search(r"\) Exchange\nInput.*(compared|statement_string)", plans)
 
 
 ODD_ROWS = [

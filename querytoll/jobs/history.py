export_backfill_merge: find missing entries while merging the dumps

Symptom: export_backfill_merge shuffled 798 MB for 0.09 GB of input, 110 MB of it after the history was built.
Evidence: An anti-join shuffled all 1,615,830 history keys to test 90,177 dump entries, and cost the dump rows a third shuffle.
Fix: Sift the history's keys with a bounded Bloom filter of the dump keys and feed the rest into the merge of the dumps, which makes the join unnecessary.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1074 -> 1049 s, shuffle 8.48 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 3.35 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 872 -> 134 MB; at 6 GB of input CPU 3552 -> 3566 s, shuffle 51.72 -> 5.15 GB, spill 13.24 -> 1.74 GB, read 13.69 -> 20.09 GB, longest task 37 -> 46 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 1014 -> 1319 s, shuffle 8.58 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 3.33 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 872 -> 134 MB.

@@ -76,6 +76,15 @@ def update_history(log: FeedFiles, output_dir: str, loads_per_commit: int = LOAD
     return merge_loads(log, history, _as_entries, _merge_repeats, loads_per_commit, from_elsewhere="copies = 0")
 
 
+def _missing_entries(dumped: DataFrame, known: DataFrame) -> DataFrame:
+    """Merge `dumped` rows, which have no copies, and keep the entries that aren't `known`.
+
+    Each known key that the dumps may have enters the merge as one copy, which spares a join and its shuffles.
+    """
+    keys = KeySieve.of(dumped, [ENTRY_KEY]).sift(known, ENTRY_KEY).selectExpr(*ENTRY_KEY, "log_date", "1L AS copies")
+    return _merge_entries(dumped.unionByName(keys, allowMissingColumns=True)).where("copies = 0")
+
+
 def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:
     """Add to an existing `history/` the entries of dump `lines` that it lacks, and count the outcome per date.
 
@@ -88,12 +97,11 @@ def backfill_history(lines: DataFrame, output_dir: str) -> DataFrame:
 
     accepted = sort_out_lines(lines, StoredTable(spark, f"{output_dir}/quarantine"))
     uncollected = accepted.withColumn("collected_at", F.expr("CAST(NULL AS TIMESTAMP_NTZ)"))
-    dumped = _merge_entries(_as_entries(uncollected).withColumn("copies", F.expr("0L")))
+    dumped = _as_entries(uncollected).withColumn("copies", F.expr("0L"))
     dates = distinct_values(accepted, "log_date")
-    same_entry = F.expr(" AND ".join(f"dumped.{column} <=> known.{column}" for column in ENTRY_KEY))
-    history.append(dumped.alias("dumped").join(history.read(dates).alias("known"), same_entry, "left_anti"))
+    history.append(_missing_entries(dumped, history.read(dates)))
 
-    stages = {"before": before, "dumped": dumped, "after": history.read()}
+    stages = {"before": before, "dumped": _merge_entries(dumped), "after": history.read()}
     staged = (rows.selectExpr("log_date", f"'{stage}' AS stage") for stage, rows in stages.items())
     return (
         reduce(DataFrame.unionByName, staged)

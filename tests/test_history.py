@@ -3,10 +3,12 @@
 import pytest
 
 from querytoll.jobs import history
-from querytoll.jobs.history import history_merge, update_history
+from querytoll.jobs.history import backfill_history, export_backfill_merge, history_merge, update_history
 from querytoll.jobs.loads import FeedFiles
 from querytoll.plain_sql import plain_sql
-from tests.building import add_files, at, logged
+from querytoll.sources.stored import StoredTable
+from tests.awkward import dump_line
+from tests.building import add_files, at, frame, logged
 from tests.comparing import assert_matches_sql, rows_of
 from tests.measuring import shuffled
 
@@ -52,3 +54,35 @@ def test_any_share_of_copies_gives_the_history_of_a_small_log(spark, wide_spark,
     assert large.read().schema == small.read().schema
     assert rows_of(large.read()) == rows_of(small.read())
     assert_matches_sql(history_merge(wide_spark, data_dir, str(tmp_path)), plain_sql("history_merge"), data_dir)
+
+
+def lines_of(rows):
+    return [(number, "a.txt", dump_line(row)) for number, row in enumerate(rows)]
+
+
+def test_a_backfill_shuffles_only_the_known_entries_that_the_dumps_have(wide_spark, tmp_path, written):
+    data_dir = add_files(tmp_path, statement_log=SINGLES)
+    update_history(FeedFiles(wide_spark, data_dir), data_dir)
+    written.clear()
+    backfill_history(frame(wide_spark, "statement_export", lines_of([*SINGLES[::200], logged()])), data_dir)
+    assert 0 < entries_shuffled(written) < 20
+
+
+@pytest.mark.parametrize(
+    ("log", "dumped"),
+    [(ODD[:5], ODD), (ODD[4:], ODD), ([], ODD), (ODD, [])],
+    ids=["null host known", "null host missing", "no log", "no dumps"],
+)
+def test_a_backfill_inserts_odd_entries_once_and_leaves_known_ones_alone(wide_spark, tmp_path, log, dumped):
+    def stored():
+        return StoredTable(wide_spark, f"{data_dir}/history").read()
+
+    data_dir = add_files(tmp_path, statement_log=log, statement_export=lines_of(dumped))
+    known = rows_of(update_history(FeedFiles(wide_spark, data_dir), data_dir).read())
+    counts = export_backfill_merge(wide_spark, data_dir, data_dir)
+    assert_matches_sql(counts, plain_sql("export_backfill_merge"), data_dir)
+    assert rows_of(stored().where("copies > 0")) == known
+
+    filled = rows_of(stored())
+    export_backfill_merge(wide_spark, data_dir, data_dir)
+    assert rows_of(stored()) == filled

history_merge: keep the scans of a log with many files fast

Symptom: On a log of 80 files, the scans that merge the history took far longer per row than on one of 8 files.
Evidence: The filter that picks each file's loads grew into a generated method too long for the JVM to optimise, and three scans run it.
Fix: Apply the library's limit on generated methods to the merge in any session, without changing the caller's settings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 811 -> 1144 s, shuffle 7.96 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 3.73 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 3349 -> 3218 s, shuffle 50.93 -> 2.80 GB, spill 11.13 -> 0.58 GB, read 15.42 -> 23.28 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 736 -> 1074 s, shuffle 8.05 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 3.71 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 738 -> 134 MB.

@@ -15,6 +15,7 @@ from querytoll.jobs.loads import LOADS_PER_COMMIT, FeedFiles, merge_loads
 from querytoll.operators.lineage import materialise, new_folder
 from querytoll.operators.sieves import SIEVE_CAPACITY, KeySieve
 from querytoll.operators.sizing import reads_little
+from querytoll.session import with_short_methods
 from querytoll.sources.schemas import ENTRY_KEY, STATEMENT_VIEW
 from querytoll.sources.stored import StoredTable, UnshuffledTable, distinct_values
 from querytoll.sources.tables import read_table
@@ -52,7 +53,8 @@ def _merge_repeats(entries: DataFrame) -> DataFrame:
     """`_merge_entries` in which rows without a copy stay in their scan task. Each task is left with few dates."""
     if reads_little(entries):
         return _merge_entries(entries)
-    seen = Observation()
+    # The filter that picks the loads of many files is long, and each of the scans below runs it.
+    entries, seen = with_short_methods(entries), Observation()
     counts = entries.groupBy(F.expr(f"{_ENTRY_HASH} AS entry_hash")).count()
     counts = counts.observe(seen, F.expr("count(*) AS entries"), F.expr("count_if(count > 1) AS repeated"))
     repeated = materialise(counts.where("count > 1"))

@@ -37,13 +37,23 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [action.result() for action in running]
 
 
+def _with_setting(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Move `rows` to a copy of their session; changing the session itself would break other threads' planned writes."""
+    copy = rows._jdf.sparkSession().cloneSession()
+    copy.conf().set(name, value)
+    datasets = rows.sparkSession._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(copy, rows._jdf.logicalPlan()), rows.sparkSession)
+
+
+def with_short_methods(rows: DataFrame) -> DataFrame:
+    """Have `rows`, and all that is made from them, compiled into methods that the JVM optimises, in any session."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    return _with_setting(rows, name, SETTINGS[name])
+
+
 def unsorted_writer(rows: DataFrame) -> DataFrameWriter:
     """`rows.write` for a divided table of which each task meets few partitions.
 
-    A task keeps a file open for each instead of sorting its rows; if it meets many, it sorts the rest. The setting
-    for that is made in a copy of the session, as changing it would break the writes that other threads have planned.
+    A task keeps a file open for each instead of sorting its rows; if it meets many, it sorts the rest.
     """
-    spark = rows.sparkSession
-    copy = spark._jsparkSession.cloneSession()
-    copy.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES))
-    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan()), spark).write
+    return _with_setting(rows, "spark.sql.maxConcurrentOutputFileWriters", str(_MOST_OPEN_FILES)).write

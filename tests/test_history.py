@@ -56,6 +56,16 @@ def test_any_share_of_copies_gives_the_history_of_a_small_log(spark, wide_spark,
     assert_matches_sql(history_merge(wide_spark, data_dir, str(tmp_path)), plain_sql("history_merge"), data_dir)
 
 
+def test_the_merge_limits_its_generated_methods_and_leaves_the_session_alone(spark, tmp_path, written):
+    limit, session = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    session.conf.set(limit, "65535")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data_dir = add_files(tmp_path, statement_log=ODD)
+    update_history(FeedFiles(session, data_dir), data_dir)
+    assert {rows._jdf.sparkSession().conf().get(limit) for rows in written} == {"8000"}
+    assert session.conf.get(limit) == "65535"
+
+
 def lines_of(rows):
     return [(number, "a.txt", dump_line(row)) for number, row in enumerate(rows)]
 
